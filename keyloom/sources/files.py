@@ -1,0 +1,102 @@
+"""The few file operations that table metadata needs. Entries themselves never pass through here."""
+
+from __future__ import annotations
+
+import posixpath
+from typing import Protocol
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+
+class Files(Protocol):
+    """A file system on which renaming a folder is atomic."""
+
+    def exists(self, path: str) -> bool: ...
+
+    def read_text(self, path: str) -> str: ...
+
+    def write_text(self, path: str, text: str) -> None: ...
+
+    def rename(self, source: str, target: str) -> bool: ...
+
+
+class HadoopFiles:
+    """The file system of ``location``, reached with the session's own Hadoop settings and credentials."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualify(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> bool:
+        return self._fs.rename(self._path(source), self._path(target))
+
+    def remove(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
+
+class ArrowFiles:
+    """The file system of ``location`` for Python workers, which have no JVM to ask."""
+
+    def __init__(self, location: str):
+        scheme, _, rest = location.partition(":")
+        if scheme == "file":
+            self.fs, self.root = arrow_fs.LocalFileSystem(), "/" + rest.strip("/")
+        else:
+            self.fs, self.root = arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
+
+    def exists(self, path: str) -> bool:
+        return self.fs.get_file_info(path).type != arrow_fs.FileType.NotFound
+
+    def data_files(self, folder: str) -> list[arrow_fs.FileInfo]:
+        """The Parquet files below ``folder`` that Spark would read too, in path order."""
+        found = self.fs.get_file_info(arrow_fs.FileSelector(folder, recursive=True))
+        visible = [info for info in found if info.extension == "parquet" and info.base_name[0] not in "._"]
+        return sorted(visible, key=lambda info: info.path)
+
+    def read_text(self, path: str) -> str:
+        with self.fs.open_input_stream(path) as stream:
+            return stream.read().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        self.fs.create_dir(posixpath.dirname(path))
+        with self.fs.open_output_stream(path) as stream:
+            stream.write(text.encode())
+
+    def rename(self, source: str, target: str) -> bool:
+        try:
+            self.fs.move(source, target)
+        except OSError:
+            if not self.exists(target):
+                raise
+            return False
+        return True
