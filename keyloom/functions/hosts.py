@@ -34,5 +34,6 @@ def hosts_of_array(addresses: pa.Array) -> pa.Array:
 
 
 def government_in_array(addresses: pa.Array) -> pa.Array:
-    names = hosts_of_array(addresses)
+    mentioned = reduce(pc.or_, (pc.match_substring(addresses, suffix) for suffix in GOVERNMENT_SUFFIXES))
+    names = hosts_of_array(pc.if_else(mentioned, addresses, None))
     return reduce(pc.or_, (pc.ends_with(names, suffix) for suffix in GOVERNMENT_SUFFIXES))

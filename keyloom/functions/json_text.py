@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType
 
+NESTED = (StructType, ArrayType, MapType)
 LOSSLESS_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -15,17 +16,14 @@ LOSSLESS_OPTIONS = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if the whole of it is one valid JSON object, otherwise null."""
+def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """``rows`` with ``text`` as the variant column ``name``; null unless all of it is one valid JSON object."""
     # Spark's parser ignores whatever follows the first value. Parsing ``[text, seal]`` forces it past the end of
     # the text, and the text cannot supply the seal itself because the seal is its hash.
     seal = F.xxhash64(text)
-    parts = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unsealed(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.variant_get(parsed, "$[0]", "variant"))
-
-    return F.when(text.rlike(r"\A[ \t\n\r]*\{"), _using(parts, unsealed))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_object = (F.try_variant_get(name, "$[1]", "bigint") == seal) & text.rlike(r"\A[ \t\n\r]*\{")
+    return rows.withColumn(name, sealed).withColumn(name, F.when(is_object, F.variant_get(name, "$[0]", "variant")))
 
 
 def string_member(record: Column, name: str) -> Column:
@@ -40,27 +38,28 @@ def integer_member(record: Column, name: str) -> Column:
 
 def as_text(value: Column, value_type: DataType) -> Column:
     """A value as people read it: text and numbers unchanged, records and collections as JSON."""
-    return F.to_json(value) if isinstance(value_type, StructType | ArrayType | MapType) else value.cast("string")
+    return F.to_json(value) if isinstance(value_type, NESTED) else value.cast("string")
 
 
-def encode(value: Column) -> Column:
-    """``value`` as JSON without raw tabs or line breaks; :func:`decode` gives it back exactly."""
-    return F.regexp_extract(F.to_json(F.array(value), LOSSLESS_OPTIONS), r"(?s)\A\[(.*)\]\z", 1)
+def encode(value: Column, value_type: DataType) -> Column:
+    """A non-null ``value`` as JSON without raw tabs or line breaks; :func:`decode` gives it back exactly."""
+    if isinstance(value_type, IntegralType):
+        return value.cast("string")
+    if isinstance(value_type, NESTED):
+        return F.to_json(value, LOSSLESS_OPTIONS)
+    # Spark writes no bare JSON scalars. None of them starts or ends with a bracket, so only the wrapper is trimmed.
+    return F.btrim(F.to_json(F.array(value), LOSSLESS_OPTIONS), F.lit("[]"))
 
 
 def decode(text: Column, value_type: DataType) -> Column:
-    """The value that :func:`encode` wrote as ``text``. Damaged text fails the job."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(wrapped, ArrayType(value_type), LOSSLESS_OPTIONS), 0)
+    """The value that :func:`encode` wrote as ``text``. Damaged text gives null or fails the job."""
+    if isinstance(value_type, IntegralType):
+        return text.try_cast(value_type)
+    if isinstance(value_type, NESTED):
+        return F.from_json(text, value_type, LOSSLESS_OPTIONS)
+    return F.get(decode(F.concat(F.lit("["), text, F.lit("]")), ArrayType(value_type)), 0)
 
 
 def _member(record: Column, name: str, sql_type: str) -> Column:
-    def typed(member: Column) -> Column:
-        return F.when(F.schema_of_variant(member) == sql_type, member.cast(sql_type))
-
-    return _using(F.variant_get(record, f'$["{name}"]', "variant"), typed)
-
-
-def _using(value: Column, expression) -> Column:
-    """``expression(value)`` with ``value`` evaluated once, even inside a conditional branch."""
-    return F.get(F.transform(F.array(value), expression), 0)
+    member = F.variant_get(record, f'$["{name}"]', "variant")
+    return F.when(F.schema_of_variant(member) == sql_type, member.cast(sql_type))

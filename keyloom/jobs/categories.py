@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import line_category
-from keyloom.plans.tally import Tally
+from keyloom.plans.tally import Tally, label_by
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
 from keyloom.workspace import scratch_copy
 
-LINE_CATEGORY_COUNT = Tally("category count", line_category, "bad page line")
-PAGE_CATEGORY_COUNT = Tally("category count", lambda page: page["category"], "no category")
+LINE_CATEGORY_COUNT = Tally("category count", label_by(line_category), "bad page line")
+PAGE_CATEGORY_COUNT = Tally("category count", label_by(lambda page: page["category"]), "no category")
 
 
 def upsert_and_recount(changes: DataFrame, pages: KeyedTable, counts: KeyedTable, mark: Mark) -> None:

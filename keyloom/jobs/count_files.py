@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import line_count, line_word
@@ -13,14 +13,13 @@ from keyloom.sources.table import KeyedTable
 BAD_COUNT_LINE = "bad count line"
 
 
-def _word_of_good_line(line: Column) -> Column:
-    return F.when(line_count(line).isNotNull(), line_word(line))
+def _parse(lines: DataFrame) -> DataFrame:
+    counted = lines.withColumn("count", line_count(F.col("value")))
+    return counted.withColumn("label", F.when(F.col("count").isNotNull(), line_word(F.col("value"))))
 
 
-COUNT_LINE_SUM = Tally("count file sum", _word_of_good_line, BAD_COUNT_LINE, lambda line: F.sum(line_count(line)))
-_LAST_COUNT_LINE = Tally(
-    "count file import", _word_of_good_line, BAD_COUNT_LINE, lambda line: F.max_by(line_count(line), "position")
-)
+COUNT_LINE_SUM = Tally("count file sum", _parse, BAD_COUNT_LINE, "sum(count)")
+_LAST_COUNT_LINE = Tally("count file import", _parse, BAD_COUNT_LINE, "max_by(count, position)")
 
 
 def import_counts(spark: SparkSession, path: str, table: KeyedTable, quarantine: KeyedTable | None = None) -> Report:

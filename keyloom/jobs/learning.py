@@ -1,6 +1,6 @@
-"""Filling in what pages lack, and finding the topics of phrases.
+"""Filling in the categories and visit counts that pages lack.
 
-The page models are tables of statistics per feature value. They are trained by aggregation and applied by joins, so
+The models are tables of statistics per feature value. They are trained by aggregation and applied by joins, so
 they can hold as many hosts as the data does. Pages whose key is divisible by 5 are held out to measure them.
 """
 
@@ -8,14 +8,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.hosts import host
-from keyloom.functions.text import words
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.workspace import checkpoint_with_totals, materialize, scratch_copy
@@ -26,10 +21,7 @@ HOLD_OUT_ONE_IN = 5
 # Every statistic is shrunk as if this many uninformative pages had been seen too.
 PRIOR_PAGES = 2.0
 EFFECT_PRIOR_PAGES = 8.0
-# Words are hashed into this many features, which fixes the size of the topic model.
-TOPIC_FEATURES = 1 << 14
-# About this many phrases inform each update of the topic model.
-TOPIC_BATCH_PHRASES = 10_000
+VOTE_UNITS = 1_000_000
 
 
 def learn_categories(pages: DataFrame, predictions: KeyedTable) -> float | None:
@@ -37,22 +29,24 @@ def learn_categories(pages: DataFrame, predictions: KeyedTable) -> float | None:
 
     Each feature of the address votes for the category it was most often seen with, as strongly as that held.
     """
-    features = pages.select("key", "value.category", _address_features(F.col("value.address")).alias("features"))
-    training, remaining = _hold_out(features, "category")
+    pieces = F.split("value.address", "/", 5)
+    located = pages.select("key", "value.category", F.get(pieces, 2).alias("authority"), F.get(pieces, 3).alias("step"))
+    training, remaining = _hold_out(located, "category")
 
-    seen = training.select(F.explode("features").alias("feature"), "category").groupBy("feature", "category").count()
+    places = training.groupBy("authority", "step", "category").count()
+    seen = _with_features(places).groupBy("feature", "category").agg(F.sum("count").alias("pages"))
     model = seen.groupBy("feature").agg(
-        F.min_by("category", F.struct(-F.col("count"), "category")).alias("vote"),
-        (F.max("count") / (F.sum("count") + PRIOR_PAGES)).alias("confidence"),
+        F.min_by("category", F.struct(-F.col("pages"), "category")).alias("vote"),
+        (F.max("pages") / (F.sum("pages") + PRIOR_PAGES)).alias("confidence"),
     )
-    asked = remaining.select("key", "category", F.explode("features").alias("feature"))
-    votes = lookup_join(asked, materialize(model), ["feature"], "left")
-    ballots = votes.groupBy("key", "category").agg(F.expr("sort_array(collect_list(struct(confidence, vote))) AS cast"))
-    support = "aggregate(cast, 0D, (sum, other) -> sum + if(other.vote = one.vote, other.confidence, 0D))"
-    winner = F.expr(f"array_max(transform(cast, one -> struct({support} AS support, one.vote AS vote))).vote")
+    votes = lookup_join(_with_features(remaining), materialize(model), ["feature"], "left")
+    # Fixed-point sums do not depend on the order in which the votes arrive.
+    support = F.sum((F.col("confidence") * VOTE_UNITS).cast("bigint")).alias("support")
+    ballots = votes.repartition("key").groupBy("key", "category", "vote").agg(support)
+    predicted = ballots.groupBy("key", "category").agg(F.max(F.struct("support", "vote"))["vote"].alias("value"))
 
     accuracy = F.avg((F.col("value") == F.col("category")).cast("double"))
-    return _store(ballots.withColumn("value", winner), "predicted_category", predictions, "accuracy", accuracy)
+    return _store(predicted, "predicted_category", predictions, "accuracy", accuracy)
 
 
 def learn_visits(pages: DataFrame, predictions: KeyedTable) -> float | None:
@@ -61,8 +55,8 @@ def learn_visits(pages: DataFrame, predictions: KeyedTable) -> float | None:
     The model is additive: the overall mean, then the mean of what is still unexplained per category, per path depth
     and per site.
     """
-    address, visits = F.col("value.address"), F.col("value.access_count")
-    factors = {"by_category": F.col("value.category"), "by_depth": _path_depth(address), "by_site": _site(address)}
+    pieces, visits = F.split("value.address", "/"), F.col("value.access_count")
+    factors = {"by_category": "value.category", "by_depth": F.array_size(pieces), "by_site": _site(F.get(pieces, 2))}
     hashed = [F.xxhash64(factor).alias(name) for name, factor in factors.items()]
     with scratch_copy(pages.select("key", F.when(visits >= 0, F.log1p(visits)).alias("target"), *hashed)) as features:
         mean = _hold_out(features, "target")[0].select(F.avg("target")).first()[0]
@@ -77,27 +71,6 @@ def learn_visits(pages: DataFrame, predictions: KeyedTable) -> float | None:
         return _store(_hold_out(fitted, "target")[1], "predicted_log_access", predictions, "error", error)
 
 
-def learn_topics(entries: DataFrame, result: KeyedTable, topics: int = 10, updates: int = 10, seed: int = 0) -> None:
-    """Store under every phrase's key its main ``topic``, from 0, and the ``weight`` of that topic in the phrase.
-
-    The topics come from online latent Dirichlet allocation over word counts. A phrase without words has no topic.
-    """
-    counter = HashingTF(numFeatures=TOPIC_FEATURES, inputCol="words", outputCol="features")
-    listed = entries.select("key", words(F.col("value")).alias("words")).repartition("key")
-    counted = counter.transform(listed).select("key", "features", (F.size("words") > 0).alias("has_words"))
-    with scratch_copy(counted) as documents:
-        training = documents.where("has_words")
-        mixed = documents.withColumn("weights", F.lit(None).cast("array<double>"))
-        if size := training.count():
-            rate = min(1.0, max(TOPIC_BATCH_PHRASES / size, 1 / updates))
-            lda = LDA(k=topics, maxIter=updates, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-            weights = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution")))
-            mixed = lda.fit(training).transform(documents).withColumn("weights", weights)
-        weight = F.array_max("weights")
-        topic = (F.array_position("weights", weight) - 1).cast("int")
-        result.replace_all(mixed.select(key_value("key", F.struct(topic.alias("topic"), weight.alias("weight")))))
-
-
 def _hold_out(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """The rows to train on, and all others."""
     trains = F.col(label).isNotNull() & (F.col("key") % HOLD_OUT_ONE_IN != 0)
@@ -113,17 +86,14 @@ def _store(predicted: DataFrame, field: str, table: KeyedTable, measure: str, qu
     return result
 
 
-def _site(address: Column) -> Column:
-    """The host without the differences in spelling that do not change whose page it is."""
-    return F.regexp_replace(F.lower(host(address)), r"\A(www|m)\.|\.\z", "")
-
-
-def _path_depth(address: Column) -> Column:
-    return F.regexp_count(address, F.lit("[^:/]/[^/]"))
+def _site(authority: Column) -> Column:
+    """An address's authority without what does not change whose page it is: user, port, case and common prefixes."""
+    return F.regexp_extract(F.lower(F.substring_index(authority, "@", -1)), r"\A(?:www\.|m\.)?([^:]*[^:.])", 1)
 
 
-def _address_features(address: Column) -> Column:
-    """Hashes of: nothing (which every page has), the authority as written, the site, the first path step, and both."""
-    authority, step = (F.split_part(address, F.lit("/"), F.lit(place)) for place in (3, 4))
-    kinds = [(), (authority,), (_site(address),), (step,), (_site(address), step)]
-    return F.array(*(F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(kinds)))
+def _with_features(rows: DataFrame) -> DataFrame:
+    """One row per hashed ``feature`` in place of ``authority`` and ``step``. The first is the same for all pages."""
+    kinds = [(), ("authority",), ("site",), ("step",), ("site", "step")]
+    features = F.array(*(F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(kinds)))
+    sited = rows.withColumn("site", _site(F.col("authority")))
+    return sited.withColumn("feature", F.explode(features)).drop("authority", "site", "step")

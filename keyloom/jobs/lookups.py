@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.jobs.puts import PUT_ORDER, valid_puts
-from keyloom.operators.ordering import with_last_seen
+from keyloom.operators.as_of import state_as_of
 from keyloom.sources.table import KeyedTable
 
 
@@ -19,20 +19,10 @@ def answer_lookups(gets: DataFrame, pages: KeyedTable) -> DataFrame:
 def answer_as_of(gets: DataFrame, puts: DataFrame, pages: DataFrame) -> DataFrame:
     """For every ``get_id`` the page that its key held when it was asked, given the entries ``pages`` and later puts.
 
-    ``origin`` is ``put`` (with its ``put_id``), ``stored`` or ``absent``. Lookups are never paired with writes: all
-    three inputs are merged into one timeline per key, along which the latest page is carried forward.
+    ``origin`` is ``put`` (with its ``put_id``), ``stored`` or ``absent``.
     """
-    # Stored pages have no time and so come first. A write comes before the lookups of the same instant.
     known = valid_puts(puts).unionByName(pages.select("key", "value"), allowMissingColumns=True)
     states = known.select("key", F.col("put_at").alias("at"), F.struct(*PUT_ORDER, "value").alias("state"))
-    asked = gets.selectExpr("entry_key AS key", "asked_at AS at", "get_id")
-    timeline = states.unionByName(asked.where("key IS NOT NULL"), allowMissingColumns=True).distinct()
-    ordered = timeline.withColumn("put_id", F.col("state.put_id"))
-    answered = with_last_seen(ordered, "seen", "state", order_by=["at", "get_id", "put_id"], within=["key"])
-
-    keyless = asked.where("key IS NULL").select("get_id").distinct()
-    answers = answered.where("get_id IS NOT NULL").select("get_id", "seen")
-    origin = "CASE WHEN seen IS NULL THEN 'absent' WHEN seen.put_id IS NULL THEN 'stored' ELSE 'put' END AS origin"
-    return answers.unionByName(keyless, allowMissingColumns=True).selectExpr(
-        "get_id", origin, "seen.put_id", "seen.value.*"
-    )
+    answers = state_as_of(gets.selectExpr("entry_key AS key", "asked_at AS at", "get_id AS id"), states)
+    origin = "CASE WHEN state IS NULL THEN 'absent' WHEN state.put_id IS NULL THEN 'stored' ELSE 'put' END"
+    return answers.selectExpr("id AS get_id", f"{origin} AS origin", "state.put_id", "state.value.*")

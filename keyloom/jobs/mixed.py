@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
-from keyloom.functions.json_text import integer_member, parse_object, string_member
-from keyloom.plans.tally import Report, Tally
-from keyloom.sources.endpoints import FrameSource, Sink, Source
+from keyloom.functions.json_text import integer_member, string_member, with_object
+from keyloom.plans.tally import Tally
+from keyloom.sources.endpoints import Source
 from keyloom.sources.table import KeyedTable, key_value
-from keyloom.workspace import checkpoint, scratch_copy
+from keyloom.workspace import scratch_copy
 
 REJECTED = "rejected"
 # The member that labels a record of each type.
@@ -32,21 +33,19 @@ TYPES_IN_MESSAGE = 20
 
 
 class TypesNotAllowed(BadInput):
-    """The input holds record types that are not on the allow-list; ``census`` lists every type that it holds."""
+    """The input holds record types that are not on the allow-list; :func:`type_census` lists them all."""
 
-    def __init__(self, examples: list[str | None], census: DataFrame):
-        super().__init__(f"record types that are not allowed: {', '.join(map(repr, examples))}")
-        self.census = census
 
+def with_label(entries: DataFrame) -> DataFrame:
+    """``entries`` with their ``label``; null for other types, broken payloads and members that are not strings."""
+    by_type = [
+        F.when(F.col("value.value_type") == name, string_member(F.col("record"), member))
+        for name, member in LABEL_MEMBERS.items()
+    ]
+    return _parsed(entries).withColumn("label", F.coalesce(*by_type)).drop("record")
 
-def record_label(record: Column) -> Column:
-    """The label of a mixed record; null for other types, broken payloads and members that are not strings."""
-    parsed = parse_object(record["payload"])
-    by_type = [F.when(record["value_type"] == name, string_member(parsed, m)) for name, m in LABEL_MEMBERS.items()]
-    return F.coalesce(*by_type)
 
-
-LABEL_COUNT = Tally("label count", record_label, "no label")
+LABEL_COUNT = Tally("label count", with_label, "no label")
 
 
 def type_census(entries: DataFrame, allowed: Collection[str]) -> DataFrame:
@@ -55,19 +54,23 @@ def type_census(entries: DataFrame, allowed: Collection[str]) -> DataFrame:
     return counts.withColumn("allowed", F.coalesce(F.col("value_type").isin(list(allowed)), F.lit(False)))
 
 
-def count_allowed_labels(
-    source: Source, sink: Sink, allowed: Collection[str], quarantine: KeyedTable | None = None
-) -> tuple[DataFrame, Report]:
-    """Count labels only if every entry's type is in ``allowed``; otherwise raise and write nothing.
+@dataclass(frozen=True)
+class AllowedTypes:
+    """A source that gives its entries only if all of them have an ``allowed`` type, so a refused job writes nothing.
 
-    Returns the :func:`type_census` and the count's report. Check and count see the same version of the input.
+    An empty list allows nothing. The check and the job see the same version of the input.
     """
-    entries = source.read()
-    census = checkpoint(type_census(entries, allowed))
-    offenders = census.where("NOT allowed").orderBy(F.desc("entry_count"), "value_type").take(TYPES_IN_MESSAGE)
-    if offenders:
-        raise TypesNotAllowed([row.value_type for row in offenders], census)
-    return census, LABEL_COUNT.run(FrameSource(entries), sink, quarantine)
+
+    source: Source
+    allowed: Collection[str]
+
+    def read(self) -> DataFrame:
+        entries = self.source.read()
+        offending = type_census(entries, self.allowed).where("NOT allowed")
+        if commonest := offending.orderBy(F.desc("entry_count"), "value_type").take(TYPES_IN_MESSAGE):
+            named = ", ".join(f"{row.value_type!r} ({row.entry_count})" for row in commonest)
+            raise TypesNotAllowed(f"record types that are not allowed, commonest first: {named}")
+        return entries
 
 
 def split_by_type(entries: DataFrame, targets: Mapping[str, KeyedTable], quarantine: KeyedTable) -> None:
@@ -75,15 +78,18 @@ def split_by_type(entries: DataFrame, targets: Mapping[str, KeyedTable], quarant
 
     Payloads are parsed once; each table then reads only its own column of the parsed copy.
     """
-    parsed = entries.select("key", "value", parse_object(F.col("value.payload")).alias("record"))
     is_typed = F.col("record").isNotNull() & F.col("value.value_type").isin(list(targets))
     target = F.when(is_typed, F.col("value.value_type")).otherwise(REJECTED)
     values = {name: _typed(F.col("record"), name) for name in targets} | {REJECTED: F.col("value")}
     columns = [F.when(target == name, value).alias(name) for name, value in values.items()]
-    with scratch_copy(parsed.select("key", *columns)) as routed:
+    with scratch_copy(_parsed(entries).select("key", *columns)) as routed:
         for name, table in {**targets, REJECTED: quarantine}.items():
             table.upsert(routed.select(key_value("key", name)).where("value IS NOT NULL"), distinct=True)
 
 
+def _parsed(entries: DataFrame) -> DataFrame:
+    return with_object(entries, "record", F.col("value.payload"))
+
+
 def _typed(record: Column, type_name: str) -> Column:
     return F.struct(*(read(record, member).alias(field) for field, (member, read) in RECORD_FIELDS[type_name].items()))

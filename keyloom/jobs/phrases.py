@@ -15,6 +15,9 @@ REPORT_HEADER = "TOTAL PHRASES ANALYZED: %d. HISTOGRAM:"
 REPORT_BAR = "%-3d word phrases:%s(%d)"
 # The fewest and the most words in a generated phrase.
 MIN_WORDS, MAX_WORDS = 5, 16
+# A word list that takes no more memory than this is sent to every executor; the draws are shuffled to a larger one.
+BROADCAST_VOCABULARY_BYTES = 128 << 20
+BYTES_PER_HELD_ROW = 48
 
 
 def count_lengths(entries: DataFrame) -> DataFrame:
@@ -56,7 +59,9 @@ def random_phrases(vocabulary: DataFrame, count: int, seed: int = 0) -> DataFram
     Every draw is a hash of seed, key and place, so the phrases do not depend on partitioning or on task retries.
     """
     numbered = with_row_number(vocabulary, "word_no", ["word"])
-    size = numbered.count()
+    size, held_bytes = numbered.select(F.count("*"), F.sum(F.octet_length("word") + BYTES_PER_HELD_ROW)).first()
+    if size and held_bytes <= BROADCAST_VOCABULARY_BYTES:
+        numbered = F.broadcast(numbered)
 
     def draw(choices: int, *of: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(choices))

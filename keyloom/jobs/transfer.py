@@ -46,7 +46,8 @@ def dump(table: KeyedTable, folder: str) -> DataFrame:
 
 def backup(table: KeyedTable, folder: str) -> None:
     """Write exactly one line per entry: key and value, both as JSON, with a tab between them."""
-    text.write_lines(table.scan(), _lossless_line(), folder)
+    entries = table.scan()
+    text.write_lines(entries, _lossless_line(entries), folder)
 
 
 def restore(folder: str, table: KeyedTable) -> None:
@@ -57,7 +58,8 @@ def restore(folder: str, table: KeyedTable) -> None:
 
 def export_sorted(table: KeyedTable, folder: str, files: int | None = None) -> None:
     """Write a backup whose files, read in name order, are sorted by value and then by key."""
-    text.write_in_order(table.scan(), _lossless_line(), folder, ["value", "key"], files)
+    entries = table.scan()
+    text.write_in_order(entries, _lossless_line(entries), folder, ["value", "key"], files)
 
 
 def decode_entry(schema: StructType) -> list[Column]:
@@ -82,5 +84,5 @@ def copy_table(
     entries.write.format(FORMAT_NAME).options(table=target, **writing).mode("append").save()
 
 
-def _lossless_line() -> Column:
-    return F.concat_ws("\t", encode(F.col("key")), encode(F.col("value")))
+def _lossless_line(entries: DataFrame) -> Column:
+    return F.concat_ws("\t", *(encode(F.col(name), entries.schema[name].dataType) for name in ("key", "value")))

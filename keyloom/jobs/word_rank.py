@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.jobs.words import successions
-from keyloom.operators.skew import Salting
+from keyloom.operators.skew import HotKeys
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
-from keyloom.workspace import scratch_copy
+from keyloom.workspace import fits_broadcast, scratch_copy
 
 DAMPING = 0.85
 PROGRESS = "word-rank"
@@ -40,18 +40,18 @@ def _initial_scores(followers: DataFrame) -> DataFrame:
 
 def _iterate(links: DataFrame, scores: KeyedTable, numbers: range) -> None:
     # The links outnumber the scores and never change: they are salted, partitioned and sorted once for all joins.
-    salting = Salting.unless_broadcast(links, scores.scan(), ["key"])
-    links = salting.spread(links).repartition(*salting.keys).sortWithinPartitions(*salting.keys).persist()
+    hot = HotKeys(("key",)) if fits_broadcast(scores.scan()) else HotKeys.detect(links, ["key"])
+    links = hot.spread(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys).persist()
     try:
         for number in numbers:
             previous = scores.scan().select("key", "value.*")
-            scores.replace_all(_next_scores(links, salting, previous), Mark(PROGRESS, number))
+            scores.replace_all(_next_scores(links, hot, previous), Mark(PROGRESS, number))
     finally:
         links.unpersist()
 
 
-def _next_scores(links: DataFrame, salting: Salting, previous: DataFrame) -> DataFrame:
-    passed_on = links.join(salting.repeat(previous), salting.keys).selectExpr(
+def _next_scores(links: DataFrame, hot: HotKeys, previous: DataFrame) -> DataFrame:
+    passed_on = links.join(hot.repeat(previous), hot.join_keys).selectExpr(
         "target AS key", "score * weight / out_weight AS received", "0L AS out_weight"
     )
     every_word = previous.selectExpr("key", "0D AS received", "out_weight")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.segments import segment_of_integer
 from keyloom.functions.text import words
+from keyloom.operators.skew import lookup_join
 from keyloom.plans.job import Job
 from keyloom.plans.rules import ColumnReducer
 from keyloom.sources.endpoints import Source
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
+from keyloom.workspace import materialize
 
-# A stored list of an inverted index covers this many of a segment's possible keys.
-KEYS_PER_POSTING_LIST = 1 << 16
+# About the most keys in one stored list of an inverted index.
+KEYS_PER_POSTING_LIST = 500_000
 
 SUM = ColumnReducer(F.sum, "bigint")
 
@@ -64,30 +66,31 @@ def add_delivery(source: Source, totals: KeyedTable, delivery: str) -> bool:
     return not totals.has_applied(mark) and totals.add(WORD_COUNT.transform(source.read()), mark)
 
 
-def build_inverted_index(entries: DataFrame, index: KeyedTable, segments: int) -> None:
+def build_inverted_index(
+    entries: DataFrame, index: KeyedTable, segments: int, keys_per_list: int = KEYS_PER_POSTING_LIST
+) -> None:
     """Store for every word the integer keys whose values hold it, grouped by the segment of those keys.
 
-    A common word occurs in a large part of the table, so its keys are stored in lists of bounded length, one per
-    key range. The index is replaced as a whole, because words may have gone since it was last built.
+    A common word occurs in a large part of the table, so the words are counted first and the keys of the common ones
+    are dealt out over as many ``part``s as keep each list near ``keys_per_list``. Part 0 marks a list that is whole.
+    The index is replaced, because words may have gone since it was last built.
     """
-    key = F.col("key")
-    occurrences = entries.select(
-        key,
-        F.explode(words(F.col("value"))).alias("word"),
-        segment_of_integer(key, segments).alias("segment"),
-        F.expr(f"key div {segments * KEYS_PER_POSTING_LIST}").alias("key_range"),
-    )
-    lists = occurrences.groupBy("word", "segment", "key_range").agg(
-        F.sort_array(F.collect_set(key)).alias("entry_keys"), F.count("*").alias("occurrences")
-    )
-    index.replace_all(
-        lists.select(key_value(F.struct("word", "segment", "key_range"), F.struct("entry_keys", "occurrences")))
+    parts = F.ceil(F.col("value") / keys_per_list).alias("parts")
+    common = WORD_COUNT.transform(entries).select(F.col("key").alias("word"), parts).where("parts > 1")
+    occurrences = entries.select("key", F.explode(words(F.col("value"))).alias("word"))
+    part = F.zeroifnull(F.pmod(F.xxhash64("key"), F.col("parts")) + 1)
+    lists = (
+        lookup_join(occurrences, materialize(common), ["word"], "left")
+        .groupBy("word", segment_of_integer(F.col("key"), segments).alias("segment"), part.alias("part"))
+        .agg(F.sort_array(F.collect_set("key")).alias("entry_keys"), F.count("*").alias("occurrences"))
     )
+    key, value = F.struct("word", "segment", "part"), F.struct("entry_keys", "occurrences")
+    index.replace_all(lists.select(key_value(key, value)))
 
 
 def postings(index_entries: DataFrame) -> DataFrame:
-    """``word``, ``segment``, all ``entry_keys`` ascending and ``occurrences``, from entries of an inverted index."""
-    ranges = F.sort_array(F.collect_list("value.entry_keys"))
-    return index_entries.groupBy("key.word", "key.segment").agg(
-        F.flatten(ranges).alias("entry_keys"), F.sum("value.occurrences").alias("occurrences")
-    )
+    """``word``, ``segment``, all ``entry_keys`` ascending and ``occurrences``. Only lists in parts are shuffled."""
+    lists = index_entries.select("key.*", "value.*")
+    entry_keys = F.sort_array(F.flatten(F.collect_list("entry_keys")))
+    joined_up = lists.where("part > 0").groupBy("word", "segment").agg(entry_keys, F.sum("occurrences"))
+    return lists.where("part = 0").drop("part").union(joined_up)

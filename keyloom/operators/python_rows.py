@@ -20,10 +20,22 @@ def map_partition_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        tuples = (row for batch in batches for row in zip(*map(_python_values, batch.columns)))
         results = iter(function(tuples))
         while chunk := list(islice(results, OUTPUT_BATCH_ROWS)):
             columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
             yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def _python_values(column: pa.Array) -> list:
+    """``to_pylist``, by way of NumPy for the types where that gives the same values many times faster."""
+    if column.null_count:
+        return column.to_pylist()
+    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(column.type):
+        items = iter(_python_values(column.flatten()))
+        return [list(islice(items, length)) for length in _python_values(column.value_lengths())]
+    return column.to_pylist()

@@ -9,59 +9,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
+from keyloom.workspace import fits_broadcast
 
 SALT = "_salt"
-# Keys below this share of the rows are never salted, which keeps the list of hot keys under 2,000.
+# Keys below this share of the rows are never hot, which keeps the list of hot keys under 2,000.
 SMALLEST_HOT_SHARE = 0.001
+# A key with fewer rows than this setting says is no burden for one task, whatever its share.
+HOT_ROWS_SETTING, DEFAULT_HOT_ROWS = "spark.keyloom.hotKeyRows", "20000"
 
 
 @dataclass(frozen=True)
-class Salting:
-    """Spreads the rows of a few hot keys over ``salts`` tasks, and repeats their partners to meet them there."""
+class HotKeys:
+    """The hashes of the few values of the columns ``on`` that would overload a task, and how to spread them."""
 
     on: tuple[str, ...]
-    hot: tuple[int, ...]
-    salts: int
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
 
     @classmethod
-    def detect(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+    def detect(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
         """Find, in one pass over the key columns, the keys that would fill half a shuffle partition by themselves."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = frequent_items(rows, F.xxhash64(*on), max(0.5 / partitions, SMALLEST_HOT_SHARE)).collect()
+        settings = rows.sparkSession.conf
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        frequent = frequent_items(rows, F.xxhash64(*on), max(0.5 / partitions, SMALLEST_HOT_SHARE))
+        hot = frequent.where(F.col("estimate") >= int(settings.get(HOT_ROWS_SETTING, DEFAULT_HOT_ROWS))).collect()
         return cls(tuple(on), tuple(row.item for row in hot), 4 * partitions)
 
-    @classmethod
-    def unless_broadcast(cls, rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Salting:
-        """:meth:`detect`, skipped where ``lookup`` is small enough for the join to need no shuffle."""
-        return cls(tuple(on), (), 1) if fits_broadcast(lookup) else cls.detect(rows, on)
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.on).isin(list(self.hashes))
 
     @property
-    def keys(self) -> list[str]:
-        """The columns on which spread and repeated rows are joined."""
-        return [*self.on, SALT] if self.hot else list(self.on)
+    def join_keys(self) -> list[str]:
+        """The columns on which spread and repeated rows meet."""
+        return [*self.on, SALT] if self else list(self.on)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt ``rows`` by their content, so that a task that is run again sends every row to the same place."""
-        if not self.hot:
+        """Salt the hot ``rows`` by their content, so that a task that is run again sends each to the same place."""
+        if not self:
             return rows
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
-        if not self.hot:
+        """Repeat the ``lookup`` row of each hot key once for every salt."""
+        if not self:
             return lookup
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.on).isin(list(self.hot))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planned size of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
@@ -77,6 +76,6 @@ def lookup_join(
     # All sides must hash a key alike, and hashes depend on the type.
     common = rows.select(*on).union(lookup.select(*on)).schema
     alike = {name: F.col(name).cast(common[name].dataType) for name in on}
-    salting = Salting.detect((rows if skewed_like is None else skewed_like).withColumns(alike), on)
-    spread, repeated = salting.spread(rows.withColumns(alike)), salting.repeat(lookup.withColumns(alike))
-    return spread.join(repeated, salting.keys, how).drop(SALT)
+    hot = HotKeys.detect((rows if skewed_like is None else skewed_like).withColumns(alike), on)
+    spread, repeated = hot.spread(rows.withColumns(alike)), hot.repeat(lookup.withColumns(alike))
+    return spread.join(repeated, hot.join_keys, how).drop(SALT)

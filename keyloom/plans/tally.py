@@ -29,17 +29,22 @@ class Report:
     set_aside: dict[str, int]
 
 
+def label_by(rule: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A labeller that takes ``rule(value)`` as the label."""
+    return lambda entries: entries.withColumn("label", rule(F.col("value")))
+
+
 @dataclass(frozen=True)
 class Tally:
-    """Aggregates entries under ``label(value)``; an entry without a label is set aside as ``unlabelled``.
+    """Aggregates entries under the text column ``label`` that ``labeller`` adds to them.
 
-    ``amount`` gives the aggregate expression over a label's entries. By default they are counted.
+    An entry with a null label is set aside for the reason ``unlabelled``. ``amount`` is the SQL aggregate to store.
     """
 
     name: str
-    label: Callable[[Column], Column]
+    labeller: Callable[[DataFrame], DataFrame]
     unlabelled: str
-    amount: Callable[[Column], Column] = lambda value: F.count("*")
+    amount: str = "count(*)"
 
     def run(self, source: Source, sink: Sink, quarantine: KeyedTable | None = None, strict: bool = False) -> Report:
         """Write one entry per label to ``sink``.
@@ -67,11 +72,11 @@ class Tally:
         origin, content = (as_text(F.col(name), entries.schema[name].dataType) for name in ("key", "value"))
         evidence = F.struct(origin.alias("origin"), content.alias("content"))
         groups = (
-            entries.withColumn("label", self.label(F.col("value")))
+            self.labeller(entries)
             .withColumn("reason", reason)
             .withColumn("entry", F.when(F.col("reason").isNotNull() & F.lit(keep_evidence), evidence))
             .groupBy("label", "reason", "entry")
-            .agg(self.amount(F.col("value")).alias("amount"), F.count("*").alias("copies"))
+            .agg(F.expr(self.amount).alias("amount"), F.count("*").alias("copies"))
         )
 
         reasons = {"counted": None, self.unlabelled: self.unlabelled, UNWRITABLE: UNWRITABLE}

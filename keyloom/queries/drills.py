@@ -26,8 +26,8 @@ class InterceptedTable(KeyedTable):
         super().__init__(table.spark, table.path, table.initial_segments)
         self._midway = midway
 
-    def _write(self, entries: DataFrame, segments: int) -> Batch:
-        batch = super()._write(entries, segments)
+    def _write(self, entries: DataFrame, segments: int, sort_keys: bool = False) -> Batch:
+        batch = super()._write(entries, segments, sort_keys)
         self._midway()
         return batch
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.jobs import estimates, learning
+from keyloom.jobs.topics import learn_topics
 from keyloom.queries.dataset import Dataset, record_rows
 
 
@@ -62,5 +63,5 @@ def learn_phrase_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn topics from the phrases' words; the stored main topic of every phrase, with its weight."""
     data = Dataset(spark, folder)
     phrases, topics = data.entries("phrases"), data.new_table("topics")
-    learning.learn_topics(phrases, topics)
+    learn_topics(phrases, topics)
     return record_rows(topics)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,11 @@ def split_mixed_by_type(spark: SparkSession, folder: str) -> DataFrame:
     rejected = data.new_table(mixed.REJECTED)
     mixed.split_by_type(entries, typed, rejected)
 
-    fields = {"webpage": ["value.*"], "simple": ["value.value AS simple_value"], "stats": ["value.count AS stats_count"]}
+    fields = {
+        "webpage": ["value.*"],
+        "simple": ["value.value AS simple_value"],
+        "stats": ["value.count AS stats_count"],
+    }
     stored = [
         table.scan().selectExpr("key AS entry_key", f"'{name}' AS target", *fields.get(name, []))
         for name, table in {**typed, mixed.REJECTED: rejected}.items()
@@ -92,8 +97,7 @@ def allow_listed_count(spark: SparkSession, folder: str, allowed: tuple[str, ...
     data = Dataset(spark, folder)
     counts = data.new_table("counts").create("string", "struct<count:bigint>")
     source = TableSource(data.keyed("mixed_entries"))
-    try:
-        census, _ = mixed.count_allowed_labels(source, TableSink(counts, COUNT_RECORDS), allowed)
-    except mixed.TypesNotAllowed as refusal:
-        census = refusal.census
+    with suppress(mixed.TypesNotAllowed):
+        mixed.LABEL_COUNT.run(mixed.AllowedTypes(source, allowed), TableSink(counts, COUNT_RECORDS))
+    census = mixed.type_census(source.read(), allowed)
     return census.withColumn("output_entries", F.lit(counts.size()).cast("bigint"))

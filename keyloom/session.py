@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Sketches and key lists are aggregated for many groups at once; Spark's default starts sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task that writes to a table of few segments keeps a file open for each and need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "17",
     # Recording a call site for every Column takes longer than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and streaming jobs reuse the same generated classes over and over.

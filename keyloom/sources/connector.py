@@ -54,6 +54,8 @@ WRITE_BUFFER_BYTES = 256 << 20
 def register_format(spark: SparkSession) -> None:
     """Make the format known to the session, together with the plug-ins that are registered at this point."""
     spark.dataSource.register(KeyloomFormat)
+    # Writers look formats up in the calling thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
 class KeyloomFormat(DataSource):

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from keyloom.errors import OutputExists
-from keyloom.functions.segments import segment_of
+from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
 from keyloom.operators.latest import latest_per_key
 from keyloom.operators.skew import lookup_join
@@ -88,12 +90,14 @@ class KeyedTable:
 
     def get(self, key: Any) -> Any:
         """The value under ``key`` (a tuple for struct keys), or ``None``. Only the key's segment is read."""
+        if key is None:
+            return None
         version = self.version()
         key_type = version.schema["key"].dataType
+        segments = segments_of_array(pa.array([key], to_arrow_type(key_type)), version.segments).tolist()
         wanted = (F.struct(*map(F.lit, key)) if isinstance(key, tuple) else F.lit(key)).cast(key_type)
-        in_segment = F.col("segment") == segment_of(wanted, key_type, version.segments)
-        found = self.scan(version=version).where(in_segment & (F.col("key") == wanted)).select("value").first()
-        return None if found is None else found.value
+        found = self.scan(segments, version).where(F.col("key") == wanted).select("value").collect()
+        return found[0].value if found else None
 
     def get_all(self, requests: DataFrame) -> DataFrame:
         """``requests`` with the ``value`` stored under each row's ``key``, null where there is none."""
@@ -154,7 +158,7 @@ class KeyedTable:
         self._log.commit(lambda current: replace(current, batches=(), marks={}))
 
     def compact(self) -> None:
-        """Rewrite the table as a single batch, after which a scan is a plain Parquet read."""
+        """Rewrite the table as one sorted batch: scans are then plain reads, and lookups skip most of each file."""
         self.resegment(self.version().segments)
 
     def resegment(self, segments: int) -> None:
@@ -187,8 +191,10 @@ class KeyedTable:
 
         if len(batches) < 2 or not batches[0].distinct:
             return winners(batches)
-        oldest, newer = batches[:1], batches[1:]
-        return winners(oldest).join(read(newer), "key", "left_anti").unionByName(winners(newer))
+        oldest, newer = winners(batches[:1]), winners(batches[1:])
+        # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
+        marked = oldest.join(newer.selectExpr("key", "true AS replaced"), "key", "left")
+        return marked.where("replaced IS NULL").drop("replaced").unionByName(newer)
 
     def _read(self, version: Version, batches: Sequence[Batch]) -> DataFrame:
         schema = version.schema.add("segment", "integer")
@@ -202,17 +208,21 @@ class KeyedTable:
         reader = self.spark.read.schema(schema.add("batch", "string")).option("basePath", f"{self.path}/data")
         return reader.parquet(*(batch_folder(self.path, batch.name) for batch in batches))
 
-    def _write(self, entries: DataFrame, segments: int) -> Batch:
+    def _write(self, entries: DataFrame, segments: int, sort_keys: bool = False) -> Batch:
         complete = F.col("key").isNotNull() & F.col("value").isNotNull()
+        key = F.when(complete, F.col("key")).otherwise(F.raise_error("a keyed table takes no null key or value"))
         segment = segment_of(F.col("key"), entries.schema["key"].dataType, segments)
-        checked = F.when(complete, segment).otherwise(F.raise_error("a keyed table takes no null key or value"))
-        rows = entries.select("key", "value", checked.alias("segment"))
+        rows = entries.select(*key_value(key, "value"), segment.alias("segment"))
         if segments > MAX_FILES_PER_TASK:
             rows = rows.hint("rebalance", "segment")
+        if sort_keys:
+            rows = rows.sortWithinPartitions("segment", "key")
         name = uuid.uuid4().hex
         folder = batch_folder(self.path, name)
-        # Sorted keys let a lookup skip most of a file by its Parquet statistics.
-        rows.sortWithinPartitions("segment", "key").write.partitionBy("segment").parquet(folder)
+        if segments == 1:
+            rows.drop("segment").write.parquet(f"{folder}/segment=0")
+        else:
+            rows.write.partitionBy("segment").parquet(folder)
         return Batch(name, self._files.size(folder))
 
     def _append(self, entries: DataFrame, seen: Version, mark: Mark | None, read_table: bool) -> bool:
@@ -230,7 +240,7 @@ class KeyedTable:
 
     def _fold(self, seen: Version, first: int, segments: int) -> bool:
         """Replace the batches of ``seen`` from ``first`` on by a single one; false if the table has moved on."""
-        folded = self._write(self._merged(seen, seen.batches[first:]), segments)
+        folded = self._write(self._merged(seen, seen.batches[first:]), segments, sort_keys=True)
 
         def change(current: Version) -> Version | None:
             known, later = current.batches[: len(seen.batches)], current.batches[len(seen.batches) :]

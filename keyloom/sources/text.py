@@ -62,7 +62,10 @@ def write_sorted_parts(rows: DataFrame, line: Column, folder: str, key: str, fil
     With ``files``, exactly that many are written and a key's file depends only on the key and their number.
     Without, the rows stay in the partitions they are in.
     """
-    write_lines((rows.repartition(files, key) if files else rows).sortWithinPartitions(key), line, folder)
+    if files:
+        # Partitioning by the key itself could be merged with an earlier shuffle, whose partitions Spark may coalesce.
+        rows = rows.repartition(files, F.xxhash64(key))
+    write_lines(rows.sortWithinPartitions(key), line, folder)
     if files and files > 1:
         storage = HadoopFiles(rows.sparkSession, folder)
         written = {int(name.split("-")[1]) for name in storage.names(folder) if name.startswith("part-")}

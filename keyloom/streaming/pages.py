@@ -14,7 +14,7 @@ from keyloom.operators.latest import latest_per_key
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources.endpoints import TableSink, TableSource
 from keyloom.sources.files import HadoopFiles
-from keyloom.sources.table import KeyedTable
+from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Mark
 from keyloom.streaming.runner import Runner, first_arrivals
 from keyloom.workspace import scratch_copy, write_once
@@ -64,7 +64,8 @@ def feed(
 def count_lookup_outcomes(gets: DataFrame, pages: KeyedTable, daily: KeyedTable, runner: Runner) -> StreamingQuery:
     """Keep the hits, misses and keyless lookups of every UTC day in ``daily``; see :func:`lookup_outcomes`."""
     daily.create("int", "struct<hits:bigint,misses:bigint,invalid:bigint>")
-    lookups = gets.select("get_id", F.col("entry_key").alias("key"), F.unix_date(utc_day(F.col("asked_at"))).alias("day"))
+    day = F.unix_date(utc_day(F.col("asked_at")))
+    lookups = gets.select("get_id", F.col("entry_key").alias("key"), day.alias("day"))
     outcomes = {"hits": "found", "misses": "found IS NULL AND key IS NOT NULL", "invalid": "key IS NULL"}
     totals = F.struct(*(F.expr(f"sum(if({case}, count, 0))").alias(name) for name, case in outcomes.items()))
 
@@ -92,12 +93,15 @@ def count_hourly_writes(
     what is new is added to ``load``, which is how late writes correct hours that are already published.
     """
     load.create("struct<hour:bigint,segment:int>", "struct<put_count:bigint,key_count:bigint>")
-    slot = F.struct(utc_hour(F.col("put_at")).alias("hour"), segment_of_integer(F.col("key"), segments).alias("segment"))
-    facts = valid_puts(puts).select(slot.alias("slot"), F.expr("stack(2, true, put_id, false, key) AS (is_put, id)"))
-    news = F.struct(F.count_if("is_put").alias("put_count"), F.count_if(~F.col("is_put")).alias("key_count"))
-    return runner.start(
-        first_arrivals(facts), lambda new, mark: load.add(new.groupBy("slot").agg(news).toDF("key", "value"), mark)
-    )
+    slots = {"hour": utc_hour(F.col("put_at")), "segment": segment_of_integer(F.col("key"), segments)}
+    both_facts = F.expr("stack(2, true, put_id, false, key) AS (is_put, id)")
+    facts = valid_puts(puts).withColumns(slots).select(*slots, both_facts)
+
+    def apply(new: DataFrame, mark: Mark) -> None:
+        counts = F.struct(F.count_if("is_put").alias("put_count"), F.count_if(~F.col("is_put")).alias("key_count"))
+        load.add(new.groupBy(*slots).agg(counts.alias("counts")).select(key_value(F.struct(*slots), "counts")), mark)
+
+    return runner.start(first_arrivals(facts), apply)
 
 
 def hourly_writes(load: KeyedTable) -> DataFrame:

@@ -51,9 +51,17 @@ def checkpoint_with_totals(
     return stored, {name: seen.get(name) or 0 for name in totals}
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planned size of ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that later plans can prune columns and know the true size."""
-    return _copy(rows, new_folder(rows.sparkSession, "rows"))
+    """Compute ``rows`` once. Unless they are known to be small they go to Parquet, which later plans can prune and
+    whose true size tells Spark whether a join may broadcast them.
+    """
+    return checkpoint(rows) if fits_broadcast(rows) else _copy(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
