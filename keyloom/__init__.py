@@ -11,7 +11,7 @@ from keyloom.plans.rules import ColumnMapper, ColumnReducer, PythonMapper, Pytho
 from keyloom.plugins import CONVERTERS, FILTERS, Converter, EntryFilter, Rule
 from keyloom.session import build_session
 from keyloom.sources.connector import register_format
-from keyloom.sources.endpoints import TableSink, TableSource, TextSink, TextSource
+from keyloom.sources.endpoints import FrameSource, TableSink, TableSource, TextSink, TextSource
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
 
@@ -23,6 +23,7 @@ __all__ = [
     "ColumnReducer",
     "Converter",
     "EntryFilter",
+    "FrameSource",
     "Job",
     "KeyedTable",
     "KeyloomError",

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-WIDE_INTEGER = "decimal(28,0)"
+WIDE_INTEGER = "decimal(38,0)"
 
 
 def exact_sum(amount: Column) -> Column:

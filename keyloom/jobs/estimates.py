@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import words
@@ -23,8 +23,13 @@ def vocabulary_sizes(entries: DataFrame) -> DataFrame:
     """For every ``key``, such as the file of a line, its distinct words ``key_words``, beside ``all_words``."""
     occurrences = entries.select("key", F.explode_outer(words(F.col("value"))).alias("word"))
     sketches = occurrences.groupBy("key").agg(F.hll_sketch_agg("word", VOCABULARY_PRECISION).alias("sketch"))
-    overall = sketches.select(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).scalar()
-    return sketches.select("key", F.hll_sketch_estimate("sketch").alias("key_words"), overall.alias("all_words"))
+    overall = sketches.select(_distinct_estimate(F.hll_union_agg("sketch"))).scalar()
+    return sketches.select("key", _distinct_estimate(F.col("sketch")).alias("key_words"), overall.alias("all_words"))
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    # An unmerged sketch estimates from the order of its updates. A merged one depends only on the set of items.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def summarise_words(entries: DataFrame, summary: KeyedTable) -> None:

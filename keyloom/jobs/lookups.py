@@ -12,7 +12,7 @@ from keyloom.sources.table import KeyedTable
 
 def answer_lookups(gets: DataFrame, pages: KeyedTable) -> DataFrame:
     """``get_id``, ``entry_key``, whether it was ``found``, and the fields of the stored page."""
-    requests = gets.selectExpr("get_id", "entry_key AS key").distinct()
+    requests = gets.selectExpr("get_id", "entry_key AS key")
     return pages.get_all(requests).selectExpr("get_id", "key AS entry_key", "value IS NOT NULL AS found", "value.*")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
 from keyloom.functions.json_text import integer_member, string_member, with_object
+from keyloom.operators.sizing import on_all_cores
 from keyloom.plans.tally import Tally
 from keyloom.sources.endpoints import Source
 from keyloom.sources.table import KeyedTable, key_value
@@ -88,7 +89,7 @@ def split_by_type(entries: DataFrame, targets: Mapping[str, KeyedTable], quarant
 
 
 def _parsed(entries: DataFrame) -> DataFrame:
-    return with_object(entries, "record", F.col("value.payload"))
+    return with_object(on_all_cores(entries), "record", F.col("value.payload"))
 
 
 def _typed(record: Column, type_name: str) -> Column:

@@ -60,18 +60,29 @@ def random_phrases(vocabulary: DataFrame, count: int, seed: int = 0) -> DataFram
     """
     numbered = with_row_number(vocabulary, "word_no", ["word"])
     size, held_bytes = numbered.select(F.count("*"), F.sum(F.octet_length("word") + BYTES_PER_HELD_ROW)).first()
-    if size and held_bytes <= BROADCAST_VOCABULARY_BYTES:
-        numbered = F.broadcast(numbered)
-
-    def draw(choices: int, *of: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(choices))
-
     keys = vocabulary.sparkSession.range(1, count + 1 if size else 1).toDF("key")
-    length = draw(MAX_WORDS - MIN_WORDS + 1, "key") + MIN_WORDS
-    places = keys.withColumn("place", F.explode(F.sequence(F.lit(1), length)))
-    chosen = places.withColumn("word_no", draw(max(size, 1), "key", "place") + 1).join(numbered, "word_no")
+    length = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(MAX_WORDS - MIN_WORDS + 1)) + MIN_WORDS
+    draws = [
+        F.when(length > place, F.pmod(F.xxhash64(F.lit(seed), "key", F.lit(place)), F.lit(size or 1)) + 1)
+        for place in range(MAX_WORDS)
+    ]
+    spell = _spell_in_place if size and held_bytes <= BROADCAST_VOCABULARY_BYTES else _spell_by_shuffle
+    return spell(keys, draws, numbered)
+
+
+def _spell_in_place(keys: DataFrame, draws: list[Column], numbered: DataFrame) -> DataFrame:
+    """Look every draw up in one broadcast of the word list."""
+    for place, draw in enumerate(draws):
+        listed = numbered.selectExpr(f"word_no AS number{place}", f"word AS word{place}")
+        keys = keys.join(F.broadcast(listed), draw == F.col(f"number{place}"), "left")
+    return keys.select(key_value("key", F.concat_ws(" ", *(f"word{place}" for place in range(len(draws))))))
+
+
+def _spell_by_shuffle(keys: DataFrame, draws: list[Column], numbered: DataFrame) -> DataFrame:
+    """Send the draws to the word list and gather them again by phrase."""
+    chosen = keys.select("key", F.posexplode(F.array(*draws)).alias("place", "word_no")).join(numbered, "word_no")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return chosen.groupBy("key").agg(F.array_join(in_order, " ").alias("phrase")).select(key_value("key", "phrase"))
+    return chosen.groupBy("key").agg(F.array_join(in_order, " ").alias("value"))
 
 
 def _stored_with_total(length_counts: DataFrame) -> tuple[DataFrame, int]:

@@ -28,11 +28,11 @@ def winning_puts(puts: DataFrame) -> DataFrame:
     return latest_per_key(valid_puts(puts), ["key"], PUT_ORDER)
 
 
-def quarantine_invalid(puts: DataFrame, quarantine: KeyedTable | None) -> None:
+def quarantine_invalid(puts: DataFrame, quarantine: KeyedTable | None, mark: Mark | None = None) -> None:
     """Store the invalid writes under their ``put_id``, so that neither retries nor reruns repeat them."""
     if quarantine is not None:
         invalid = puts.where(f"NOT ({IS_VALID})")
-        quarantine.upsert(invalid.select(key_value("put_id", F.struct("put_at", "entry_key", "page"))))
+        quarantine.upsert(invalid.select(key_value("put_id", F.struct("put_at", "entry_key", "page"))), mark=mark)
 
 
 def apply_puts(puts: DataFrame, pages: KeyedTable, quarantine: KeyedTable | None = None) -> None:
@@ -68,14 +68,15 @@ def apply_daily_batches(
     keys. Both are kept in ``work_folder``: started again with the same folder, the job resumes at the first day it
     had not finished and reports the same figures. They assume that nothing else writes to the table meanwhile.
     """
-    quarantine_invalid(puts, quarantine)
+    writer = f"daily:{work_folder}"
+    quarantine_invalid(puts, quarantine, Mark(writer))
     dated = valid_puts(puts).withColumn("put_day", utc_day(F.col("put_at")))
     winners = latest_per_key(dated, ["put_day", "key"], PUT_ORDER).select("key", "value", "put_day")
     batches = write_once(winners, f"{work_folder}/batches", "put_day")
     ledger = write_once(_ledger(batches, pages.scan()), f"{work_folder}/ledger")
     for day in sorted(row.put_day for row in ledger.select("put_day").collect()):
         batch = batches.where(F.col("put_day") == day)
-        pages.upsert(batch, distinct=True, mark=Mark(f"daily:{work_folder}", day.toordinal()))
+        pages.upsert(batch, distinct=True, mark=Mark(writer, day.toordinal()))
     return ledger
 
 

@@ -5,6 +5,9 @@ A server holds at most one copy of a key. A copy is proper if its server owns it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from keyloom.jobs.topology import SEGMENT, fail_over, report_errors, segment_hea
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.splitters import DEFAULT_SPLITTER, assignments, plan_splits
 from keyloom.sources.table import KeyedTable, key_value
-from keyloom.workspace import scratch_copy
+from keyloom.workspace import materialize, scratch_copy
 
 HOLDING = [*SEGMENT, "server"]
 NO_SURVIVOR = "segment has no surviving owner"
@@ -40,7 +43,8 @@ def count_categories(copies: DataFrame, assigned: DataFrame, counts: KeyedTable)
     """
     categorised = copies.select(*HOLDING, "page.category").where("category IS NOT NULL")
     held = categorised.groupBy(*HOLDING, "category").agg(F.count("*").alias("pages"))
-    totals = read_once(held, assigned).groupBy("cache_id", "category").agg(F.sum("pages").alias("pages"))
+    read = lookup_join(held, assigned, HOLDING, "left_semi", skewed_like=copies)
+    totals = read.groupBy("cache_id", "category").agg(F.sum("pages").alias("pages"))
     counts.upsert(totals.select(key_value(F.struct("cache_id", "category"), "pages")), distinct=True)
 
 
@@ -122,3 +126,39 @@ def loss_impact(copies: DataFrame, caches: DataFrame, owners: DataFrame) -> Data
         )
     )
     return owners.select("server").distinct().join(at_risk, "server", "left").fillna(0)
+
+
+def repair_plan(copies: DataFrame, owners: DataFrame) -> DataFrame:
+    """For every owner that is behind in a segment, how many entries it lacks (``missing``) or holds ``stale``.
+
+    An owner is measured against the segment's totals, so entries are never paired with owners.
+    """
+    entry = [*SEGMENT, "entry_key"]
+    proper = materialize(lookup_join(copies.drop("page"), owners, HOLDING, "left_semi"))
+    newest = proper.groupBy(entry).agg(F.max("entry_version").alias("newest"))
+    held = (
+        lookup_join(proper, newest, entry)
+        .groupBy(HOLDING)
+        .agg(F.count("*").alias("held"), F.expr("count_if(entry_version < newest) AS stale"))
+    )
+    expected = newest.groupBy(SEGMENT).agg(F.count("newest").alias("expected"))
+    behind = lookup_join(owners, expected, SEGMENT).join(held, HOLDING, "left").fillna(0, ["held", "stale"])
+    return behind.selectExpr(*HOLDING, "expected - held AS missing", "stale").where("missing > 0 OR stale > 0")
+
+
+def compare_splitters(copies: DataFrame, owners: DataFrame, splitters: Sequence[str]) -> DataFrame:
+    """For every cache and ``splitter``, the ``servers_used`` and the ``heaviest_load`` in entries on one of them.
+
+    A job is as slow as its heaviest server, so this tells which splitter suits which cache.
+    """
+    sized = materialize(segment_sizes(copies))
+    given = reduce(
+        DataFrame.unionByName,
+        (assignments(plan_splits(owners, name, sized)).withColumn("splitter", F.lit(name)) for name in splitters),
+    )
+    loads = given.join(sized, SEGMENT, "left").groupBy("cache_id", "splitter", "server")
+    return (
+        loads.agg(F.sum(F.zeroifnull("entries")).alias("load"))
+        .groupBy("cache_id", "splitter")
+        .agg(F.count("*").alias("servers_used"), F.max("load").alias("heaviest_load"))
+    )

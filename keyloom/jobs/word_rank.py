@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.jobs.words import successions
+from keyloom.operators.sizing import fits_broadcast
 from keyloom.operators.skew import HotKeys
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
-from keyloom.workspace import fits_broadcast, scratch_copy
+from keyloom.workspace import scratch_copy
 
 DAMPING = 0.85
 PROGRESS = "word-rank"

@@ -1,0 +1,34 @@
+"""Choices that depend on how large Spark expects a DataFrame to be. None of them changes a result."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 64 << 10
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planned size of ``rows`` is within the session's broadcast threshold."""
+    return _planned_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out ``rows`` before costly work if their few, well compressed files would leave most cores idle.
+
+    Input of any real size has splits enough and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = 0 if rows.isStreaming else _planned_bytes(rows)
+    wanted = min(cores, size // MIN_TASK_BYTES)
+    if size >= wanted * _settings(rows).filesOpenCostInBytes() / 2 or len(rows.inputFiles()) > wanted / 2:
+        return rows
+    return rows.repartition(wanted)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
-from keyloom.workspace import fits_broadcast
+from keyloom.operators.sizing import fits_broadcast
 
 SALT = "_salt"
 # Keys below this share of the rows are never hot, which keeps the list of hot keys under 2,000.

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from keyloom.functions.sums import WIDE_INTEGER, exact_sum
 from keyloom.operators.ordering import with_running_sum
 from keyloom.operators.python_rows import map_partition_rows
+from keyloom.operators.sizing import on_all_cores
 from keyloom.operators.skew import lookup_join
 from keyloom.workspace import materialize
 
@@ -66,7 +67,7 @@ class PythonMapper:
             for key, value in rows:
                 yield from rule(key, value)
 
-        return map_partition_rows(entries.select("key", "value"), emit, StructType.fromDDL(self.schema))
+        return map_partition_rows(on_all_cores(entries.select("key", "value")), emit, StructType.fromDDL(self.schema))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from keyloom.sources import text
 from keyloom.sources.endpoints import TableSink, TextSink, TextSource
 from keyloom.sources.files import HadoopFiles
 from keyloom.sources.table import KeyedTable
+from keyloom.sources.versions import DEFAULT_SEGMENTS
 from keyloom.workspace import new_folder
 
 PAGE = "struct<address:string,category:string,access_count:bigint>"
@@ -50,7 +51,6 @@ class Dataset:
         self.spark = spark
         self._folder = folder
         self._workspace = new_folder(spark, "run")
-        self._used: set[str] = set()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet(name))
@@ -58,29 +58,36 @@ class Dataset:
     def entries(self, name: str) -> DataFrame:
         return self.read(name).selectExpr(*ENTRY_COLUMNS[name]).toDF("key", "value")
 
+    def size(self, name: str) -> int:
+        return HadoopFiles(self.spark, self._folder).size(self._parquet(name))
+
     def path(self, name: str) -> str:
         return f"{self._workspace}/{name}"
 
-    def new_table(self, name: str, segments: int | None = None) -> KeyedTable:
-        """A keyed table that does not exist yet, by default with segments in proportion to the tables used so far."""
-        return KeyedTable(self.spark, self.path(name), segments or self._segments())
+    def new_table(self, name: str, sized_like: str | None = None) -> KeyedTable:
+        """A keyed table that does not exist yet, with segments in proportion to the input that it is ``sized_like``.
+
+        Summaries and quarantines are read whole and get one segment, which any number of tasks write and read.
+        """
+        return KeyedTable(self.spark, self.path(name), self.segments_for(sized_like) if sized_like else 1)
+
+    def segments_for(self, name: str) -> int:
+        return min(self.size(name) // SEGMENT_BYTES + 1, MAX_SEGMENTS)
 
     def keyed(self, name: str) -> KeyedTable:
         """The table as a stored keyed table that starts from its Parquet files where they are."""
-        source = self._parquet(name)
-        return self.new_table(name).attach(source, *ENTRY_COLUMNS[name], schema=SCHEMAS[name])
-
-    def segmented(self, name: str, segments: int | None = None, at_least: int = 1) -> KeyedTable:
-        """The table copied into a keyed table of its own, laid out by segment."""
-        entries = self.entries(name)
-        table = self.new_table(name, segments or max(self._segments(), at_least))
-        table.upsert(entries, distinct=True)
+        return self.new_table(name, name).attach(self._parquet(name), *ENTRY_COLUMNS[name], schema=SCHEMAS[name])
+
+    def segmented(self, name: str, segments: int | None = None) -> KeyedTable:
+        """The table copied into a keyed table of its own, laid out in several segments."""
+        table = KeyedTable(self.spark, self.path(name), segments or max(self.segments_for(name), DEFAULT_SEGMENTS))
+        table.upsert(self.entries(name), distinct=True)
         return table
 
     def stored_counts(self, cache_name: str, converter: str | None = None) -> KeyedTable:
         """An output table with the counts that ``stored_counts`` holds for it."""
         counts = self.read("stored_counts").where(F.col("cache_name") == cache_name)
-        table = self.new_table(cache_name)
+        table = self.new_table(cache_name, "stored_counts")
         TableSink(table, converter).write(counts.selectExpr("entry_key AS key", "amount AS value"), distinct=True)
         return table
 
@@ -100,13 +107,7 @@ class Dataset:
         return TextSink(self.spark, self.path("output"), files)
 
     def _parquet(self, name: str) -> str:
-        path = f"{self._folder}/{name}.parquet"
-        self._used.add(path)
-        return path
-
-    def _segments(self) -> int:
-        size = sum(map(HadoopFiles(self.spark, self._folder).size, self._used))
-        return min(size // SEGMENT_BYTES + 1, MAX_SEGMENTS)
+        return f"{self._folder}/{name}.parquet"
 
 
 def record_rows(table: KeyedTable) -> DataFrame:

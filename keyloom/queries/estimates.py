@@ -18,7 +18,7 @@ def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store a fixed-size summary of the phrases, and estimate from it alone how often each stored word occurs."""
     data = Dataset(spark, folder)
-    summary = data.new_table("summary", segments=1)
+    summary = data.new_table("summary")
     estimates.summarise_words(data.entries("phrases"), summary)
     asked = data.read("stored_counts").where("cache_name = 'words'").selectExpr("entry_key AS word")
     return estimates.estimate_word_counts(summary, asked)
@@ -46,7 +46,7 @@ def approx_key_membership(spark: SparkSession, folder: str) -> DataFrame:
 def learn_page_category(spark: SparkSession, folder: str) -> DataFrame:
     """Learn categories from addresses; the stored suggestions for pages that are held out or have none."""
     data = Dataset(spark, folder)
-    pages, predictions = data.entries("web_pages"), data.new_table("predictions")
+    pages, predictions = data.entries("web_pages"), data.new_table("predictions", "web_pages")
     learning.learn_categories(pages, predictions)
     return record_rows(predictions)
 
@@ -54,7 +54,7 @@ def learn_page_category(spark: SparkSession, folder: str) -> DataFrame:
 def learn_access_count(spark: SparkSession, folder: str) -> DataFrame:
     """Learn visits from address and category; the stored estimates for pages that are held out or have no count."""
     data = Dataset(spark, folder)
-    pages, predictions = data.entries("web_pages"), data.new_table("predictions")
+    pages, predictions = data.entries("web_pages"), data.new_table("predictions", "web_pages")
     learning.learn_visits(pages, predictions)
     return record_rows(predictions)
 
@@ -62,6 +62,6 @@ def learn_access_count(spark: SparkSession, folder: str) -> DataFrame:
 def learn_phrase_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn topics from the phrases' words; the stored main topic of every phrase, with its weight."""
     data = Dataset(spark, folder)
-    phrases, topics = data.entries("phrases"), data.new_table("topics")
+    phrases, topics = data.entries("phrases"), data.new_table("topics", "phrases")
     learn_topics(phrases, topics)
     return record_rows(topics)

@@ -42,7 +42,7 @@ def split_mixed_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Split the mixed records into a typed table per type and a quarantine; every entry as it was stored."""
     data = Dataset(spark, folder)
     entries = data.entries("mixed_entries")
-    typed = {name: data.new_table(name) for name in mixed.RECORD_FIELDS}
+    typed = {name: data.new_table(name, "mixed_entries") for name in mixed.RECORD_FIELDS}
     rejected = data.new_table(mixed.REJECTED)
     mixed.split_by_type(entries, typed, rejected)
 
@@ -58,9 +58,18 @@ def split_mixed_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), stored)
 
 
+LABEL_MIXED_ENTRIES_SQL = f"""
+    SELECT entry_key, coalesce(category, simple_value) AS label FROM ({SPLIT_MIXED_BY_TYPE_SQL})
+"""
+
+
+def label_mixed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The label under which each mixed record is counted, or null, to trace a count back to its entries."""
+    return mixed.with_label(Dataset(spark, folder).entries("mixed_entries")).selectExpr("key AS entry_key", "label")
+
+
 _LABEL_COUNTS = f"""
-    SELECT coalesce(category, simple_value) AS label, count(*) AS entry_count
-    FROM ({SPLIT_MIXED_BY_TYPE_SQL}) WHERE label IS NOT NULL GROUP BY label
+    SELECT label, count(*) AS entry_count FROM ({LABEL_MIXED_ENTRIES_SQL}) WHERE label IS NOT NULL GROUP BY label
 """
 MIXED_COUNT_TO_KEYED_SQL = sql.upserted(_LABEL_COUNTS, "categories", "label", "entry_count")
 

@@ -41,7 +41,7 @@ def load_and_report_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Load phrase files into a keyed table and write the text histogram of their lengths; the report's lines."""
     data = Dataset(spark, folder)
     files = data.text_folder("text_lines")
-    table = data.new_table("phrases")
+    table = data.new_table("phrases", "text_lines")
     transfer.load_lines(files, table)
     report = phrases.histogram_report(table.scan())
     text.write_sorted_parts(report, F.col("line"), data.path("report"), "line_no", files=1)

@@ -27,6 +27,18 @@ def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
     return record_rows(pages)
 
 
+CONNECTOR_UPSERT_REPLAYED_SQL = sql.PAGES_AFTER_PUTS
+
+
+def connector_upsert_replayed(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the winning writes through the ``keyloom`` format, and again with another batch size; the table."""
+    data = Dataset(spark, folder)
+    winners, pages = materialize(puts.winning_puts(data.read("page_puts"))), data.keyed("web_pages")
+    for write_batch in (500, 5000):
+        TableSink(pages, write_batch=write_batch).write(winners.select("key", "value"), distinct=True)
+    return record_rows(pages)
+
+
 UPSERT_BATCHES_WITH_RESTART_SQL = f"""
     SELECT put_day, count_if(is_new)::BIGINT AS inserted, count_if(NOT is_new)::BIGINT AS replaced,
            ((SELECT count(*) FROM web_pages) + sum(count_if(is_new)) OVER (ORDER BY put_day))::BIGINT AS entries_after

@@ -109,6 +109,25 @@ def size_balanced_splits(spark: SparkSession, folder: str) -> DataFrame:
     return given.join(sizes, topology.SEGMENT, "left").fillna({"entries": 0})
 
 
+COMPARE_SPLITTERS_SQL = f"""
+    SELECT cache_id, splitter, count(*) AS servers_used, max(entries)::BIGINT AS heaviest_load
+    FROM (SELECT cache_id, splitter, server, count(entry_key) AS entries
+          FROM (SELECT *, 'take_turns' AS splitter FROM ({ASSIGN_SEGMENT_OWNERS_SQL})
+                UNION ALL SELECT *, 'halves' FROM ({_FIRST_OWNERS})
+                UNION ALL SELECT * EXCLUDE (entries), 'balance_sizes' FROM ({SIZE_BALANCED_SPLITS_SQL}))
+          LEFT JOIN (SELECT DISTINCT cache_id, segment, entry_key FROM replica_entries) USING (cache_id, segment)
+          GROUP BY ALL)
+    GROUP BY ALL
+"""
+
+
+def compare_splitters(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly each built-in splitter would load the servers of every cache."""
+    data = Dataset(spark, folder)
+    splitters = ["take_turns", "halves", "balance_sizes"]
+    return replicas.compare_splitters(data.read("replica_entries"), data.read("segment_owners"), splitters)
+
+
 READ_REPLICAS_ONCE_SQL = f"""
     SELECT cache_id, segment, entry_key, server, entry_version, page.*
     FROM replica_entries JOIN ({ASSIGN_SEGMENT_OWNERS_SQL}) USING (cache_id, segment, server)
@@ -143,7 +162,7 @@ COUNT_WITH_SERVER_FAILOVER_SQL = _category_counts_sql(f"""
 def count_with_server_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Count pages per cache and category although servers stop after the plan is made; the stored counts."""
     data = Dataset(spark, folder)
-    errors, copies, counts = data.new_table("errors"), data.read("replica_entries"), data.new_table("counts")
+    copies, counts, errors = data.read("replica_entries"), data.new_table("counts"), data.new_table("errors")
     replicas.count_with_failover(copies, data.read("caches"), data.read("segment_owners"), counts, errors=errors)
     return counts.scan().selectExpr("key.*", "value AS page_count")
 
@@ -182,6 +201,23 @@ def replica_audit(spark: SparkSession, folder: str) -> DataFrame:
     return replicas.audit(data.read("replica_entries"), data.read("segment_owners"))
 
 
+REPLICA_REPAIR_PLAN_SQL = """
+    SELECT cache_id, segment, server, count(*) - count(entry_version) AS missing,
+           count(*) FILTER (entry_version < newest) AS stale
+    FROM (SELECT cache_id, segment, entry_key, max(entry_version) AS newest
+          FROM replica_entries JOIN segment_owners USING (cache_id, segment, server) GROUP BY ALL)
+    JOIN segment_owners USING (cache_id, segment)
+    LEFT JOIN replica_entries USING (cache_id, segment, server, entry_key)
+    GROUP BY cache_id, segment, server HAVING missing + stale > 0
+"""
+
+
+def replica_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How many entries each owner of each segment must be sent to bring it up to date."""
+    data = Dataset(spark, folder)
+    return replicas.repair_plan(data.read("replica_entries"), data.read("segment_owners"))
+
+
 MERGE_REPLICA_COPIES_SQL = """
     SELECT cache_id, entry_key, server, entry_version, page.* FROM replica_entries
     QUALIFY row_number() OVER (PARTITION BY cache_id, entry_key ORDER BY entry_version DESC, server) = 1
@@ -191,7 +227,7 @@ MERGE_REPLICA_COPIES_SQL = """
 def merge_replica_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the caches from the newest copy of every entry, wherever it lies; the rebuilt table."""
     data = Dataset(spark, folder)
-    copies, merged = data.read("replica_entries"), data.new_table("merged")
+    copies, merged = data.read("replica_entries"), data.new_table("merged", "replica_entries")
     replicas.merge_copies(copies, merged)
     return merged.scan().select("key.*", "value.server", "value.entry_version", "value.page.*")
 

@@ -17,6 +17,8 @@ from keyloom.streaming import counts, pages
 from keyloom.streaming.runner import Runner, arriving_rows
 
 DELIVERIES = 2
+# Every partition of the state writes files in every batch, so it should have at least this much input.
+STATE_PARTITION_BYTES = 512 << 10
 
 
 def replay(data: Dataset, name: str, start: Callable[[DataFrame, Runner], StreamingQuery]) -> None:
@@ -33,10 +35,12 @@ def replay(data: Dataset, name: str, start: Callable[[DataFrame, Runner], Stream
     stream = arriving_rows(data.spark, inbox, SCHEMAS[name])
     if name in ENTRY_COLUMNS:
         stream = stream.selectExpr(*ENTRY_COLUMNS[name]).toDF("key", "value")
+    most_partitions = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
+    runner = Runner(data.path("checkpoint"), None, min(data.size(name) // STATE_PARTITION_BYTES + 2, most_partitions))
     for delivery in range(DELIVERIES):
         if files.exists(f"{staged}/delivery={delivery}"):
             files.rename(f"{staged}/delivery={delivery}", f"{inbox}/delivery-{delivery}")
-        start(stream, Runner(data.path("checkpoint"))).awaitTermination()
+        start(stream, runner).awaitTermination()
 
 
 STREAM_WORD_COUNT_SQL = sql.LINE_WORD_COUNTS
@@ -78,7 +82,7 @@ STREAM_UPSERT_PAGES_SQL = sql.PAGES_AFTER_PUTS
 def stream_upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Apply writes to the pages as they arrive, late and repeated ones included; the final table."""
     data = Dataset(spark, folder)
-    quarantine, table = data.new_table("quarantine"), data.keyed("web_pages")
+    table, quarantine = data.keyed("web_pages"), data.new_table("quarantine")
     replay(data, "page_puts", lambda puts, runner: pages.apply_puts(puts, table, quarantine, runner))
     return record_rows(table)
 

@@ -14,7 +14,6 @@ from keyloom.queries import sql
 from keyloom.queries.dataset import Dataset, record_rows
 from keyloom.sources import text
 from keyloom.sources.endpoints import TableSource
-from keyloom.sources.versions import DEFAULT_SEGMENTS
 
 LOAD_NUMBERED_LINES_SQL = """
     SELECT row_number() OVER (ORDER BY file_id, byte_offset) AS entry_key, line AS phrase FROM text_lines
@@ -25,7 +24,7 @@ def load_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Load text files into a keyed table, every line under its number; the stored entries."""
     data = Dataset(spark, folder)
     files = data.text_folder("text_lines", in_order=True)
-    table = data.new_table("lines")
+    table = data.new_table("lines", "text_lines")
     transfer.load_lines(files, table)
     return table.scan().selectExpr("key AS entry_key", "value AS phrase")
 
@@ -41,7 +40,7 @@ def load_files_in_turn(spark: SparkSession, folder: str) -> DataFrame:
     """Load files into one table, each numbering its lines from 1, so that later files overwrite earlier ones."""
     data = Dataset(spark, folder)
     lines = data.read("text_lines").withColumnRenamed("file_id", "file")
-    table = data.new_table("lines")
+    table = data.new_table("lines", "text_lines")
     transfer.load_in_turn(with_row_number(lines, "line_no", ["byte_offset"], within=["file"]), table)
     return table.scan().selectExpr("key AS entry_key", "value.line AS phrase", "value.file AS file_id")
 
@@ -67,7 +66,7 @@ CLEAR_AND_RELOAD_SQL = """
 def clear_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Clear a table and load it anew; its size, and that of a neighbouring table, at each of the three stages."""
     data = Dataset(spark, folder)
-    table, neighbour = data.keyed("phrases"), data.keyed("web_pages")
+    table, neighbour = data.segmented("phrases"), data.keyed("web_pages")
 
     def measure(stage: str) -> DataFrame:
         beside = neighbour.scan().select(F.count("*")).scalar().alias("neighbour_entries")
@@ -110,13 +109,22 @@ def filter_convert_scan(spark: SparkSession, folder: str) -> DataFrame:
     return kept.toDF("entry_key", "host")
 
 
+CONVERTED_SCAN_SQL = "SELECT entry_key, page.address || '|' || page.category AS line FROM web_pages"
+
+
+def converted_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan the pages through a named input converter: each as the delimited line that a text job would get."""
+    lines = TableSource(Dataset(spark, folder).keyed("web_pages"), converter="page_to_line").read()
+    return lines.toDF("entry_key", "line")
+
+
 CONNECTOR_COPY_SQL = sql.PAGES
 
 
 def connector_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the pages into a new table, reading and writing through the ``keyloom`` format; the copy's entries."""
     data = Dataset(spark, folder)
-    source = data.segmented("web_pages", at_least=DEFAULT_SEGMENTS)
+    source = data.segmented("web_pages")
     target = data.new_table("copy")
     transfer.copy_table(spark, source.path, target.path, write_options={"num_segments": source.initial_segments})
     return record_rows(target)
@@ -127,7 +135,7 @@ CONNECTOR_SCAN_SQL = f"SELECT entry_key, address || '|' || category AS line FROM
 
 def connector_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pages through the ``keyloom`` format with a filter, a converter, a splitter and a batch size."""
-    table = Dataset(spark, folder).segmented("web_pages", at_least=DEFAULT_SEGMENTS)
+    table = Dataset(spark, folder).segmented("web_pages")
     source = TableSource(table, filter="government_pages", converter="page_to_line", splitter="halves", read_batch=2000)
     return source.read().toDF("entry_key", "line")
 
@@ -151,7 +159,7 @@ BACKUP_AND_RESTORE_SQL = sql.PAGES
 def backup_and_restore(spark: SparkSession, folder: str) -> DataFrame:
     """Back the pages up as text, clear their table and restore it from the backup alone; the restored entries."""
     data = Dataset(spark, folder)
-    table = data.keyed("web_pages")
+    table = data.segmented("web_pages")
     transfer.backup(table, data.path("backup"))
     table.clear()
     transfer.restore(data.path("backup"), table)

@@ -54,7 +54,7 @@ def load_count_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Load text into one keyed table, count its words into another and dump that; the lines of the dump."""
     data = Dataset(spark, folder)
     files = data.text_folder("text_lines")
-    lines, counts = data.new_table("lines"), data.new_table("counts")
+    lines, counts = data.new_table("lines", "text_lines"), data.new_table("counts")
     transfer.load_lines(files, lines)
     WORD_COUNT.run(TableSource(lines), TableSink(counts))
     transfer.dump(counts, data.path("dump"))
@@ -106,7 +106,7 @@ def word_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count adjacent words into a table keyed by the pair."""
     data = Dataset(spark, folder)
     phrases = data.keyed("phrases")
-    pairs = data.new_table("pairs")
+    pairs = data.new_table("pairs", "phrases")
     WORD_PAIR_COUNT.run(TableSource(phrases), TableSink(pairs))
     return pairs.scan().selectExpr("key.*", "value AS pair_count")
 
@@ -122,7 +122,7 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index the phrases by word; for every word and each of 60 segments, the keys of the phrases that hold it."""
     data = Dataset(spark, folder)
     phrases = data.entries("phrases")
-    index = data.new_table("index")
+    index = data.new_table("index", "phrases")
     word_jobs.build_inverted_index(phrases, index, segments=60)
     return word_jobs.postings(index.scan())
 

@@ -117,9 +117,7 @@ class TableReader(DataSourceReader):
         for split_no, (_, segments) in enumerate(self._cut(topology, sizes)):
             offset = 0
             for segment in segments:
-                for place, file in enumerate(files[segment]):
-                    later = files[segment][place + 1 :]
-                    rivals = [other.path for other in later if other.batch is not file.batch or not file.batch.distinct]
+                for file, rivals in _with_rivals(files[segment]):
                     tasks[split_no, offset // limit].append((file, rivals))
                     offset += file.size
         return [InputPartition(reads) for reads in tasks.values()] or [InputPartition([])]
@@ -244,6 +242,14 @@ class TableWriter(DataSourceArrowWriter):
         return sizes
 
 
+def _with_rivals(files: Sequence[DataFile]) -> Iterator[tuple[DataFile, list[str]]]:
+    """Each file of a segment with the later files that may hold one of its keys again."""
+    paths = [file.path for file in files]
+    batch_ends = {file.batch.name: place for place, file in enumerate(files, 1)}
+    for place, file in enumerate(files, 1):
+        yield file, paths[batch_ends[file.batch.name] if file.batch.distinct else place :]
+
+
 def _table_path(options: Mapping[str, str]) -> str:
     path = options.get("table") or options.get("path")
     if not path:

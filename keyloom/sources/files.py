@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyarrow import fs as arrow_fs
@@ -60,8 +63,14 @@ class HadoopFiles:
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 
-    def remove(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new, uniquely named folder inside ``parent``. It alone is removed when the block ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
 
 class ArrowFiles:

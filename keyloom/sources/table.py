@@ -100,8 +100,8 @@ class KeyedTable:
         return found[0].value if found else None
 
     def get_all(self, requests: DataFrame) -> DataFrame:
-        """``requests`` with the ``value`` stored under each row's ``key``, null where there is none."""
-        return lookup_join(requests, self.scan().drop("segment"), ["key"], "left")
+        """The distinct ``requests`` with the ``value`` stored under each one's ``key``, null where there is none."""
+        return lookup_join(requests.distinct(), self.scan().drop("segment"), ["key"], "left", skewed_like=requests)
 
     def put(self, key: Any, value: Any) -> None:
         entry = self.spark.createDataFrame([(key, value)], self.version().schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -32,10 +32,12 @@ class Runner:
     """Where a stream keeps its progress and how often it runs.
 
     Without an ``interval`` such as ``"30 seconds"``, it works through what has arrived and then ends.
+    ``state_partitions`` is fixed by the first start; by default it is the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, changes: DataFrame, apply: Callable[[DataFrame, Mark], None]) -> StreamingQuery:
         """Call ``apply`` with the changed rows of every batch, which it must compute exactly once.
@@ -52,7 +54,7 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-        with _state_on_disk(spark):
+        with _stream_settings(spark, self.state_partitions):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
@@ -84,14 +86,23 @@ def _reader(spark: SparkSession, schema: str, max_files: int | None):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings as it starts; the session itself is left as it was."""
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+        wanted = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+        previous = {name: spark.conf.get(name, None) for name in wanted}
         try:
+            _configure(spark, wanted)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _configure(spark, previous)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -11,9 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from keyloom.errors import KeyloomError
+from keyloom.operators.sizing import fits_broadcast
 from keyloom.sources.files import HadoopFiles
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SUBFOLDER = "keyloom"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/keyloom/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{SUBFOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,27 +53,20 @@ def checkpoint_with_totals(
     return stored, {name: seen.get(name) or 0 for name in totals}
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planned size of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. Unless they are known to be small they go to Parquet, which later plans can prune and
-    whose true size tells Spark whether a join may broadcast them.
+    """Compute ``rows`` once and keep them, in the form that suits their size.
+
+    All but small results go to Parquet: later plans can prune it, and its true size tells Spark whether to broadcast.
     """
     return checkpoint(rows) if fits_broadcast(rows) else _copy(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the copy made here is removed when the block ends."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    try:
+    """``rows``, computed once into Parquet files that are removed when the block ends."""
+    parent = f"{shared_folder(rows.sparkSession)}/{SUBFOLDER}"
+    with HadoopFiles(rows.sparkSession, parent).temporary_folder(parent) as folder:
         yield _copy(rows, folder)
-    finally:
-        HadoopFiles(rows.sparkSession, folder).remove(folder)
 
 
 def write_once(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

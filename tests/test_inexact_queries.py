@@ -97,6 +97,14 @@ def test_vocabulary_estimates(spark, folder):
     assert list({row.all_words for row in rows}) == [pytest.approx(len(set().union(*per_file.values())), rel=0.05)]
 
 
+def test_vocabulary_estimates_ignore_order_and_repeats(spark):
+    def estimate(lines):
+        return estimate_jobs.vocabulary_sizes(lines.selectExpr("1 AS key", "concat('w', id) AS value")).collect()
+
+    ascending, descending = spark.range(50_000, numPartitions=1), spark.range(49_999, -1, -1, numPartitions=1)
+    assert estimate(ascending) == estimate(descending) == estimate(ascending.union(descending).repartition(7))
+
+
 def test_word_count_estimates(spark, folder, new_table):
     true, summary = word_counts(folder, "phrases", "phrase"), new_table()
     estimate_jobs.summarise_words(spark.read.parquet(f"{folder}/phrases.parquet").toDF("key", "value"), summary)
