@@ -18,6 +18,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ from keyloom.errors import BadInput, KeyloomError
 from keyloom.functions.segments import segments_of_array
 from keyloom.operators.splitters import DEFAULT_SPLITTER, SPLITTERS
 from keyloom.plugins import converter_named, filter_named
-from keyloom.sources.files import ArrowFiles
+from keyloom.sources.files import ArrowFiles, HadoopFiles
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Version, VersionLog, batch_folder
 
 FORMAT_NAME = "keyloom"
@@ -53,7 +54,11 @@ WRITE_BUFFER_BYTES = 256 << 20
 
 def register_format(spark: SparkSession) -> None:
     """Make the format known to the session, together with the plug-ins that are registered at this point."""
-    spark.dataSource.register(KeyloomFormat)
+
+    class SessionFormat(KeyloomFormat):
+        working_folder = HadoopFiles(spark, ".").qualify(".")
+
+    spark.dataSource.register(SessionFormat)
     # Writers look formats up in the calling thread's active session, and a new thread has none.
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
@@ -61,6 +66,7 @@ def register_format(spark: SparkSession) -> None:
 class KeyloomFormat(DataSource):
     """Fixes the table's version when a read is declared, like :meth:`KeyedTable.scan` does."""
 
+    working_folder: str
     _reader: TableReader | None = None
 
     @classmethod
@@ -68,14 +74,22 @@ class KeyloomFormat(DataSource):
         return FORMAT_NAME
 
     def schema(self) -> StructType:
-        self._reader = TableReader(self.options)
+        self._reader = TableReader(self._table(), self.options)
         return self._reader.schema()
 
     def reader(self, schema: StructType) -> TableReader:
-        return self._reader or TableReader(self.options)
+        return self._reader or TableReader(self._table(), self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> TableWriter:
-        return TableWriter(self.options, schema, overwrite)
+        return TableWriter(self._table(), self.options, schema, overwrite)
+
+    def _table(self) -> str:
+        """The table's URI. A path without a scheme means here what it means to the session."""
+        path = self.options.get("table") or self.options.get("path")
+        if not path:
+            raise KeyloomError("name the keyed table with the option 'table'")
+        base = urlsplit(self.working_folder)
+        return path if urlsplit(path).scheme else base._replace(path=posixpath.join(base.path, path)).geturl()
 
 
 @dataclass(frozen=True)
@@ -88,9 +102,9 @@ class DataFile:
 class TableReader(DataSourceReader):
     """Reads every file once, leaving out the rows that a later write has replaced."""
 
-    def __init__(self, options: Mapping[str, str]):
+    def __init__(self, table: str, options: Mapping[str, str]):
         self._options = options
-        self._files = ArrowFiles(_table_path(options))
+        self._files = ArrowFiles(table)
         self._filter = filter_named(options.get("filter"))
         self._converter = converter_named(options.get("converter"))
         self._cut = SPLITTERS.get(options.get("splitter", DEFAULT_SPLITTER)).cut
@@ -184,8 +198,8 @@ class WrittenFiles(WriterCommitMessage):
 class TableWriter(DataSourceArrowWriter):
     """Tasks write hidden files; the commit reveals those of the attempts that finished and publishes one version."""
 
-    def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
-        self._files = ArrowFiles(_table_path(options))
+    def __init__(self, table: str, options: Mapping[str, str], schema: StructType, overwrite: bool):
+        self._files = ArrowFiles(table)
         self._log = VersionLog(self._files, self._files.root)
         self._converter = converter_named(options.get("converter"))
         self._write_batch = _positive(options, "write_batch", DEFAULT_WRITE_BATCH)
@@ -250,13 +264,6 @@ def _with_rivals(files: Sequence[DataFile]) -> Iterator[tuple[DataFile, list[str
         yield file, paths[batch_ends[file.batch.name] if file.batch.distinct else place :]
 
 
-def _table_path(options: Mapping[str, str]) -> str:
-    path = options.get("table") or options.get("path")
-    if not path:
-        raise KeyloomError("name the keyed table with the option 'table'")
-    return path
-
-
 def _positive(options: Mapping[str, str], name: str, default: int) -> int:
     number = int(options.get(name, default))
     if number < 1:

@@ -11,7 +11,8 @@ from tests.support import frame_of_entries
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    session = build_session("keyloom tests", "local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("keyloom tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,23 +94,30 @@ def test_files_of_unfinished_attempts_are_ignored(spark, new_table):
 def test_splits_cover_each_segment_once(spark, new_table, options, tasks, keys):
     table = new_table(segments=8)
     table.upsert(spark.range(32, numPartitions=1).selectExpr("id AS key", "'v' AS value"), distinct=True)
-    reader = TableReader({"table": table.path, "read_batch": "3", **options})
+    reader = TableReader(table.path, {"read_batch": "3", **options})
     partitions = reader.partitions()
     batches = [batch for partition in partitions for batch in reader.read(partition)]
     assert len(partitions) == tasks and all(len(batch) <= 3 for batch in batches)
     assert sorted(key for batch in batches for key in batch["key"].to_pylist()) == list(keys)
 
 
-def test_bad_options_fail_before_reading(new_table, tmp_path):
+def test_bad_options_fail_before_reading(spark, new_table):
     path = new_table().create("bigint", "string").path
-    for options, error in [
-        ({}, KeyloomError),
-        ({"table": str(tmp_path / "absent")}, TableNotFound),
-        ({"table": path, "read_batch": "0"}, KeyloomError),
-        *(({"table": path, kind: "unheard_of"}, UnknownPlugin) for kind in ("filter", "converter", "splitter")),
+    for table, options, error in [
+        (f"{path}-absent", {}, TableNotFound),
+        (path, {"read_batch": "0"}, KeyloomError),
+        *((path, {kind: "unheard_of"}, UnknownPlugin) for kind in ("filter", "converter", "splitter")),
     ]:
         with pytest.raises(error):
-            TableReader(options)
+            TableReader(table, options)
+    with pytest.raises(PySparkException, match="option 'table'"):
+        spark.read.format("keyloom").load()
+
+
+def test_paths_without_a_scheme_mean_what_they_mean_to_the_session(spark, new_table):
+    folder = ArrowFiles(new_table({1: "a"}).path).root
+    for path in (folder, os.path.relpath(folder)):
+        assert as_dict(spark.read.format("keyloom").load(path)) == {1: "a"}
 
 
 def test_a_filter_registered_by_the_caller_reaches_the_workers(new_table):

@@ -3,13 +3,16 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
-from keyloom import Mark, TextSource
+from keyloom import Mark, TableSink, TextSource
 from keyloom.jobs import puts, words
 from keyloom.jobs.categories import upsert_and_recount
 from keyloom.jobs.word_rank import rank_words
+from keyloom.operators.ordering import number_runs
 from keyloom.queries.dataset import SCHEMAS
 from keyloom.queries.drills import Stopped, stopping
+from keyloom.sources import connector
 from tests.odd_data import PHRASES, odd_tables
 from tests.support import (
     COUNT_TYPES,
@@ -26,6 +29,31 @@ from tests.support import (
 PUTS = odd_tables()["page_puts"]
 
 
+def losing_first_attempts(rows):
+    """``rows``, except that the first attempt of every task dies after it has passed all of its rows on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+@pytest.mark.parametrize("write_batch", [None, 500])
+def test_retried_tasks_write_each_entry_once(spark, new_table, monkeypatch, write_batch):
+    monkeypatch.setattr(connector, "WRITE_BUFFER_BYTES", 1)
+    table, entries = new_table(), spark.range(90_000, numPartitions=3).selectExpr("id AS key", "id AS value")
+    TableSink(table, write_batch=write_batch).write(losing_first_attempts(entries), distinct=True)
+    assert table.scan().selectExpr("count(*)", "count(DISTINCT key)").first() == (90_000, 90_000)
+
+
+def test_retried_tasks_leave_no_gaps_in_line_numbers(strained):
+    rows = strained.range(1, 61, numPartitions=3).selectExpr("id", "spark_partition_id() AS block")
+    numbered = number_runs(losing_first_attempts(rows), "number", ["block"])
+    assert sorted(numbered.select("id", "number").collect()) == [(n, n) for n in range(1, 61)]
+
+
 def test_a_delivery_is_added_once(spark, new_table, tmp_path):
     totals = new_table({"a": 2**31 - 1, "kept": 1}, COUNT_TYPES)
     delivery = TextSource(spark, write_files(tmp_path / "in", {"file": "a b a"}))
