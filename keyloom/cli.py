@@ -193,15 +193,19 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     TABLE,
     argument("--phrases-per-star", "scale of the bars", type=int, default=1),
     argument("--json", "print counts rather than bars", action="store_true"),
+    argument("--output", "write the bars into this new folder rather than print them"),
 )
 def histogram(spark: SparkSession, options: Namespace) -> None:
     """Print how many phrases of each length a keyed table holds."""
     entries = _table(spark, options).scan()
     if options.json:
+        _refuse(options, "counts", "output")
         _print_json(phrases.length_histogram(entries))
-        return
-    for row in phrases.histogram_report(entries, options.phrases_per_star).orderBy("line_no").toLocalIterator():
-        print(row.line)
+    elif options.output:
+        phrases.write_report(phrases.histogram_report(entries, options.phrases_per_star), options.output)
+    else:
+        for row in phrases.histogram_report(entries, options.phrases_per_star).orderBy("line_no").toLocalIterator():
+            print(row.line)
 
 
 @command(

@@ -18,8 +18,8 @@ from keyloom.workspace import checkpoint_with_totals, materialize, scratch_copy
 log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
-# Every statistic is shrunk as if this many uninformative pages had been seen too.
-PRIOR_PAGES = 2.0
+# Votes and effects are shrunk as if this many uninformative pages had been seen too.
+VOTE_PRIOR_PAGES = 2.0
 EFFECT_PRIOR_PAGES = 8.0
 VOTE_UNITS = 1_000_000
 
@@ -37,7 +37,7 @@ def learn_categories(pages: DataFrame, predictions: KeyedTable) -> float | None:
     seen = _with_features(places).groupBy("feature", "category").agg(F.sum("count").alias("pages"))
     model = seen.groupBy("feature").agg(
         F.min_by("category", F.struct(-F.col("pages"), "category")).alias("vote"),
-        (F.max("pages") / (F.sum("pages") + PRIOR_PAGES)).alias("confidence"),
+        (F.max("pages") / (F.sum("pages") + VOTE_PRIOR_PAGES)).alias("confidence"),
     )
     votes = lookup_join(_with_features(remaining), materialize(model), ["feature"], "left")
     # Fixed-point sums do not depend on the order in which the votes arrive.
@@ -79,11 +79,10 @@ def _hold_out(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 def _store(predicted: DataFrame, field: str, table: KeyedTable, measure: str, quality: Column) -> float | None:
     """Store the column ``value`` as a record, since a prediction may be null, and report the held-out ``quality``."""
-    stored, totals = checkpoint_with_totals(predicted, {measure: quality, "measured": quality.isNotNull()})
+    stored, totals = checkpoint_with_totals(predicted, {measure: quality})
     table.replace_all(stored.select(key_value("key", F.struct(F.col("value").alias(field)))))
-    result = totals[measure] if totals["measured"] else None
-    log.info("held-out %s of %s: %s", measure, field, result)
-    return result
+    log.info("held-out %s of %s: %s", measure, field, totals[measure])
+    return totals[measure]
 
 
 def _site(authority: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from keyloom.sources import text
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.workspace import checkpoint_with_totals
 
-log = logging.getLogger(__name__)
+UNWRITABLE_PAGE = "page does not fit on one line"
 
 
 def validate_lines(lines: DataFrame, quarantine: KeyedTable | None = None, strict: bool = False) -> DataFrame:
@@ -42,16 +40,12 @@ def export_lines(pages: DataFrame, folder: str) -> Report:
     """Write one unescaped line per page, setting aside those with a field that is null or holds a line break."""
     line = page_line(F.col("value"))
     writable = F.coalesce(~has_line_break(line), F.lit(False))
-    seen = Observation()
+    totals = Observation()
     observed = pages.select(line.alias("line"), writable.alias("writable")).observe(
-        seen, F.count_if("writable").alias("written"), F.count("*").alias("pages")
+        totals, F.count_if("writable").alias("counted"), F.count_if(~F.col("writable")).alias(UNWRITABLE_PAGE)
     )
     text.write_lines(observed.where("writable"), F.col("line"), folder)
-    written, total = seen.get.get("written", 0), seen.get.get("pages", 0)
-    report = Report(written, {"page does not fit on one line": total - written} if total > written else {})
-    if report.set_aside:
-        log.warning("page export set aside %s", report.set_aside)
-    return report
+    return Report.logged("page export", **totals.get)
 
 
 def reconcile(pages: DataFrame, lines: DataFrame) -> tuple[DataFrame, Report]:
@@ -71,13 +65,10 @@ def reconcile(pages: DataFrame, lines: DataFrame) -> tuple[DataFrame, Report]:
     differences, totals = checkpoint_with_totals(
         counts,
         {
-            "compared": F.expr("sum(if(pair IS NULL, 0, table_count + text_count))"),
+            "counted": F.expr("sum(if(pair IS NULL, 0, table_count + text_count))"),
             "incomplete page": F.expr("sum(if(pair IS NULL, table_count, 0))"),
             "bad page line": F.expr("sum(if(pair IS NULL, text_count, 0))"),
         },
         keep=F.expr("pair IS NOT NULL AND table_count != text_count"),
     )
-    report = Report(totals.pop("compared"), {why: count for why, count in totals.items() if count})
-    if report.set_aside:
-        log.warning("reconciliation left out %s", report.set_aside)
-    return differences.select("pair.*", "table_count", "text_count"), report
+    return differences.select("pair.*", "table_count", "text_count"), Report.logged("reconciliation", **totals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.text import phrase_length, words
 from keyloom.operators.ordering import with_row_number
+from keyloom.sources import text
 from keyloom.sources.table import key_value
 from keyloom.workspace import checkpoint_with_totals
 
@@ -49,6 +50,11 @@ def histogram_report(entries: DataFrame, phrases_per_star: int = 1) -> DataFrame
     return header.union(bars).toDF("line_no", "line")
 
 
+def write_report(report: DataFrame, folder: str) -> None:
+    """Write a :func:`histogram_report` as one text file."""
+    text.write_sorted_parts(report, F.col("line"), folder, "line_no", files=1)
+
+
 def distinct_words(entries: DataFrame) -> DataFrame:
     return entries.select(F.explode(words(F.col("value"))).alias("word")).distinct()
 
@@ -88,4 +94,4 @@ def _spell_by_shuffle(keys: DataFrame, draws: list[Column], numbered: DataFrame)
 def _stored_with_total(length_counts: DataFrame) -> tuple[DataFrame, int]:
     named = length_counts.selectExpr("key AS n_words", "value AS phrase_count")
     counts, totals = checkpoint_with_totals(named, {"phrases": F.sum("phrase_count")})
-    return counts, totals["phrases"]
+    return counts, totals["phrases"] or 0

@@ -46,17 +46,12 @@ def change_report(puts: DataFrame, pages: DataFrame) -> DataFrame:
 
     ``put_count`` counts retries once; ``outcome`` is ``inserted``, ``changed`` or ``unchanged``.
     """
-    writes = valid_puts(puts).distinct()
-    per_key = writes.groupBy("key").agg(
-        F.count("*").alias("put_count"), F.max(F.struct(*PUT_ORDER, "value")).alias("winner")
-    )
-    outcome = (
-        F.when(F.col("value").isNull(), "inserted")
-        .when(F.col("value") == F.col("winner.value"), "unchanged")
-        .otherwise("changed")
-    )
-    compared = per_key.join(pages, "key", "left").withColumn("outcome", outcome)
-    return compared.selectExpr("key AS entry_key", "put_count", "winner.put_id AS winning_put_id", "outcome")
+    # Counted apart from the winners, so that telling retries apart shuffles only ids and no pages.
+    counts = valid_puts(puts).groupBy("key").agg(F.countDistinct("put_id").alias("put_count"))
+    stored = pages.selectExpr("key", "value AS stored")
+    outcome = "CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = value THEN 'unchanged' ELSE 'changed' END"
+    compared = winning_puts(puts).join(counts, "key").join(stored, "key", "left")
+    return compared.selectExpr("key AS entry_key", "put_count", "put_id AS winning_put_id", f"{outcome} AS outcome")
 
 
 def apply_daily_batches(

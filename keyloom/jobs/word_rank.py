@@ -40,9 +40,11 @@ def _initial_scores(followers: DataFrame) -> DataFrame:
 
 
 def _iterate(links: DataFrame, scores: KeyedTable, numbers: range) -> None:
-    # The links outnumber the scores and never change: they are salted, partitioned and sorted once for all joins.
-    hot = HotKeys(("key",)) if fits_broadcast(scores.scan()) else HotKeys.detect(links, ["key"])
-    links = hot.spread(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys).persist()
+    hot = HotKeys(("key",))
+    if not fits_broadcast(scores.scan()):
+        # The links outnumber the scores and never change: they are salted, partitioned and sorted once for all joins.
+        hot = HotKeys.detect(links, ["key"])
+        links = hot.spread(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys).persist()
     try:
         for number in numbers:
             previous = scores.scan().select("key", "value.*")

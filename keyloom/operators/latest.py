@@ -14,5 +14,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     This is an aggregate and not a window, so every task sends on one row per key however often the key was written,
     and it works on streams too.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order_by)]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *rest)).alias("latest")).select(*keys, "latest.*")
+    row = F.struct(*order_by, *(name for name in rows.columns if name not in (*keys, *order_by)))
+    latest = F.max(row)
+    if any(kind in rows.schema.simpleString() for kind in ("map<", "variant")):
+        # Maps and variants have no order; their text does.
+        latest = F.max_by(row, F.struct(*order_by, F.to_json(row)))
+    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")

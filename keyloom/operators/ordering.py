@@ -31,6 +31,7 @@ def number_runs(rows: DataFrame, name: str, run: Sequence[str], within: Sequence
     # Stored first: both passes must see the same partitions, also when executors come and go in between.
     pinned = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
     runs = pinned.groupBy(*within, *run).agg(F.count("*").alias("_rows"), F.max(ROW_ID).alias("_last_id"))
+    # This window sees one row per run: no more than Spark itself lists when it plans the tasks.
     last_number = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
     shifts = materialize(runs.select(*within, *run, (last_number - F.col("_last_id")).alias("_shift")))
     numbered = pinned.join(shifts, [*within, *run]).withColumn(name, F.col(ROW_ID) + F.col("_shift"))

@@ -28,6 +28,14 @@ class Report:
     counted: int
     set_aside: dict[str, int]
 
+    @classmethod
+    def logged(cls, job: str, counted: int | None, **set_aside: int | None) -> Report:
+        """The report of ``job``, with a warning in the log if anything was set aside."""
+        report = cls(counted or 0, {reason: count for reason, count in set_aside.items() if count})
+        if report.set_aside:
+            log.warning("%s set aside %s", job, report.set_aside)
+        return report
+
 
 def label_by(rule: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:
     """A labeller that takes ``rule(value)`` as the label."""
@@ -56,7 +64,6 @@ class Tally:
             sink.check()
             groups, report = self._group(source.read(), sink, keep_evidence=quarantine is not None)
             if report.set_aside:
-                log.warning("%s set aside %s", self.name, report.set_aside)
                 if quarantine is not None:
                     rejected = groups.where("reason IS NOT NULL")
                     quarantine.upsert(rejected.select(key_value("entry", F.struct("reason", "copies"))), distinct=True)
@@ -82,4 +89,4 @@ class Tally:
         reasons = {"counted": None, self.unlabelled: self.unlabelled, UNWRITABLE: UNWRITABLE}
         copies = {name: F.when(F.col("reason").eqNullSafe(why), F.col("copies")) for name, why in reasons.items()}
         stored, totals = checkpoint_with_totals(groups, {name: F.sum(some) for name, some in copies.items()})
-        return stored, Report(totals.pop("counted"), {why: count for why, count in totals.items() if count})
+        return stored, Report.logged(self.name, **totals)

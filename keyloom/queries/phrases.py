@@ -44,7 +44,7 @@ def load_and_report_phrases(spark: SparkSession, folder: str) -> DataFrame:
     table = data.new_table("phrases", "text_lines")
     transfer.load_lines(files, table)
     report = phrases.histogram_report(table.scan())
-    text.write_sorted_parts(report, F.col("line"), data.path("report"), "line_no", files=1)
+    phrases.write_report(report, data.path("report"))
     return report
 
 

@@ -17,7 +17,7 @@ import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -112,7 +112,7 @@ class TableReader(DataSourceReader):
         log = VersionLog(self._files, self._files.root)
         self._version = log.read(int(options["version"])) if "version" in options else log.latest()
         self._stored_schema = to_arrow_schema(self._version.schema)
-        if any(batch.columns for batch in self._version.batches):
+        if any(batch.attached for batch in self._version.batches):
             raise KeyloomError("the table's attached data is not laid out by segment yet; compact the table first")
 
     def schema(self) -> StructType:
@@ -235,7 +235,7 @@ class TableWriter(DataSourceArrowWriter):
         def change(current: Version) -> Version:
             if current.segments != self._segments:
                 raise KeyloomError("the table was resegmented during the write; write again")
-            return (replace(current, batches=(), marks={}) if self._overwrite else current).appended(batch)
+            return (current.cleared() if self._overwrite else current).appended(batch)
 
         self._log.commit(change)
 

@@ -67,8 +67,8 @@ class KeyedTable:
         """
         rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(parquet_path)
         files = HadoopFiles(self.spark, parquet_path)
-        columns = {"key": key, "value": value, "schema": schema or rows.schema.toDDL()}
-        batch = Batch(files.qualify(parquet_path), files.size(parquet_path), columns=columns)
+        attached = {"key": key, "value": value, "schema": schema or rows.schema.toDDL()}
+        batch = Batch(files.qualify(parquet_path), files.size(parquet_path), attached=attached)
         entries = rows.select(key_value(F.expr(key), F.expr(value)))
         if not self._log.create(entries.schema, self.initial_segments, (batch,)):
             raise OutputExists(f"there already is a keyed table at {self.path}")
@@ -104,6 +104,7 @@ class KeyedTable:
         return lookup_join(requests.distinct(), self.scan().drop("segment"), ["key"], "left", skewed_like=requests)
 
     def put(self, key: Any, value: Any) -> None:
+        """Upsert a single entry into an existing table."""
         entry = self.spark.createDataFrame([(key, value)], self.version().schema)
         self.upsert(entry.coalesce(1), distinct=True)
 
@@ -151,11 +152,11 @@ class KeyedTable:
         entries = entries.select("key", "value")
         seen = self._log.open_for(entries.schema, self.initial_segments)
         batch = self._write(entries, seen.segments)
-        self._log.commit(lambda _: replace(seen, batches=(), marks={}).appended(batch, mark))
+        self._log.commit(lambda _: seen.cleared().appended(batch, mark))
 
     def clear(self) -> None:
         """Empty the table. It keeps its schema and segment count, and scans already under way still finish."""
-        self._log.commit(lambda current: replace(current, batches=(), marks={}))
+        self._log.commit(Version.cleared)
 
     def compact(self) -> None:
         """Rewrite the table as one sorted batch: scans are then plain reads, and lookups skip most of each file."""
@@ -170,9 +171,8 @@ class KeyedTable:
 
     def retired_folders(self, oldest_needed: int) -> list[str]:
         """Data folders that only versions before ``oldest_needed`` use. The library itself never removes them."""
-        retired = {
-            batch.name for number in range(oldest_needed) for batch in self.version(number).batches if not batch.columns
-        }
+        earlier = (batch for number in range(oldest_needed) for batch in self.version(number).batches)
+        retired = {batch.name for batch in earlier if not batch.attached}
         needed = {batch.name for batch in self.version(oldest_needed).batches}
         return sorted(batch_folder(self.path, name) for name in retired - needed)
 
@@ -191,20 +191,21 @@ class KeyedTable:
 
         if len(batches) < 2 or not batches[0].distinct:
             return winners(batches)
-        oldest, newer = winners(batches[:1]), winners(batches[1:])
+        oldest, newer = batches[:1], batches[1:]
+        rewritten = read(newer) if all(batch.distinct for batch in newer) else winners(newer)
         # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
-        marked = oldest.join(newer.selectExpr("key", "true AS replaced"), "key", "left")
-        return marked.where("replaced IS NULL").drop("replaced").unionByName(newer)
+        marked = winners(oldest).join(rewritten.selectExpr("key", "true AS replaced"), "key", "left")
+        return marked.where("replaced IS NULL").drop("replaced").unionByName(winners(newer))
 
     def _read(self, version: Version, batches: Sequence[Batch]) -> DataFrame:
         schema = version.schema.add("segment", "integer")
         if not batches:
             return self.spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        if columns := batches[0].columns:
-            rows = self.spark.read.schema(columns["schema"]).parquet(batches[0].name)
-            key = F.expr(columns["key"])
+        if attached := batches[0].attached:
+            rows = self.spark.read.schema(attached["schema"]).parquet(batches[0].name)
+            key = F.expr(attached["key"])
             segment = segment_of(key, schema["key"].dataType, version.segments)
-            return rows.select(*key_value(key, F.expr(columns["value"])), segment.alias("segment"))
+            return rows.select(*key_value(key, F.expr(attached["value"])), segment.alias("segment"))
         reader = self.spark.read.schema(schema.add("batch", "string")).option("basePath", f"{self.path}/data")
         return reader.parquet(*(batch_folder(self.path, batch.name) for batch in batches))
 
@@ -239,16 +240,26 @@ class KeyedTable:
         return version is not None
 
     def _fold(self, seen: Version, first: int, segments: int) -> bool:
-        """Replace the batches of ``seen`` from ``first`` on by a single one; false if the table has moved on."""
-        folded = self._write(self._merged(seen, seen.batches[first:]), segments, sort_keys=True)
+        """Rewrite the batches of ``seen`` from ``first`` on as one; false if someone else has replaced them meanwhile.
+
+        Batches that arrive during the rewrite stay on top of it. If they have another number of segments they are
+        rewritten in turn, which takes less time on every pass, so a busy table never makes the work start over.
+        """
+        done, pending = seen.batches[:first], seen.batches[first:]
 
         def change(current: Version) -> Version | None:
-            known, later = current.batches[: len(seen.batches)], current.batches[len(seen.batches) :]
-            if known != seen.batches or (later and current.segments != segments):
+            later = current.batches_since(seen, first)
+            if later is None or (later and current.segments != segments):
                 return None
-            return replace(current, segments=segments, batches=(*known[:first], folded, *later))
+            return replace(current, segments=segments, batches=(*done, *later))
 
-        return self._log.commit(change) is not None
+        while pending is not None:
+            done += (self._write(self._merged(seen, pending), segments, sort_keys=True),)
+            if self._log.commit(change):
+                return True
+            current = self.version()
+            seen, pending = current, current.batches_since(seen, first)
+        return False
 
 
 def key_value(key: Column | str, value: Column | str) -> list[Column]:

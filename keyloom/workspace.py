@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,13 +45,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_with_totals(
     rows: DataFrame, totals: Mapping[str, Column], keep: Column | None = None
-) -> tuple[DataFrame, dict[str, int]]:
-    """:func:`checkpoint` of the rows to ``keep``, and the given sums over all ``rows``, taken in the same pass."""
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint` of the rows to ``keep``, and the given aggregates over all ``rows``, in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     stored = checkpoint(observed if keep is None else observed.where(keep))
     seen = observation.get
-    return stored, {name: seen.get(name) or 0 for name in totals}
+    return stored, {name: seen.get(name) for name in totals}
 
 
 def materialize(rows: DataFrame) -> DataFrame:

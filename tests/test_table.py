@@ -166,6 +166,26 @@ def test_an_upsert_survives_an_overlapping_rewrite(spark, new_table, segments, u
     assert sorted(table.scan().collect()) == [(4, "old", 4 % segments), (5, "new", 5 % segments)]
 
 
+@pytest.mark.parametrize("segments", [1, 3])
+def test_a_rewrite_of_a_busy_table_does_not_start_over(spark, new_table, monkeypatch, segments):
+    monkeypatch.setattr(table_module, "MAX_BATCHES", 2)
+    entries = {key: f"value {key}" for key in range(3000)}
+    table = new_table(entries, segments=1)
+    table.put(0, "before")
+    busy = overtaken(table, lambda: [table.put(key, "during") for key in (0, 1)])
+    busy.resegment(segments)
+
+    bulk, caught_up = table.version().batches
+    assert caught_up.size < bulk.size / 4
+    assert (table.version().segments, contents(table)) == (segments, entries | {0: "during", 1: "during"})
+
+
+def test_values_without_an_order_can_be_upserted(spark, new_table):
+    table = new_table()
+    table.upsert(spark.range(3).selectExpr("0L AS key", "map('at', id) AS value", "-id AS at"), order_by=["at"])
+    assert contents(table) == {0: {"at": 0}}
+
+
 def test_compaction_does_not_bring_cleared_entries_back(new_table):
     table = new_table({1: "a"})
     overtaken(table, table.clear).compact()
