@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 MIN_TASK_BYTES = 64 << 10
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planned size of ``rows`` is within the session's broadcast threshold."""
-    return _planned_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, margin: int = 1) -> bool:
+    """Whether ``margin`` times the planned size of ``rows`` is within the session's broadcast threshold."""
+    return _planned_bytes(rows) * margin <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
 from keyloom.operators.sizing import fits_broadcast
+from keyloom.workspace import checkpoint_with_totals
 
 SALT = "_salt"
+MAX_BROADCAST_ROWS = 1_500_000
 # Keys below this share of the rows are never hot, which keeps the list of hot keys under 2,000.
 SMALLEST_HOT_SHARE = 0.001
 # A key with fewer rows than this setting says is no burden for one task, whatever its share.
@@ -67,12 +69,19 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has at most one row per key.
 
-    A lookup that is small enough is broadcast by Spark and ``rows`` stay where they are. Otherwise both sides are
+    A lookup that is small enough is broadcast and ``rows`` stay where they are. Otherwise both sides are
     shuffled, with the hot keys of ``rows`` salted. Where ``rows`` are costly to compute, ``skewed_like`` names cheaper
     ones to look for hot keys in; which keys are salted never changes the result.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, margin=8):
         return rows.join(lookup, list(on), how)
+    if fits_broadcast(lookup):
+        # Planned sizes come from compressed files and can hide millions of rows, so near the limit they are counted.
+        lookup, totals = checkpoint_with_totals(lookup, {"rows": F.count("*")})
+        if (totals["rows"] or 0) <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(lookup), list(on), how)
+        lookup = lookup.hint("merge")
+
     # All sides must hash a key alike, and hashes depend on the type.
     common = rows.select(*on).union(lookup.select(*on)).schema
     alike = {name: F.col(name).cast(common[name].dataType) for name in on}

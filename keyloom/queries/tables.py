@@ -136,7 +136,7 @@ CONNECTOR_SCAN_SQL = f"SELECT entry_key, address || '|' || category AS line FROM
 def connector_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pages through the ``keyloom`` format with a filter, a converter, a splitter and a batch size."""
     table = Dataset(spark, folder).segmented("web_pages")
-    source = TableSource(table, filter="government_pages", converter="page_to_line", splitter="halves", read_batch=2000)
+    source = TableSource(table, "government_pages", "page_to_line", splitter="balance_sizes", read_batch=2000)
     return source.read().toDF("entry_key", "line")
 
 

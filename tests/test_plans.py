@@ -7,6 +7,7 @@ import pytest
 
 from keyloom import KeyloomError, TableSource
 from keyloom.jobs import mixed, traffic, words
+from keyloom.operators import skew
 from keyloom.queries.dataset import Dataset
 from keyloom.workspace import new_folder, shared_folder
 from tests.support import PAGE_TYPES, SIX_PAGES, frame_of_entries, physical_plan
@@ -31,6 +32,14 @@ def test_a_small_upsert_does_not_make_scans_shuffle(spark, new_table):
     assert shuffles(categories) == 0 and "address" not in physical_plan(categories)
 
 
+@pytest.mark.parametrize(("most_rows", "join"), [(1000, "BroadcastHashJoin"), (999, "SortMergeJoin")])
+def test_a_lookup_near_the_threshold_is_broadcast_only_if_its_rows_are_few(spark, monkeypatch, most_rows, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    assert join in physical_plan(skew.lookup_join(session.range(5000), session.range(1000), ["id"], "left"))
+
+
 def test_a_word_count_shuffles_partial_sums_once(spark, sample_folder):
     counts = words.WORD_COUNT.transform(Dataset(spark, sample_folder).entries("phrases"))
     assert shuffles(counts) == 1 and "partial_sum" in physical_plan(counts)
