@@ -15,7 +15,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
-from keyloom.jobs import categories, count_files, inventory, mixed, page_lines, phrases, puts, traffic, transfer, words
+from keyloom.jobs import (
+    categories,
+    count_files,
+    inventory,
+    lookups,
+    mixed,
+    page_lines,
+    phrases,
+    puts,
+    replicas,
+    topology,
+    traffic,
+    transfer,
+    words,
+)
+from keyloom.operators.splitters import DEFAULT_SPLITTER
 from keyloom.plans.job import Job
 from keyloom.plans.tally import Tally
 from keyloom.queries.catalog import ready_made_queries
@@ -263,6 +278,39 @@ def apply_puts(spark: SparkSession, options: Namespace) -> None:
         puts.apply_puts(log, table, quarantine)
 
 
+@command(
+    argument("log", "Parquet data with get_id, asked_at and entry_key"),
+    TABLE,
+    FOLDER,
+    argument("--as-of", "answer for the moment of each lookup, given this Parquet log of later writes"),
+)
+def look_up(spark: SparkSession, options: Namespace) -> None:
+    """Answer a log of lookups from a keyed table of pages, as Parquet."""
+    gets, table = spark.read.parquet(options.log), _table(spark, options)
+    if options.as_of:
+        answers = lookups.answer_as_of(gets, spark.read.parquet(options.as_of), table.scan())
+    else:
+        answers = lookups.answer_lookups(gets, table)
+    answers.write.parquet(options.folder)
+
+
+@command(
+    argument("caches", "Parquet data with a cache_id for every replicated table"),
+    argument("owners", "Parquet data with cache_id, server and segment"),
+    FOLDER,
+    argument("--splitter", "named splitter", default=DEFAULT_SPLITTER),
+    argument("--copies", "Parquet data with cache_id, segment and entry_key, for splitters that need sizes"),
+    QUARANTINE,
+    STRICT,
+)
+def plan_reads(spark: SparkSession, options: Namespace) -> None:
+    """Write the splits of replicated tables as Parquet. Tables without servers are set aside."""
+    caches, owners = spark.read.parquet(options.caches), spark.read.parquet(options.owners)
+    sizes = replicas.segment_sizes(spark.read.parquet(options.copies)) if options.copies else None
+    splits = topology.plan_reads(caches, owners, options.splitter, sizes, _quarantine(spark, options), options.strict)
+    splits.write.parquet(options.folder)
+
+
 @command(*STREAM)
 def stream_words(spark: SparkSession, options: Namespace) -> None:
     """Keep word counts current as text files arrive."""

@@ -19,6 +19,7 @@ MIN_WORDS, MAX_WORDS = 5, 16
 # A word list that takes no more memory than this is sent to every executor; the draws are shuffled to a larger one.
 BROADCAST_VOCABULARY_BYTES = 128 << 20
 BYTES_PER_HELD_ROW = 48
+PHRASES_PER_TASK = 2_000_000
 
 
 def count_lengths(entries: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def random_phrases(vocabulary: DataFrame, count: int, seed: int = 0) -> DataFram
     """
     numbered = with_row_number(vocabulary, "word_no", ["word"])
     size, held_bytes = numbered.select(F.count("*"), F.sum(F.octet_length("word") + BYTES_PER_HELD_ROW)).first()
-    keys = vocabulary.sparkSession.range(1, count + 1 if size else 1).toDF("key")
+    spark = vocabulary.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, count // PHRASES_PER_TASK)
+    keys = spark.range(1, count + 1 if size else 1, numPartitions=tasks).toDF("key")
     length = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(MAX_WORDS - MIN_WORDS + 1)) + MIN_WORDS
     draws = [
         F.when(length > place, F.pmod(F.xxhash64(F.lit(seed), "key", F.lit(place)), F.lit(size or 1)) + 1)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.operators.sizing import shuffle_partitions
 from keyloom.workspace import materialize
 
 SLICE = "_slice"
@@ -20,7 +21,8 @@ ROW_ID = "_row_id"
 
 def with_row_number(rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """``rows`` numbered from 1 without gaps by ``order_by``, starting anew for every value of ``within``."""
-    return number_runs(_sliced(rows, [*within, *order_by]), name, [SLICE], within)
+    sliced = rows.orderBy(*within, *order_by).withColumn(SLICE, F.spark_partition_id())
+    return number_runs(sliced, name, [SLICE], within).drop(SLICE)
 
 
 def number_runs(rows: DataFrame, name: str, run: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +37,7 @@ def number_runs(rows: DataFrame, name: str, run: Sequence[str], within: Sequence
     last_number = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
     shifts = materialize(runs.select(*within, *run, (last_number - F.col("_last_id")).alias("_shift")))
     numbered = pinned.join(shifts, [*within, *run]).withColumn(name, F.col(ROW_ID) + F.col("_shift"))
-    return numbered.drop(SLICE, ROW_ID, "_shift")
+    return numbered.drop(ROW_ID, "_shift")
 
 
 def with_running_sum(
@@ -55,10 +57,6 @@ def with_last_seen(
     return _with_running(rows, name, column, order_by, within, F.max, lambda before, here: F.coalesce(here, before))
 
 
-def _sliced(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    return rows.orderBy(*order_by).withColumn(SLICE, F.spark_partition_id())
-
-
 def _with_running(
     rows: DataFrame,
     name: str,
@@ -79,6 +77,8 @@ def _with_running(
     carried = totals.select(*part, aggregate("_total").over(earlier_slices).alias("_before"))
 
     so_far = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn("_here", aggregate(column).over(so_far))
+    # By id, because hashing the slices would put several of them into one task.
+    one_task_each = sliced.repartitionById(shuffle_partitions(rows.sparkSession), F.col(SLICE))
+    local = one_task_each.withColumn("_here", aggregate(column).over(so_far))
     joined = local.join(F.broadcast(carried), part, "left")
     return joined.withColumn(name, merge(F.col("_before"), F.col("_here"))).drop(SLICE, "_before", "_here")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 64 << 10
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    return _settings(spark).numShufflePartitions()
+
+
 def fits_broadcast(rows: DataFrame, margin: int = 1) -> bool:
     """Whether ``margin`` times the planned size of ``rows`` is within the session's broadcast threshold."""
-    return _planned_bytes(rows) * margin <= _settings(rows).autoBroadcastJoinThreshold()
+    return _planned_bytes(rows) * margin <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -18,17 +24,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
     Input of any real size has splits enough and is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = 0 if rows.isStreaming else _planned_bytes(rows)
-    wanted = min(cores, size // MIN_TASK_BYTES)
-    if size >= wanted * _settings(rows).filesOpenCostInBytes() / 2 or len(rows.inputFiles()) > wanted / 2:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(wanted)
+    size = _planned_bytes(rows)
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    # Spark makes a split for every file, and at most one more for every "open cost" of bytes.
+    is_small = size / _settings(rows.sparkSession).filesOpenCostInBytes() < wanted / 2
+    return rows.repartition(wanted) if is_small and 0 < len(rows.inputFiles()) <= wanted / 2 else rows
 
 
 def _planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().conf()

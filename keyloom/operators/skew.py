@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
-from keyloom.operators.sizing import fits_broadcast
+from keyloom.operators.sizing import fits_broadcast, shuffle_partitions
 from keyloom.workspace import checkpoint_with_totals
 
 SALT = "_salt"
@@ -31,10 +31,10 @@ class HotKeys:
     @classmethod
     def detect(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
         """Find, in one pass over the key columns, the keys that would fill half a shuffle partition by themselves."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
+        fewest_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, DEFAULT_HOT_ROWS))
         frequent = frequent_items(rows, F.xxhash64(*on), max(0.5 / partitions, SMALLEST_HOT_SHARE))
-        hot = frequent.where(F.col("estimate") >= int(settings.get(HOT_ROWS_SETTING, DEFAULT_HOT_ROWS))).collect()
+        hot = frequent.where(F.col("estimate") >= fewest_rows).collect()
         return cls(tuple(on), tuple(row.item for row in hot), 4 * partitions)
 
     def __bool__(self) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.jobs.phrases import with_total
+from keyloom.operators.sizing import shuffle_partitions
 from keyloom.queries import sql
 from keyloom.queries.dataset import ENTRY_COLUMNS, SCHEMAS, Dataset, count_rows, record_rows
 from keyloom.queries.phrases import PHRASE_LENGTH_HISTOGRAM_SQL
@@ -35,8 +36,8 @@ def replay(data: Dataset, name: str, start: Callable[[DataFrame, Runner], Stream
     stream = arriving_rows(data.spark, inbox, SCHEMAS[name])
     if name in ENTRY_COLUMNS:
         stream = stream.selectExpr(*ENTRY_COLUMNS[name]).toDF("key", "value")
-    most_partitions = int(data.spark.conf.get("spark.sql.shuffle.partitions"))
-    runner = Runner(data.path("checkpoint"), None, min(data.size(name) // STATE_PARTITION_BYTES + 2, most_partitions))
+    partitions = min(data.size(name) // STATE_PARTITION_BYTES + 2, shuffle_partitions(data.spark))
+    runner = Runner(data.path("checkpoint"), state_partitions=partitions)
     for delivery in range(DELIVERIES):
         if files.exists(f"{staged}/delivery={delivery}"):
             files.rename(f"{staged}/delivery={delivery}", f"{inbox}/delivery-{delivery}")

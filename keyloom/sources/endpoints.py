@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import as_text
 from keyloom.functions.text import has_line_break
+from keyloom.operators.latest import latest_per_key
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources import text
 from keyloom.sources.connector import FORMAT_NAME, register_format
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable, key_value, ready_to_store
 
 
 class Source(Protocol):
@@ -129,15 +130,17 @@ class TableSink:
 
     def write(self, entries: DataFrame, distinct: bool = False) -> None:
         converter = converter_named(self.converter)
-        converted = converter.apply(entries)
+        entries = converter.apply(entries.select("key", "value"))
         # A converter may map two keys to one.
-        distinct = distinct and converter.key is None
+        if converter.key or not distinct:
+            entries = latest_per_key(entries, ["key"], order_by=[])
         if self.write_batch is None:
-            self.table.upsert(converted, distinct=distinct)
+            self.table.upsert(entries, distinct=True)
             return
         register_format(self.table.spark)
-        options = {"write_batch": self.write_batch, "distinct": distinct, "num_segments": self.table.initial_segments}
-        converted.write.format(FORMAT_NAME).options(**options).mode("append").save(self.table.path)
+        segments = self.table.version().segments if self.table.exists() else self.table.initial_segments
+        writer = ready_to_store(entries, segments).write.format(FORMAT_NAME).mode("append")
+        writer.options(write_batch=self.write_batch, distinct=True, num_segments=segments).save(self.table.path)
 
 
 def entry_line(entries: DataFrame) -> Column:

@@ -210,12 +210,7 @@ class KeyedTable:
         return reader.parquet(*(batch_folder(self.path, batch.name) for batch in batches))
 
     def _write(self, entries: DataFrame, segments: int, sort_keys: bool = False) -> Batch:
-        complete = F.col("key").isNotNull() & F.col("value").isNotNull()
-        key = F.when(complete, F.col("key")).otherwise(F.raise_error("a keyed table takes no null key or value"))
-        segment = segment_of(F.col("key"), entries.schema["key"].dataType, segments)
-        rows = entries.select(*key_value(key, "value"), segment.alias("segment"))
-        if segments > MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", "segment")
+        rows = ready_to_store(entries, segments)
         if sort_keys:
             rows = rows.sortWithinPartitions("segment", "key")
         name = uuid.uuid4().hex
@@ -267,6 +262,16 @@ def key_value(key: Column | str, value: Column | str) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in (("key", key), ("value", value))]
 
 
+def ready_to_store(entries: DataFrame, segments: int) -> DataFrame:
+    """``entries`` with their ``segment``, checked for nulls and partitioned so that writing them makes few files."""
+    complete = F.col("key").isNotNull() & F.col("value").isNotNull()
+    key = F.when(complete, F.col("key")).otherwise(F.raise_error("a keyed table takes no null key or value"))
+    segment = segment_of(F.col("key"), entries.schema["key"].dataType, segments)
+    rows = entries.select(*key_value(key, "value"), segment.alias("segment"))
+    # Unlike a repartition, a rebalance cuts a large segment into several tasks.
+    return rows.hint("rebalance", "segment") if segments > MAX_FILES_PER_TASK else rows
+
+
 def _write_order(batches: Sequence[Batch]) -> Column:
     """Orders rows by their batch and, where a batch may repeat keys, by their place in its files."""
     place = F.array_position(F.lit([batch.name for batch in batches]), F.col("batch"))

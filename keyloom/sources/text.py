@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import OutputExists
 from keyloom.operators.ordering import number_runs
+from keyloom.operators.sizing import shuffle_partitions
 from keyloom.sources.files import HadoopFiles
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -77,7 +78,7 @@ def write_in_order(
     rows: DataFrame, line: Column, folder: str, order_by: Sequence[str], files: int | None = None
 ) -> None:
     """Write at most ``files`` files that, read in name order, hold the rows in one total order."""
-    partitions = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = files or shuffle_partitions(rows.sparkSession)
     if files or partitions > MAX_ORDERED_FILES:
         rows = rows.repartitionByRange(min(partitions, MAX_ORDERED_FILES), *order_by).sortWithinPartitions(*order_by)
     else:

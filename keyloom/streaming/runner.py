@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from keyloom.sources.files import HadoopFiles
 from keyloom.sources.table import key_value
@@ -80,7 +80,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return timed.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def _reader(spark: SparkSession, schema: str, max_files: int | None):
+def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 

@@ -67,6 +67,22 @@ def test_jobs_over_attached_pages(spark, keyloom, sample_folder, tmp_path):
     assert json.loads(keyloom("validate @lines")[0])["is_bad"] is False
 
 
+def test_lookups_and_read_plans_are_written_as_parquet(spark, keyloom, sample_folder, tmp_path):
+    pages, gets, puts, caches, owners, copies = (
+        f"{sample_folder}/{name}.parquet"
+        for name in ("web_pages", "page_gets", "page_puts", "caches", "segment_owners", "replica_entries")
+    )
+    keyloom(f"attach {pages} @pages --key entry_key --value page")
+    keyloom(f"look-up {gets} @pages @now")
+    keyloom(f"look-up {gets} @pages @then --as-of {puts}")
+    asked = spark.read.parquet(gets).distinct().count()
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("now", "then")] == [asked, asked]
+
+    keyloom(f"plan-reads {caches} {owners} @splits --splitter balance_sizes --copies {copies}")
+    owned = spark.read.parquet(owners).dropna().select("cache_id", "segment").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/splits").selectExpr("sum(size(segments))").first()[0] == owned
+
+
 @pytest.mark.parametrize(
     "line",
     [
