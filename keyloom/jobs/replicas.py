@@ -82,6 +82,7 @@ def audit(copies: DataFrame, owners: DataFrame) -> DataFrame:
     page differ, so no two copies are ever compared directly.
     """
     entry = [*SEGMENT, "entry_key"]
+    owners = owners.distinct()
     marked = lookup_join(copies, owners.withColumn("proper", F.lit(True)), HOLDING, "left")
     versions = marked.groupBy(*entry, F.when(F.col("proper"), F.col("entry_version")).alias("version")).agg(
         F.count("*").alias("copies"), (F.min("page") != F.max("page")).alias("conflicting")
@@ -114,7 +115,7 @@ def merge_copies(copies: DataFrame, merged: KeyedTable) -> None:
 
 def loss_impact(copies: DataFrame, caches: DataFrame, owners: DataFrame) -> DataFrame:
     """For every server, the ``sole_segments`` it alone still serves, the ``caches_hit`` and ``entries_at_risk``."""
-    sole = segment_health(caches, owners).where("live_owners = 1").selectExpr(*SEGMENT, "first_live AS server")
+    sole = segment_health(caches, owners).where("one_live").selectExpr(*SEGMENT, "first_live AS server")
     held = copies.groupBy(HOLDING).agg(F.count("*").alias("entries"))
     at_risk = (
         sole.join(held, HOLDING, "left")
@@ -142,7 +143,8 @@ def repair_plan(copies: DataFrame, owners: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("held"), F.expr("count_if(entry_version < newest) AS stale"))
     )
     expected = newest.groupBy(SEGMENT).agg(F.count("newest").alias("expected"))
-    behind = lookup_join(owners, expected, SEGMENT).join(held, HOLDING, "left").fillna(0, ["held", "stale"])
+    due = lookup_join(owners.distinct(), expected, SEGMENT, skewed_like=owners)
+    behind = due.join(held, HOLDING, "left").fillna(0, ["held", "stale"])
     return behind.selectExpr(*HOLDING, "expected - held AS missing", "stale").where("missing > 0 OR stale > 0")
 
 

@@ -1,7 +1,7 @@
 """Who owns what: read plans and risk checks for any number of replicated tables (caches) at once.
 
 ``caches`` has ``cache_id``, ``num_segments`` and ``stopped_servers``; ``owners`` has ``cache_id``, ``server`` and
-``segment``, with no row twice.
+``segment``. An ownership that is listed twice counts once.
 """
 
 from __future__ import annotations
@@ -61,12 +61,16 @@ def with_stopped(rows: DataFrame, caches: DataFrame) -> DataFrame:
 
 
 def segment_health(caches: DataFrame, owners: DataFrame) -> DataFrame:
-    """For every owned segment, its number of ``owners`` and ``live_owners`` and its ``first_live`` owner."""
+    """Every owned segment with its ``first_live`` owner, if any, and if it has ``one_owner`` or ``one_live`` owner."""
     live = F.when(~F.col("stopped"), F.col("server"))
     return (
         with_stopped(owners.where("segment IS NOT NULL"), caches)
         .groupBy(SEGMENT)
-        .agg(F.count("*").alias("owners"), F.count(live).alias("live_owners"), F.min(live).alias("first_live"))
+        .agg(
+            F.min(live).alias("first_live"),
+            (F.min("server") == F.max("server")).alias("one_owner"),
+            (F.min(live) == F.max(live)).alias("one_live"),
+        )
     )
 
 
@@ -83,8 +87,8 @@ def coverage(caches: DataFrame, owners: DataFrame) -> DataFrame:
         .groupBy("cache_id")
         .agg(
             F.expr("collect_list(segment) AS owned"),
-            F.expr("collect_list(if(live_owners = 0, segment, NULL)) AS offline"),
-            F.expr("collect_list(if(owners = 1, segment, NULL)) AS single"),
+            F.expr("collect_list(if(first_live IS NULL, segment, NULL)) AS offline"),
+            F.expr("collect_list(if(one_owner, segment, NULL)) AS single"),
         )
     )
     servers = owners.groupBy("cache_id").agg(F.countDistinct("server").alias("n_servers"))

@@ -24,7 +24,7 @@ def _category_counts_sql(readers: str) -> str:
     """
 
 
-_OWNED = "FROM segment_owners WHERE segment IS NOT NULL"
+_OWNED = "FROM (SELECT DISTINCT * FROM segment_owners) WHERE segment IS NOT NULL"
 _FIRST_OWNERS = f"SELECT cache_id, segment, min(server) AS server {_OWNED} GROUP BY ALL"
 _LIVE_OWNERS = f"""
     SELECT cache_id, segment, server FROM ({_OWNED}) LEFT JOIN caches USING (cache_id)
@@ -180,7 +180,7 @@ def cache_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return replicas.sizes(data.read("replica_entries"), data.read("caches"), data.read("segment_owners"))
 
 
-REPLICA_AUDIT_SQL = """
+REPLICA_AUDIT_SQL = f"""
     SELECT cache_id, segment, entry_key, newest AS newest_version,
            coalesce(any_value(owners), 0) - count(proper) AS missing_copies,
            count(proper) FILTER (entry_version < newest) AS stale_copies,
@@ -188,8 +188,8 @@ REPLICA_AUDIT_SQL = """
            count(DISTINCT page) FILTER (proper AND entry_version = newest) > 1 AS conflicting
     FROM (SELECT *, max(entry_version) FILTER (proper) OVER (PARTITION BY cache_id, segment, entry_key) AS newest
           FROM replica_entries
-          LEFT JOIN (SELECT *, true AS proper FROM segment_owners) USING (cache_id, segment, server))
-    LEFT JOIN (SELECT cache_id, segment, count(*) AS owners FROM segment_owners GROUP BY ALL) USING (cache_id, segment)
+          LEFT JOIN (SELECT *, true AS proper {_OWNED}) USING (cache_id, segment, server))
+    LEFT JOIN (SELECT cache_id, segment, count(*) AS owners {_OWNED} GROUP BY ALL) USING (cache_id, segment)
     GROUP BY cache_id, segment, entry_key, newest
     HAVING conflicting OR missing_copies + stale_copies + stray_copies > 0
 """
@@ -201,12 +201,12 @@ def replica_audit(spark: SparkSession, folder: str) -> DataFrame:
     return replicas.audit(data.read("replica_entries"), data.read("segment_owners"))
 
 
-REPLICA_REPAIR_PLAN_SQL = """
+REPLICA_REPAIR_PLAN_SQL = f"""
     SELECT cache_id, segment, server, count(*) - count(entry_version) AS missing,
            count(*) FILTER (entry_version < newest) AS stale
     FROM (SELECT cache_id, segment, entry_key, max(entry_version) AS newest
           FROM replica_entries JOIN segment_owners USING (cache_id, segment, server) GROUP BY ALL)
-    JOIN segment_owners USING (cache_id, segment)
+    JOIN ({_OWNED}) USING (cache_id, segment)
     LEFT JOIN replica_entries USING (cache_id, segment, server, entry_key)
     GROUP BY cache_id, segment, server HAVING missing + stale > 0
 """

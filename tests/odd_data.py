@@ -126,7 +126,9 @@ def _owners():
     replicated = [(1, server, segment) for server in ("n2", "n10", HIGH, ASTRAL) for segment in range(6)]
     uneven = [(2, "a", 0), (2, "a", 1), (2, "a", 2), (2, "b", 1), (2, "c", 2), (2, "idle", None), (2, "a", None)]
     chain = [(10 + i, f"link{(i + step) * 7 % 13}", 0) for i in range(12) for step in (0, 1)]
-    return replicated + uneven + chain + [(2, "c", 99), (2, "c", -1), (4, "a", 0), (5, "only idle", None)]
+    others = [(2, "c", 99), (2, "c", -1), (4, "a", 0), (5, "only idle", None)]
+    listed_twice = replicated[:2] + uneven[:2]
+    return replicated + uneven + chain + others + listed_twice
 
 
 def _copies():

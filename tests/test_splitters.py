@@ -85,6 +85,22 @@ def test_a_cache_without_servers_is_an_error(spark, new_table):
     assert contents(errors) == {3: topology.NO_SERVERS}
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda copies, caches, owners: topology.coverage(caches, owners),
+        lambda copies, caches, owners: replicas.audit(copies, owners),
+        lambda copies, caches, owners: replicas.repair_plan(copies, owners),
+        lambda copies, caches, owners: replicas.assign(copies, owners, "balance_sizes"),
+        replicas.loss_impact,
+    ],
+)
+def test_an_ownership_that_is_listed_twice_counts_once(spark, job):
+    copies, caches, owners = odd(spark, "replica_entries"), odd(spark, "caches"), odd(spark, "segment_owners")
+    once, twice = (job(copies, caches, listed).collect() for listed in (owners.distinct(), owners.union(owners)))
+    assert sorted(once, key=repr) == sorted(twice, key=repr)
+
+
 def test_a_count_survives_a_stopped_server_and_reports_what_it_could_not_read(spark, new_table):
     categories = ["software", "government", "streaming"]
     pages = [(key, key % 5, categories[key * key % 7 % 3]) for key in range(2000)]
