@@ -23,7 +23,7 @@ def upsert_and_recount(changes: DataFrame, pages: KeyedTable, counts: KeyedTable
     step a stop interrupts, running again with the same ``mark`` does exactly what is left.
     """
     with scratch_copy(changes.select("key", "value")) as new:
-        old = pages.scan().select("key", "value.category").join(new, "key", "left_semi")
+        old = pages.scan_around(new).select("key", "value.category").join(new, "key", "left_semi")
         joining = new.select(key_value("value.category", F.lit(1)))
         leaving = old.select(key_value("category", F.lit(-1)))
         moves = joining.unionByName(leaving).where("key IS NOT NULL").groupBy("key").agg(F.sum("value").alias("count"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.times import utc_day
 from keyloom.operators.latest import latest_per_key
+from keyloom.operators.sizing import narrowed_to
 from keyloom.sources.table import KeyedTable, key_value
 from keyloom.sources.versions import Mark
 from keyloom.workspace import write_once
@@ -48,7 +49,7 @@ def change_report(puts: DataFrame, pages: DataFrame) -> DataFrame:
     """
     # Counted apart from the winners, so that telling retries apart shuffles only ids and no pages.
     counts = valid_puts(puts).groupBy("key").agg(F.countDistinct("put_id").alias("put_count"))
-    stored = pages.selectExpr("key", "value AS stored")
+    stored = narrowed_to(pages.selectExpr("key", "value AS stored"), counts, ["key"])
     outcome = "CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = value THEN 'unchanged' ELSE 'changed' END"
     compared = winning_puts(puts).join(counts, "key").join(stored, "key", "left")
     return compared.selectExpr("key AS entry_key", "put_count", "put_id AS winning_put_id", f"{outcome} AS outcome")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import with_last_seen
+from keyloom.operators.sizing import narrowed_to
 from keyloom.operators.skew import HotKeys
 
 
@@ -18,6 +19,7 @@ def state_as_of(questions: DataFrame, states: DataFrame) -> DataFrame:
     Both are merged into one timeline per key, along which the latest state is carried forward: a single shuffle. Only
     the timelines of hot keys take the longer way through slices.
     """
+    states = narrowed_to(states, questions, ["key"])
     timeline = states.unionByName(questions.where("key IS NOT NULL"), allowMissingColumns=True)
     # States have no id, so they come before the questions of the same instant.
     in_order = Window.partitionBy("key").orderBy("at", "id", "state")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Less input than this is not worth a task of its own.
 MIN_TASK_BYTES = 64 << 10
+# Planned sizes come from compressed files. Rows that fit with this margin are small in memory too.
+SAFE_MARGIN = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,6 +24,17 @@ def fits_broadcast(rows: DataFrame, margin: int = 1) -> bool:
     return _planned_bytes(rows) * margin <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def narrowed_to(large: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``large``, less the rows that match none of ``few`` if those are few enough to drop them without a shuffle.
+
+    An outer join cannot broadcast the side it preserves, and would shuffle all of ``large`` to answer a few rows.
+    """
+    keys = few.select(*on)
+    if fits_broadcast(large) or not fits_broadcast(keys, SAFE_MARGIN):
+        return large
+    return large.join(F.broadcast(keys.distinct()), list(on))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out ``rows`` before costly work if their few, well compressed files would leave most cores idle.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
-from keyloom.operators.sizing import fits_broadcast, shuffle_partitions
+from keyloom.operators.sizing import SAFE_MARGIN, fits_broadcast, narrowed_to, shuffle_partitions
 from keyloom.workspace import checkpoint_with_totals
 
 SALT = "_salt"
@@ -73,10 +73,10 @@ def lookup_join(
     shuffled, with the hot keys of ``rows`` salted. Where ``rows`` are costly to compute, ``skewed_like`` names cheaper
     ones to look for hot keys in; which keys are salted never changes the result.
     """
-    if fits_broadcast(lookup, margin=8):
+    if fits_broadcast(lookup, SAFE_MARGIN):
         return rows.join(lookup, list(on), how)
     if fits_broadcast(lookup):
-        # Planned sizes come from compressed files and can hide millions of rows, so near the limit they are counted.
+        # A planned size near the threshold can hide millions of rows, so they are counted.
         lookup, totals = checkpoint_with_totals(lookup, {"rows": F.count("*")})
         if (totals["rows"] or 0) <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(lookup), list(on), how)
@@ -86,5 +86,5 @@ def lookup_join(
     common = rows.select(*on).union(lookup.select(*on)).schema
     alike = {name: F.col(name).cast(common[name].dataType) for name in on}
     hot = HotKeys.detect((rows if skewed_like is None else skewed_like).withColumns(alike), on)
-    spread, repeated = hot.spread(rows.withColumns(alike)), hot.repeat(lookup.withColumns(alike))
-    return spread.join(repeated, hot.join_keys, how).drop(SALT)
+    rows, lookup = rows.withColumns(alike), lookup.withColumns(alike)
+    return hot.spread(rows).join(hot.repeat(narrowed_to(lookup, rows, on)), hot.join_keys, how).drop(SALT)

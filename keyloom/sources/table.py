@@ -16,6 +16,7 @@ from keyloom.errors import OutputExists
 from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
 from keyloom.operators.latest import latest_per_key
+from keyloom.operators.sizing import fits_broadcast
 from keyloom.operators.skew import lookup_join
 from keyloom.sources.files import HadoopFiles
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Mark, Version, VersionLog, batch_folder
@@ -82,6 +83,15 @@ class KeyedTable:
         version = version or self.version()
         return self._merged(version, version.batches, None if segments is None else list(segments))
 
+    def scan_around(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """A scan that includes every stored ``key`` of ``keys``. For few keys, it reads only their segments."""
+        version = version or self.version()
+        if version.segments == 1 or not fits_broadcast(keys.select("key")):
+            return self.scan(version=version)
+        key_type = version.schema["key"].dataType
+        segments = keys.select(segment_of(F.col("key").try_cast(key_type), key_type, version.segments).alias("number"))
+        return self.scan([row.number for row in segments.dropna().distinct().collect()], version)
+
     def size(self) -> int:
         return self.scan().count()
 
@@ -101,7 +111,8 @@ class KeyedTable:
 
     def get_all(self, requests: DataFrame) -> DataFrame:
         """The distinct ``requests`` with the ``value`` stored under each one's ``key``, null where there is none."""
-        return lookup_join(requests.distinct(), self.scan().drop("segment"), ["key"], "left", skewed_like=requests)
+        stored = self.scan_around(requests).drop("segment")
+        return lookup_join(requests.distinct(), stored, ["key"], "left", skewed_like=requests)
 
     def put(self, key: Any, value: Any) -> None:
         """Upsert a single entry into an existing table."""
@@ -142,7 +153,7 @@ class KeyedTable:
                 seen = self._log.open_for(amounts.schema, self.initial_segments)
                 if seen.has(mark):
                     return False
-                stored = self.scan(version=seen).drop("segment").join(amounts, "key", "left_semi")
+                stored = self.scan_around(amounts, seen).drop("segment").join(amounts, "key", "left_semi")
                 totals = stored.unionByName(amounts).groupBy("key").agg(total)
                 if self._append(totals, seen, mark, read_table=True):
                     return True

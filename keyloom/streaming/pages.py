@@ -72,7 +72,7 @@ def count_lookup_outcomes(gets: DataFrame, pages: KeyedTable, daily: KeyedTable,
     def apply(batch: DataFrame, mark: Mark) -> None:
         # Counted per key before the join, so a popular key is looked up once per day.
         with scratch_copy(batch.groupBy("day", "key").count()) as asked:
-            held = pages.scan().join(asked, "key", "left_semi").selectExpr("key", "true AS found")
+            held = pages.scan_around(asked).join(asked, "key", "left_semi").selectExpr("key", "true AS found")
             answered = asked.join(held, "key", "left")
             daily.add(answered.groupBy("day").agg(totals).toDF("key", "value"), mark)
 

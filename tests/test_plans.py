@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom import KeyloomError, TableSource
 from keyloom.jobs import mixed, traffic, words
@@ -40,6 +41,13 @@ def test_a_lookup_near_the_threshold_is_broadcast_only_if_its_rows_are_few(spark
     assert join in physical_plan(skew.lookup_join(session.range(5000), session.range(1000), ["id"], "left"))
 
 
+def test_a_few_lookups_filter_a_large_table_before_it_is_shuffled(spark):
+    large = spark.range(5_000_000).withColumn("value", -F.col("id"))
+    answers = skew.lookup_join(spark.range(-1, 2), large, ["id"], "left")
+    assert re.search(r"BroadcastHashJoin.*Inner(.*\n){1,3}.*Range \(0, 5000000", physical_plan(answers))
+    assert dict(answers.collect()) == {-1: None, 0: 0, 1: -1}
+
+
 def test_a_word_count_shuffles_partial_sums_once(spark, sample_folder):
     counts = words.WORD_COUNT.transform(Dataset(spark, sample_folder).entries("phrases"))
     assert shuffles(counts) == 1 and "partial_sum" in physical_plan(counts)

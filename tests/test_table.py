@@ -57,6 +57,8 @@ def test_segment_scans_partition_the_table_and_read_nothing_else(spark, new_tabl
         file.write_bytes(b"damaged for the test")
     assert as_dict(table.scan([1])) == {-7: "new", -3: "old", 1: "old", 5: "old"}
     assert table.get(5) == "old"
+    requests = frame(spark, [(-7,), (-7,), (9,), (None,)], "key int")
+    assert as_dict(table.get_all(requests)) == {-7: "new", 9: None, None: None}
 
 
 def test_a_cleared_table_stays_usable(spark, new_table):
