@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from keyloom.errors import KeyloomError
+from keyloom.functions.entries import key_value
 from keyloom.operators.splitters import SPLITTERS, Splitter
 from keyloom.plans.job import Job
 from keyloom.plans.rules import ColumnMapper, ColumnReducer, PythonMapper, PythonReducer, RankedReducer
@@ -12,7 +13,7 @@ from keyloom.plugins import CONVERTERS, FILTERS, Converter, EntryFilter, Rule
 from keyloom.session import build_session
 from keyloom.sources.connector import register_format
 from keyloom.sources.endpoints import FrameSource, TableSink, TableSource, TextSink, TextSource
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 
 __all__ = [

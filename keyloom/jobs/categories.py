@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.text import line_category
 from keyloom.plans.tally import Tally, label_by
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.workspace import scratch_copy
 

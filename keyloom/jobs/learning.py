@@ -11,8 +11,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.operators.skew import lookup_join
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import checkpoint_with_totals, materialize, scratch_copy
 
 log = logging.getLogger(__name__)

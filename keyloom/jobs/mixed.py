@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
+from keyloom.functions.entries import key_value
 from keyloom.functions.json_text import integer_member, string_member, with_object
-from keyloom.operators.sizing import on_all_cores
 from keyloom.plans.tally import Tally
+from keyloom.sizing import on_all_cores
 from keyloom.sources.endpoints import Source
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import scratch_copy
 
 REJECTED = "rejected"

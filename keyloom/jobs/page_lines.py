@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
+from keyloom.functions.entries import key_value
 from keyloom.functions.text import has_line_break, is_page_line, line_address, line_category, page_line
 from keyloom.plans.tally import Report
 from keyloom.sources import text
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import checkpoint_with_totals
 
 UNWRITABLE_PAGE = "page does not fit on one line"

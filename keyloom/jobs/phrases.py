@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.text import phrase_length, words
 from keyloom.operators.ordering import with_row_number
 from keyloom.sources import text
-from keyloom.sources.table import key_value
 from keyloom.workspace import checkpoint_with_totals
 
 # The lines of the histogram report.

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.times import utc_day
 from keyloom.operators.latest import latest_per_key
-from keyloom.operators.sizing import narrowed_to
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sizing import narrowed_to
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.workspace import write_once
 

@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.jobs.topology import SEGMENT, fail_over, report_errors, segment_health
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.splitters import DEFAULT_SPLITTER, assignments, plan_splits
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import materialize, scratch_copy
 
 HOLDING = [*SEGMENT, "server"]

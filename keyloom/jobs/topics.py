@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.text import words
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import scratch_copy
 
 BUCKETS = 1 << 15

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
+from keyloom.functions.entries import key_value
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
 from keyloom.operators.splitters import DEFAULT_SPLITTER, plan_splits
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import checkpoint_with_totals, materialize
 
 log = logging.getLogger(__name__)

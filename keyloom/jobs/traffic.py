@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.hosts import host
 from keyloom.functions.sums import WIDE_INTEGER, exact_sum
 from keyloom.plans.job import Job
 from keyloom.plans.rules import ColumnMapper, ColumnReducer, RankedReducer, RankedValues
-from keyloom.sources.table import key_value
 from keyloom.workspace import checkpoint
 
 # Where the tiers start, cold to hot, as the natural logarithm of 1 plus the visits.

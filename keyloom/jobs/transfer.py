@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom.functions.entries import entry_line, key_value
 from keyloom.functions.json_text import decode, encode
 from keyloom.sources import text
 from keyloom.sources.connector import FORMAT_NAME, register_format
-from keyloom.sources.endpoints import entry_line
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 
 
 def load_lines(path: str, table: KeyedTable) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.jobs.words import successions
-from keyloom.operators.sizing import fits_broadcast
 from keyloom.operators.skew import HotKeys
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sizing import fits_broadcast
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.workspace import scratch_copy
 

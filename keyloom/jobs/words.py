@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of_integer
 from keyloom.functions.text import words
 from keyloom.operators.skew import lookup_join
 from keyloom.plans.job import Job
 from keyloom.plans.rules import ColumnReducer
 from keyloom.sources.endpoints import Source
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.workspace import materialize
 

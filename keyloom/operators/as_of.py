@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.ordering import with_last_seen
-from keyloom.operators.sizing import narrowed_to
 from keyloom.operators.skew import HotKeys
+from keyloom.sizing import narrowed_to
 
 
 def state_as_of(questions: DataFrame, states: DataFrame) -> DataFrame:

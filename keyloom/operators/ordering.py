@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.operators.sizing import shuffle_partitions
+from keyloom.sizing import shuffle_partitions
 from keyloom.workspace import materialize
 
 SLICE = "_slice"

@@ -17,8 +17,8 @@ from keyloom.operators.skew import lookup_join
 class CountMin:
     """A count-min sketch (Cormode and Muthukrishnan, 2005) of ``depth`` rows of ``width`` counters.
 
-    An estimate is never too low. It is more than ``e`` times the total too high with probability at most
-    ``(e * width) ** -depth``: for the defaults and a ten-thousandth of the total, 0.05%.
+    An estimate is never too low. It is too high by more than a given share of the total with probability at most
+    ``(share * width) ** -depth``: for the defaults and a ten-thousandth, 0.05%.
     """
 
     depth: int = 4

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.frequent import frequent_items
-from keyloom.operators.sizing import SAFE_MARGIN, fits_broadcast, narrowed_to, shuffle_partitions
+from keyloom.sizing import SAFE_MARGIN, fits_broadcast, narrowed_to, shuffle_partitions
 from keyloom.workspace import checkpoint_with_totals
 
 SALT = "_salt"

@@ -21,8 +21,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from keyloom.functions.sums import WIDE_INTEGER, exact_sum
 from keyloom.operators.ordering import with_running_sum
 from keyloom.operators.python_rows import map_partition_rows
-from keyloom.operators.sizing import on_all_cores
 from keyloom.operators.skew import lookup_join
+from keyloom.sizing import on_all_cores
 from keyloom.workspace import materialize
 
 # A Python combiner holds this many pairs at a time.

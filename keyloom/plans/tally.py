@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
-from keyloom.functions.json_text import as_text
+from keyloom.functions.entries import entry_as_text, key_value
 from keyloom.plans.job import reported
 from keyloom.sources.endpoints import Sink, Source
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.workspace import checkpoint_with_totals
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ class Tally:
         """One stored row per label and one per distinct entry set aside, so that the input is not read again."""
         label = F.col("label")
         reason = F.when(label.isNull(), self.unlabelled).when(~sink.accepts(label), UNWRITABLE)
-        origin, content = (as_text(F.col(name), entries.schema[name].dataType) for name in ("key", "value"))
+        origin, content = entry_as_text(entries)
         evidence = F.struct(origin.alias("origin"), content.alias("content"))
         groups = (
             self.labeller(entries)

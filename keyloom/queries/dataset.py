@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.files import HadoopFiles
 from keyloom.jobs.count_files import parse_written_counts
 from keyloom.sources import text
 from keyloom.sources.endpoints import TableSink, TextSink, TextSource
-from keyloom.sources.files import HadoopFiles
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import DEFAULT_SEGMENTS
 from keyloom.workspace import new_folder

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.files import HadoopFiles
 from keyloom.jobs.phrases import with_total
-from keyloom.operators.sizing import shuffle_partitions
 from keyloom.queries import sql
 from keyloom.queries.dataset import ENTRY_COLUMNS, SCHEMAS, Dataset, count_rows, record_rows
 from keyloom.queries.phrases import PHRASE_LENGTH_HISTOGRAM_SQL
-from keyloom.sources.files import HadoopFiles
+from keyloom.sizing import shuffle_partitions
 from keyloom.streaming import counts, pages
 from keyloom.streaming.runner import Runner, arriving_rows
 

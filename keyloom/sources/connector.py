@@ -37,10 +37,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.errors import BadInput, KeyloomError
+from keyloom.files import ArrowFiles, HadoopFiles
 from keyloom.functions.segments import segments_of_array
 from keyloom.operators.splitters import DEFAULT_SPLITTER, SPLITTERS
 from keyloom.plugins import converter_named, filter_named
-from keyloom.sources.files import ArrowFiles, HadoopFiles
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Version, VersionLog, batch_folder
 
 FORMAT_NAME = "keyloom"

@@ -9,13 +9,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.json_text import as_text
+from keyloom.functions.entries import entry_line, key_value
 from keyloom.functions.text import has_line_break
 from keyloom.operators.latest import latest_per_key
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources import text
 from keyloom.sources.connector import FORMAT_NAME, register_format
-from keyloom.sources.table import KeyedTable, key_value, ready_to_store
+from keyloom.sources.table import KeyedTable, ready_to_store
 
 
 class Source(Protocol):
@@ -143,11 +143,5 @@ class TableSink:
         writer.options(write_batch=self.write_batch, distinct=True, num_segments=segments).save(self.table.path)
 
 
-def entry_line(entries: DataFrame) -> Column:
-    """An entry as ``key<TAB>value``, with nothing quoted or escaped."""
-    key, value = (as_text(F.col(name), entries.schema[name].dataType) for name in ("key", "value"))
-    return F.concat_ws("\t", key, value)
-
-
 def _given(**options: object) -> dict[str, object]:
     return {name: value for name, value in options.items() if value is not None}

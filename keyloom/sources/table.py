@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from keyloom.errors import OutputExists
+from keyloom.files import HadoopFiles
+from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
 from keyloom.operators.latest import latest_per_key
-from keyloom.operators.sizing import fits_broadcast
 from keyloom.operators.skew import lookup_join
-from keyloom.sources.files import HadoopFiles
+from keyloom.sizing import fits_broadcast
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Mark, Version, VersionLog, batch_folder
 from keyloom.workspace import scratch_copy
 
@@ -268,11 +269,6 @@ class KeyedTable:
         return False
 
 
-def key_value(key: Column | str, value: Column | str) -> list[Column]:
-    """The two columns of an entry, for use in ``select``."""
-    return [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in (("key", key), ("value", value))]
-
-
 def ready_to_store(entries: DataFrame, segments: int) -> DataFrame:
     """``entries`` with their ``segment``, checked for nulls and partitioned so that writing them makes few files."""
     complete = F.col("key").isNotNull() & F.col("value").isNotNull()

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.errors import OutputExists
+from keyloom.files import HadoopFiles
 from keyloom.operators.ordering import number_runs
-from keyloom.operators.sizing import shuffle_partitions
-from keyloom.sources.files import HadoopFiles
+from keyloom.sizing import shuffle_partitions
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Spark pads part numbers to five digits, so name order equals part order only up to this many files.

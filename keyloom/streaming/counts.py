@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.functions.entries import key_value
 from keyloom.functions.text import is_page_line, line_category
 from keyloom.jobs.phrases import count_lengths
 from keyloom.jobs.words import WORD_COUNT
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.streaming.runner import Runner
 from keyloom.workspace import scratch_copy

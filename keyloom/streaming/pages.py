@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom.files import HadoopFiles
+from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of_integer
 from keyloom.functions.times import hour_start, utc_day, utc_hour
 from keyloom.jobs.categories import PAGE_CATEGORY_COUNT, upsert_and_recount
@@ -13,8 +15,7 @@ from keyloom.jobs.puts import IS_VALID, PUT_ORDER, quarantine_invalid, valid_put
 from keyloom.operators.latest import latest_per_key
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources.endpoints import TableSink, TableSource
-from keyloom.sources.files import HadoopFiles
-from keyloom.sources.table import KeyedTable, key_value
+from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Mark
 from keyloom.streaming.runner import Runner, first_arrivals
 from keyloom.workspace import scratch_copy, write_once

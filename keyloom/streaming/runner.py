@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from keyloom.sources.files import HadoopFiles
-from keyloom.sources.table import key_value
+from keyloom.files import HadoopFiles
+from keyloom.functions.entries import key_value
 from keyloom.sources.versions import Mark
 
 # Rows may be arbitrarily late, so state is never dropped. It is kept on disk, unless the session says otherwise.

@@ -12,8 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from keyloom.errors import KeyloomError
-from keyloom.operators.sizing import fits_broadcast
-from keyloom.sources.files import HadoopFiles
+from keyloom.files import HadoopFiles
+from keyloom.sizing import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUBFOLDER = "keyloom"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from keyloom import CONVERTERS, FILTERS, EntryFilter, Rule, TableSource, register_format
 from keyloom.errors import KeyloomError, TableNotFound, UnknownPlugin
+from keyloom.files import ArrowFiles
 from keyloom.jobs.transfer import copy_table
 from keyloom.sources.connector import TableReader
-from keyloom.sources.files import ArrowFiles
 from tests.odd_data import PAGES
 from tests.support import COUNT_TYPES, PAGE_TYPES, SIX_PAGES, as_dict, contents, frame_of_entries
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom import Mark, key_value
 from keyloom.errors import OutputExists, SchemaMismatch, TableNotFound
+from keyloom.files import ArrowFiles, HadoopFiles
 from keyloom.queries.drills import InterceptedTable, Stopped, stopping
 from keyloom.sources import table as table_module
-from keyloom.sources.files import ArrowFiles, HadoopFiles
 from keyloom.sources.versions import Batch, VersionLog
 from tests.support import COUNT_TYPES, as_dict, contents, frame, frame_of_entries
 
