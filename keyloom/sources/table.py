@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
 from keyloom.operators.latest import latest_per_key
 from keyloom.operators.skew import lookup_join
-from keyloom.sizing import fits_broadcast
+from keyloom.sizing import fits_broadcast, narrowed_to
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Mark, Version, VersionLog, batch_folder
 from keyloom.workspace import scratch_copy
 
@@ -189,7 +190,7 @@ class KeyedTable:
         return sorted(batch_folder(self.path, name) for name in retired - needed)
 
     def _merged(self, version: Version, batches: Sequence[Batch], segments: list[int] | None = None) -> DataFrame:
-        """One row per key of ``batches``. The oldest, usually by far the largest, is only filtered, not grouped."""
+        """One row per key of ``batches``: of each layer, the entries whose keys no later batch holds."""
 
         def read(some: Sequence[Batch]) -> DataFrame:
             rows = self._read(version, some)
@@ -201,13 +202,15 @@ class KeyedTable:
                 rows = rows.groupBy("key", "segment").agg(F.max_by("value", _write_order(some)).alias("value"))
             return rows.select("key", "value", "segment")
 
-        if len(batches) < 2 or not batches[0].distinct:
-            return winners(batches)
-        oldest, newer = batches[:1], batches[1:]
-        rewritten = read(newer) if all(batch.distinct for batch in newer) else winners(newer)
-        # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
-        marked = winners(oldest).join(rewritten.selectExpr("key", "true AS replaced"), "key", "left")
-        return marked.where("replaced IS NULL").drop("replaced").unionByName(winners(newer))
+        starts = _layer_starts(batches)
+        merged = winners(batches[starts[-1] :])
+        for start, end in pairwise(starts):
+            layer, later = winners(batches[start:end]), batches[end:]
+            rewritten = read(later) if all(batch.distinct for batch in later) else winners(later)
+            replaced = narrowed_to(rewritten.selectExpr("key", "true AS replaced"), layer, ["key"])
+            # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
+            merged = merged.unionByName(layer.join(replaced, "key", "left").where("replaced IS NULL").drop("replaced"))
+        return merged
 
     def _read(self, version: Version, batches: Sequence[Batch]) -> DataFrame:
         schema = version.schema.add("segment", "integer")
@@ -279,6 +282,16 @@ def ready_to_store(entries: DataFrame, segments: int) -> DataFrame:
     return rows.hint("rebalance", "segment") if segments > MAX_FILES_PER_TASK else rows
 
 
+def _layer_starts(batches: Sequence[Batch]) -> list[int]:
+    """Where to cut ``batches`` into layers. A layer of several batches is grouped by key, which shuffles it.
+
+    The bulk of a table is its first batch, or one that outweighs all other later ones; each gets a layer to itself.
+    """
+    later_bytes = sum(batch.size for batch in batches[1:])
+    bulk = [place for place, batch in enumerate(batches) if place == 0 or 2 * batch.size > later_bytes]
+    return sorted({0, *bulk, *(place + 1 for place in bulk if place + 1 < len(batches))})
+
+
 def _write_order(batches: Sequence[Batch]) -> Column:
     """Orders rows by their batch and, where a batch may repeat keys, by their place in its files."""
     place = F.array_position(F.lit([batch.name for batch in batches]), F.col("batch"))

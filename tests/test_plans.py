@@ -11,7 +11,7 @@ from keyloom.jobs import mixed, traffic, words
 from keyloom.operators import skew
 from keyloom.queries.dataset import Dataset
 from keyloom.workspace import new_folder, shared_folder
-from tests.support import PAGE_TYPES, SIX_PAGES, frame_of_entries, physical_plan
+from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan
 
 
 def shuffles(rows):
@@ -33,6 +33,15 @@ def test_a_small_upsert_does_not_make_scans_shuffle(spark, new_table):
     assert shuffles(categories) == 0 and "address" not in physical_plan(categories)
 
 
+def test_a_large_batch_between_small_ones_is_not_shuffled(spark, new_table):
+    table = new_table({-1: "first", 0: "first"}, segments=1)
+    bulk = {key: f"value {key}" for key in range(5000)}
+    for entries in (bulk, {1: "last"}):
+        table.upsert(frame_of_entries(spark, entries), distinct=True)
+    assert shuffles(table.scan()) == 0
+    assert contents(table) == {-1: "first"} | bulk | {1: "last"}
+
+
 @pytest.mark.parametrize(("most_rows", "join"), [(1000, "BroadcastHashJoin"), (999, "SortMergeJoin")])
 def test_a_lookup_near_the_threshold_is_broadcast_only_if_its_rows_are_few(spark, monkeypatch, most_rows, join):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_rows)

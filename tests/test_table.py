@@ -61,6 +61,15 @@ def test_segment_scans_partition_the_table_and_read_nothing_else(spark, new_tabl
     assert as_dict(table.get_all(requests)) == {-7: "new", 9: None, None: None}
 
 
+@pytest.mark.parametrize("sizes", [(5, 9, 7, 4000, 8, 6), (9, 5, 4000), (4000, 7, 5, 6)])
+def test_later_batches_win_wherever_the_bulk_lies(spark, new_table, sizes):
+    table, expected = new_table(segments=1), {}
+    for number, size in enumerate(sizes):
+        table.upsert(spark.range(size, numPartitions=1).select(key_value("id", F.lit(number))), distinct=True)
+        expected |= dict.fromkeys(range(size), number)
+    assert contents(table) == expected
+
+
 def test_a_cleared_table_stays_usable(spark, new_table):
     table = new_table({1: "a"})
     earlier_scan = table.scan()
