@@ -10,6 +10,7 @@ from keyloom import KeyloomError, TableSource
 from keyloom.jobs import mixed, traffic, words
 from keyloom.operators import skew
 from keyloom.queries.dataset import Dataset
+from keyloom.sizing import on_all_cores
 from keyloom.workspace import new_folder, shared_folder
 from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan
 
@@ -57,6 +58,14 @@ def test_a_few_lookups_filter_a_large_table_before_it_is_shuffled(spark):
     assert dict(answers.collect()) == {-1: None, 0: 0, 1: -1}
 
 
+def test_only_inputs_with_too_few_splits_are_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for rows, files, dealt_out in [(100, 1, False), (20_000, 1, cores > 1), (20_000, cores, False)]:
+        folder = f"{tmp_path}/{rows}-{files}-{dealt_out}"
+        spark.range(rows, numPartitions=files).select(F.md5(F.col("id").cast("string"))).write.parquet(folder)
+        assert shuffles(on_all_cores(spark.read.parquet(folder))) == dealt_out
+
+
 def test_a_word_count_shuffles_partial_sums_once(spark, sample_folder):
     counts = words.WORD_COUNT.transform(Dataset(spark, sample_folder).entries("phrases"))
     assert shuffles(counts) == 1 and "partial_sum" in physical_plan(counts)

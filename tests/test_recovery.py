@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 from pyspark import TaskContext
 
-from keyloom import Mark, TableSink, TextSource
+from keyloom import Mark, TableSink, TableSource, TextSource
 from keyloom.jobs import puts, words
-from keyloom.jobs.categories import upsert_and_recount
+from keyloom.jobs.categories import PAGE_CATEGORY_COUNT, upsert_and_recount
 from keyloom.jobs.word_rank import rank_words
 from keyloom.operators.ordering import number_runs
 from keyloom.queries.dataset import SCHEMAS
@@ -54,6 +54,16 @@ def test_retried_tasks_leave_no_gaps_in_line_numbers(strained):
     assert sorted(numbered.select("id", "number").collect()) == [(n, n) for n in range(1, 61)]
 
 
+def test_a_count_that_is_stopped_while_writing_leaves_the_old_amounts(new_table):
+    pages, old = TableSource(new_table(SIX_PAGES, PAGE_TYPES)), {"software": 99, "gone": 1}
+    counts = new_table(old, COUNT_TYPES)
+    with pytest.raises(Stopped):
+        PAGE_CATEGORY_COUNT.run(pages, TableSink(stopping(counts)))
+    assert contents(counts) == old
+    PAGE_CATEGORY_COUNT.run(pages, TableSink(counts))
+    assert contents(counts) == old | SIX_PAGE_COUNTS
+
+
 def test_a_delivery_is_added_once(spark, new_table, tmp_path):
     totals = new_table({"a": 2**31 - 1, "kept": 1}, COUNT_TYPES)
     delivery = TextSource(spark, write_files(tmp_path / "in", {"file": "a b a"}))
