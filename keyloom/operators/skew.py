@@ -29,10 +29,13 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def detect(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Find, in one pass over the key columns, the keys that would fill half a shuffle partition by themselves."""
+    def detect(cls, rows: DataFrame, on: Sequence[str], row_weight: int = 1) -> HotKeys:
+        """Find, in one pass over the key columns, the keys that would fill half a shuffle partition by themselves.
+
+        ``row_weight`` says how many ordinary, narrow rows one of these ``rows`` is worth.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
-        fewest_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, DEFAULT_HOT_ROWS))
+        fewest_rows = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, DEFAULT_HOT_ROWS)) // row_weight, 2)
         frequent = frequent_items(rows, F.xxhash64(*on), max(0.5 / partitions, SMALLEST_HOT_SHARE))
         hot = frequent.where(F.col("estimate") >= fewest_rows).collect()
         return cls(tuple(on), tuple(row.item for row in hot), 4 * partitions)
