@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,15 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def per_slice(start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
+def per_slice(
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, size: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function. Every task calls ``start_task`` once and applies what it gets to one slice at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start_task()
         for batch in batches:
-            yield from map(convert, slices(batch))
+            yield from map(convert, slices(batch, size))
 
     return F.arrow_udf(run, returns)
 
@@ -105,21 +107,24 @@ class Words:
         return cls(data, starts, np.flatnonzero(in_word & ~continues[1:]) + 1, np.searchsorted(starts, offsets))
 
     def hashes(self) -> np.ndarray:
-        return hash_ranges(self.data, self.starts, self.ends)
-
-
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
-    lengths = ends - starts
-    hashes = mix(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN_RATIO
-
-    long = np.flatnonzero(lengths > 8)
-    bounds = bounds_of((lengths[long] - 1) // 8)
-    owner = owners(bounds)
-    step = np.arange(1, bounds[-1] + 1) - bounds[owner]
-    at = starts[long][owner] + 8 * step
-    rest = eight_from[at] & _LOW_BYTES[np.minimum(ends[long][owner] - at, 8)]
-    hashes[long] += reduce_runs(np.add, mix(mix(rest) + step.astype(np.uint64) * _GOLDEN_RATIO), bounds, np.uint64)
-    return mix(hashes)
+        """A 64-bit hash of each word, read eight bytes at a time."""
+        lengths = self.ends - self.starts
+        hashes = mix(self._eight_bytes(self.starts, self.ends)) + lengths.astype(np.uint64) * _GOLDEN_RATIO
+
+        long = np.flatnonzero(lengths > 8)
+        bounds = bounds_of((lengths[long] - 1) // 8)
+        owner = owners(bounds)
+        step = np.arange(1, bounds[-1] + 1) - bounds[owner]
+        rest = mix(self._eight_bytes(self.starts[long][owner] + 8 * step, self.ends[long][owner]))
+        hashes[long] += reduce_runs(np.add, mix(rest + step.astype(np.uint64) * _GOLDEN_RATIO), bounds, np.uint64)
+        return mix(hashes)
+
+    def prefix_hashes(self, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each of the ``lengths``, up to 7, a hash of that many first bytes of every word."""
+        first = self._eight_bytes(self.starts, self.ends)
+        return (mix(first & _LOW_BYTES[length] | np.uint64(length << 56)) for length in lengths)
+
+    def _eight_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        overlapping = np.ndarray((len(self.data) + 1,), "<u8", padded, strides=(1,))
+        return overlapping[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]

@@ -12,6 +12,8 @@ from keyloom.workspace import new_folder
 # Together these identify a row, also where ids are null or repeated. Rows that agree in id and text share a key.
 ROW_KEY = ["doc_id", "variant"]
 RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A lookup table is broadcast only if it was measured to be smaller than this.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -42,6 +44,12 @@ def with_findings(
     return docs.join(packed, same_row, "left").withColumns(dict(columns(found))).drop(name)
 
 
+def on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``operator`` leaves, with just the columns of ``docs``, whatever names it adds."""
+    shielded = [name if name in ("doc_id", "text") else f"_{place}" for place, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*shielded)).select(shielded).toDF(*docs.columns)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
@@ -67,3 +75,22 @@ def stored(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored ``rows`` and ask for a broadcast if they are small. Larger ones are joined by a shuffle."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, value: Column) -> DataFrame:
+    """``label``, ``value`` and ``draw`` for the at most ``max_rows`` labelled documents with the lowest ``draw``.
+
+    The draw is a hash, so the sample does not depend on the order or the partitions of the rows. Labels that are null,
+    have a null id or contradict each other are ignored.
+    """
+    agreed = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id")
+    agreed = agreed.agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
+    chosen = agreed.where("label = highest").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return joined.select("label", value, F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(max_rows)

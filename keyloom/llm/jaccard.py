@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import Words, bounds_of, mix, owners, reduce_runs
-from keyloom.llm.corpus import ROW_KEY, digest, keyed_texts, stored, with_findings
+from keyloom.llm.corpus import ROW_KEY, digest, keyed_texts, stored, unused_name, with_findings
 from keyloom.llm.key_census import Block, map_with_census
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
@@ -58,30 +58,38 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     null ids is null. Repeated rows get the same result. Other columns pass through unless they have one of the two
     new names. An empty table gives an empty result.
     """
+    return with_findings(
+        docs,
+        _classified_rows(docs, similarity),
+        lambda found: {"n_shingles": found["size"], "component_id": found["first"]["doc_id"]},
+    )
+
+
+def one_of_each_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each class of :func:`mark_near_duplicates` one unchanged row of ``docs``, one with the smallest id."""
+    name = unused_name(docs, "copies")
+    firsts = _classified_rows(docs, similarity).where("doc_id <=> first.doc_id AND variant = first.variant")
+    firsts = stored(firsts.select(*ROW_KEY, "copies"))
+    kept = with_findings(docs, firsts, lambda found: {name: found["copies"]})
+    if firsts.where("copies > 1").isEmpty():
+        return kept.where(F.col(name) == 1).drop(name)
+    return kept.where(F.col(name) == 1).union(kept.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"])).drop(name)
+
+
+def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per row key its ``copies``, the ``size`` of its set, and the key of the ``first`` row of its class."""
     texts = keyed_texts(docs)
-    rows = stored(texts.select(*ROW_KEY, digest(F.col("text")).alias("node"), F.octet_length("text").alias("bytes")))
+    rows = texts.groupBy(*ROW_KEY, digest(F.col("text")).alias("node"), F.octet_length("text").alias("bytes"))
+    rows = stored(rows.agg(F.count("*").alias("copies")))
     sets = stored(_ordered_sets(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
     classes = _classes(sets.where("shared IS NOT NULL"), similarity)
 
     nodes = sets.select("node", "size").join(classes, "node", "left")
     nodes = nodes.select("node", "size", F.coalesce("component", "node").alias("component"))
-    placed = stored(lookup_join(rows.drop("bytes").distinct(), nodes, ["node"]).drop("node"))
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return with_findings(
-        docs,
-        lookup_join(placed, smallest, ["component"]).drop("component"),
-        lambda found: {
-            "n_shingles": found["size"],
-            "component_id": F.when(found["size"] > 0, found["smallest"]).otherwise(F.col("doc_id")),
-        },
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The unchanged rows of ``docs`` that have the smallest id of their class; see :func:`mark_near_duplicates`."""
-    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    kept = mark_near_duplicates(packed, similarity).where("doc_id <=> component_id")
-    return kept.select("text", "rest.*").to(docs.schema)
+    placed = stored(lookup_join(rows.drop("bytes"), nodes, ["node"]).drop("node"))
+    own = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *ROW_KEY)
+    joined = lookup_join(placed, placed.groupBy("component").agg(F.min(own).alias("first")), ["component"])
+    return joined.withColumn("first", F.when(F.col("size") > 0, F.col("first")).otherwise(own)).drop("component")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,19 +6,65 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.batches import per_slice
+from keyloom.llm.bpe import BytePairCodec, Vocabulary, tokenise
 from keyloom.llm.corpus import whole_text
+from keyloom.llm.decontamination import mark_contaminated
 from keyloom.llm.exact_dedup import mark_exact_duplicates
+from keyloom.llm.html_extraction import extract_main_text
 from keyloom.llm.jaccard import mark_near_duplicates
+from keyloom.llm.licenses import scan_licenses
 from keyloom.llm.line_dedup import remove_repeated_lines
+from keyloom.llm.pii import PATTERNS, sanitise
+from keyloom.llm.quality import QualityModel, fit_quality, score_quality
+from keyloom.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def pii_sanitisation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal data, the terms that would give that data away, and the text without either."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return sanitise(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        "sanitised_text",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its token ids and of the bytes that they decode to."""
+    codec = BytePairCodec(spark, Vocabulary.read())
+    return tokenise(read_table(spark, sf_dir, "documents"), codec).select(
+        "doc_id",
+        "n_tokens",
+        per_slice(lambda: _id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, word for word or with other numbers, names and units."""
+    marked = mark_contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return marked.select("doc_id", "contaminated", "item_ids", "reparameterised")
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one up to two edits."""
     cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
@@ -30,7 +76,56 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the licences that it states."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans. The labels of a third of the documents are held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality. The labels of a fifth of the documents are held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_quality(docs, quality_model(docs, sf_dir))
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
+
+def quality_model(docs: DataFrame, sf_dir: str) -> QualityModel:
+    """Learnt from the folder's labels for ``docs``, less the held-out fifth."""
+    labels = read_table(docs.sparkSession, sf_dir, "labels").where(~_in_fold(0, of=5))
+    return fit_quality(docs, labels.selectExpr("doc_id", "quality AS label"))
+
+
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of its exact copies."""
     docs = read_table(spark, sf_dir, "documents").withColumn("text_sha256", F.sha2(whole_text(), 256))
     return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DEDUP_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """False for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _id_digests(lists: pa.Array) -> pa.Array:
+    return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
