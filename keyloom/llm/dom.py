@@ -53,6 +53,7 @@ WORD_HINTS = {
     "comment_word": "comment comments reply replies respond responses discussion disqus",
 }
 HINTS = [*TAG_HINTS, *WORD_HINTS, "text", "hidden"]
+BOILERPLATE = ("navigation", "footer", "aside", "form", "control", "sidebar", "advert", "notice", "comment", "hidden")
 BIT = {hint: 1 << place for place, hint in enumerate(HINTS)}
 _TAG_BITS = {tag: BIT[hint] for hint, tags in TAG_HINTS.items() for tag in tags.split()}
 _WORD_BITS = {word: BIT[hint] for hint, words in WORD_HINTS.items() for word in words.split()}
@@ -134,8 +135,10 @@ class Dom:
         landmarks = ["article_tag", "main_tag", "content_word", "headline_tag"]
         landmarks_inside = sum(below(has[hint]) - has[hint] for hint in landmarks)
         is_part = (chars < chars[roots]) & ((page_share < 0.5) | (landmarks_inside == 0))
+        inherited = {hint: above(has[hint] * (is_part | (hint in (*landmarks, "comment_word")))) for hint in HINTS}
         columns = [
-            *(above(has[hint] * (is_part | (hint in (*landmarks, "comment_word")))) for hint in HINTS),
+            *inherited.values(),
+            sum(inherited[hint] for hint in HINTS if hint.startswith(BOILERPLATE)),
             *(below(has[hint]) for hint in landmarks),
             *(below(has[hint])[parents] for hint in landmarks),
             *(below(has[hint])[roots] for hint in landmarks),
@@ -145,6 +148,8 @@ class Dom:
             (links[parents] - links) / np.maximum(sibling_chars, 1),
             above(np.ones(count)),
             above(below(has["headline_tag"]) == 0),
+            above(np.bincount(parents, has["headline_tag"], count) * (link_density < 0.5)),
+            above(np.bincount(parents, has["paragraph_tag"] * chars, count)) / np.maximum(chars[roots], 1),
             earlier_on_page(has["headline_tag"]),
             earlier_on_page(own_chars) / np.maximum(chars[roots], 1),
         ]

@@ -68,7 +68,7 @@ class _Page:
             lambda: self._main("p", self._prose(self._chance.choice([3, 20, 60, 150]))),
             lambda: self._main(self._chance.choice(["h2", "h3"]), self._words(1, 8)),
             lambda: self._main(self._chance.choice(["div", "pre", "blockquote"]), self._prose(60)),
-            lambda: f"<ul>{several('li', 15)}</ul>",
+            lambda: f"<ul>{several('li', self._chance.choice([2, 15]))}</ul>",
             lambda: f"<table><tr>{several('th', 2)}</tr><tr>{several('td', 5)}</tr></table>",
             lambda: f"<blockquote>{self._main('p', self._prose(40))}</blockquote>",
             lambda: f"<figure><img src=x>{self._main('figcaption', self._prose(12))}</figure>",
