@@ -36,7 +36,8 @@ def per_slice(
         for batch in batches:
             yield from map(convert, slices(batch, size))
 
-    return F.arrow_udf(run, returns)
+    # Only this keeps Spark from computing it a second time for a filter on its result.
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def value_offsets(values: pa.Array) -> np.ndarray:

@@ -19,7 +19,7 @@ def fit_logistic(
     rows: np.ndarray, labels: np.ndarray, l1: float = 0.0, l2: float = 0.0, lowest: float = -np.inf, steps: int = 1500
 ) -> tuple[float, np.ndarray]:
     """The intercept and the weights, none below ``lowest``, by accelerated proximal gradient descent (FISTA)."""
-    if not rows.size:
+    if not rows.size or np.all(labels == labels[0]):
         return log_odds(labels), np.zeros(rows.shape[1])
     distinct, counts = np.unique(np.column_stack([rows, labels]), axis=0, return_counts=True)
     shares, targets = counts / len(rows), distinct[:, -1]
