@@ -1,93 +1,67 @@
 """Topics of short phrases: a mixture of unigrams, fitted by expectation maximisation (Nigam et al., 2000).
 
-A phrase of a dozen words is about one thing, so each phrase is taken to come from a single topic. Words are hashed
-into a fixed number of buckets, which makes the model a small matrix whatever the vocabulary: the *evidence* that
-each bucket gives for each topic. Words that all topics use alike give none, so no stop list is needed.
+A phrase of a dozen words is about one thing, so each phrase is taken to come from a single topic. The model is a table
+with a row for every word of the corpus: the *evidence* that one occurrence gives for each topic. Words that all topics
+use alike give none, so no stop list is needed. Each of the two steps of an iteration is a join and an aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.entries import key_value
 from keyloom.functions.text import words
+from keyloom.operators.skew import HotKeys
 from keyloom.sources.table import KeyedTable
-from keyloom.workspace import scratch_copy
+from keyloom.workspace import scratch_copy, stored_copy, with_totals
 
-BUCKETS = 1 << 15
-# A phrase with more distinct words than this weighs no more in training than one with this many.
-FULL_WEIGHT_WORDS = 16
 # Topics start out nearly alike, so that the data and not the random start pulls them apart.
-INITIAL_SPREAD = 0.3
+INITIAL_SPREAD = 0.5
 
 
-def learn_topics(entries: DataFrame, result: KeyedTable, topics: int = 20, iterations: int = 12, seed: int = 0) -> None:
+def learn_topics(
+    entries: DataFrame, result: KeyedTable, topics: int = 20, iterations: int = 12, seed: int = 0
+) -> DataFrame:
     """Store under every phrase's key its most probable ``topic``, from 0, and that probability as ``weight``.
 
-    Both are null for a phrase without words.
+    Both are null for a phrase without words. Returned is the model: ``word``, ``topic`` and, as ``weight``, how many of
+    the word's occurrences fall to that topic.
     """
-    buckets = F.array_distinct(F.transform(words(F.col("value")), lambda word: F.pmod(F.hash(word), F.lit(BUCKETS))))
-    with scratch_copy(entries.select("key", buckets.alias("buckets"))) as phrases:
-        evidence = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, (topics, BUCKETS)).astype(np.float32)
-        for _ in range(iterations):
-            evidence = _evidence(_expected_counts(phrases, evidence))
-        labelled = _label(phrases, evidence)
-        result.replace_all(labelled.select(key_value("key", F.struct("topic", "weight"))))
-
-
-def _expected_counts(phrases: DataFrame, evidence: np.ndarray) -> np.ndarray:
-    """How much of each bucket's use falls to each topic. Tasks sum their phrases, and Spark sums the tasks."""
-    names = [f"topic{topic}" for topic in range(len(evidence))]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(evidence.shape)
-        for batch in batches:
-            buckets, lengths = _flatten(batch["buckets"])
-            shares = _probabilities(evidence, buckets, lengths) * FULL_WEIGHT_WORDS / lengths.clip(FULL_WEIGHT_WORDS)
-            for topic, share in enumerate(shares):
-                counts[topic] += np.bincount(buckets, share.repeat(lengths), BUCKETS)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([used, *np.ascontiguousarray(counts[:, used])], ["bucket", *names])
-
-    partial = phrases.select("buckets").mapInArrow(count, ", ".join(["bucket bigint", *(f"{n} double" for n in names)]))
-    used, *sums = (column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().columns)
-    totals = np.zeros(evidence.shape)
-    totals[:, used] = sums
-    return totals
-
-
-def _evidence(counts: np.ndarray) -> np.ndarray:
-    """The logarithm of how much likelier a bucket is in a topic than overall, shrunk towards 0 for rare buckets."""
-    topics = len(counts)
-    topic_shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + topics)
-    return np.log((counts / topic_shares + topics) / (counts.sum(axis=0) + topics)).astype(np.float32)
-
-
-def _label(phrases: DataFrame, evidence: np.ndarray) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, lengths = _flatten(batch["buckets"])
-            probabilities = _probabilities(evidence, buckets, lengths)
-            topic = pa.array(probabilities.argmax(axis=0), pa.int32(), mask=lengths == 0)
-            weight = pa.array(probabilities.max(axis=0), mask=lengths == 0)
-            yield pa.record_batch({"key": batch["key"], "topic": topic, "weight": weight})
-
-    return phrases.mapInArrow(label, phrases.select("key").schema.add("topic", "integer").add("weight", "double"))
-
-
-def _flatten(phrases: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all phrases one after another, and how many belong to each phrase."""
-    return phrases.flatten().to_numpy().astype(np.intp), phrases.value_lengths().to_numpy()
-
-
-def _probabilities(evidence: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each topic (row), the probability that each phrase (column) comes from it."""
-    phrase_of = np.arange(len(lengths)).repeat(lengths)
-    scores = np.stack([np.bincount(phrase_of, topic[buckets], len(lengths)) for topic in evidence])
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    names = [f"topic{topic}" for topic in range(topics)]
+    with scratch_copy(entries.select("key", words(F.col("value")).alias("words"))) as phrases:
+        occurrences = phrases.select("key", F.explode("words").alias("word"))
+        hot = HotKeys.detect(occurrences, ["word"])
+        start = (f"{INITIAL_SPREAD}D * hash({seed}, '{name}', word) / {2**31}D AS {name}" for name in names)
+        shares = _topic_shares(occurrences.selectExpr("key", *start), names)
+        for _ in range(max(iterations, 1)):
+            counts, evidence = _fit_words(phrases.join(shares, "key"), names)
+            shares = _topic_shares(hot.spread(occurrences).join(hot.repeat(evidence), hot.join_keys), names)
+
+        weight = F.array_max(F.array(*names))
+        topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
+        main_topic = F.struct(topic.alias("topic"), weight.alias("weight"))
+        result.replace_all(phrases.join(shares, "key", "left").select(key_value("key", main_topic)))
+    return counts.select("word", F.posexplode(F.array(*names)).alias("topic", "weight"))
+
+
+def _topic_shares(evidence: DataFrame, names: list[str]) -> DataFrame:
+    """From the evidence of every occurrence, the probability that each phrase comes from each topic."""
+    scores = evidence.groupBy("key").sum(*names).toDF("key", *names)
+    odds = scores.withColumn("best", F.array_max(F.array(*names)))
+    odds = odds.selectExpr("key", *(f"exp({name} - best) AS {name}" for name in names))
+    odds = odds.withColumn("total", F.expr(" + ".join(names)))
+    return odds.selectExpr("key", *(f"{name} / total AS {name}" for name in names))
+
+
+def _fit_words(phrases: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """How many of each word's occurrences fall to each topic, and the evidence that follows from that.
+
+    Evidence is the logarithm of how much likelier a word is in a topic than overall, shrunk towards 0 for rare words.
+    """
+    counts = phrases.select(F.explode("words").alias("word"), *names).groupBy("word").sum(*names).toDF("word", *names)
+    counts, totals = with_totals(counts, {name: F.zeroifnull(F.sum(name)) for name in names}, stored_copy)
+    topics, everything = len(names), sum(totals.values())
+    rarity = {name: (everything + topics) / (total + 1) for name, total in totals.items()}
+    evidence = (f"ln(({name} * {rarity[name]!r}D + {topics}) / (uses + {topics})) AS {name}" for name in names)
+    return counts, counts.withColumn("uses", F.expr(" + ".join(names))).selectExpr("word", *evidence)

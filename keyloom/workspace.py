@@ -5,11 +5,12 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
 from keyloom.files import HadoopFiles
@@ -18,6 +19,8 @@ from keyloom.sizing import fits_broadcast
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUBFOLDER = "keyloom"
 
+Outcome = TypeVar("Outcome")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without naming one."""
@@ -47,11 +50,25 @@ def checkpoint_with_totals(
     rows: DataFrame, totals: Mapping[str, Column], keep: Column | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`checkpoint` of the rows to ``keep``, and the given aggregates over all ``rows``, in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    stored = checkpoint(observed if keep is None else observed.where(keep))
-    seen = observation.get
-    return stored, {name: seen.get(name) for name in totals}
+    return with_totals(rows, totals, lambda observed: checkpoint(observed if keep is None else observed.where(keep)))
+
+
+def with_totals(
+    rows: DataFrame, totals: Mapping[str, Column], action: Callable[[DataFrame], Outcome]
+) -> tuple[Outcome, dict[str, Any]]:
+    """The outcome of an ``action`` that computes ``rows``, and the given aggregates over them from the same pass."""
+    observation, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    outcome = action(rows.observe(observation, *named))
+    # Spark drops a step whose output is empty from the plan, and with it what was observed there.
+    is_lost = observation._jo.getRow().length() == 0
+    return outcome, rows.agg(*named).first().asDict() if is_lost else observation.get
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """Names the content of ``rows``, whatever their order, so that a job can tell whether it resumes the same input."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmss.SSSSSS"}))
+    count, total = rows.select(hashed.cast("decimal(38)").alias("hash")).agg(F.count("*"), F.sum("hash")).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,7 +76,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     All but small results go to Parquet: later plans can prune it, and its true size tells Spark whether to broadcast.
     """
-    return checkpoint(rows) if fits_broadcast(rows) else _copy(rows, new_folder(rows.sparkSession, "rows"))
+    return checkpoint(rows) if fits_broadcast(rows) else stored_copy(rows)
+
+
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once into Parquet files in the shared folder."""
+    return _copy(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager

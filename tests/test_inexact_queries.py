@@ -211,3 +211,12 @@ def test_planted_topics_are_found(spark, new_table):
     for key, (topic, _) in found.items():
         members[topic][key % 4] += 1
     assert sum(max(planted.values()) for planted in members.values()) >= 0.9 * len(texts)
+
+
+def test_topics_follow_how_often_words_occur(spark, new_table):
+    texts = {key: "a " * 30 + "b" if key % 2 else "a " + "b " * 30 for key in range(20)}
+    result = new_table()
+    model = learn_topics(frame_of_entries(spark, texts), result, topics=2, iterations=4)
+    topics = {(key % 2, topic) for key, (topic, _) in contents(result).items()}
+    assert topics in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+    assert dict(model.groupBy("word").sum("weight").collect()) == pytest.approx({"a": 310, "b": 310})
