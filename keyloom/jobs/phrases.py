@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.entries import key_value
 from keyloom.functions.text import phrase_length, words
 from keyloom.operators.ordering import with_row_number
+from keyloom.sizing import shuffle_partitions
 from keyloom.sources import text
 from keyloom.workspace import checkpoint_with_totals
 
@@ -45,15 +46,17 @@ def histogram_report(entries: DataFrame, phrases_per_star: int = 1) -> DataFrame
     counts, total = _stored_with_total(count_lengths(entries))
     stars = F.repeat(F.lit("*"), F.expr(f"int((phrase_count - 1) div {phrases_per_star:d})"))
     # It takes n * n / 2 bytes of phrases to have n different lengths, so one task can number them.
-    line_no = F.row_number().over(Window.orderBy("n_words")) + 1
-    bars = counts.select(line_no, F.format_string(REPORT_BAR, "n_words", stars, "phrase_count"))
+    numbered = counts.withColumn("line_no", F.row_number().over(Window.orderBy("n_words")) + 1)
+    # The bars are as long as the table is large, so they are dealt out again before they are drawn.
+    dealt_out = numbered.repartition(shuffle_partitions(entries.sparkSession), "line_no")
+    bars = dealt_out.select("line_no", F.format_string(REPORT_BAR, "n_words", stars, "phrase_count"))
     header = entries.sparkSession.range(1, numPartitions=1).select(F.lit(1), F.lit(REPORT_HEADER % total))
     return header.union(bars).toDF("line_no", "line")
 
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Write a :func:`histogram_report` as one text file."""
-    text.write_sorted_parts(report, F.col("line"), folder, "line_no", files=1)
+    """Write a :func:`histogram_report` as text: one file, or several in name order if the bars are very long."""
+    text.write_in_order(report, F.col("line"), folder, ["line_no"])
 
 
 def distinct_words(entries: DataFrame) -> DataFrame:

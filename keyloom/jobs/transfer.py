@@ -51,9 +51,15 @@ def backup(table: KeyedTable, folder: str) -> None:
 
 
 def restore(folder: str, table: KeyedTable) -> None:
-    """Upsert the entries of one backup or sorted export, read with the types of ``table``."""
-    entries = text.read_lines(table.spark, folder).select(decode_entry(table.version().schema))
-    table.upsert(entries, distinct=True)
+    """Upsert the entries of one backup or sorted export, read with the types of ``table``.
+
+    Repeated lines count once. If a key comes with two values, as in a folder of several backups, nothing is restored.
+    """
+    key, value = decode_entry(table.version().schema)
+    conflict = F.raise_error(F.concat(F.lit("the backup has several values for the key of the line "), F.min("line")))
+    only_line = F.when(F.min("line") == F.max("line"), F.min("line")).otherwise(conflict)
+    lines = text.read_lines(table.spark, folder).groupBy(key).agg(only_line.alias("line"))
+    table.upsert(lines.select("key", value), distinct=True)
 
 
 def export_sorted(table: KeyedTable, folder: str, files: int | None = None) -> None:

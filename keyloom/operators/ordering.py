@@ -21,22 +21,27 @@ ROW_ID = "_row_id"
 
 def with_row_number(rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """``rows`` numbered from 1 without gaps by ``order_by``, starting anew for every value of ``within``."""
-    sliced = rows.orderBy(*within, *order_by).withColumn(SLICE, F.spark_partition_id())
-    return number_runs(sliced, name, [SLICE], within).drop(SLICE)
+    places = {SLICE: F.spark_partition_id(), ROW_ID: F.monotonically_increasing_id()}
+    # Stored first, because a second sort would draw other slice borders.
+    sliced = materialize(rows.orderBy(*within, *order_by).withColumns(places))
+    return _numbered(sliced, name, [SLICE], within).drop(SLICE)
 
 
 def number_runs(rows: DataFrame, name: str, run: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Number rows that already lie in order, without shuffling them.
+    """Number rows that already lie in order, without shuffling or copying them.
 
     A run is a stretch of one partition, such as a block of a file. The ``run`` columns identify and order the runs.
+    The rows are read twice, and must lie the same way both times.
     """
-    # Stored first: both passes must see the same partitions, also when executors come and go in between.
-    pinned = materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
-    runs = pinned.groupBy(*within, *run).agg(F.count("*").alias("_rows"), F.max(ROW_ID).alias("_last_id"))
-    # This window sees one row per run: no more than Spark itself lists when it plans the tasks.
+    return _numbered(rows.withColumn(ROW_ID, F.monotonically_increasing_id()), name, run, within)
+
+
+def _numbered(rows: DataFrame, name: str, run: Sequence[str], within: Sequence[str]) -> DataFrame:
+    runs = rows.groupBy(*within, *run).agg(F.count("*").alias("_rows"), F.max(ROW_ID).alias("_last_id"))
+    # The window and the broadcast see one row per run: no more than Spark itself lists when it plans the tasks.
     last_number = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*run))
-    shifts = materialize(runs.select(*within, *run, (last_number - F.col("_last_id")).alias("_shift")))
-    numbered = pinned.join(shifts, [*within, *run]).withColumn(name, F.col(ROW_ID) + F.col("_shift"))
+    shifts = runs.select(*within, *run, (last_number - F.col("_last_id")).alias("_shift"))
+    numbered = rows.join(F.broadcast(shifts), [*within, *run]).withColumn(name, F.col(ROW_ID) + F.col("_shift"))
     return numbered.drop(ROW_ID, "_shift")
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,3 +29,32 @@ def build_session(
     """Start or reuse a session. Every job also runs, with the same results, on a session built elsewhere."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session that starts like ``spark``, and whose later settings and views stay its own."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def read_with(
+    spark: SparkSession, settings: Mapping[str, object], read: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    """``read(spark.read)`` with scan ``settings`` that hold for these files alone.
+
+    Spark takes split and batch sizes from the session that listed the files, whichever session runs the query.
+    """
+    if not settings:
+        return read(spark.read)
+    listing = session_copy(spark)
+    for name, value in settings.items():
+        listing.conf.set(name, str(value))
+    files = read(listing.read)._jdf.queryExecution().analyzed().relation()
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time, so that a small one need not wait for a large one. Waits for all."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

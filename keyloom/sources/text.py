@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.errors import OutputExists
+from keyloom.errors import KeyloomError, OutputExists
 from keyloom.files import HadoopFiles
 from keyloom.operators.ordering import number_runs
+from keyloom.session import read_with
 from keyloom.sizing import shuffle_partitions
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -19,12 +20,23 @@ MAX_ORDERED_FILES = 100_000
 ROWS_PER_PARTITION = 1 << 33
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``block`` and ``line`` of every line below ``path``; ``block`` is where its part of the file starts."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+def read_lines(spark: SparkSession, path: str, fixed_splits: bool = False) -> DataFrame:
+    """``file``, ``block`` and ``line`` of every line below ``path``; ``block`` is where its part of the file starts.
+
+    Spark cuts files by the number of cores that it has at the time. With ``fixed_splits`` every pass over the result
+    sees the same blocks in the same partitions, also when executors come and go in between.
+    """
+    settings = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism} if fixed_splits else {}
+    lines = read_with(spark, settings, lambda reader: reader.text(path, recursiveFileLookup=True))
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line")
 
 
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, named as :func:`read_lines` names it, and ``size`` of every file below ``path`` that is not empty."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file", "length AS size").where("size > 0")
+
+
 def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``line`` and a ``position`` that orders lines by file name and then by their place in the file."""
     position = F.struct("file", "block", F.monotonically_increasing_id().alias("row"))
@@ -34,7 +46,8 @@ def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
     """``file``, ``line`` and ``line_no``, counted from 1 through all files in name order or anew in each file."""
     run, within = (["block"], ["file"]) if per_file else (["file", "block"], [])
-    return number_runs(read_lines(spark, path), "line_no", run, within).select("file", "line", "line_no")
+    lines = read_lines(spark, path, fixed_splits=True)
+    return number_runs(lines, "line_no", run, within).select("file", "line", "line_no")
 
 
 def part_number(file: Column) -> Column:
@@ -78,6 +91,8 @@ def write_in_order(
     rows: DataFrame, line: Column, folder: str, order_by: Sequence[str], files: int | None = None
 ) -> None:
     """Write at most ``files`` files that, read in name order, hold the rows in one total order."""
+    if files and files > MAX_ORDERED_FILES:
+        raise KeyloomError(f"the names of more than {MAX_ORDERED_FILES} files would not sort in their order")
     partitions = files or shuffle_partitions(rows.sparkSession)
     if files or partitions > MAX_ORDERED_FILES:
         rows = rows.repartitionByRange(min(partitions, MAX_ORDERED_FILES), *order_by).sortWithinPartitions(*order_by)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyloom import TextSink
-from keyloom.errors import OutputExists
+from keyloom.errors import KeyloomError, OutputExists
 from keyloom.jobs import transfer
 from keyloom.sources import text
 from tests.odd_data import MARK, PAGES, PHRASES
@@ -104,3 +104,20 @@ def test_a_sorted_export_is_one_order_across_its_files(new_table, tmp_path, file
     keys = [int(line.partition("\t")[0]) for line in "".join(parts).split("\n")[:-1]]
     assert len(parts) == files
     assert keys == sorted(entries, key=lambda key: (entries[key].encode(), key))
+
+
+def test_more_files_than_can_be_ordered_are_refused(new_table, tmp_path):
+    with pytest.raises(KeyloomError, match="would not sort"):
+        transfer.export_sorted(new_table({1: "a"}), str(tmp_path / "out"), text.MAX_ORDERED_FILES + 1)
+
+
+def test_a_folder_of_two_backups_never_gives_a_key_twice(new_table, tmp_path):
+    table, restored = new_table({1: "a", 2: "b"}), new_table().create("bigint", "string")
+    for name in ("monday", "tuesday"):
+        transfer.backup(table, f"{tmp_path}/backups/{name}")
+    transfer.restore(f"{tmp_path}/backups", restored)
+    table.put(2, "changed")
+    transfer.backup(table, f"{tmp_path}/backups/wednesday")
+    with pytest.raises(Exception, match="several values|TASK_WRITE_FAILED"):
+        transfer.restore(f"{tmp_path}/backups", restored)
+    assert contents(restored) == {1: "a", 2: "b"}
