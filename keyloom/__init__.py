@@ -8,7 +8,7 @@ from keyloom.errors import KeyloomError
 from keyloom.functions.entries import key_value
 from keyloom.operators.splitters import SPLITTERS, Splitter
 from keyloom.plans.job import Job
-from keyloom.plans.rules import ColumnMapper, ColumnReducer, PythonMapper, PythonReducer, RankedReducer
+from keyloom.plans.rules import ArrowMapper, ColumnMapper, ColumnReducer, PythonMapper, PythonReducer, RankedReducer
 from keyloom.plugins import CONVERTERS, FILTERS, Converter, EntryFilter, Rule
 from keyloom.session import build_session
 from keyloom.sources.connector import register_format
@@ -20,6 +20,7 @@ __all__ = [
     "CONVERTERS",
     "FILTERS",
     "SPLITTERS",
+    "ArrowMapper",
     "ColumnMapper",
     "ColumnReducer",
     "Converter",

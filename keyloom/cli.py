@@ -25,6 +25,7 @@ from keyloom.jobs import (
     phrases,
     puts,
     replicas,
+    statements,
     topology,
     traffic,
     transfer,
@@ -120,11 +121,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
     job, source, sink = JOBS.get(options.job), _source(spark, options), _sink(spark, options)
     if options.allow_types is not None:
         source = mixed.AllowedTypes(source, options.allow_types)
-    if isinstance(job, Tally):
-        print(job.run(source, sink, _quarantine(spark, options), options.strict))
-    else:
-        _refuse(options, "a job that sets nothing aside", "quarantine", "strict")
-        job.run(source, sink)
+    print(job.run(source, sink, _quarantine(spark, options), options.strict))
 
 
 @command(TEXT, TABLE, argument("--in-turn", "number each file's lines from 1", action="store_true"), NEW_SEGMENTS)
@@ -204,6 +201,24 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print(*table.retired_folders(table.version().number), sep="\n")
 
 
+@command(TABLE)
+def purge(spark: SparkSession, options: Namespace) -> None:
+    """Separate the current entries from replaced and cleared ones, and list the folders that can then be removed."""
+    print(*_table(spark, options).purge(), sep="\n")
+
+
+@command(
+    argument("statement", "a query in Spark SQL"),
+    TABLE,
+    argument("--key", "the column of the result that holds the key", default="key"),
+    argument("--input", "a name and the keyed table or Parquet data behind it", nargs=2, action="append", default=[]),
+    NEW_SEGMENTS,
+)
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Upsert the result of a SQL statement into a keyed table."""
+    statements.run_statement(options.statement, dict(options.input), _table(spark, options), options.key)
+
+
 @command(
     TABLE,
     argument("--phrases-per-star", "scale of the bars", type=int, default=1),
@@ -241,11 +256,10 @@ def import_counts(spark: SparkSession, options: Namespace) -> None:
     print(count_files.import_counts(spark, options.input, _table(spark, options), _quarantine(spark, options)))
 
 
-@command(TEXT, TABLE, argument("--delivery", "names the input; by default its path"), NEW_SEGMENTS)
+@command(TEXT, TABLE, argument("--series", "in another series the same files count anew", default=""), NEW_SEGMENTS)
 def add_counts(spark: SparkSession, options: Namespace) -> None:
-    """Add the word counts of a delivery of text to stored totals, once."""
-    source = TextSource(spark, options.input)
-    added = words.add_delivery(source, _table(spark, options), options.delivery or options.input)
+    """Add the word counts of text files to stored totals, each file once."""
+    added = words.add_delivery(TextSource(spark, options.input), _table(spark, options), options.series)
     print("added" if added else "already added")
 
 

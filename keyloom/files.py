@@ -63,6 +63,10 @@ class HadoopFiles:
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 
+    def remove(self, folder: str) -> None:
+        """Only for folders that the caller itself named and made in this run."""
+        self._fs.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder inside ``parent``. It alone is removed when the block ends."""
@@ -70,7 +74,7 @@ class HadoopFiles:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)
 
 
 class ArrowFiles:
@@ -86,9 +90,11 @@ class ArrowFiles:
     def exists(self, path: str) -> bool:
         return self.fs.get_file_info(path).type != arrow_fs.FileType.NotFound
 
-    def data_files(self, folder: str) -> list[arrow_fs.FileInfo]:
-        """The Parquet files below ``folder`` that Spark would read too, in path order."""
-        found = self.fs.get_file_info(arrow_fs.FileSelector(folder, recursive=True))
+    def data_files(self, path: str) -> list[arrow_fs.FileInfo]:
+        """The file ``path``, or the Parquet files below it that Spark would read too, in path order."""
+        if (info := self.fs.get_file_info(path)).is_file:
+            return [info]
+        found = self.fs.get_file_info(arrow_fs.FileSelector(path, recursive=True))
         visible = [info for info in found if info.extension == "parquet" and info.base_name[0] not in "._"]
         return sorted(visible, key=lambda info: info.path)
 

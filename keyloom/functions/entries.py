@@ -1,4 +1,7 @@
-"""Entries are rows with the columns ``key`` and ``value``; every source gives them and every sink takes them."""
+"""Entries are rows with the columns ``key`` and ``value``; every source gives them and every sink takes them.
+
+A third column, the struct ``metadata``, is optional. A keyed table keeps it beside the value, in one stored struct.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import as_text
 
+# What entries without metadata show in its place.
+NO_METADATA = "CAST(NULL AS struct<written_at:timestamp,entry_version:bigint>)"
+
 
 def key_value(key: Column | str, value: Column | str) -> list[Column]:
     """The two columns of an entry, for use in ``select``."""
@@ -23,5 +29,16 @@ def entry_line(entries: DataFrame) -> Column:
     return F.concat_ws("\t", *entry_as_text(entries))
 
 
+def pack_metadata(entries: DataFrame) -> DataFrame:
+    """``key`` and the ``value`` to store: with the entries' ``metadata`` inside it, if they have any."""
+    return entries.select(key_value("key", F.struct("value", "metadata") if "metadata" in entries.columns else "value"))
+
+
+def unpack_metadata(stored: DataFrame) -> DataFrame:
+    """The reverse of :func:`pack_metadata`."""
+    is_packed = getattr(stored.schema["value"].dataType, "names", None) == ["value", "metadata"]
+    return stored.select("key", "value.*" if is_packed else "value")
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

@@ -11,7 +11,7 @@ WIDE_INTEGER = "decimal(38,0)"
 
 def exact_sum(amount: Column) -> Column:
     """The bigint sum of ``amount``, nulls counting 0. Subtotals may leave 64 bits; the final sum may not."""
-    total = F.sum(F.coalesce(amount.cast(WIDE_INTEGER), F.lit(0))).try_cast("bigint")
+    total = F.zeroifnull(F.sum(amount.cast(WIDE_INTEGER))).try_cast("bigint")
     return F.coalesce(total, F.raise_error("the sum does not fit in 64 bits"))
 
 

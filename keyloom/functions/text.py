@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Space, tab, LF, CR and form feed separate words. Vertical tab and Unicode spaces do not.
-WORD_PATTERN = r"[^ \t\n\r\f]+"
+WORD_PATTERN, GAP_PATTERN = r"[^ \t\n\r\f]+", r"[ \t\n\r\f]+"
 PAGE_DELIMITER = "|"
 
 

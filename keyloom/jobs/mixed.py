@@ -12,10 +12,9 @@ from keyloom.errors import BadInput
 from keyloom.functions.entries import key_value
 from keyloom.functions.json_text import integer_member, string_member, with_object
 from keyloom.plans.tally import Tally
-from keyloom.sizing import on_all_cores
 from keyloom.sources.endpoints import Source
 from keyloom.sources.table import KeyedTable
-from keyloom.workspace import scratch_copy
+from keyloom.workspace import new_folder, scratch_copy, write_once
 
 REJECTED = "rejected"
 # The member that labels a record of each type.
@@ -35,7 +34,17 @@ TYPES_IN_MESSAGE = 20
 
 
 class TypesNotAllowed(BadInput):
-    """The input holds record types that are not on the allow-list; :func:`type_census` lists them all."""
+    """The input holds record types that are not on the allow-list. ``census`` is the whole :func:`type_census`."""
+
+    def __init__(self, census: DataFrame, folder: str):
+        offending = census.where("NOT allowed")
+        commonest = offending.orderBy(F.desc("entry_count"), "value_type").take(TYPES_IN_MESSAGE)
+        named = ", ".join(f"{row.value_type!r} ({row.entry_count})" for row in commonest)
+        super().__init__(
+            f"{offending.count()} record types are not allowed, all of them listed in {folder};"
+            f" the {len(commonest)} commonest: {named}"
+        )
+        self.census = census
 
 
 def with_label(entries: DataFrame) -> DataFrame:
@@ -68,10 +77,10 @@ class AllowedTypes:
 
     def read(self) -> DataFrame:
         entries = self.source.read()
-        offending = type_census(entries, self.allowed).where("NOT allowed")
-        if commonest := offending.orderBy(F.desc("entry_count"), "value_type").take(TYPES_IN_MESSAGE):
-            named = ", ".join(f"{row.value_type!r} ({row.entry_count})" for row in commonest)
-            raise TypesNotAllowed(f"record types that are not allowed, commonest first: {named}")
+        folder = new_folder(entries.sparkSession, "type-census")
+        census = write_once(type_census(entries, self.allowed), folder)
+        if not census.where("NOT allowed").isEmpty():
+            raise TypesNotAllowed(census, folder)
         return entries
 
 
@@ -90,7 +99,7 @@ def split_by_type(entries: DataFrame, targets: Mapping[str, KeyedTable], quarant
 
 
 def _parsed(entries: DataFrame) -> DataFrame:
-    return with_object(on_all_cores(entries), "record", F.col("value.payload"))
+    return with_object(entries, "record", F.col("value.payload"))
 
 
 def _typed(record: Column, type_name: str) -> Column:

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.entries import key_value
+from keyloom.errors import BadInput
+from keyloom.files import HadoopFiles
+from keyloom.functions.entries import key_value, pack_metadata
 from keyloom.functions.times import utc_day
 from keyloom.operators.latest import latest_per_key
+from keyloom.session import side_by_side
 from keyloom.sizing import narrowed_to
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
-from keyloom.workspace import write_once
+from keyloom.workspace import fingerprint, write_once
 
 PUT_ORDER = ("put_at", "put_id")
 IS_VALID = "entry_key IS NOT NULL AND page IS NOT NULL"
@@ -37,10 +40,21 @@ def quarantine_invalid(puts: DataFrame, quarantine: KeyedTable | None, mark: Mar
         quarantine.upsert(invalid.select(key_value("put_id", F.struct("put_at", "entry_key", "page"))), mark=mark)
 
 
-def apply_puts(puts: DataFrame, pages: KeyedTable, quarantine: KeyedTable | None = None) -> None:
-    """Apply the whole log as one upsert."""
-    quarantine_invalid(puts, quarantine)
-    pages.upsert(valid_puts(puts), order_by=PUT_ORDER)
+def apply_puts(
+    puts: DataFrame, pages: KeyedTable, quarantine: KeyedTable | None = None, keep_metadata: bool = False
+) -> None:
+    """Apply the whole log as one upsert, while its invalid writes go to ``quarantine``.
+
+    With ``keep_metadata``, each entry is stored with the ``written_at`` and ``entry_version`` of its winning write.
+    """
+    winners = winning_puts(puts)
+    if keep_metadata:
+        winners = winners.selectExpr("*", "struct(put_at AS written_at, put_id AS entry_version) AS metadata")
+    side_by_side(
+        puts.sparkSession,
+        lambda: pages.upsert(pack_metadata(winners), distinct=True),
+        lambda: quarantine_invalid(puts, quarantine),
+    )
 
 
 def change_report(puts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -63,9 +77,14 @@ def apply_daily_batches(
 
     The log is shuffled once into daily batches, and the figures of all days come from one pass over the table's
     keys. Both are kept in ``work_folder``: started again with the same folder, the job resumes at the first day it
-    had not finished and reports the same figures. They assume that nothing else writes to the table meanwhile.
+    had not finished and reports the same figures. They assume that nothing else writes to the table meanwhile. A
+    folder that was begun with another log or table is refused.
     """
-    writer = f"daily:{work_folder}"
+    identity = puts.sparkSession.range(1, numPartitions=1).select(F.lit(fingerprint(puts)), F.lit(pages.path))
+    identity = identity.toDF("log", "table")
+    if write_once(identity, f"{work_folder}/input").first() != identity.first():
+        raise BadInput(f"{work_folder} holds the progress of another log or table; use a new folder")
+    writer = f"daily:{HadoopFiles(puts.sparkSession, work_folder).qualify(work_folder)}"
     quarantine_invalid(puts, quarantine, Mark(writer))
     dated = valid_puts(puts).withColumn("put_day", utc_day(F.col("put_at")))
     winners = latest_per_key(dated, ["put_day", "key"], PUT_ORDER).select("key", "value", "put_day")

@@ -11,25 +11,26 @@ from keyloom.operators.skew import HotKeys
 from keyloom.sizing import fits_broadcast
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
-from keyloom.workspace import scratch_copy
+from keyloom.workspace import fingerprint, scratch_copy
 
 DAMPING = 0.85
-PROGRESS = "word-rank"
 
 
 def rank_words(entries: DataFrame, scores: KeyedTable, iterations: int = 10) -> DataFrame:
     """``word`` and ``score`` after ``iterations``; the scores sum to 1.
 
     Every iteration replaces the content of ``scores`` and records its number there. That cuts the lineage, and a
-    job that was stopped carries on from the last iteration it finished. Clear the table to rank other input.
+    job that was stopped carries on from the last iteration it finished. Scores of other input are started over.
     """
-    finished = scores.version().marks.get(PROGRESS) if scores.exists() else None
-    if finished is None or finished < iterations:
+    run = f"word-rank:{fingerprint(entries.select('value'))}"
+    finished = scores.version().marks.get(run) if scores.exists() else None
+    if finished != iterations:
         counted = successions(entries).toDF("key", "target").groupBy("key", "target").agg(F.count("*").alias("weight"))
         with scratch_copy(counted) as followers:
-            if finished is None:
-                scores.replace_all(_initial_scores(followers), Mark(PROGRESS, 0))
-            _iterate(followers.where("target IS NOT NULL"), scores, range((finished or 0) + 1, iterations + 1))
+            if finished is None or finished > iterations:
+                scores.replace_all(_initial_scores(followers), Mark(run, finished := 0))
+            steps = [Mark(run, number) for number in range(finished + 1, iterations + 1)]
+            _iterate(followers.where("target IS NOT NULL"), scores, steps)
     return scores.scan().selectExpr("key AS word", "value.score")
 
 
@@ -40,16 +41,16 @@ def _initial_scores(followers: DataFrame) -> DataFrame:
     return vocabulary.select(key_value("key", F.struct(score.alias("score"), "out_weight")))
 
 
-def _iterate(links: DataFrame, scores: KeyedTable, numbers: range) -> None:
+def _iterate(links: DataFrame, scores: KeyedTable, steps: list[Mark]) -> None:
     hot = HotKeys(("key",))
     if not fits_broadcast(scores.scan()):
         # The links outnumber the scores and never change: they are salted, partitioned and sorted once for all joins.
         hot = HotKeys.detect(links, ["key"])
         links = hot.spread(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys).persist()
     try:
-        for number in numbers:
+        for step in steps:
             previous = scores.scan().select("key", "value.*")
-            scores.replace_all(_next_scores(links, hot, previous), Mark(PROGRESS, number))
+            scores.replace_all(_next_scores(links, hot, previous), step)
     finally:
         links.unpersist()
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.errors import BadInput
 from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of_integer
 from keyloom.functions.text import words
 from keyloom.operators.skew import lookup_join
 from keyloom.plans.job import Job
 from keyloom.plans.rules import ColumnReducer
-from keyloom.sources.endpoints import Source
+from keyloom.sources import text
+from keyloom.sources.endpoints import TextSource
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import Mark
 from keyloom.workspace import materialize
@@ -61,10 +63,24 @@ def most_frequent_words(entries: DataFrame, places: int = 100) -> DataFrame:
     return counts.orderBy(*order).limit(places).select("word", place.alias("place"), "word_count", share.alias("share"))
 
 
-def add_delivery(source: Source, totals: KeyedTable, delivery: str) -> bool:
-    """Add the word counts of ``source`` to ``totals``; false, and no work, if that delivery is already in them."""
-    mark = Mark(f"delivery:{delivery}")
-    return not totals.has_applied(mark) and totals.add(WORD_COUNT.transform(source.read()), mark)
+def add_delivery(source: TextSource, totals: KeyedTable, series: str = "") -> bool:
+    """Add the word counts of those files of ``source`` that are not in ``totals`` yet; false if there is none.
+
+    A file is known by its full name, however the path to it is spelt, and the table records it in the same step as its
+    counts. One that has changed its size since fails the job. Under another ``series`` the same files count anew.
+    """
+    listed = text.file_sizes(source.spark, source.path).withColumn("id", F.xxhash64("file")).collect()
+    marks = {row.id: Mark(f"delivery:{series}:{row.file}", row.size) for row in listed}
+    while True:
+        sizes = totals.version().marks if totals.exists() else {}
+        if changed := [row.file for row in listed if sizes.get(marks[row.id].writer, row.size) != row.size]:
+            raise BadInput(f"{len(changed)} files have changed since they were added, such as {changed[0]}")
+        new = {file_id: mark for file_id, mark in marks.items() if mark.writer not in sizes}
+        if not new:
+            return False
+        lines = source.read().where(f"xxhash64(key) IN ({', '.join(map(str, new))})")
+        if totals.add(WORD_COUNT.transform(lines), *new.values()):
+            return True
 
 
 def build_inverted_index(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,11 @@ def halves(topology: Topology, sizes: Mapping[int, int]) -> Iterable[Split]:
         yield server, given[server][middle:]
 
 
+def each_segment(topology: Topology, sizes: Mapping[int, int]) -> Iterable[Split]:
+    """Every segment is a split of its own, read at its first owner."""
+    return [(owners[0], [segment]) for segment, owners in sorted(_by_segment(topology).items())]
+
+
 def plan_halves(owners: DataFrame) -> DataFrame:
     """:func:`halves` for all caches at once, without bringing a cache's servers together."""
     given = owners.groupBy("cache_id", "segment").agg(F.min("server").alias("server"))
@@ -93,6 +98,15 @@ SPLITTERS: Registry[Splitter] = Registry("splitter")
 SPLITTERS.register("take_turns", Splitter(take_turns))
 SPLITTERS.register("halves", Splitter(halves, plan=plan_halves))
 SPLITTERS.register("balance_sizes", Splitter(balance_sizes, needs_sizes=True))
+SPLITTERS.register("each_segment", Splitter(each_segment))
+
+
+def table_splits(splitter: Splitter, table: str, sizes: Mapping[int, int]) -> list[list[int]]:
+    """The non-empty splits of the segments in ``sizes``. A stored table has one copy, so its path is the only server."""
+    splits = [list(segments) for _, segments in splitter.cut({table: sorted(sizes)}, sizes) if segments]
+    if sorted(chain.from_iterable(splits)) != sorted(sizes):
+        raise KeyloomError("the splitter did not deal out every segment exactly once")
+    return splits
 
 
 def plan_splits(owners: DataFrame, splitter: str = DEFAULT_SPLITTER, sizes: DataFrame | None = None) -> DataFrame:

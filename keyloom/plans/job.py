@@ -9,13 +9,35 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keyloom.errors import JobFailed, KeyloomError
-from keyloom.plans.rules import Combiner, Mapper, Reducer
+from keyloom.errors import BadInput, JobFailed, KeyloomError
+from keyloom.functions.entries import entry_line
+from keyloom.plans.rules import Combiner, Mapper, PythonMapper, PythonReducer, Reducer
 from keyloom.sources.endpoints import Sink, Source
+from keyloom.sources.table import KeyedTable
+from keyloom.workspace import checkpoint_with_totals, with_totals
 
 log = logging.getLogger(__name__)
 
+UNWRITABLE_ENTRY = "entry does not fit on one line"
+
+
+@dataclass(frozen=True)
+class Report:
+    """What became of the entries: those ``counted``, and the number ``set_aside`` for each reason that occurred."""
+
+    counted: int
+    set_aside: dict[str, int]
+
+    @classmethod
+    def logged(cls, job: str, counted: int | None, **set_aside: int | None) -> Report:
+        """The report of ``job``, with a warning in the log if anything was set aside."""
+        report = cls(counted or 0, {reason: count for reason, count in set_aside.items() if count})
+        if report.set_aside:
+            log.warning("%s set aside %s", job, report.set_aside)
+        return report
+
 
 @dataclass(frozen=True)
 class Job:
@@ -28,16 +50,36 @@ class Job:
 
     def transform(self, entries: DataFrame) -> DataFrame:
         """The job's result for ``entries``."""
-        pairs = self.mapper(entries) if self.mapper else entries
-        if self.combiner:
-            pairs = self.combiner.combine(pairs)
+        if isinstance(self.mapper, PythonMapper) and isinstance(self.combiner, PythonReducer):
+            pairs = self.mapper.with_combiner(entries, self.combiner)
+        else:
+            pairs = self.mapper(entries) if self.mapper else entries
+            pairs = self.combiner.combine(pairs) if self.combiner else pairs
         return self.reducer.reduce(pairs) if self.reducer else pairs
 
-    def run(self, source: Source, sink: Sink) -> None:
-        """Run the job to its end, or raise a :class:`KeyloomError`."""
+    def run(self, source: Source, sink: Sink, quarantine: KeyedTable | None = None, strict: bool = False) -> Report:
+        """Run the job to its end, or raise a :class:`KeyloomError`.
+
+        Result entries that ``sink`` cannot take, such as a key with a line break in text, are set aside and go to
+        ``quarantine``. With ``strict``, they fail the job before it writes to the sink.
+        """
         with reported(self.name):
             sink.check()
-            sink.write(self.transform(source.read()), distinct=self.reducer is not None)
+            results = self.transform(source.read())
+            fits, distinct = sink.accepts(entry_line(results)), self.reducer is not None
+            totals = {"counted": F.count_if(fits), UNWRITABLE_ENTRY: F.count_if(~fits)}
+            if quarantine is None and not strict:
+                _, seen = with_totals(results, totals, lambda entries: sink.write(entries.where(fits), distinct))
+                return Report.logged(self.name, **seen)
+
+            results, seen = checkpoint_with_totals(results, totals)
+            report = Report.logged(self.name, **seen)
+            if report.set_aside and quarantine is not None:
+                quarantine.upsert(results.where(~fits), distinct=distinct)
+            if report.set_aside and strict:
+                raise BadInput(f"{self.name} has results that it cannot write: {report.set_aside}")
+            sink.write(results.where(fits), distinct)
+            return report
 
 
 @contextmanager

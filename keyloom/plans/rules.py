@@ -8,21 +8,22 @@ choice. Rules in plain Python are for logic that expressions cannot state.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 from typing import Any, Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from keyloom.functions.sums import WIDE_INTEGER, exact_sum
 from keyloom.operators.ordering import with_running_sum
 from keyloom.operators.python_rows import map_partition_rows
 from keyloom.operators.skew import lookup_join
-from keyloom.sizing import on_all_cores
 from keyloom.workspace import materialize
 
 # A Python combiner holds this many pairs at a time.
@@ -61,13 +62,34 @@ class PythonMapper:
     schema: str
 
     def __call__(self, entries: DataFrame) -> DataFrame:
-        rule = self.rule
+        return map_partition_rows(entries.select("key", "value"), self._emit, StructType.fromDDL(self.schema))
 
-        def emit(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for key, value in rows:
-                yield from rule(key, value)
+    def with_combiner(self, entries: DataFrame, combiner: PythonReducer) -> DataFrame:
+        """Map and combine in one stay in Python, so that the uncombined pairs never leave it."""
+        schema = combiner.pair_schema(StructType.fromDDL(self.schema))
+        return map_partition_rows(entries.select("key", "value"), lambda rows: combiner.fold(self._emit(rows)), schema)
 
-        return map_partition_rows(on_all_cores(entries.select("key", "value")), emit, StructType.fromDDL(self.schema))
+    def _emit(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        return chain.from_iterable(starmap(self.rule, rows))
+
+
+@dataclass(frozen=True)
+class ArrowMapper:
+    """``rule(keys, values)`` turns the Arrow arrays of a batch of entries into one array for each column of ``schema``.
+
+    It makes no Python object per row, and can combine within its batch.
+    """
+
+    rule: Callable[[pa.Array, pa.Array], Sequence[pa.Array]]
+    schema: str
+
+    def __call__(self, entries: DataFrame) -> DataFrame:
+        rule, schema = self.rule, to_arrow_schema(StructType.fromDDL(self.schema))
+
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(list(rule(*batch.columns)), schema=schema) for batch in batches)
+
+        return entries.select("key", "value").mapInArrow(emit, self.schema)
 
 
 @dataclass(frozen=True)
@@ -140,22 +162,20 @@ class PythonReducer:
                 yield key, rule(key, map(itemgetter(1), group))
 
         by_key = pairs.select("key", "value").repartition("key").sortWithinPartitions("key")
-        return map_partition_rows(by_key, fold, self._schema(pairs))
+        return map_partition_rows(by_key, fold, self.pair_schema(pairs.schema))
 
     def combine(self, pairs: DataFrame) -> DataFrame:
-        rule = self.rule
-
-        def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
-            while chunk := list(islice(rows, COMBINE_ROWS)):
-                keys, values = {}, defaultdict(list)
-                for key, value in chunk:
-                    hashable = tuple(key.values()) if isinstance(key, dict) else key
-                    keys[hashable] = key
-                    values[hashable].append(value)
-                yield from ((key, rule(key, iter(values[hashable]))) for hashable, key in keys.items())
-
-        return map_partition_rows(pairs.select("key", "value"), fold, self._schema(pairs))
-
-    def _schema(self, pairs: DataFrame) -> StructType:
-        value = StructField("value", DataType.fromDDL(self.value_type))
-        return StructType([pairs.schema["key"], value]).toNullable()
+        return map_partition_rows(pairs.select("key", "value"), self.fold, self.pair_schema(pairs.schema))
+
+    def fold(self, pairs: Iterator[tuple]) -> Iterator[tuple]:
+        """One pair per key for each chunk of unsorted ``pairs``."""
+        while chunk := list(islice(pairs, COMBINE_ROWS)):
+            keys, values = {}, defaultdict(list)
+            for key, value in chunk:
+                hashable = tuple(key.values()) if isinstance(key, dict) else key
+                keys[hashable] = key
+                values[hashable].append(value)
+            yield from ((key, self.rule(key, iter(values[hashable]))) for hashable, key in keys.items())
+
+    def pair_schema(self, pairs: StructType) -> StructType:
+        return StructType([pairs["key"], StructField("value", DataType.fromDDL(self.value_type))]).toNullable()

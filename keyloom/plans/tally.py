@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,32 +10,14 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import BadInput
 from keyloom.functions.entries import entry_as_text, key_value
-from keyloom.plans.job import reported
+from keyloom.plans.job import Report, reported
 from keyloom.sources.endpoints import Sink, Source
 from keyloom.sources.table import KeyedTable
-from keyloom.workspace import checkpoint_with_totals
-
-log = logging.getLogger(__name__)
+from keyloom.workspace import checkpoint_with_totals, with_totals
 
 UNWRITABLE = "label does not fit on one line"
 
 
-@dataclass(frozen=True)
-class Report:
-    """What became of the input: ``counted`` entries, and the number ``set_aside`` for each reason that occurred."""
-
-    counted: int
-    set_aside: dict[str, int]
-
-    @classmethod
-    def logged(cls, job: str, counted: int | None, **set_aside: int | None) -> Report:
-        """The report of ``job``, with a warning in the log if anything was set aside."""
-        report = cls(counted or 0, {reason: count for reason, count in set_aside.items() if count})
-        if report.set_aside:
-            log.warning("%s set aside %s", job, report.set_aside)
-        return report
-
-
 def label_by(rule: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:
     """A labeller that takes ``rule(value)`` as the label."""
     return lambda entries: entries.withColumn("label", rule(F.col("value")))
@@ -60,33 +41,39 @@ class Tally:
         ``quarantine`` receives what was set aside, keyed by origin and content so that a rerun adds nothing.
         With ``strict``, anything set aside fails the job before it writes to the sink.
         """
+
+        def write(groups: DataFrame) -> None:
+            sink.write(groups.where("reason IS NULL").select(key_value("label", "amount")), distinct=True)
+
+        reasons = {"counted": None, self.unlabelled: self.unlabelled, UNWRITABLE: UNWRITABLE}
+        totals = {name: F.sum(F.when(F.col("reason").eqNullSafe(why), F.col("copies"))) for name, why in reasons.items()}
         with reported(self.name):
             sink.check()
-            groups, report = self._group(source.read(), sink, keep_evidence=quarantine is not None)
-            if report.set_aside:
-                if quarantine is not None:
-                    rejected = groups.where("reason IS NOT NULL")
-                    quarantine.upsert(rejected.select(key_value("entry", F.struct("reason", "copies"))), distinct=True)
-                if strict:
-                    raise BadInput(f"{self.name} met input that it cannot count: {report.set_aside}")
-            sink.write(groups.where("reason IS NULL").select(key_value("label", "amount")), distinct=True)
+            groups = self._group(source.read(), sink, keep_evidence=quarantine is not None)
+            if quarantine is None and not strict:
+                return Report.logged(self.name, **with_totals(groups, totals, write)[1])
+
+            # What was set aside has to be known before the write, so the groups are kept rather than computed twice.
+            groups, seen = checkpoint_with_totals(groups, totals)
+            report = Report.logged(self.name, **seen)
+            if report.set_aside and quarantine is not None:
+                rejected = groups.where("reason IS NOT NULL")
+                quarantine.upsert(rejected.select(key_value("entry", F.struct("reason", "copies"))), distinct=True)
+            if report.set_aside and strict:
+                raise BadInput(f"{self.name} met input that it cannot count: {report.set_aside}")
+            write(groups)
             return report
 
-    def _group(self, entries: DataFrame, sink: Sink, keep_evidence: bool) -> tuple[DataFrame, Report]:
-        """One stored row per label and one per distinct entry set aside, so that the input is not read again."""
+    def _group(self, entries: DataFrame, sink: Sink, keep_evidence: bool) -> DataFrame:
+        """One row per label, and one per distinct entry set aside."""
         label = F.col("label")
         reason = F.when(label.isNull(), self.unlabelled).when(~sink.accepts(label), UNWRITABLE)
         origin, content = entry_as_text(entries)
         evidence = F.struct(origin.alias("origin"), content.alias("content"))
-        groups = (
+        return (
             self.labeller(entries)
             .withColumn("reason", reason)
             .withColumn("entry", F.when(F.col("reason").isNotNull() & F.lit(keep_evidence), evidence))
             .groupBy("label", "reason", "entry")
             .agg(F.expr(self.amount).alias("amount"), F.count("*").alias("copies"))
         )
-
-        reasons = {"counted": None, self.unlabelled: self.unlabelled, UNWRITABLE: UNWRITABLE}
-        copies = {name: F.when(F.col("reason").eqNullSafe(why), F.col("copies")) for name, why in reasons.items()}
-        stored, totals = checkpoint_with_totals(groups, {name: F.sum(some) for name, some in copies.items()})
-        return stored, Report.logged(self.name, **totals)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
+from keyloom.functions.entries import NO_METADATA
 from keyloom.functions.hosts import government_in_array, host, hosts_of_array, is_government
 from keyloom.functions.text import PAGE_DELIMITER, page_line
 from keyloom.registry import Registry
@@ -20,8 +22,9 @@ from keyloom.registry import Registry
 class Rule:
     """One function of a filter or converter.
 
-    ``on_columns`` builds a Spark expression, which the optimizer can push into the scan. ``on_arrays`` computes the
-    same on Arrow arrays; only the ``keyloom`` format, which reads and writes in Python workers, needs it.
+    ``on_columns`` builds a Spark expression, which the optimizer can push into the scan. It serves every job, with any
+    splitter and batch size. Only a rule that is named in an option of the ``keyloom`` format, which runs in Python
+    workers, also needs ``on_arrays``.
     """
 
     on_columns: Callable[..., Column]
@@ -37,18 +40,25 @@ class Rule:
 class EntryFilter:
     """Decides at the source, from an entry's key and value, what a job gets to see.
 
-    ``keep`` says whether the entry stays. ``replace`` then gives its new value, or null to drop it after all.
+    ``keep`` says whether the entry stays. ``replace`` then gives its new value, or null to drop it after all. A rule
+    with a third parameter also gets the entry's metadata, which is null if the table keeps none.
     """
 
     keep: Rule | None = None
     replace: Rule | None = None
 
     def apply(self, entries: DataFrame) -> DataFrame:
-        key, value = F.col("key"), F.col("value")
+        def outcome(rule: Rule) -> Column:
+            required = [p for p in inspect.signature(rule.on_columns).parameters.values() if p.default is p.empty]
+            if len(required) < 3:
+                return rule.on_columns(F.col("key"), F.col("value"))
+            metadata = F.expr("metadata" if "metadata" in entries.columns else NO_METADATA)
+            return rule.on_columns(F.col("key"), F.col("value"), metadata)
+
         if self.keep:
-            entries = entries.where(self.keep.on_columns(key, value))
+            entries = entries.where(outcome(self.keep))
         if self.replace:
-            entries = entries.withColumn("value", self.replace.on_columns(key, value)).where(value.isNotNull())
+            entries = entries.withColumn("value", outcome(self.replace)).where("value IS NOT NULL")
         return entries
 
     def apply_to_batch(self, entries: pa.RecordBatch) -> pa.RecordBatch:

@@ -7,12 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.queries import categories, estimates, mixed, phrases, puts, replicas, streams, tables, traffic, words
+from keyloom.queries import (
+    categories,
+    estimates,
+    extensions,
+    mixed,
+    phrases,
+    puts,
+    replicas,
+    streams,
+    tables,
+    traffic,
+    words,
+)
 from keyloom.registry import Registry
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (categories, estimates, mixed, phrases, puts, replicas, streams, tables, traffic, words)
+MODULES = (categories, estimates, extensions, mixed, phrases, puts, replicas, streams, tables, traffic, words)
 
 
 def ready_made_queries() -> Registry[Query]:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.jobs import page_lines
 from keyloom.jobs.categories import LINE_CATEGORY_COUNT, PAGE_CATEGORY_COUNT
 from keyloom.queries import sql
 from keyloom.queries.dataset import Dataset, count_rows, written_counts
-from keyloom.queries.drills import Stopped, stopping
+from keyloom.queries.drills import run_until_stopped
 from keyloom.sources import text
 from keyloom.sources.endpoints import TableSink, TableSource, TextSink
 
@@ -41,7 +39,7 @@ CATEGORY_COUNT_TEXT_TO_KEYED_SQL = sql.upserted(_LINE_COUNTS, "categories", "cat
 def category_count_text_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Count delimited lines per category into an existing table of count records; that table afterwards."""
     data = Dataset(spark, folder)
-    counts = data.stored_counts("categories", COUNT_RECORDS)
+    counts = data.stored_counts("categories", as_records=True)
     lines = data.text_source("page_lines")
     LINE_CATEGORY_COUNT.run(lines, TableSink(counts, COUNT_RECORDS), data.new_table("quarantine"))
     return count_rows(counts, "category", "page_count")
@@ -64,7 +62,7 @@ CATEGORY_COUNT_KEYED_TO_KEYED_SQL = sql.upserted(_PAGE_COUNTS, "categories", "ca
 def category_count_keyed_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Count stored pages per category into an existing table of count records; that table afterwards."""
     data = Dataset(spark, folder)
-    counts = data.stored_counts("categories", COUNT_RECORDS)
+    counts = data.stored_counts("categories", as_records=True)
     PAGE_CATEGORY_COUNT.run(TableSource(data.keyed("web_pages")), TableSink(counts, COUNT_RECORDS))
     return count_rows(counts, "category", "page_count")
 
@@ -75,10 +73,9 @@ COUNT_RESUMED_AFTER_WRITE_STOP_SQL = CATEGORY_COUNT_KEYED_TO_KEYED_SQL
 def count_resumed_after_write_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the keyed category count in the middle of its write and start it again; the output table afterwards."""
     data = Dataset(spark, folder)
-    counts = data.stored_counts("categories", COUNT_RECORDS)
+    counts = data.stored_counts("categories", as_records=True)
     pages = TableSource(data.keyed("web_pages"))
-    with suppress(Stopped):
-        PAGE_CATEGORY_COUNT.run(pages, TableSink(stopping(counts), COUNT_RECORDS))
+    run_until_stopped(counts, lambda table: PAGE_CATEGORY_COUNT.run(pages, TableSink(table, COUNT_RECORDS)))
     PAGE_CATEGORY_COUNT.run(pages, TableSink(counts, COUNT_RECORDS))
     return count_rows(counts, "category", "page_count")
 
@@ -97,7 +94,7 @@ CATEGORY_COUNT_WITH_CONVERTERS_SQL = sql.upserted(
 def category_count_with_converters(spark: SparkSession, folder: str) -> DataFrame:
     """Run the count that was written for text between two keyed tables, by naming a converter for each."""
     data = Dataset(spark, folder)
-    counts = data.stored_counts("categories", COUNT_RECORDS)
+    counts = data.stored_counts("categories", as_records=True)
     pages_as_lines = TableSource(data.keyed("web_pages"), converter="page_to_line")
     LINE_CATEGORY_COUNT.run(pages_as_lines, TableSink(counts, COUNT_RECORDS))
     return count_rows(counts, "category", "page_count")

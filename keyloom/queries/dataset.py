@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.files import HadoopFiles
 from keyloom.jobs.count_files import parse_written_counts
 from keyloom.sources import text
-from keyloom.sources.endpoints import TableSink, TextSink, TextSource
+from keyloom.sources.endpoints import TextSink, TextSource
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import DEFAULT_SEGMENTS
 from keyloom.workspace import new_folder
@@ -39,9 +39,8 @@ ENTRY_COLUMNS = {
     "text_lines": ("file_id", "line"),
     "page_lines": ("file_id", "line"),
 }
-# New keyed tables get one segment for this many bytes of the input they derive from.
+# Growing tables get one segment for this many bytes of their input, and at least the default number.
 SEGMENT_BYTES = 1 << 30
-MAX_SEGMENTS = 4096
 
 
 class Dataset:
@@ -53,13 +52,13 @@ class Dataset:
         self._workspace = new_folder(spark, "run")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.parquet(name))
 
     def entries(self, name: str) -> DataFrame:
         return self.read(name).selectExpr(*ENTRY_COLUMNS[name]).toDF("key", "value")
 
     def size(self, name: str) -> int:
-        return HadoopFiles(self.spark, self._folder).size(self._parquet(name))
+        return HadoopFiles(self.spark, self._folder).size(self.parquet(name))
 
     def path(self, name: str) -> str:
         return f"{self._workspace}/{name}"
@@ -72,24 +71,24 @@ class Dataset:
         return KeyedTable(self.spark, self.path(name), self.segments_for(sized_like) if sized_like else 1)
 
     def segments_for(self, name: str) -> int:
-        return min(self.size(name) // SEGMENT_BYTES + 1, MAX_SEGMENTS)
+        return max(self.size(name) // SEGMENT_BYTES + 1, DEFAULT_SEGMENTS)
 
-    def keyed(self, name: str) -> KeyedTable:
+    def keyed(self, name: str, value: str | None = None) -> KeyedTable:
         """The table as a stored keyed table that starts from its Parquet files where they are."""
-        return self.new_table(name, name).attach(self._parquet(name), *ENTRY_COLUMNS[name], schema=SCHEMAS[name])
+        key, usual_value = ENTRY_COLUMNS[name]
+        return self.new_table(name, name).attach(self.parquet(name), key, value or usual_value, SCHEMAS[name])
 
     def segmented(self, name: str, segments: int | None = None) -> KeyedTable:
         """The table copied into a keyed table of its own, laid out in several segments."""
-        table = KeyedTable(self.spark, self.path(name), segments or max(self.segments_for(name), DEFAULT_SEGMENTS))
+        table = KeyedTable(self.spark, self.path(name), segments or self.segments_for(name))
         table.upsert(self.entries(name), distinct=True)
         return table
 
-    def stored_counts(self, cache_name: str, converter: str | None = None) -> KeyedTable:
-        """An output table with the counts that ``stored_counts`` holds for it."""
-        counts = self.read("stored_counts").where(F.col("cache_name") == cache_name)
-        table = self.new_table(cache_name, "stored_counts")
-        TableSink(table, converter).write(counts.selectExpr("entry_key AS key", "amount AS value"), distinct=True)
-        return table
+    def stored_counts(self, cache_name: str, as_records: bool = False) -> KeyedTable:
+        """An output table that starts from the counts that ``stored_counts`` holds for it."""
+        table = self.new_table(cache_name, "stored_counts" if cache_name == "words" else None)
+        value, own_rows = "struct(amount AS count)" if as_records else "amount", f"cache_name = '{cache_name}'"
+        return table.attach(self.parquet("stored_counts"), "entry_key", value, SCHEMAS["stored_counts"], own_rows)
 
     def text_folder(self, name: str, in_order: bool = False) -> str:
         """The lines as text files; ``in_order`` keeps them ordered by file and offset across the files."""
@@ -106,7 +105,7 @@ class Dataset:
     def text_sink(self, files: int | None = None) -> TextSink:
         return TextSink(self.spark, self.path("output"), files)
 
-    def _parquet(self, name: str) -> str:
+    def parquet(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
 

@@ -45,6 +45,15 @@ def stopping(table: KeyedTable, during_write: int = 1) -> KeyedTable:
     return InterceptedTable(table, count_write)
 
 
+def run_until_stopped(table: KeyedTable, job: Callable[[KeyedTable], object], during_write: int = 1) -> None:
+    """Run ``job`` on ``table`` and stop it in its write of that number. It is an error if the job gets to its end."""
+    try:
+        job(stopping(table, during_write))
+    except Stopped:
+        return
+    raise KeyloomError(f"the job ended before its write {during_write}, so it was never stopped")
+
+
 @contextmanager
 def write_in_flight(table: KeyedTable, job: Callable[[KeyedTable], object]) -> Iterator[Callable[[], None]]:
     """Run ``job`` on ``table`` in another thread and enter the block once its write is held up midway.

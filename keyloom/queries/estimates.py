@@ -37,7 +37,7 @@ def approx_access_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_key_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Bloom filter of the pages' keys, and screen every key that was looked up against it alone."""
     data = Dataset(spark, folder)
-    summary = data.new_table("summary")
+    summary = data.new_table("summary", "web_pages")
     estimates.summarise_keys(data.entries("web_pages"), summary)
     asked = data.read("page_gets").selectExpr("entry_key AS key").where("key IS NOT NULL").distinct()
     return estimates.screen_keys(summary, asked).toDF("entry_key", "maybe_present")

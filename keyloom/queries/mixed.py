@@ -77,7 +77,7 @@ MIXED_COUNT_TO_KEYED_SQL = sql.upserted(_LABEL_COUNTS, "categories", "label", "e
 def mixed_count_to_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Count labels across record types into an existing table of count records; that table afterwards."""
     data = Dataset(spark, folder)
-    counts = data.stored_counts("categories", COUNT_RECORDS)
+    counts = data.stored_counts("categories", as_records=True)
     mixed.LABEL_COUNT.run(TableSource(data.keyed("mixed_entries")), TableSink(counts, COUNT_RECORDS))
     return count_rows(counts, "label", "entry_count")
 

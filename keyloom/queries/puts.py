@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyloom.functions.times import utc_day
 from keyloom.jobs import lookups, puts
 from keyloom.jobs.categories import PAGE_CATEGORY_COUNT, upsert_and_recount
 from keyloom.queries import sql
 from keyloom.queries.categories import COUNT_RECORDS
 from keyloom.queries.dataset import Dataset, count_rows, record_rows
-from keyloom.queries.drills import Stopped, stopping, write_in_flight
+from keyloom.queries.drills import run_until_stopped, write_in_flight
 from keyloom.sources.endpoints import TableSink, TableSource
 from keyloom.sources.versions import Mark
 from keyloom.workspace import materialize
@@ -50,12 +52,13 @@ UPSERT_BATCHES_WITH_RESTART_SQL = f"""
 
 
 def upsert_batches_with_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the write log day by day, with a stop during the second day and a restart; what each day did."""
+    """Apply the write log day by day, with a stop during the middle day and a restart; what each day did."""
     data = Dataset(spark, folder)
-    log, pages, quarantine = data.read("page_puts"), data.keyed("web_pages"), data.new_table("quarantine")
-    with suppress(Stopped):
-        puts.apply_daily_batches(log, stopping(pages, during_write=2), data.path("daily"), quarantine)
-    return puts.apply_daily_batches(log, pages, data.path("daily"), quarantine)
+    log, pages = data.read("page_puts"), data.keyed("web_pages")
+    job = partial(puts.apply_daily_batches, log, work_folder=data.path("daily"), quarantine=data.new_table("quarantine"))
+    if days := puts.valid_puts(log).select(utc_day(F.col("put_at"))).distinct().count():
+        run_until_stopped(pages, job, during_write=days // 2 + 1)
+    return job(pages)
 
 
 UPSERT_CHANGE_REPORT_SQL = f"""

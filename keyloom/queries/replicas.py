@@ -148,7 +148,7 @@ COUNT_WITH_CUSTOM_SPLITTER_SQL = _category_counts_sql(_FIRST_OWNERS)
 def count_with_custom_splitter(spark: SparkSession, folder: str, splitter: str = "halves") -> DataFrame:
     """Count pages per cache and category through the splits of a named splitter; the stored counts."""
     data = Dataset(spark, folder)
-    copies, counts = data.read("replica_entries"), data.new_table("counts")
+    copies, counts = data.read("replica_entries"), data.new_table("counts", "replica_entries")
     replicas.count_categories(copies, replicas.assign(copies, data.read("segment_owners"), splitter), counts)
     return counts.scan().selectExpr("key.*", "value AS page_count")
 
@@ -162,7 +162,7 @@ COUNT_WITH_SERVER_FAILOVER_SQL = _category_counts_sql(f"""
 def count_with_server_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Count pages per cache and category although servers stop after the plan is made; the stored counts."""
     data = Dataset(spark, folder)
-    copies, counts, errors = data.read("replica_entries"), data.new_table("counts"), data.new_table("errors")
+    copies, counts, errors = data.read("replica_entries"), data.new_table("counts", "replica_entries"), data.new_table("errors")
     replicas.count_with_failover(copies, data.read("caches"), data.read("segment_owners"), counts, errors=errors)
     return counts.scan().selectExpr("key.*", "value AS page_count")
 

@@ -50,7 +50,7 @@ STREAM_WORD_COUNT_SQL = sql.LINE_WORD_COUNTS
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Keep word counts current as lines arrive; the table once all have."""
     data = Dataset(spark, folder)
-    table = data.new_table("counts")
+    table = data.new_table("counts", "text_lines")
     replay(data, "text_lines", lambda lines, runner: counts.count_words(lines, table, runner))
     return count_rows(table, "word", "word_count")
 

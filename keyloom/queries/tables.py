@@ -7,13 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.jobs import transfer
+from keyloom.functions.sums import exact_sum
+from keyloom.jobs import puts, transfer
 from keyloom.jobs.inventory import segment_spread, size_summary
 from keyloom.operators.ordering import with_row_number
 from keyloom.queries import sql
 from keyloom.queries.dataset import Dataset, record_rows
 from keyloom.sources import text
+from keyloom.sources.connector import FORMAT_NAME, register_format
 from keyloom.sources.endpoints import TableSource
+from keyloom.workspace import checkpoint
 
 LOAD_NUMBERED_LINES_SQL = """
     SELECT row_number() OVER (ORDER BY file_id, byte_offset) AS entry_key, line AS phrase FROM text_lines
@@ -66,7 +69,7 @@ CLEAR_AND_RELOAD_SQL = """
 def clear_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Clear a table and load it anew; its size, and that of a neighbouring table, at each of the three stages."""
     data = Dataset(spark, folder)
-    table, neighbour = data.segmented("phrases"), data.keyed("web_pages")
+    table, neighbour = data.segmented("phrases"), data.segmented("web_pages")
 
     def measure(stage: str) -> DataFrame:
         beside = neighbour.scan().select(F.count("*")).scalar().alias("neighbour_entries")
@@ -80,6 +83,34 @@ def clear_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, stages)
 
 
+PURGE_RETIRED_ENTRIES_SQL = f"""
+    SELECT stage, entries, coalesce(total_access, 0)::BIGINT AS total_access, entries AS stored_records
+    FROM (SELECT 'loaded' AS stage, count(*) AS entries, sum(access_count) AS total_access FROM ({sql.PAGES})
+          UNION ALL SELECT 'upserted', count(*), sum(access_count) FROM ({sql.PAGES_AFTER_PUTS})
+          UNION ALL SELECT 'cleared', 0, 0)
+"""
+
+
+def purge_retired_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, update and clear a table, purging it after each step; what it then shows and what its files hold."""
+    data = Dataset(spark, folder)
+    table = data.segmented("web_pages")
+
+    def purge_and_measure(stage: str) -> DataFrame:
+        table.purge()
+        visits = F.zeroifnull(exact_sum(F.col("value.access_count"))).alias("total_access")
+        held = F.lit(table.stored_records()).cast("bigint").alias("stored_records")
+        # Computed now, because the next purge removes the files.
+        return checkpoint(table.scan().agg(F.lit(stage).alias("stage"), F.count("*").alias("entries"), visits, held))
+
+    stages = [purge_and_measure("loaded")]
+    puts.apply_puts(data.read("page_puts"), table)
+    stages.append(purge_and_measure("upserted"))
+    table.clear()
+    stages.append(purge_and_measure("cleared"))
+    return reduce(DataFrame.unionByName, stages)
+
+
 SCAN_SEGMENTS_SQL = """
     SELECT entry_key, ((entry_key % 8 + 8) % 8)::INT AS segment, page.* FROM web_pages WHERE segment IN (1, 3)
 """
@@ -136,8 +167,9 @@ CONNECTOR_SCAN_SQL = f"SELECT entry_key, address || '|' || category AS line FROM
 def connector_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pages through the ``keyloom`` format with a filter, a converter, a splitter and a batch size."""
     table = Dataset(spark, folder).segmented("web_pages")
-    source = TableSource(table, "government_pages", "page_to_line", splitter="balance_sizes", read_batch=2000)
-    return source.read().toDF("entry_key", "line")
+    register_format(spark)
+    options = {"filter": "government_pages", "converter": "page_to_line", "splitter": "each_segment", "read_batch": 2000}
+    return spark.read.format(FORMAT_NAME).options(**options).load(table.path).toDF("entry_key", "line")
 
 
 RESEGMENT_TABLE_SQL = """

@@ -33,7 +33,7 @@ USER_JOB_HOST_TRAFFIC_SQL = f"""
 def user_job_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Run a job made of map, combine and reduce rules into a keyed table: pages and visits per host."""
     data = Dataset(spark, folder)
-    pages, hosts = data.keyed("web_pages"), data.new_table("hosts")
+    pages, hosts = data.keyed("web_pages"), data.new_table("hosts", "web_pages")
     traffic.HOST_TRAFFIC.run(TableSource(pages), TableSink(hosts))
     return hosts.scan().selectExpr("key AS host", "value.*")
 

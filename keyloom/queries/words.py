@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.text import WORD_PATTERN, words
+from keyloom.functions.text import GAP_PATTERN, words
 from keyloom.jobs import transfer
 from keyloom.jobs import words as word_jobs
 from keyloom.jobs.count_files import COUNT_LINE_SUM, import_counts, parse_written_counts
 from keyloom.jobs.word_rank import rank_words
 from keyloom.jobs.words import VALUE_COUNT, WORD_COUNT, WORD_PAIR_COUNT
 from keyloom.plans.job import Job
-from keyloom.plans.rules import ColumnMapper, PythonMapper, PythonReducer
+from keyloom.plans.rules import ArrowMapper, ColumnMapper, PythonReducer
 from keyloom.queries import sql
 from keyloom.queries.dataset import Dataset, count_rows, written_counts
+from keyloom.queries.drills import write_in_flight
 from keyloom.sources import text
 from keyloom.sources.endpoints import TableSink, TableSource
 
@@ -54,7 +52,7 @@ def load_count_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Load text into one keyed table, count its words into another and dump that; the lines of the dump."""
     data = Dataset(spark, folder)
     files = data.text_folder("text_lines")
-    lines, counts = data.new_table("lines", "text_lines"), data.new_table("counts")
+    lines, counts = data.new_table("lines", "text_lines"), data.new_table("counts", "text_lines")
     transfer.load_lines(files, lines)
     WORD_COUNT.run(TableSource(lines), TableSink(counts))
     transfer.dump(counts, data.path("dump"))
@@ -77,7 +75,7 @@ def word_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     """Chain two jobs through a keyed table to find how many words have each count."""
     data = Dataset(spark, folder)
     phrases = data.keyed("phrases")
-    counts = data.new_table("counts")
+    counts = data.new_table("counts", "phrases")
     WORD_COUNT.run(TableSource(phrases), TableSink(counts))
     return VALUE_COUNT.transform(counts.scan()).toDF("word_count", "n_words")
 
@@ -152,7 +150,7 @@ WORD_RANKS_SQL = f"""
 def word_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The centrality of every word after ten PageRank iterations that pass their scores through a keyed table."""
     data = Dataset(spark, folder)
-    return rank_words(data.entries("phrases"), data.new_table("scores"))
+    return rank_words(data.entries("phrases"), data.new_table("scores", "phrases"))
 
 
 ADD_WORD_COUNTS_SQL = f"""
@@ -168,22 +166,16 @@ def add_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     delivery = data.text_source("text_lines")
     totals = data.stored_counts("words")
     for _ in range(2):
-        word_jobs.add_delivery(delivery, totals, delivery.path)
+        word_jobs.add_delivery(delivery, totals)
     return count_rows(totals, "word", "word_count")
 
 
 def concurrent_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    """Let two word counts write to one table at the same time. A word that both count gets the later one's count."""
+    """Run one word count while another is held up in its write to the same table. The held one's counts land last."""
     data = Dataset(spark, folder)
-    sources = [TableSource(data.keyed("phrases")), data.text_source("text_lines")]
-    counts = data.stored_counts("words")
-    with ThreadPoolExecutor(len(sources)) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(spark)(WORD_COUNT.run), source, TableSink(counts))
-            for source in sources
-        ]
-    for job in running:
-        job.result()
+    phrases, counts = TableSource(data.keyed("phrases")), data.stored_counts("words")
+    with write_in_flight(counts, lambda table: WORD_COUNT.run(phrases, TableSink(table))):
+        WORD_COUNT.run(data.text_source("text_lines"), TableSink(counts))
     return count_rows(counts, "word", "word_count")
 
 
@@ -199,7 +191,7 @@ def sum_count_files(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the partial counts in tab-separated files into one total per word, quarantining bad lines."""
     data = Dataset(spark, folder)
     files = data.text_source("count_lines")
-    totals = data.new_table("totals")
+    totals = data.new_table("totals", "count_lines")
     COUNT_LINE_SUM.run(files, TableSink(totals), data.new_table("quarantine"))
     return count_rows(totals, "word", "total")
 
@@ -241,11 +233,12 @@ PYTHON_WORD_COUNT_SQL = sql.PHRASE_WORD_COUNTS
 
 
 def python_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count words with map, combine and reduce rules that are all written in plain Python."""
+    """Count words with rules written in Python: a mapper that counts each Arrow batch, and a reducer."""
 
-    def emit_words(_: int, phrase: str) -> Iterator[tuple[str, int]]:
-        return ((word, 1) for word in re.findall(WORD_PATTERN, phrase))
+    def count_words(_: pa.Array, phrases: pa.Array) -> list[pa.Array]:
+        pieces = pc.split_pattern_regex(phrases, GAP_PATTERN).flatten()
+        return pc.value_counts(pieces.filter(pc.not_equal(pieces, ""))).flatten()
 
     add_up = PythonReducer(lambda _, counts: sum(counts), "bigint")
-    job = Job("python word count", PythonMapper(emit_words, "key string, value bigint"), add_up, add_up)
+    job = Job("python word count", ArrowMapper(count_words, "key string, value bigint"), word_jobs.SUM, add_up)
     return job.transform(Dataset(spark, folder).entries("phrases")).toDF("word", "word_count")

@@ -8,8 +8,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Less input than this is not worth a task of its own.
-MIN_TASK_BYTES = 64 << 10
 # Planned sizes come from compressed files. Rows that fit with this margin are small in memory too.
 SAFE_MARGIN = 8
 
@@ -35,20 +33,6 @@ def narrowed_to(large: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFram
     return large.join(F.broadcast(keys.distinct()), list(on))
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out ``rows`` before costly work if their few, well compressed files would leave most cores idle.
-
-    Input of any real size has splits enough and is returned as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    size = _planned_bytes(rows)
-    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    # Spark makes a split for every file, and at most one more for every "open cost" of bytes.
-    is_small = size / _settings(rows.sparkSession).filesOpenCostInBytes() < wanted / 2
-    return rows.repartition(wanted) if is_small and 0 < len(rows.inputFiles()) <= wanted / 2 else rows
-
-
 def _planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -2,8 +2,8 @@
 
 Rows have the columns ``key`` and ``value``. The table is named by the option ``table`` or by the usual path.
 
-Reading: ``segments`` (comma-separated), ``filter``, ``converter``, ``splitter``, ``readers``, ``split_bytes``,
-``read_batch`` and ``version``.
+Reading: ``segments`` (comma-separated), ``filter``, ``converter``, ``splitter``, ``read_batch`` and ``version``. Every
+split is one task; by default every segment is a split.
 
 Writing: mode ``append`` upserts and ``overwrite`` replaces the content; both create a missing table, with
 ``num_segments`` segments. Of rows with one key the last wins, by partition and then by place in the partition;
@@ -17,12 +17,13 @@ import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ from pyspark.sql.types import StructType
 from keyloom.errors import BadInput, KeyloomError
 from keyloom.files import ArrowFiles, HadoopFiles
 from keyloom.functions.segments import segments_of_array
-from keyloom.operators.splitters import DEFAULT_SPLITTER, SPLITTERS
+from keyloom.operators.splitters import SPLITTERS, table_splits
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Version, VersionLog, batch_folder
 
@@ -47,9 +48,8 @@ FORMAT_NAME = "keyloom"
 # Entries handed on at a time when reading and when writing.
 DEFAULT_READ_BATCH = 5000
 DEFAULT_WRITE_BATCH = 500
-DEFAULT_SPLIT_BYTES = 128 << 20
 # A writing task turns its buffered entries into files whenever they reach this size.
-WRITE_BUFFER_BYTES = 256 << 20
+WRITE_BUFFER_BYTES, BYTES_PER_HELD_BATCH = 256 << 20, 2048
 
 
 def register_format(spark: SparkSession) -> None:
@@ -92,111 +92,103 @@ class KeyloomFormat(DataSource):
         return path if urlsplit(path).scheme else base._replace(path=posixpath.join(base.path, path)).geturl()
 
 
-@dataclass(frozen=True)
-class DataFile:
-    path: str
-    size: int
-    batch: Batch
+@dataclass
+class SegmentFiles:
+    """The files of one segment, oldest first, and the batches that they belong to."""
+
+    paths: list[str] = field(default_factory=list)
+    batches: set[Batch] = field(default_factory=set)
+    size: int = 0
 
 
 class TableReader(DataSourceReader):
-    """Reads every file once, leaving out the rows that a later write has replaced."""
+    """Walks through each segment once. Attached data has no segments on disk, so each of its files is a task."""
 
     def __init__(self, table: str, options: Mapping[str, str]):
-        self._options = options
         self._files = ArrowFiles(table)
         self._filter = filter_named(options.get("filter"))
         self._converter = converter_named(options.get("converter"))
-        self._cut = SPLITTERS.get(options.get("splitter", DEFAULT_SPLITTER)).cut
+        self._splitter = SPLITTERS.get(options.get("splitter", "each_segment"))
         self._read_batch = _positive(options, "read_batch", DEFAULT_READ_BATCH)
         log = VersionLog(self._files, self._files.root)
         self._version = log.read(int(options["version"])) if "version" in options else log.latest()
         self._stored_schema = to_arrow_schema(self._version.schema)
-        if any(batch.attached for batch in self._version.batches):
-            raise KeyloomError("the table's attached data is not laid out by segment yet; compact the table first")
+        listed = options.get("segments")
+        self._wanted = None if listed is None else {int(number) for number in listed.split(",") if number}
+        self._attached = next((batch for batch in self._version.batches if batch.attached), None)
+        if given := self._attached and self._attached.attached:
+            if given.get("where") or not (given["key"].isidentifier() and given["value"].isidentifier()):
+                raise KeyloomError("only Spark can compute this table's attached entries; use TableSource or compact it")
 
     def schema(self) -> StructType:
         return from_arrow_schema(self._present(pa.RecordBatch.from_pylist([], self._stored_schema)).schema)
 
     def partitions(self) -> list[InputPartition]:
-        """The splitter's splits, each cut further where it is too large for one task."""
-        files = self._files_by_segment()
-        # On shared storage every reader can reach every segment.
-        readers = _positive(self._options, "readers", min(self._version.segments, 64))
-        topology = dict.fromkeys((f"reader-{number:06d}" for number in range(readers)), sorted(files))
-        sizes = {segment: sum(file.size for file in found) for segment, found in files.items()}
-        limit = _positive(self._options, "split_bytes", DEFAULT_SPLIT_BYTES)
-
-        tasks = defaultdict(list)
-        for split_no, (_, segments) in enumerate(self._cut(topology, sizes)):
-            offset = 0
-            for segment in segments:
-                for file, rivals in _with_rivals(files[segment]):
-                    tasks[split_no, offset // limit].append((file, rivals))
-                    offset += file.size
-        return [InputPartition(reads) for reads in tasks.values()] or [InputPartition([])]
+        segments = self._segments()
+        splits = table_splits(self._splitter, self._files.root, {n: files.size for n, files in segments.items()})
+        tasks: list = [[segments[number] for number in split] for split in splits]
+        if self._attached:
+            outside, newer = ArrowFiles(self._attached.name), [path for s in segments.values() for path in s.paths]
+            tasks += [(info.path, newer) for info in outside.data_files(outside.root)]
+        return [InputPartition(task) for task in tasks or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for file, rivals in partition.value:
-            current = self._current_rows(file, rivals)
-            start = 0
-            with self._open(file.path) as parquet:
-                for stored in parquet.iter_batches(self._read_batch, use_threads=False):
-                    entries = stored if current is None else stored.filter(current[start : start + len(stored)])
-                    start += len(stored)
-                    yield self._present(entries.cast(self._stored_schema))
+        task = partition.value
+        parts = [self._attached_entries(*task)] if isinstance(task, tuple) else map(self._current_entries, task)
+        return map(self._present, chain.from_iterable(parts))
 
     def _present(self, entries: pa.RecordBatch) -> pa.RecordBatch:
-        return self._converter.apply_to_batch(self._filter.apply_to_batch(entries))
+        return self._converter.apply_to_batch(self._filter.apply_to_batch(entries.cast(self._stored_schema)))
 
-    def _files_by_segment(self) -> dict[int, list[DataFile]]:
-        """The files of the wanted segments, in the order in which they were written."""
-        files = defaultdict(list)
-        for batch in self._version.batches:
+    def _segments(self) -> dict[int, SegmentFiles]:
+        segments: dict[int, SegmentFiles] = defaultdict(SegmentFiles)
+        for batch in (batch for batch in self._version.batches if not batch.attached):
             for info in self._files.data_files(batch_folder(self._files.root, batch.name)):
-                segment = int(posixpath.dirname(info.path).rpartition("=")[2])
-                files[segment].append(DataFile(info.path, info.size, batch))
-        if "segments" not in self._options:
-            return files
-        wanted = {int(number) for number in self._options["segments"].split(",") if number}
-        return {segment: found for segment, found in files.items() if segment in wanted}
-
-    def _current_rows(self, file: DataFile, rivals: Sequence[str]) -> np.ndarray | None:
-        """Which rows of ``file`` still count, or ``None`` for all. Holds the keys of two files at a time."""
-        if file.batch.distinct and not rivals:
-            return None
-        keys = self._keys(file.path)
-        current = np.full(len(keys), file.batch.distinct)
-        if not file.batch.distinct:
-            rows = pa.table({"key": keys, "row": np.arange(len(keys))})
-            current[rows.group_by("key").aggregate([("row", "max")])["row_max"].to_numpy()] = True
-        for rival in rivals:
-            current &= ~pc.is_in(keys, self._keys(rival).combine_chunks()).to_numpy()
-        return current
-
-    def _keys(self, path: str) -> pa.ChunkedArray:
-        """A file's keys in a form that Arrow can compare: a struct key becomes its length-prefixed fields."""
-        with self._open(path) as parquet:
-            keys = parquet.read(["key"], use_threads=False)["key"]
-        if not pa.types.is_struct(keys.type):
-            return keys
-        fields = [field.cast(pa.string()) for field in keys.flatten()]
-        lengths = [pc.binary_length(field).cast(pa.string()) for field in fields]
-        return pc.binary_join_element_wise(*lengths, *fields, ":", null_handling="replace")
-
-    def _open(self, path: str) -> pq.ParquetFile:
-        return pq.ParquetFile(path, filesystem=self._files.fs, coerce_int96_timestamp_unit="us")
+                segment = segments[int(posixpath.dirname(info.path).rpartition("=")[2])]
+                segment.paths.append(info.path)
+                segment.batches.add(batch)
+                segment.size += info.size
+        return {number: files for number, files in segments.items() if self._wanted is None or number in self._wanted}
+
+    def _current_entries(self, segment: SegmentFiles) -> Iterator[pa.RecordBatch]:
+        """The last row of every key. Where keys may repeat, one pass over the key column says which rows those are."""
+        stored = self._open(segment.paths)
+        batches = stored.to_batches(batch_size=self._read_batch)
+        if len(segment.batches) == 1 and all(batch.distinct for batch in segment.batches):
+            yield from batches
+            return
+        keys = stored.to_table(["key"]).flatten()
+        last = keys.append_column("row", [np.arange(len(keys))]).group_by(keys.column_names).aggregate([("row", "max")])
+        is_current = np.zeros(len(keys), bool)
+        is_current[last["row_max"].to_numpy()] = True
+        for entries in batches:
+            yield entries.filter(is_current[: len(entries)])
+            is_current = is_current[len(entries) :]
+
+    def _attached_entries(self, path: str, newer_paths: list[str]) -> Iterator[pa.RecordBatch]:
+        columns = {name: ds.field(self._attached.attached[name]) for name in ("key", "value")}
+        is_current = ~columns["key"].isin(self._open(newer_paths).to_table(["key"])["key"]) if newer_paths else None
+        rows = ds.dataset(path, format=_parquet(), filesystem=ArrowFiles(self._attached.name).fs)
+        for entries in rows.to_batches(columns, is_current, batch_size=self._read_batch):
+            if self._wanted is not None:
+                segments = segments_of_array(entries["key"], self._version.segments)
+                entries = entries.filter(np.isin(segments, list(self._wanted)))
+            yield entries
+
+    def _open(self, paths: list[str]) -> ds.Dataset:
+        return ds.dataset(paths, self._stored_schema, _parquet(), self._files.fs)
 
 
 @dataclass
-class WrittenFiles(WriterCommitMessage):
-    """The hidden files of one finished task, with their sizes."""
-
-    sizes: dict[str, int]
+class Written(WriterCommitMessage):
+    size: int
 
 
 class TableWriter(DataSourceArrowWriter):
-    """Tasks write hidden files; the commit reveals those of the attempts that finished and publishes one version."""
+    """Tasks write into a new batch folder, which nobody reads until the commit lists it in a version.
+
+    A task's files appear under names that only its number decides, so another attempt replaces them.
+    """
 
     def __init__(self, table: str, options: Mapping[str, str], schema: StructType, overwrite: bool):
         self._files = ArrowFiles(table)
@@ -210,27 +202,12 @@ class TableWriter(DataSourceArrowWriter):
         initial_segments = _positive(options, "num_segments", DEFAULT_SEGMENTS)
         self._segments = self._log.open_for(from_arrow_schema(converted.schema), initial_segments).segments
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        written: dict[str, int] = {}
-        buffer, buffered_bytes = [], 0
-        for entries in map(self._converter.apply_to_batch, iterator):
-            if entries["key"].null_count or entries["value"].null_count:
-                raise BadInput("a keyed table takes no null key or value")
-            buffer.append(entries)
-            buffered_bytes += entries.nbytes
-            if buffered_bytes >= WRITE_BUFFER_BYTES:
-                written |= self._flush(buffer, len(written))
-                buffer, buffered_bytes = [], 0
-        if buffer:
-            written |= self._flush(buffer, len(written))
-        return WrittenFiles(written)
-
-    def commit(self, messages: Sequence[WrittenFiles]) -> None:
-        sizes = {path: size for message in messages for path, size in message.sizes.items()}
-        for path in sizes:
-            folder, name = posixpath.split(path)
-            self._files.rename(path, f"{folder}/{name.removeprefix('_')}")
-        batch = Batch(self._batch_name, sum(sizes.values()), self._distinct)
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        batches = map(self._converter.apply_to_batch, in_batches_of(self._write_batch, iterator))
+        return Written(sum(self._store(entries, number) for number, entries in enumerate(_buffered(batches))))
+
+    def commit(self, messages: Sequence[Written]) -> None:
+        batch = Batch(self._batch_name, sum(message.size for message in messages), self._distinct)
 
         def change(current: Version) -> Version:
             if current.segments != self._segments:
@@ -239,29 +216,52 @@ class TableWriter(DataSourceArrowWriter):
 
         self._log.commit(change)
 
-    def _flush(self, buffer: list[pa.RecordBatch], sequence: int) -> dict[str, int]:
+    def _store(self, entries: pa.RecordBatch, number: int) -> int:
         """Write one file per segment. Names sort in writing order, which is what lets the last row of a key win."""
-        entries = pa.Table.from_batches(buffer)
-        segments = np.concatenate([segments_of_array(batch["key"], self._segments) for batch in buffer])
+        if entries["key"].null_count or entries["value"].null_count:
+            raise BadInput("a keyed table takes no null key or value")
+        segments = segments_of_array(entries["key"], self._segments)
         order = np.argsort(segments, kind="stable")
         present, starts = np.unique(segments[order], return_index=True)
-        name = f"_part-{TaskContext.get().partitionId():09d}-{sequence:09d}-{uuid.uuid4().hex}.parquet"
-        sizes = {}
+        name, size = f"part-{TaskContext.get().partitionId():09d}-{number:09d}.parquet", 0
         for segment, rows in zip(present, np.split(order, starts[1:])):
             folder = f"{batch_folder(self._files.root, self._batch_name)}/segment={segment}"
-            path = f"{folder}/{name}"
+            draft = f"{folder}/_{uuid.uuid4().hex}"
             self._files.fs.create_dir(folder)
-            pq.write_table(entries.take(rows), path, filesystem=self._files.fs, write_batch_size=self._write_batch)
-            sizes[path] = self._files.fs.get_file_info(path).size
-        return sizes
-
-
-def _with_rivals(files: Sequence[DataFile]) -> Iterator[tuple[DataFile, list[str]]]:
-    """Each file of a segment with the later files that may hold one of its keys again."""
-    paths = [file.path for file in files]
-    batch_ends = {file.batch.name: place for place, file in enumerate(files, 1)}
-    for place, file in enumerate(files, 1):
-        yield file, paths[batch_ends[file.batch.name] if file.batch.distinct else place :]
+            pq.write_table(pa.table(entries.take(rows)), draft, filesystem=self._files.fs)
+            size += self._files.fs.get_file_info(draft).size
+            self._files.fs.move(draft, f"{folder}/{name}")
+        return size
+
+
+def in_batches_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, exactly ``size`` at a time, and last the rest."""
+    waiting, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= size:
+            yield pa.concat_batches([*waiting, batch[: size - count]])
+            waiting, count, batch = [], 0, batch[size - count :]
+        waiting.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(waiting)
+
+
+def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gathers batches of any size into enough rows for large files."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes + BYTES_PER_HELD_BATCH
+        if held >= WRITE_BUFFER_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _parquet() -> ds.ParquetFileFormat:
+    return ds.ParquetFileFormat(coerce_int96_timestamp_unit="us")
 
 
 def _positive(options: Mapping[str, str], name: str, default: int) -> int:

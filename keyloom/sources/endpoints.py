@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.entries import entry_line, key_value
+from keyloom.errors import KeyloomError
+from keyloom.functions.entries import entry_line, key_value, pack_metadata, unpack_metadata
 from keyloom.functions.text import has_line_break
 from keyloom.operators.latest import latest_per_key
+from keyloom.operators.splitters import SPLITTERS, table_splits
 from keyloom.plugins import converter_named, filter_named
 from keyloom.sources import text
 from keyloom.sources.connector import FORMAT_NAME, register_format
 from keyloom.sources.table import KeyedTable, ready_to_store
+from keyloom.sources.versions import Version
 
 
 class Source(Protocol):
@@ -27,8 +31,8 @@ class Sink(Protocol):
     def check(self) -> None:
         """Fail, before any work is done, if writing cannot succeed."""
 
-    def accepts(self, key: Column) -> Column:
-        """Whether a non-null text key can be written here."""
+    def accepts(self, content: Column) -> Column:
+        """Whether a key or an entry with this text, which is not null, can be written here."""
 
     def write(self, entries: DataFrame, distinct: bool = False) -> None:
         """Write the entries; ``distinct`` promises that no key comes twice."""
@@ -65,7 +69,9 @@ class TextSource:
 class TableSource:
     """The entries of a keyed table or of some ``segments``, first filtered and then converted by named plug-ins.
 
-    Spark's own Parquet scan does the reading, unless ``splitter`` or ``read_batch`` asks for the ``keyloom`` format.
+    Spark's own Parquet scan does the reading, ``read_batch`` entries at a time. Each split of a ``splitter`` is a scan
+    with tasks of its own. Attached data has no files per segment, so there one scan serves all splits. Entries that
+    were stored with ``metadata`` come with it.
     """
 
     table: KeyedTable
@@ -77,17 +83,20 @@ class TableSource:
 
     def read(self) -> DataFrame:
         entry_filter, converter = filter_named(self.filter), converter_named(self.converter)
-        if self.splitter is None and self.read_batch is None:
-            return converter.apply(entry_filter.apply(self.table.scan(self.segments).drop("segment")))
-        register_format(self.table.spark)
-        options = _given(
-            filter=self.filter,
-            converter=self.converter,
-            segments=None if self.segments is None else ",".join(map(str, self.segments)),
-            splitter=self.splitter,
-            read_batch=self.read_batch,
-        )
-        return self.table.spark.read.format(FORMAT_NAME).options(**options).load(self.table.path)
+        if self.read_batch is not None and self.read_batch < 1:
+            raise KeyloomError("read_batch must be at least 1")
+        version = self.table.version()
+        scans = (self.table.scan(split, version, self.read_batch) for split in self._splits(version))
+        return converter.apply(entry_filter.apply(unpack_metadata(reduce(DataFrame.union, scans))))
+
+    def _splits(self, version: Version) -> Sequence[Sequence[int] | None]:
+        if self.splitter is None:
+            return [self.segments]
+        splitter, every = SPLITTERS.get(self.splitter), range(version.segments)
+        sizes = self.table.segment_sizes(version) if splitter.needs_sizes else {}
+        wanted = every if self.segments is None else [segment for segment in self.segments if segment in every]
+        splits = table_splits(splitter, self.table.path, {segment: sizes.get(segment, 0) for segment in wanted})
+        return [self.segments] if not splits or any(batch.attached for batch in version.batches) else splits
 
 
 @dataclass(frozen=True)
@@ -104,8 +113,8 @@ class TextSink:
     def check(self) -> None:
         text.require_new_folder(self.spark, self.folder)
 
-    def accepts(self, key: Column) -> Column:
-        return ~has_line_break(key)
+    def accepts(self, content: Column) -> Column:
+        return ~has_line_break(content)
 
     def write(self, entries: DataFrame, distinct: bool = False) -> None:
         text.write_sorted_parts(entries, entry_line(entries), self.folder, "key", self.files)
@@ -115,7 +124,8 @@ class TextSink:
 class TableSink:
     """Upserts into a keyed table, which is created if it is absent, after a named converter.
 
-    Spark's own Parquet writer does the writing, unless ``write_batch`` asks for the ``keyloom`` format.
+    Spark's own Parquet writer does the writing, unless ``write_batch`` asks for the ``keyloom`` format. A column
+    ``metadata`` is stored with the entries.
     """
 
     table: KeyedTable
@@ -125,12 +135,12 @@ class TableSink:
     def check(self) -> None:
         converter_named(self.converter)
 
-    def accepts(self, key: Column) -> Column:
+    def accepts(self, content: Column) -> Column:
         return F.lit(True)
 
     def write(self, entries: DataFrame, distinct: bool = False) -> None:
         converter = converter_named(self.converter)
-        entries = converter.apply(entries.select("key", "value"))
+        entries = pack_metadata(converter.apply(entries))
         # A converter may map two keys to one.
         if converter.key or not distinct:
             entries = latest_per_key(entries, ["key"], order_by=[])
@@ -141,7 +151,4 @@ class TableSink:
         segments = self.table.version().segments if self.table.exists() else self.table.initial_segments
         writer = ready_to_store(entries, segments).write.format(FORMAT_NAME).mode("append")
         writer.options(write_batch=self.write_batch, distinct=True, num_segments=segments).save(self.table.path)
-
-
-def _given(**options: object) -> dict[str, object]:
-    return {name: value for name, value in options.items() if value is not None}
+        self.table.keep_scans_cheap()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import pairwise
@@ -20,6 +22,7 @@ from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
 from keyloom.operators.latest import latest_per_key
 from keyloom.operators.skew import lookup_join
+from keyloom.session import read_with
 from keyloom.sizing import fits_broadcast, narrowed_to
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Batch, Mark, Version, VersionLog, batch_folder
 from keyloom.workspace import scratch_copy
@@ -28,6 +31,15 @@ from keyloom.workspace import scratch_copy
 MAX_BATCHES = 16
 # Up to this many segments every task writes a file per segment; beyond it, entries are first gathered by segment.
 MAX_FILES_PER_TASK = 16
+# Scans broadcast the keys of the batches that lie over the first. A write that takes those keys beyond this many bytes
+# of memory merges all batches into one.
+OVERLAY_BYTES_SETTING, DEFAULT_OVERLAY_BYTES = "spark.keyloom.maxOverlayBytes", 256 << 20
+# What a held key takes besides its text, and a bound on what all keys take for each byte of their Parquet files.
+BYTES_PER_HELD_KEY, MOST_HELD_PER_STORED_BYTE = 48, 32
+READ_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
+# The batch folders that this process made, with the thread that wrote each. No other folder is ever removed.
+_written_folders: dict[str, threading.Thread] = {}
 
 
 class KeyedTable:
@@ -35,8 +47,9 @@ class KeyedTable:
 
     Keys are integers, strings or structs of those; values are of any type. Neither may be null.
 
-    An upsert costs as much as its own entries, however large the table: it adds one batch, and scans let newer
-    batches win. Every write is all or nothing, and any number of jobs may read and write at the same time.
+    An upsert adds one batch, and scans let newer batches win without shuffling the older ones. Once the newer keys are
+    too many to broadcast, the writer merges the batches, so that the table is shuffled once and not by every scan.
+    Every write is all or nothing, and any number of jobs may read and write at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str, segments: int = DEFAULT_SEGMENTS):
@@ -62,28 +75,42 @@ class KeyedTable:
         self._log.open_for(empty.schema, self.initial_segments)
         return self
 
-    def attach(self, parquet_path: str, key: str, value: str, schema: str | None = None) -> KeyedTable:
-        """Create the table from existing Parquet data without copying it.
+    def attach(
+        self, parquet_path: str, key: str, value: str, schema: str | None = None, where: str | None = None
+    ) -> KeyedTable:
+        """Create the table from existing Parquet data, or from its rows ``where`` a condition holds, without a copy.
 
-        ``key`` and ``value`` are SQL expressions over its columns. The data must hold each key once and must not
-        change afterwards. It is not laid out by segment until :meth:`compact` moves it into the table.
+        ``key``, ``value`` and ``where`` are SQL expressions over its columns. The rows must hold each key once and
+        must not change afterwards. They are not laid out by segment until :meth:`compact` moves them into the table.
         """
         rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(parquet_path)
         files = HadoopFiles(self.spark, parquet_path)
-        attached = {"key": key, "value": value, "schema": schema or rows.schema.toDDL()}
+        attached = {"key": key, "value": value, "schema": schema or rows.schema.toDDL(), "where": where}
         batch = Batch(files.qualify(parquet_path), files.size(parquet_path), attached=attached)
         entries = rows.select(key_value(F.expr(key), F.expr(value)))
         if not self._log.create(entries.schema, self.initial_segments, (batch,)):
             raise OutputExists(f"there already is a keyed table at {self.path}")
         return self
 
-    def scan(self, segments: Iterable[int] | None = None, version: Version | None = None) -> DataFrame:
+    def scan(
+        self, segments: Iterable[int] | None = None, version: Version | None = None, read_batch: int | None = None
+    ) -> DataFrame:
         """``key``, ``value`` and ``segment`` of every entry, or only of those in ``segments``.
 
-        The result shows the table as it is at this call, whatever is written while it is being read.
+        The result shows the table as it is at this call, whatever is written while it is being read. ``read_batch``
+        is how many entries a task decodes at a time.
         """
         version = version or self.version()
-        return self._merged(version, version.batches, None if segments is None else list(segments))
+        return self._merged(version, version.batches, None if segments is None else list(segments), read_batch)
+
+    def segment_sizes(self, version: Version) -> Counter[int]:
+        """The stored bytes of each segment. Attached data belongs to none."""
+        sizes: Counter[int] = Counter()
+        for folder in (batch_folder(self.path, batch.name) for batch in version.batches if not batch.attached):
+            for name in self._files.names(folder):
+                if name.startswith("segment="):
+                    sizes[int(name.removeprefix("segment="))] += self._files.size(f"{folder}/{name}")
+        return sizes
 
     def scan_around(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """A scan that includes every stored ``key`` of ``keys``. For few keys, it reads only their segments."""
@@ -141,11 +168,11 @@ class KeyedTable:
             seen = self._log.open_for(entries.schema, self.initial_segments)
             if seen.has(mark):
                 return False
-            if self._append(entries, seen, mark, read_table=False):
+            if self._append(entries, seen, [mark], read_table=False):
                 return True
 
-    def add(self, increments: DataFrame, mark: Mark) -> bool:
-        """Add to the stored values, which are bigints or structs of them; false if ``mark`` was applied before.
+    def add(self, increments: DataFrame, *marks: Mark) -> bool:
+        """Add to the stored values, which are bigints or structs of them; false if one of ``marks`` was applied before.
 
         Absent keys start at 0. Only the stored entries that ``increments`` names are rewritten.
         """
@@ -153,11 +180,11 @@ class KeyedTable:
             total = sum_fields(F.col("value"), amounts.schema["value"].dataType).alias("value")
             while True:
                 seen = self._log.open_for(amounts.schema, self.initial_segments)
-                if seen.has(mark):
+                if any(map(seen.has, marks)):
                     return False
                 stored = self.scan_around(amounts, seen).drop("segment").join(amounts, "key", "left_semi")
                 totals = stored.unionByName(amounts).groupBy("key").agg(total)
-                if self._append(totals, seen, mark, read_table=True):
+                if self._append(totals, seen, marks, read_table=True):
                     return True
 
     def replace_all(self, entries: DataFrame, mark: Mark | None = None) -> None:
@@ -182,18 +209,60 @@ class KeyedTable:
         while not self._fold(self.version(), 0, segments):
             continue
 
+    def keep_scans_cheap(self, version: Version | None = None) -> None:
+        """Merge batches if scans would have to shuffle the table or open too many. Every upsert ends with this."""
+        version = version or self.version()
+        if not self._keys_fit(version, version.batches[1:]):
+            self._fold(version, 0, version.segments)
+        elif len(version.batches) > MAX_BATCHES:
+            self._fold(version, _first_to_fold(version.batches), version.segments)
+
+    def purge(self) -> list[str]:
+        """Free the space of replaced and cleared entries. Scans of earlier versions fail from then on.
+
+        The current entries are first rewritten if they share files with replaced ones, so a purge can be stopped and
+        repeated at any point. Only folders that this process wrote are removed; those that other runs left behind are
+        returned, for their owner to remove. Attached data is never touched.
+        """
+        batches = self.version().batches
+        if len(batches) > 1 or not all(batch.distinct for batch in batches):
+            self.compact()
+        # Judged before the version is read: what another living thread wrote may be about to be published.
+        me, written = threading.current_thread(), dict(_written_folders)
+        settled = {folder for folder, writer in written.items() if writer is me or not writer.is_alive()}
+        version = self.version()
+        retired = set(self.retired_folders(version.number))
+        unused = (retired | settled) - {batch_folder(self.path, batch.name) for batch in version.batches}
+        for folder in written:
+            if folder in unused and folder.startswith(batch_folder(self.path, "")):
+                self._files.remove(folder)
+                _written_folders.pop(folder, None)
+        return sorted(filter(self._files.exists, retired))
+
+    def stored_records(self) -> int:
+        """How many records the table's own folder holds, current or not."""
+        folder = f"{self.path}/data"
+        reader = self.spark.read.schema(self.version().schema)
+        return reader.parquet(folder, recursiveFileLookup=True).count() if self._files.exists(folder) else 0
+
     def retired_folders(self, oldest_needed: int) -> list[str]:
-        """Data folders that only versions before ``oldest_needed`` use. The library itself never removes them."""
+        """Data folders that only versions before ``oldest_needed`` use."""
         earlier = (batch for number in range(oldest_needed) for batch in self.version(number).batches)
         retired = {batch.name for batch in earlier if not batch.attached}
         needed = {batch.name for batch in self.version(oldest_needed).batches}
         return sorted(batch_folder(self.path, name) for name in retired - needed)
 
-    def _merged(self, version: Version, batches: Sequence[Batch], segments: list[int] | None = None) -> DataFrame:
+    def _merged(
+        self,
+        version: Version,
+        batches: Sequence[Batch],
+        segments: list[int] | None = None,
+        read_batch: int | None = None,
+    ) -> DataFrame:
         """One row per key of ``batches``: of each layer, the entries whose keys no later batch holds."""
 
         def read(some: Sequence[Batch]) -> DataFrame:
-            rows = self._read(version, some)
+            rows = self._read(version, some, read_batch)
             return rows if segments is None else rows.where(F.col("segment").isin(segments))
 
         def winners(some: Sequence[Batch]) -> DataFrame:
@@ -203,26 +272,41 @@ class KeyedTable:
             return rows.select("key", "value", "segment")
 
         starts = _layer_starts(batches)
-        merged = winners(batches[starts[-1] :])
+        merged = newest = winners(batches[starts[-1] :])
         for start, end in pairwise(starts):
             layer, later = winners(batches[start:end]), batches[end:]
-            rewritten = read(later) if all(batch.distinct for batch in later) else winners(later)
-            replaced = narrowed_to(rewritten.selectExpr("key", "true AS replaced"), layer, ["key"])
+            if len(later) == 1:
+                rewritten = newest
+            else:
+                rewritten = read(later) if all(batch.distinct for batch in later) else winners(later)
+            replaced = rewritten.selectExpr("key", "true AS replaced")
+            replaced = F.broadcast(replaced) if self._keys_fit(version, later) else narrowed_to(replaced, layer, ["key"])
             # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
             merged = merged.unionByName(layer.join(replaced, "key", "left").where("replaced IS NULL").drop("replaced"))
         return merged
 
-    def _read(self, version: Version, batches: Sequence[Batch]) -> DataFrame:
+    def _keys_fit(self, version: Version, batches: Sequence[Batch]) -> bool:
+        """Whether the keys of ``batches`` may be broadcast. Unless their files are tiny, the keys are measured."""
+        limit = int(self.spark.conf.get(OVERLAY_BYTES_SETTING, str(DEFAULT_OVERLAY_BYTES)))
+        if sum(batch.size for batch in batches) * MOST_HELD_PER_STORED_BYTE <= limit:
+            return True
+        held = F.sum(F.octet_length(F.col("key").cast("string")) + BYTES_PER_HELD_KEY)
+        return (self._read(version, batches).agg(held).first()[0] or 0) <= limit
+
+    def _read(self, version: Version, batches: Sequence[Batch], read_batch: int | None = None) -> DataFrame:
         schema = version.schema.add("segment", "integer")
         if not batches:
             return self.spark.range(0).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        settings = {READ_BATCH_SETTING: read_batch} if read_batch else {}
         if attached := batches[0].attached:
-            rows = self.spark.read.schema(attached["schema"]).parquet(batches[0].name)
+            rows = read_with(self.spark, settings, lambda r: r.schema(attached["schema"]).parquet(batches[0].name))
+            rows = rows.where(attached["where"]) if attached.get("where") else rows
             key = F.expr(attached["key"])
             segment = segment_of(key, schema["key"].dataType, version.segments)
             return rows.select(*key_value(key, F.expr(attached["value"])), segment.alias("segment"))
-        reader = self.spark.read.schema(schema.add("batch", "string")).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(batch_folder(self.path, batch.name) for batch in batches))
+        folders, base = [batch_folder(self.path, batch.name) for batch in batches], f"{self.path}/data"
+        schema.add("batch", "string")
+        return read_with(self.spark, settings, lambda r: r.schema(schema).option("basePath", base).parquet(*folders))
 
     def _write(self, entries: DataFrame, segments: int, sort_keys: bool = False) -> Batch:
         rows = ready_to_store(entries, segments)
@@ -230,23 +314,24 @@ class KeyedTable:
             rows = rows.sortWithinPartitions("segment", "key")
         name = uuid.uuid4().hex
         folder = batch_folder(self.path, name)
+        _written_folders[folder] = threading.current_thread()
         if segments == 1:
             rows.drop("segment").write.parquet(f"{folder}/segment=0")
         else:
             rows.write.partitionBy("segment").parquet(folder)
         return Batch(name, self._files.size(folder))
 
-    def _append(self, entries: DataFrame, seen: Version, mark: Mark | None, read_table: bool) -> bool:
+    def _append(self, entries: DataFrame, seen: Version, marks: Sequence[Mark | None], read_table: bool) -> bool:
         """Write and publish one batch; false if a write since ``seen`` means that it has to be made again."""
         batch = self._write(entries, seen.segments)
 
         def change(current: Version) -> Version | None:
             outdated = current.segments != seen.segments or (read_table and current.batches != seen.batches)
-            return None if outdated or current.has(mark) else current.appended(batch, mark)
+            return None if outdated or any(map(current.has, marks)) else current.appended(batch, *marks)
 
         version = self._log.commit(change)
-        if version and len(version.batches) > MAX_BATCHES:
-            self._fold(version, _first_to_fold(version.batches), version.segments)
+        if version:
+            self.keep_scans_cheap(version)
         return version is not None
 
     def _fold(self, seen: Version, first: int, segments: int) -> bool:

@@ -43,6 +43,9 @@ def test_table_maintenance(keyloom, tmp_path):
     assert len(keyloom("compact @table --segments 3")) == 3
     assert keyloom('get @table "a"') + keyloom('get @table "b"') + keyloom('get @table "c"') == ["5", "7", "null"]
     assert len(keyloom("size @table --per-segment")) == 3
+    assert keyloom("purge @table") == [""] and len(list((tmp_path / "table" / "data").iterdir())) == 1
+    keyloom("sql FROM`counts`SELECT* @copy --input counts @table")
+    assert keyloom('get @copy "b"') == ['{"value": 7}']
 
 
 def test_generated_text_counts_the_same_streamed_and_added(spark, keyloom, tmp_path):

@@ -1,16 +1,21 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import FSSpecHandler, PyFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keyloom import CONVERTERS, FILTERS, EntryFilter, Rule, TableSource, register_format
+from keyloom import CONVERTERS, FILTERS, Converter, EntryFilter, Rule, register_format
 from keyloom.errors import KeyloomError, TableNotFound, UnknownPlugin
 from keyloom.files import ArrowFiles
 from keyloom.jobs.transfer import copy_table
-from keyloom.sources.connector import TableReader
+from keyloom.sources.connector import TableReader, TableWriter
 from tests.odd_data import PAGES
 from tests.support import COUNT_TYPES, PAGE_TYPES, SIX_PAGES, as_dict, contents, frame_of_entries
 
@@ -83,10 +88,9 @@ def test_files_of_unfinished_attempts_are_ignored(spark, new_table):
     ("options", "tasks", "keys"),
     [
         ({}, 8, range(32)),
-        ({"readers": "3"}, 3, range(32)),
+        ({"splitter": "take_turns"}, 1, range(32)),
         ({"splitter": "halves"}, 2, range(32)),
-        ({"splitter": "balance_sizes", "readers": "4"}, 4, range(32)),
-        ({"readers": "1", "split_bytes": "1"}, 8, range(32)),
+        ({"splitter": "balance_sizes"}, 1, range(32)),
         ({"segments": "1,5"}, 2, range(1, 32, 4)),
         ({"segments": ""}, 1, []),
     ],
@@ -120,11 +124,57 @@ def test_paths_without_a_scheme_mean_what_they_mean_to_the_session(spark, new_ta
         assert as_dict(spark.read.format("keyloom").load(path)) == {1: "a"}
 
 
-def test_a_filter_registered_by_the_caller_reaches_the_workers(new_table):
+def test_a_filter_registered_by_the_caller_reaches_the_workers(spark, new_table):
     FILTERS.register("low_keys", EntryFilter(Rule(lambda key, _: key < 3, lambda key, _: pa.compute.less(key, 3))))
-    table = new_table(SIX_PAGES, PAGE_TYPES)
-    for read_batch in (None, 2):
-        assert sorted(as_dict(TableSource(table, "low_keys", read_batch=read_batch).read())) == [1, 2]
+    register_format(spark)
+    assert sorted(as_dict(read(new_table(SIX_PAGES, PAGE_TYPES), filter="low_keys"))) == [1, 2]
+
+
+def test_entries_are_converted_in_write_batches_and_stored_together(new_table, monkeypatch):
+    handled, table = [], new_table()
+    CONVERTERS.register("watched", Converter(value=Rule(F.upper, lambda values: handled.append(len(values)) or values)))
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    options = {"converter": "watched", "write_batch": "2", "num_segments": "1"}
+    writer = TableWriter(table.path, options, StructType.fromDDL("key bigint, value string"), overwrite=False)
+    handled.clear()
+
+    entries = pa.record_batch({"key": range(5), "value": list("abcde")})
+    writer.commit([writer.write(iter([entries[:1], entries[1:4], entries[4:]]))])
+    (file,) = Path(ArrowFiles(table.path).root).glob("data/*/*/*")
+    assert (handled, pq.read_metadata(file).num_row_groups, contents(table)) == ([2, 2, 1], 1, dict(enumerate("abcde")))
+
+
+def test_file_opens_are_linear_in_the_files(spark, new_table):
+    class Counting(FSSpecHandler):
+        """The local file system, which notes each file that is opened."""
+
+        def get_type_name(self):
+            return "counting"
+
+        def get_file_info(self, paths):
+            return self.fs.get_file_info(paths)
+
+        def open_input_file(self, path):
+            opened.append(path)
+            return self.fs.open_input_file(path)
+
+    opened, table = [], new_table()
+    write(spark.range(64, numPartitions=16).selectExpr("id % 6 AS key", "id AS value"), table, num_segments=1)
+    reader = TableReader(table.path, {})
+    (partition,) = reader.partitions()
+    reader._files.fs = PyFileSystem(Counting(reader._files.fs))
+    assert sorted(value for batch in reader.read(partition) for value in batch["value"].to_pylist()) == [*range(58, 64)]
+    assert len(set(opened)) == 16 and len(opened) <= 2 * 16
+
+
+def test_options_work_on_attached_tables(spark, new_table, tmp_path):
+    frame_of_entries(spark, SIX_PAGES, PAGE_TYPES).toDF("id", "page").write.parquet(f"{tmp_path}/export")
+    table = new_table().attach(f"{tmp_path}/export", "id", "page")
+    table.upsert(frame_of_entries(spark, {1: SIX_PAGES[4], 5: SIX_PAGES[2]}, PAGE_TYPES))
+    found = read(table, filter="government_pages", splitter="halves", read_batch=1, segments="1")
+    assert as_dict(found) == {1: SIX_PAGES[4], 3: SIX_PAGES[3]}
+    with pytest.raises(KeyloomError, match="only Spark"):
+        TableReader(new_table().attach(f"{tmp_path}/export", "id + 1", "page").path, {})
 
 
 @pytest.mark.parametrize(

@@ -7,20 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import (
+    FILTERS,
+    SPLITTERS,
     ColumnMapper,
+    EntryFilter,
     Job,
     PythonMapper,
     PythonReducer,
     RankedReducer,
+    Rule,
+    Splitter,
     TableSink,
     TableSource,
     TextSink,
     TextSource,
 )
-from keyloom.errors import BadInput, JobFailed, OutputExists, UnknownPlugin
+from keyloom.errors import BadInput, JobFailed, KeyloomError, OutputExists, UnknownPlugin
 from keyloom.jobs import mixed, page_lines, phrases, words
 from keyloom.jobs.categories import LINE_CATEGORY_COUNT, PAGE_CATEGORY_COUNT
+from keyloom.jobs.statements import run_statement
 from keyloom.jobs.traffic import HOST_TRAFFIC
+from keyloom.plans.job import UNWRITABLE_ENTRY
 from keyloom.plans.tally import UNWRITABLE, Report
 from keyloom.queries.dataset import LINES
 from keyloom.sources.endpoints import FrameSource
@@ -125,6 +132,47 @@ def test_mixed_records_are_counted_only_if_all_types_are_allowed(new_table):
     assert contents(counts) == {"streaming": 2, "software": 3, "government": 4}
 
 
+def test_a_refusal_states_the_total_and_keeps_the_whole_census(spark):
+    records = FrameSource(frame_of_entries(spark, {n: (f"type{n}", "{}") for n in range(30)}, MIXED_TYPES))
+    with pytest.raises(mixed.TypesNotAllowed, match="^29 record types") as refusal:
+        mixed.AllowedTypes(records, ["type0"]).read()
+    assert refusal.value.census.count() == 30
+
+
+def test_a_job_sets_aside_what_would_break_a_line(spark, new_table, tmp_path):
+    broken = {"line\nfeed": "a", "carriage\rreturn": "b", "value": "two\nlines"}
+    source = FrameSource(frame_of_entries(spark, broken | {"good": "c"}, ("string", "string")))
+    job, sink, quarantine = Job("copy"), TextSink(spark, f"{tmp_path}/out", files=1), new_table()
+    with pytest.raises(BadInput):
+        job.run(source, sink, quarantine, strict=True)
+    assert contents(quarantine) == broken
+    assert job.run(source, sink) == Report(1, {UNWRITABLE_ENTRY: 3}) and part_files(sink.folder) == ["good\tc\n"]
+    assert job.run(source, TableSink(new_table())) == Report(4, {})
+    assert job.run(TableSource(quarantine), replace(sink, folder=f"{tmp_path}/none")) == Report(0, {UNWRITABLE_ENTRY: 3})
+
+
+def test_a_filter_sees_metadata_where_the_table_keeps_it(spark, new_table):
+    FILTERS.register("revised", EntryFilter(keep=Rule(lambda key, value, metadata: metadata["entry_version"] > 1)))
+    entries = frame(spark, [(1, "a", (1,)), (2, "b", (2,))], "key int, value string, metadata struct<entry_version:int>")
+    TableSink(table := new_table()).write(entries)
+    assert TableSource(table, "revised").read().collect() == [(2, "b", (2,))]
+    assert TableSource(new_table({2: "b"}), "revised").read().collect() == []
+
+
+def test_a_splitter_that_loses_a_segment_is_refused(new_table):
+    SPLITTERS.register("forgetful", Splitter(lambda topology, _: [(server, [0]) for server in topology]))
+    with pytest.raises(KeyloomError, match="exactly once"):
+        TableSource(new_table({1: "a"}), splitter="forgetful").read()
+
+
+@pytest.mark.parametrize("statement", ["SELECT * FROM nowhere", "SELECT nothing FROM words", "SELECT value FROM words"])
+def test_a_wrong_statement_fails_before_it_writes(spark, new_table, statement):
+    output = new_table()
+    with pytest.raises(JobFailed):
+        run_statement(statement, {"words": new_table({1: "a"}).path}, output, "key")
+    assert not output.exists() and not spark.catalog.tableExists("words")
+
+
 def test_rejected_records_keep_their_payload(spark, new_table):
     # The broken record is made up for the test.
     rejected = {2: ("stats", '{"count": 1'), 3: (None, "{}"), 4: ("simple", "{}")}

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom import KeyloomError, TableSource
-from keyloom.jobs import mixed, traffic, words
+from keyloom import FILTERS, EntryFilter, KeyedTable, KeyloomError, Rule, TableSource
+from keyloom.jobs import mixed, phrases, traffic, words
 from keyloom.operators import skew
 from keyloom.queries.dataset import Dataset
-from keyloom.sizing import on_all_cores
+from keyloom.session import session_copy
+from keyloom.sources.table import OVERLAY_BYTES_SETTING
+from keyloom.sources.text import read_numbered_lines
 from keyloom.workspace import new_folder, shared_folder
-from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan
+from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan, write_files
 
 
 def shuffles(rows):
@@ -43,6 +45,48 @@ def test_a_large_batch_between_small_ones_is_not_shuffled(spark, new_table):
     assert contents(table) == {-1: "first"} | bulk | {1: "last"}
 
 
+@pytest.mark.parametrize(("overlay_bytes", "batches"), [(1 << 30, 2), (6000, 2), (4000, 1)])
+def test_scans_after_an_upsert_of_any_size_never_shuffle(strained, tmp_path, overlay_bytes, batches):
+    session = session_copy(strained)
+    session.conf.set(OVERLAY_BYTES_SETTING, str(overlay_bytes))
+    table = KeyedTable(session, f"{tmp_path}/table", segments=2)
+    table.upsert(session.range(1000).selectExpr("id AS key", "'old' AS value"), distinct=True)
+    table.upsert(session.range(950, 1050).selectExpr("id AS key", "'new' AS value"))
+    assert (len(table.version().batches), shuffles(table.scan())) == (batches, 0)
+    assert contents(table) == dict.fromkeys(range(1000), "old") | dict.fromkeys(range(950, 1050), "new")
+
+
+@pytest.mark.parametrize(("attached", "scans"), [(False, 2), (True, 1)])
+def test_a_column_filter_works_with_a_splitter_and_a_read_batch(spark, new_table, tmp_path, attached, scans):
+    entries, table = spark.range(40, numPartitions=1).selectExpr("id AS key", "id AS value"), new_table(segments=4)
+    if attached:
+        entries.write.parquet(f"{tmp_path}/export")
+        table.attach(f"{tmp_path}/export", "key", "value")
+    else:
+        table.upsert(entries, distinct=True)
+    FILTERS.register("sevens", EntryFilter(keep=Rule(lambda key, value: value % 7 == 0)))
+    found = TableSource(table, "sevens", splitter="halves", read_batch=5).read()
+    assert sorted(found.collect()) == [(n, n) for n in range(0, 40, 7)]
+    assert physical_plan(found).count("FileScan") == scans and "Python" not in physical_plan(found)
+    assert decoded_batches(found._jdf.queryExecution().executedPlan()) == 40 / 5
+
+
+def decoded_batches(plan):
+    own = plan.metrics().apply("numInputBatches").value() if plan.nodeName() == "ColumnarToRow" else 0
+    return own + sum(decoded_batches(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_lines_are_numbered_without_a_copy_or_a_shuffle_of_the_text(strained, tmp_path):
+    numbered = read_numbered_lines(strained, write_files(tmp_path / "in", {"file": "a\nb\n"}))
+    assert [file.rpartition("/")[2] for file in numbered.inputFiles()] == ["file"]
+    assert re.search(r"BroadcastHashJoin.*(\n.*(Project|Filter).*)+\n.*FileScan text", physical_plan(numbered))
+
+
+def test_bars_are_drawn_after_they_have_left_the_numbering_task(spark):
+    plan = physical_plan(phrases.histogram_report(frame_of_entries(spark, {1: "a b"})))
+    assert re.search(r"repeat\(.*\n.*Exchange hashpartitioning\(line_no", plan)
+
+
 @pytest.mark.parametrize(("most_rows", "join"), [(1000, "BroadcastHashJoin"), (999, "SortMergeJoin")])
 def test_a_lookup_near_the_threshold_is_broadcast_only_if_its_rows_are_few(spark, monkeypatch, most_rows, join):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_rows)
@@ -58,14 +102,6 @@ def test_a_few_lookups_filter_a_large_table_before_it_is_shuffled(spark):
     assert dict(answers.collect()) == {-1: None, 0: 0, 1: -1}
 
 
-def test_only_inputs_with_too_few_splits_are_dealt_out(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for rows, files, dealt_out in [(100, 1, False), (20_000, 1, cores > 1), (20_000, cores, False)]:
-        folder = f"{tmp_path}/{rows}-{files}-{dealt_out}"
-        spark.range(rows, numPartitions=files).select(F.md5(F.col("id").cast("string"))).write.parquet(folder)
-        assert shuffles(on_all_cores(spark.read.parquet(folder))) == dealt_out
-
-
 def test_a_word_count_shuffles_partial_sums_once(spark, sample_folder):
     counts = words.WORD_COUNT.transform(Dataset(spark, sample_folder).entries("phrases"))
     assert shuffles(counts) == 1 and "partial_sum" in physical_plan(counts)

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of that SQL: on the sample data, on odd rows and on no rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -36,6 +37,11 @@ def results(request, datasets):
     pool.shutdown(cancel_futures=True)
 
 
+def column_types(table):
+    """Without what only the two engines choose differently: time zones, and the name and nullability of list items."""
+    return [re.sub(r", tz=[^\]]+|\w+: | not null", "", str(kind)) for kind in table.schema.types]
+
+
 def sorted_rows(table):
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
@@ -55,6 +61,7 @@ def test_query_gives_the_rows_of_its_sql(name, dataset, datasets, results):
     actual = results[name, dataset].result()
 
     assert actual.column_names == expected.column_names
+    assert column_types(actual) == column_types(expected)
     assert dataset == "empty" or expected.num_rows > 0
     assert sorted_rows(actual) == [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)

@@ -6,12 +6,13 @@ import pytest
 from pyspark import TaskContext
 
 from keyloom import Mark, TableSink, TableSource, TextSource
+from keyloom.errors import BadInput, KeyloomError
 from keyloom.jobs import puts, words
 from keyloom.jobs.categories import PAGE_CATEGORY_COUNT, upsert_and_recount
 from keyloom.jobs.word_rank import rank_words
 from keyloom.operators.ordering import number_runs
 from keyloom.queries.dataset import SCHEMAS
-from keyloom.queries.drills import Stopped, stopping
+from keyloom.queries.drills import InterceptedTable, Stopped, run_until_stopped, stopping
 from keyloom.sources import connector
 from tests.odd_data import PHRASES, odd_tables
 from tests.support import (
@@ -74,6 +75,42 @@ def test_a_delivery_is_added_once(spark, new_table, tmp_path):
     assert contents(totals) == {"a": 2**31 + 3, "b": 2, "kept": 1}
 
 
+def test_a_delivery_is_known_by_its_files_and_not_by_its_path(spark, new_table, tmp_path):
+    totals, folder = new_table(), write_files(tmp_path / "in", {"first file": "a b", "empty": ""})
+
+    def add(path):
+        return words.add_delivery(TextSource(spark, path), totals)
+
+    spellings = [folder, f"{folder}/", f"file://{folder}", f"{folder}/../in", f"{folder}/first file"]
+    assert list(map(add, spellings)) == [True, False, False, False, False]
+    write_files(tmp_path / "in" / "later", {"second": "a c"})
+    assert (add(folder), add(folder), contents(totals)) == (True, False, {"a": 2, "b": 1, "c": 1})
+
+    write_files(tmp_path / "in", {"first file": "a b and more", "third": "d"})
+    with pytest.raises(BadInput, match="1 files have changed"):
+        add(folder)
+    assert contents(totals) == {"a": 2, "b": 1, "c": 1}
+
+
+def test_overlapping_deliveries_count_their_common_file_once(spark, new_table, tmp_path):
+    totals, folder = new_table(), write_files(tmp_path / "in", {"common": "a", "other": "b"})
+    rival = InterceptedTable(totals, lambda: words.add_delivery(TextSource(spark, f"{folder}/common"), totals))
+    assert words.add_delivery(TextSource(spark, folder), rival)
+    assert contents(totals) == {"a": 1, "b": 1}
+
+
+def test_a_work_folder_is_refused_for_a_log_that_has_grown(spark, new_table, tmp_path):
+    pages = new_table(SIX_PAGES, PAGE_TYPES)
+    puts.apply_daily_batches(frame(spark, PUTS[:4], SCHEMAS["page_puts"]), pages, f"{tmp_path}/work")
+    with pytest.raises(BadInput, match="another log"):
+        puts.apply_daily_batches(frame(spark, PUTS, SCHEMAS["page_puts"]), pages, f"{tmp_path}/work/")
+
+
+def test_a_drill_fails_if_the_job_was_never_stopped(new_table):
+    with pytest.raises(KeyloomError, match="never stopped"):
+        run_until_stopped(new_table({1: "a"}), lambda table: table.put(1, "b"), during_write=2)
+
+
 @pytest.mark.parametrize("stopped_day", [1, 3])
 def test_daily_batches_resume_at_the_first_unfinished_day(spark, new_table, tmp_path, stopped_day):
     log, pages, quarantine = frame(spark, PUTS, SCHEMAS["page_puts"]), new_table(SIX_PAGES, PAGE_TYPES), new_table()
@@ -115,3 +152,4 @@ def test_word_ranks_resume_from_the_last_finished_iteration(spark, new_table):
     assert dict(rank_words(entries, scores, iterations=3).collect()) == pytest.approx(undisturbed)
     assert scores.version().number == 4
     assert sum(undisturbed.values()) == pytest.approx(1)
+    assert dict(rank_words(frame_of_entries(spark, {1: "other"}), scores, iterations=3).collect()) == {"other": 1}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom import Mark, key_value
 from keyloom.errors import OutputExists, SchemaMismatch, TableNotFound
 from keyloom.files import ArrowFiles, HadoopFiles
-from keyloom.queries.drills import InterceptedTable, Stopped, stopping
+from keyloom.queries.drills import InterceptedTable, Stopped, stopping, write_in_flight
 from keyloom.sources import table as table_module
 from keyloom.sources.versions import Batch, VersionLog
 from tests.support import COUNT_TYPES, as_dict, contents, frame, frame_of_entries
@@ -233,3 +233,32 @@ def test_attached_parquet_is_a_table_and_is_never_changed(spark, new_table, tmp_
     assert contents(table) == {1: "A", 2: "new"}
     assert not any("export" in folder for folder in table.retired_folders(table.version().number))
     assert sorted(spark.read.parquet(export).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_a_purge_leaves_only_the_current_entries_and_survives_a_stop(spark, new_table):
+    table, neighbour = new_table({1: "a", 2: "b"}), new_table({1: "a"})
+    table.upsert(frame_of_entries(spark, {2: "new"}))
+    neighbour.clear()
+    with pytest.raises(Stopped):
+        stopping(table).purge()
+    assert table.stored_records() == 5
+    for _ in range(2):
+        assert (table.purge(), table.stored_records(), contents(table)) == ([], 2, {1: "a", 2: "new"})
+
+    table.clear()
+    assert (table.purge(), table.stored_records(), neighbour.stored_records()) == ([], 0, 1)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        table.scan(version=table.version(1)).collect()
+    table.put(3, "c")
+    assert contents(table) == {3: "c"}
+
+
+def test_a_purge_spares_attached_data_unfinished_writes_and_other_runs(spark, new_table, tmp_path, monkeypatch):
+    frame_of_entries(spark, {1: "a"}).write.parquet(export := f"{tmp_path}/export")
+    table = new_table().attach(export, "key", "value")
+    table.put(1, "from another run")
+    monkeypatch.setattr(table_module, "_written_folders", {})
+    with write_in_flight(table, lambda handle: handle.put(2, "late")):
+        (left,) = table.purge()
+    assert contents(table) == {1: "from another run", 2: "late"}
+    assert (spark.read.parquet(left).count(), spark.read.parquet(export).count()) == (1, 1)
