@@ -102,7 +102,7 @@ SPLITTERS.register("each_segment", Splitter(each_segment))
 
 
 def table_splits(splitter: Splitter, table: str, sizes: Mapping[int, int]) -> list[list[int]]:
-    """The non-empty splits of the segments in ``sizes``. A stored table has one copy, so its path is the only server."""
+    """The non-empty splits of the segments in ``sizes``. A stored table has one copy: its path is the only server."""
     splits = [list(segments) for _, segments in splitter.cut({table: sorted(sizes)}, sizes) if segments]
     if sorted(chain.from_iterable(splits)) != sorted(sizes):
         raise KeyloomError("the splitter did not deal out every segment exactly once")

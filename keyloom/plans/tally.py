@@ -46,7 +46,8 @@ class Tally:
             sink.write(groups.where("reason IS NULL").select(key_value("label", "amount")), distinct=True)
 
         reasons = {"counted": None, self.unlabelled: self.unlabelled, UNWRITABLE: UNWRITABLE}
-        totals = {name: F.sum(F.when(F.col("reason").eqNullSafe(why), F.col("copies"))) for name, why in reasons.items()}
+        reason, copies = F.col("reason"), F.col("copies")
+        totals = {name: F.sum(F.when(reason.eqNullSafe(why), copies)) for name, why in reasons.items()}
         with reported(self.name):
             sink.check()
             groups = self._group(source.read(), sink, keep_evidence=quarantine is not None)

@@ -84,7 +84,7 @@ PAGE_DEMAND_STATEMENT = """
 
 
 def user_sql_page_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a caller's SQL over the stored pages and the lookups; the stored number and last time of each page's lookups."""
+    """Run a caller's SQL over the stored pages and the lookups; how often and when each page was last asked for."""
     data = Dataset(spark, folder)
     inputs = {"pages": data.keyed("web_pages").path, "gets": data.parquet("page_gets")}
     demand = data.new_table("demand", "web_pages")

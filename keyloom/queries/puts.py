@@ -54,8 +54,8 @@ UPSERT_BATCHES_WITH_RESTART_SQL = f"""
 def upsert_batches_with_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the write log day by day, with a stop during the middle day and a restart; what each day did."""
     data = Dataset(spark, folder)
-    log, pages = data.read("page_puts"), data.keyed("web_pages")
-    job = partial(puts.apply_daily_batches, log, work_folder=data.path("daily"), quarantine=data.new_table("quarantine"))
+    log, pages, quarantine = data.read("page_puts"), data.keyed("web_pages"), data.new_table("quarantine")
+    job = partial(puts.apply_daily_batches, log, work_folder=data.path("daily"), quarantine=quarantine)
     if days := puts.valid_puts(log).select(utc_day(F.col("put_at"))).distinct().count():
         run_until_stopped(pages, job, during_write=days // 2 + 1)
     return job(pages)

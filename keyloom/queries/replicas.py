@@ -162,7 +162,8 @@ COUNT_WITH_SERVER_FAILOVER_SQL = _category_counts_sql(f"""
 def count_with_server_failover(spark: SparkSession, folder: str) -> DataFrame:
     """Count pages per cache and category although servers stop after the plan is made; the stored counts."""
     data = Dataset(spark, folder)
-    copies, counts, errors = data.read("replica_entries"), data.new_table("counts", "replica_entries"), data.new_table("errors")
+    copies = data.read("replica_entries")
+    counts, errors = data.new_table("counts", "replica_entries"), data.new_table("errors")
     replicas.count_with_failover(copies, data.read("caches"), data.read("segment_owners"), counts, errors=errors)
     return counts.scan().selectExpr("key.*", "value AS page_count")
 

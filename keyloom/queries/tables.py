@@ -168,8 +168,8 @@ def connector_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pages through the ``keyloom`` format with a filter, a converter, a splitter and a batch size."""
     table = Dataset(spark, folder).segmented("web_pages")
     register_format(spark)
-    options = {"filter": "government_pages", "converter": "page_to_line", "splitter": "each_segment", "read_batch": 2000}
-    return spark.read.format(FORMAT_NAME).options(**options).load(table.path).toDF("entry_key", "line")
+    plugins = {"filter": "government_pages", "converter": "page_to_line", "splitter": "each_segment"}
+    return spark.read.format(FORMAT_NAME).options(read_batch=2000, **plugins).load(table.path).toDF("entry_key", "line")
 
 
 RESEGMENT_TABLE_SQL = """

@@ -31,9 +31,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_copy(spark: SparkSession) -> SparkSession:
-    """A session that starts like ``spark``, and whose later settings and views stay its own."""
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+def session_copy(spark: SparkSession, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Whatever is set or registered in it stays its own."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in (settings or {}).items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def run_with(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same ``rows``, whose actions run under ``settings`` without affecting any other query."""
+    session, datasets = session_copy(rows.sparkSession, settings), "org.apache.spark.sql.classic.Dataset"
+    return DataFrame(getattr(session._jvm, datasets).ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
 
 
 def read_with(
@@ -45,10 +54,7 @@ def read_with(
     """
     if not settings:
         return read(spark.read)
-    listing = session_copy(spark)
-    for name, value in settings.items():
-        listing.conf.set(name, str(value))
-    files = read(listing.read)._jdf.queryExecution().analyzed().relation()
+    files = read(session_copy(spark, settings).read)._jdf.queryExecution().analyzed().relation()
     return DataFrame(spark._jsparkSession.baseRelationToDataFrame(files), spark)
 
 

@@ -118,7 +118,7 @@ class TableReader(DataSourceReader):
         self._attached = next((batch for batch in self._version.batches if batch.attached), None)
         if given := self._attached and self._attached.attached:
             if given.get("where") or not (given["key"].isidentifier() and given["value"].isidentifier()):
-                raise KeyloomError("only Spark can compute this table's attached entries; use TableSource or compact it")
+                raise KeyloomError("only Spark can compute these attached entries; use TableSource, or compact first")
 
     def schema(self) -> StructType:
         return from_arrow_schema(self._present(pa.RecordBatch.from_pylist([], self._stored_schema)).schema)

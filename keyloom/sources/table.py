@@ -280,7 +280,8 @@ class KeyedTable:
             else:
                 rewritten = read(later) if all(batch.distinct for batch in later) else winners(later)
             replaced = rewritten.selectExpr("key", "true AS replaced")
-            replaced = F.broadcast(replaced) if self._keys_fit(version, later) else narrowed_to(replaced, layer, ["key"])
+            are_few = self._keys_fit(version, later)
+            replaced = F.broadcast(replaced) if are_few else narrowed_to(replaced, layer, ["key"])
             # An anti join would say the same, but Spark does not prune the fields of a struct value through one.
             merged = merged.unionByName(layer.join(replaced, "key", "left").where("replaced IS NULL").drop("replaced"))
         return merged

@@ -148,12 +148,13 @@ def test_a_job_sets_aside_what_would_break_a_line(spark, new_table, tmp_path):
     assert contents(quarantine) == broken
     assert job.run(source, sink) == Report(1, {UNWRITABLE_ENTRY: 3}) and part_files(sink.folder) == ["good\tc\n"]
     assert job.run(source, TableSink(new_table())) == Report(4, {})
-    assert job.run(TableSource(quarantine), replace(sink, folder=f"{tmp_path}/none")) == Report(0, {UNWRITABLE_ENTRY: 3})
+    assert job.run(TableSource(quarantine), replace(sink, folder=f"{tmp_path}/no")) == Report(0, {UNWRITABLE_ENTRY: 3})
 
 
 def test_a_filter_sees_metadata_where_the_table_keeps_it(spark, new_table):
     FILTERS.register("revised", EntryFilter(keep=Rule(lambda key, value, metadata: metadata["entry_version"] > 1)))
-    entries = frame(spark, [(1, "a", (1,)), (2, "b", (2,))], "key int, value string, metadata struct<entry_version:int>")
+    schema = "key int, value string, metadata struct<entry_version:int>"
+    entries = frame(spark, [(1, "a", (1,)), (2, "b", (2,))], schema)
     TableSink(table := new_table()).write(entries)
     assert TableSource(table, "revised").read().collect() == [(2, "b", (2,))]
     assert TableSource(new_table({2: "b"}), "revised").read().collect() == []

@@ -16,7 +16,7 @@ def march(day):
 
 NEWS, BLOG = ("http://a.example", "news", 6), ("http://b.example", "blog", 50)
 TABLES = {
-    "web_pages": [(1, NEWS), (2, BLOG), (3, NEWS), (4, (None, "news", 9)), (5, ("", None, 3000)), (6, ("c", "blog", None))],
+    "web_pages": list(enumerate([NEWS, BLOG, NEWS, (None, "news", 9), ("", None, 3000), ("c", "blog", None)], 1)),
     "page_puts": [
         (10, march(1), 1, BLOG),
         (11, march(8), 1, NEWS),
