@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.skew import SALT, HotKeys
+from keyloom.session import run_with
 from keyloom.workspace import new_folder
 
 # Together these identify a row, also where ids are null or repeated. Rows that agree in id and text share a key.
@@ -68,19 +70,17 @@ def stored(rows: DataFrame) -> DataFrame:
     Nothing will read the step's shuffle files again, so Spark is asked to free them at once.
     """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "corpus")
-    before = spark.conf.get(RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
+    run_with(rows, {RELEASE_SHUFFLES_SETTING: "true"}).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure stored ``rows`` and ask for a broadcast if they are small. Larger ones are joined by a shuffle."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+def join_stored(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join with a stored ``lookup``, which is measured first: broadcast if small, else shuffled with hot keys salted."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on, how)
+    hot = HotKeys.detect(rows, [on])
+    return hot.spread(rows).join(hot.repeat(lookup).hint("merge"), hot.join_keys, how).drop(SALT)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, value: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, stored, whole_text, with_findings
+from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, stored, whole_text, with_findings
 
 # In a template these stand for slots; any other value is the hash of a lower-cased word.
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -89,15 +89,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         )
         for width in widths
     ]
-    matches = reduce(DataFrame.union, places).join(broadcast_if_small(index), "window")
+    matches = join_stored(reduce(DataFrame.union, places), index, "window")
 
     def filling(slot: Column) -> Column:
-        return F.struct(slot["kind"], slot["value"], F.lower(F.col("found")[slot["offset"]]).alias("filler"))
+        return slot.withField("filler", F.lower(F.col("found")[slot["offset"]])).dropFields("offset")
 
     item = ["item_id", "item_variant", "item_tokens"]
     passages = matches.groupBy(*ROW_KEY, *item, (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
         _union_of(F.sequence("item_at", F.col("item_at") + F.col("width") - 1)).alias("places"),
-        _union_of(F.transform("slots", filling).cast("array<struct<kind:int,value:string,filler:string>>")).alias("pairs"),
+        _union_of(F.transform("slots", filling)).alias("pairs"),
     )
     leaks = passages.where(_is_consistent(F.col("pairs"), rule)).groupBy(*ROW_KEY, *item)
     leaks = leaks.agg(

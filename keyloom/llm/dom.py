@@ -66,7 +66,7 @@ _MARKUP = re.compile(
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"hidden=|aria-hidden=true|style=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.DOTALL)
 # Python refuses to convert thousands of digits, and no code point needs more than seven.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -242,6 +242,6 @@ def _attribute_hints(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(value):
                 hints |= _WORD_BITS.get(word.lower(), 0)
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value):
+        elif _INVISIBLE.match(f"{name}={value}"):
             hints |= BIT["hidden"]
     return hints

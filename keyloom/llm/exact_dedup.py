@@ -46,7 +46,7 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per row key its number of ``copies`` and the pair (``level``, ``name``) that equal texts, and no others, share."""
+    """Per row key its number of ``copies`` and the pair (``level``, ``name``) that only equal texts share."""
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     levels = [stored(_named(_blocks(keyed_texts(docs), block_bytes), BLOCK_WEIGHT))]

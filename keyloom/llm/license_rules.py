@@ -75,7 +75,7 @@ SENTENCES = {name: _GRANT + written for name, _, written in _GNU + _CREATIVE_COM
     "PublicDomain": "(?:released|dedicated|placed) (?:in|into|to) public domain",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "above copyright notice and this permission notice shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",
@@ -85,7 +85,8 @@ SENTENCES = {name: _GRANT + written for name, _, written in _GNU + _CREATIVE_COM
 }
 
 # Every known sentence holds one of these, in lower case. One that does not is ordinary text.
-CUES = "licen right © permission distribut under software domain prohibit subject governed droits rechte derechos".split()
+CUES = """licen right © permission distribut under software domain prohibit subject governed droits rechte
+derechos""".split()
 # A sentence that says this much but is none of the known ones gets the id Unknown.
 LEGAL_WORDING = (
     "(?<!not )(?:licensed under|(?:released|distributed|available) under .{0,80}license)|spdx license identifier"

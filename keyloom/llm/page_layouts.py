@@ -50,7 +50,8 @@ class _Page:
     def _article(self) -> str:
         headline = self._main("h1", self._words(1, 12)) if self._maybe(0.85) else ""
         if headline and self._maybe(0.2):
-            headline = self._chance.choice(["<header>{}</header>", '<div class="entry-header">{}</div>']).format(headline)
+            around = self._chance.choice(["<header>{}</header>", '<div class="entry-header">{}</div>'])
+            headline = around.format(headline)
         blocks = [self._block() for _ in range(self._chance.choice([1, 2, 3, 5, 8, 12, 20]))]
         if self._style != "nameless":
             interruption = self._some(self._advert, self._sidebar, self._notice, self._form, self._hidden, share=0.15)

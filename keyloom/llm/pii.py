@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.corpus import ROW_KEY, broadcast_if_small, keyed_texts, let, stored, whole_text, with_findings
+from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, let, stored, whole_text, with_findings
 
 # Possessive and anchored at the start of a run, so that matching takes linear time and constant stack.
 PATTERNS = {
@@ -125,8 +125,8 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePol
     together = together.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
     together = stored(together.where(F.col("texts") >= policy.min_texts).join(entities, "entity"))
 
-    wanted = broadcast_if_small(stored(together.select("term").distinct()))
-    occurrences = texts.select(terms_and_stems(_terms_of(F.col("text")))).join(wanted, "term", "left_semi")
+    wanted = stored(together.select("term").distinct())
+    occurrences = join_stored(texts.select(terms_and_stems(_terms_of(F.col("text")))), wanted, "term")
     counted = together.join(occurrences.groupBy("term").agg(F.count("*").alias("with_term")), "term")
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
@@ -148,9 +148,9 @@ def _terms_of(text: Column) -> Column:
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Every occurrence of the ``terms``, also in texts that mention no entity."""
     hits = texts.select(*ROW_KEY, F.explode(_terms_of(F.col("text"))).alias("term"))
-    hits = hits.join(broadcast_if_small(terms), "term").groupBy(*ROW_KEY)
+    hits = join_stored(hits, terms, "term").groupBy(*ROW_KEY)
     hits = stored(hits.agg(F.map_from_entries(F.collect_set(F.struct("term", "instead"))).alias("changes")))
-    affected = texts.join(broadcast_if_small(stored(hits.select("variant").distinct())), "variant", "left_semi")
+    affected = join_stored(texts, stored(hits.select("variant").distinct()), "variant")
     affected = with_findings(affected, hits, lambda found: {"changes": found["changes"]})
 
     def fenced(word: Column) -> Column:

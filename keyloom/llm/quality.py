@@ -31,6 +31,7 @@ _BYTE_CLASSES = {
     "line_end_share": byte_class(b"\n"),
 }
 _LETTER = byte_class(string.ascii_letters.encode() + bytes(range(128, 256)))
+_HASH_BITS = np.uint64(40)
 STATISTICS = [
     *_BYTE_CLASSES,
     "letter_share",
@@ -70,7 +71,7 @@ class QualityModel:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, sparsity: float = 5e-4
 ) -> QualityModel:
-    """Learn from at most ``max_rows`` of the documents that ``labels`` (``doc_id``, ``label``) mark good (1) or bad (0).
+    """Learn from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) mark good (1) or bad (0).
 
     ``sparsity`` is the lasso penalty: the higher, the fewer rules. With one class or without labels there are no
     rules, and every text gets the smoothed share of good ones, which is 0.5 without labels.
@@ -113,21 +114,22 @@ def _measure(texts: pa.Array) -> pa.Array:
     data, offsets = text_bytes(texts)
     words = Words.between_spaces(texts)
     owner, lengths = owners(words.bounds), words.ends - words.starts
-    # Mixed with the number of the text, so that words of different texts are never equal.
-    hashes = words.hashes() >> np.uint64(24) | owner.astype(np.uint64) << np.uint64(40)
+    hashes, counts = words.hashes(), np.maximum(np.diff(words.bounds), 1)
+    trigrams = mix(mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:])
+    # With the number of its text in the upper bits, a hash sorts among those of that text and equals no other.
+    numbers, shift = owner.astype(np.uint64) << _HASH_BITS, np.uint64(64) - _HASH_BITS
+    hashes, trigrams = numbers | hashes >> shift, numbers[2:] | trigrams >> shift
 
     def per_byte(members: np.ndarray) -> np.ndarray:
         return reduce_runs(np.add, members[data], offsets, np.int64) / np.maximum(np.diff(offsets), 1)
 
     def per_word(values: np.ndarray) -> np.ndarray:
-        return reduce_runs(np.add, values, words.bounds) / np.maximum(np.diff(words.bounds), 1)
+        return reduce_runs(np.add, values, words.bounds) / counts
 
     def like_previous(values: np.ndarray) -> np.ndarray:
-        same = values[1:][values[1:] == values[:-1]] >> np.uint64(40)
-        return np.bincount(same.astype(np.int64), minlength=len(texts)) / np.maximum(np.diff(words.bounds), 1)
+        same = values[1:][values[1:] == values[:-1]] >> _HASH_BITS
+        return np.bincount(same.astype(np.int64), minlength=len(texts)) / counts
 
-    own = hashes << np.uint64(24)
-    trigrams = mix(mix(mix(own[:-2]) + own[1:-1]) + own[2:]) >> np.uint64(24) | owner[2:].astype(np.uint64) << np.uint64(40)
     columns = [
         *map(per_byte, [*_BYTE_CLASSES.values(), _LETTER]),
         np.log1p(np.diff(words.bounds)),

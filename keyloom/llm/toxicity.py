@@ -160,4 +160,4 @@ def _tag(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     trailing_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
     edges = [at - np.searchsorted(trailing_bytes, at) - text_starts for at in (words.starts[first], words.ends[last])]
     spans = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
-    return pa.StructArray.from_arrays([pa.array(scores), pa.ListArray.from_arrays(span_bounds, spans)], ["score", "spans"])
+    return pc.make_struct(scores, pa.ListArray.from_arrays(span_bounds, spans), field_names=["score", "spans"])

@@ -50,9 +50,9 @@ def test_the_census_counts_distinct_texts_across_blocks(strained, monkeypatch):
 
 def test_a_lookup_is_broadcast_only_if_it_was_measured_to_be_small(strained, monkeypatch):
     rows, lookup = strained.range(50), strained.range(10)
-    assert "BroadcastHashJoin" in physical_plan(rows.join(corpus.broadcast_if_small(lookup), "id"))
+    assert "BroadcastHashJoin" in physical_plan(corpus.join_stored(rows, lookup, "id"))
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 10)
-    assert "Broadcast" not in physical_plan(rows.join(corpus.broadcast_if_small(lookup), "id"))
+    assert "Broadcast" not in physical_plan(corpus.join_stored(rows, lookup, "id"))
 
 
 def test_stored_rows_lie_in_the_shared_folder_and_leave_the_settings_alone(spark):

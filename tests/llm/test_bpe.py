@@ -63,7 +63,8 @@ def test_odd_rows_encode_like_the_library_and_decode_again(strained, vocabulary,
     expected = library(vocabulary).encode_ordinary_batch([row.text or "" for row in found])
     assert len(found) == len(rows)
     for row, ids in zip(found, expected):
-        assert (row.token_ids, row.n_tokens, row.decoded, row.other) == (ids, len(ids), (row.text or "").encode(), "mine")
+        assert (row.token_ids, row.n_tokens, row.other) == (ids, len(ids), "mine")
+        assert row.decoded == (row.text or "").encode()
 
 
 def test_an_update_equals_encoding_anew(spark, vocabulary):

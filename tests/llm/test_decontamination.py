@@ -69,4 +69,4 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
-    assert rows_of(mark_contaminated(documents(spark, {1: ORIGINAL}), benchmark(spark, [])), "contaminated") == [(False,)]
+    assert not mark_contaminated(documents(spark, {1: ORIGINAL}), benchmark(spark, [])).first().contaminated

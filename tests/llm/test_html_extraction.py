@@ -16,6 +16,7 @@ FIRST = "The council met on Tuesday, and after a long debate it voted to rebuild
 SECOND = "Work starts in spring. Boats will moor at the north quay until the wall is finished, officials said."
 CHATTER = "I have lived here for forty years, and I must say that nobody ever asked us about any of this. " * 3
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
+ADVERT = '<div class="ad">Buy a boat today.</div>'
 STORY = f"<h1>Harbour wall</h1><p>{FIRST}</p><h2>Plans</h2><p>{SECOND}</p><ul><li>Stone<li>Lime</ul>"
 STORY_TEXT = f"Harbour wall\n{FIRST}\nPlans\n{SECOND}\nStone\nLime"
 PAGES = [
@@ -23,7 +24,7 @@ PAGES = [
     <section id=comments><h3>2 comments</h3><article><p>{CHATTER}</article><article><p>{CHATTER}</article></section>
     </main><aside><p>{CHATTER}</p></aside><footer><p>All about us, and how to reach us.</p></footer>""",
     f"""<body class="has-sidebar"><div id="cookieBanner">We use cookies, as you know. <button>OK</button></div>
-    <div class=top-menu>{MENU}</div><div class="post">{STORY.replace("<h2>", '<div class="ad">Buy a boat today.</div><h2>')}
+    <div class=top-menu>{MENU}</div><div class="post">{STORY.replace("<h2>", ADVERT + "<h2>")}
     </div><div class="comments"><div><p>{CHATTER}</p></div></div><div id=footer>Printed on paper.</div>""",
     f"""<article>{STORY}<form><p>Get our letter every week.</p><label>Address</label><input></form>
     <div style="display: none">{CHATTER}</div><div class="comment"><p>{CHATTER}</p></div></article>""",
@@ -56,8 +57,9 @@ def test_decoding_finds_the_best_set_in_which_no_node_lacks_its_parent():
     choose = random.Random(1)
     for _ in range(100):
         parents, margins = [choose.randrange(max(n, 1)) for n in range(8)], [choose.gauss(0, 1) for _ in range(8)]
-        allowed = [kept for kept in product([False, True], repeat=8) if all(kept[p] >= k for p, k in zip(parents, kept))]
-        assert tuple(decode(parents, margins)) == max(allowed, key=lambda kept: sum(m * k for m, k in zip(margins, kept)))
+        allowed = (kept for kept in product([0, 1], repeat=8) if all(kept[p] >= k for p, k in zip(parents, kept)))
+        best = max(allowed, key=lambda kept: sum(margin * k for margin, k in zip(margins, kept)))
+        assert tuple(decode(parents, margins)) == best
 
 
 @pytest.mark.parametrize("page", PAGES, ids=["semantic", "named", "interrupted", "nameless", "table"])

@@ -38,7 +38,7 @@ CASES = [
     ("Licensed under the Example Community Terms.", ["LicenseRef-Unknown"], "unknown"),
     ("© 2021 Example. All rights reserved.", ["LicenseRef-Proprietary"], "proprietary"),
     ("Copyright 2021 Example\nAll rights reserved\nLicense: MIT", ["MIT"], "permissive"),
-    ("Code is released under the MIT license. Photos: all rights reserved.", ["MIT", "LicenseRef-Proprietary"], "proprietary"),
+    ("Code license: MIT. Photos: all rights reserved.", ["MIT", "LicenseRef-Proprietary"], "proprietary"),
     ("This text is dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public_domain"),
     ("It is not licensed under the MIT License.", [], "none"),
     ("She studied at MIT, read about the GPL 3 and lost her driving license under the sofa.", [], "none"),
@@ -60,7 +60,8 @@ def test_the_sentence_ids_are_reported(spark):
 def test_a_caller_can_bring_sentences_and_rules(spark):
     sentences, rules = {"Use": "use it", "Tea": "buy me (?:a )?tea"}, [LicenseRule("Teaware", "permissive", "Use Tea")]
     docs = documents(spark, {1: "Use it! Buy me a tea.", 2: "Buy me tea. Use it."})
-    assert rows_of(scan_licenses(docs, sentences, rules, ["use", "tea"]), "doc_id", "licenses") == [(1, ["Teaware"]), (2, [])]
+    scanned = scan_licenses(docs, sentences, rules, cues=["use", "tea"])
+    assert rows_of(scanned, "doc_id", "licenses") == [(1, ["Teaware"]), (2, [])]
 
 
 def test_odd_rows_and_clashing_columns(strained):

@@ -53,7 +53,8 @@ def test_crowds_of_similar_lines(request, monkeypatch, max_edits, session):
     monkeypatch.setattr(line_dedup, "TILE_ROWS", 4)
     choose = random.Random(max_edits)
     bases = ["a hot line of text"] * 6 + ["short", ""] + [filler(seed, 3) for seed in range(12)]
-    rows = [(n, "\n".join(edited(choose, choose.choice(bases), choose.randint(0, 6)) for _ in range(5))) for n in range(60)]
+    lines = [edited(choose, choose.choice(bases), choose.randint(0, 6)) for _ in range(300)]
+    rows = [(n, "\n".join(lines[5 * n : 5 * n + 5])) for n in range(60)]
     cleaned = remove_repeated_lines(documents(request.getfixturevalue(session), rows), max_edits, min_chars=8)
     assert rows_of(cleaned, *RESULT) == by_brute_force(rows, max_edits, 8)
 

@@ -25,7 +25,9 @@ def by_brute_force(text):
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
     return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[1])
@@ -42,7 +44,8 @@ def test_spans_equal_those_of_the_plain_patterns(spark):
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "378282246310005"]
     choose = random.Random(1)
     texts = dict(enumerate("".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(1500)))
-    found = {row.doc_id: [span[:3] for span in row.spans] for row in sanitise(documents(spark, texts), NO_TERMS).collect()}
+    rows = sanitise(documents(spark, texts), NO_TERMS).collect()
+    found = {row.doc_id: [span[:3] for span in row.spans] for row in rows}
     assert found == {doc_id: by_brute_force(text) for doc_id, text in texts.items()}
 
 
@@ -54,7 +57,7 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(request, monkeypa
     changed = {row.doc_id: row.sanitised_text for row in result if row.sanitised_text != row.text}
     expected = {100 + n: f"Note{n} mar* [REMOVED] [REMOVED]: write to [EMAIL]" for n in range(3)}
     assert changed == expected | {200: "😀 İ met mar*, in [REMOVED]."}
-    assert [row.spans for row in result if row.doc_id == 200] == [[("term", 8, 15, "mar*"), ("term", 20, 27, "[REMOVED]")]]
+    assert max(result).spans == [("term", 8, 15, "mar*"), ("term", 20, 27, "[REMOVED]")]
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):

@@ -24,7 +24,8 @@ def write_corpus(folder, texts, labels):
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, tokenizer_folder):
-    clean = {n: f"{filler(n, 60)}.\n{filler(n + 500, 60)}." for n in range(80)} | {90: None, 91: "", None: filler(92, 99)}
+    clean = {n: f"{filler(n, 60)}.\n{filler(n + 500, 60)}." for n in range(80)}
+    clean |= {90: None, 91: "", None: filler(92, 99)}
     junk = {n: " ### ".join(filler(n, 60).split()) for n in range(100, 130)}
     original = filler(300, 150)
     planted = {
@@ -50,7 +51,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert {row.doc_id: row.text for row in rows} == clean | {200: planted[200], 201: filler(201, 90), 300: original}
     assert all(row[2:] == (None, "web", len(row.text or ""), "mine", "mine") for row in rows)
     encoded = corpus_pipeline.encode(spark, docs, folder).collect()
-    assert len(encoded) == len(kept[-1]) and all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
+    assert len(encoded) == len(kept[-1])
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
 @pytest.mark.parametrize("texts", [[], [(1, filler(1, 200_000))]], ids=["empty", "one long unlabelled text"])

@@ -63,8 +63,10 @@ def test_pii_sanitisation(natively, texts):
 
 
 def test_bpe_round_trip(spark, sample_folder, tokenizer_folder, texts):
-    encoded = zip(texts.items(), test_bpe.library(Vocabulary.read()).encode_ordinary_batch(list(texts.values())))
-    expected = [(n, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(t.encode())) for (n, t), ids in encoded]
+    encode, expected = test_bpe.library(Vocabulary.read()).encode_ordinary, []
+    for doc_id, text in texts.items():
+        ids = encode(text)
+        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode())))
     assert sorted(queries.bpe_round_trip(spark, sample_folder).collect()) == sorted(expected)
 
 

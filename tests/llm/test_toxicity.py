@@ -79,13 +79,19 @@ def test_odd_rows_clashing_columns_and_offsets(strained, model):
         ((None, rude), 1, [(4, 20), (31, 39)]),
     ]
     scored = score_toxicity(documents(strained, [case[0] for case in cases], extra="score tagged").coalesce(2), model)
-    found = [(r.doc_id, r.predicted, list(map(tuple, r.toxic_spans)), r.tagged, 0 < r.score < 1) for r in scored.collect()]
+    rows = scored.collect()
+    found = [(r.doc_id, r.predicted, list(map(tuple, r.toxic_spans)), r.tagged, 0 < r.score < 1) for r in rows]
     assert in_order(found) == in_order((row[0], *rest, "mine", True) for row, *rest in cases)
 
 
 @pytest.mark.parametrize(
     ("labels", "bounds", "odds"),
-    [({}, {}, 1), ({0: 0, 1: 0}, {}, 1 / 5), ({0: 1, 1: 1}, {"max_rows": 1}, 3), ({0: 0, 1: 0}, {"max_bytes": 9}, 1 / 3)],
+    [
+        ({}, {}, 1),
+        ({0: 0, 1: 0}, {}, 1 / 5),
+        ({0: 1, 1: 1}, {"max_rows": 1}, 3),
+        ({0: 0, 1: 0}, {"max_bytes": 9}, 1 / 3),
+    ],
 )
 def test_without_two_classes_the_score_is_the_smoothed_share(spark, labels, bounds, odds):
     texts = {0: "one text", 1: "another"}
