@@ -13,14 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.corpus import ROW_KEY, keyed_texts, stored, with_findings
-from keyloom.operators.skew import HotKeys, lookup_join
+from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, stored, with_findings
+from keyloom.operators.skew import lookup_join
 
 BLOCK_BYTES = 2048
 # Symbols are sorted in this many independent buckets: some 100 MB each for 100 TB of text.
 SORT_BUCKETS = 1 << 20
-# A block weighs as much in a shuffle as this many narrow rows.
-BLOCK_WEIGHT = 100
+# A symbol that occurs more often than this is hot: its occurrences are never brought together.
+HOT_OCCURRENCES = 1000
 
 
 def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -33,7 +33,7 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     """
     identities = text_identities(docs, block_bytes)
     groups = identities.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("size"))
-    verdicts = lookup_join(identities, groups, ["level", "name"]).select(*ROW_KEY, "keep_id", "size")
+    verdicts = lookup_join(identities, stored(groups), ["level", "name"]).select(*ROW_KEY, "keep_id", "size")
     return with_findings(
         docs,
         verdicts,
@@ -49,7 +49,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     """Per row key its number of ``copies`` and the pair (``level``, ``name``) that only equal texts share."""
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
-    levels = [stored(_named(_blocks(keyed_texts(docs), block_bytes), BLOCK_WEIGHT))]
+    levels = [stored(_named(_blocks(keyed_texts(docs), block_bytes)))]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):
         levels.append(stored(_named(stored(_pairs(levels[-1].where("width > 1"))))))
@@ -78,21 +78,22 @@ def _pairs(names: DataFrame) -> DataFrame:
     )
 
 
-def _named(symbols: DataFrame, row_weight: int = 1) -> DataFrame:
+def _named(symbols: DataFrame) -> DataFrame:
     """Replace each ``symbol`` by a ``name`` made of its sort bucket and its rank there.
 
-    The occurrences of a hot symbol are not brought together. Those symbols, fewer than 2,000, are reduced to one row
-    each, ranked among themselves with negative names, and broadcast.
+    Hot symbols are reduced to one row each, ranked among themselves with negative names, and looked up.
     """
-    hot = HotKeys.detect(symbols, ["symbol"], row_weight)
+    symbols = symbols.withColumn("hash", F.xxhash64("symbol"))
+    hot = stored(symbols.groupBy("hash").count().where(F.col("count") > HOT_OCCURRENCES).select("hash"))
 
     def ranked(rows: DataFrame, sign: int) -> DataFrame:
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SORT_BUCKETS)))
+        bucketed = rows.withColumn("bucket", F.pmod("hash", F.lit(SORT_BUCKETS))).drop("hash")
         rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("symbol")).cast("bigint")
         return bucketed.withColumn("name", sign * (rank * SORT_BUCKETS + F.col("bucket"))).drop("bucket")
 
-    if not hot:
+    if hot.isEmpty():
         return ranked(symbols, 1).drop("symbol")
-    frequent = symbols.where(hot.is_hot)
-    frequent = frequent.join(F.broadcast(ranked(frequent.select("symbol").distinct(), -1)), "symbol")
-    return ranked(symbols.where(~hot.is_hot), 1).unionByName(frequent).drop("symbol")
+    frequent = join_stored(symbols, hot, "hash", "left_semi")
+    dictionary = stored(ranked(frequent.select("hash", "symbol").distinct(), -1))
+    looked_up = join_stored(frequent.drop("hash"), dictionary, "symbol")
+    return ranked(join_stored(symbols, hot, "hash", "left_anti"), 1).unionByName(looked_up).drop("symbol")

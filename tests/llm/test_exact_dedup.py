@@ -21,6 +21,7 @@ def by_brute_force(rows):
 def test_short_blocks_and_hot_symbols_name_texts_exactly(strained, monkeypatch):
     # With so few buckets different symbols share one, as they do in a large corpus.
     monkeypatch.setattr(exact_dedup, "SORT_BUCKETS", 3)
+    monkeypatch.setattr(exact_dedup, "HOT_OCCURRENCES", 40)
     choose = random.Random(1)
     texts = ["".join(choose.choices("aé", [5, 1], k=choose.randint(0, 8))) for _ in range(300)] + ["hot text"] * 150
     rows = list(enumerate(texts))
