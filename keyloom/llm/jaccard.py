@@ -11,7 +11,9 @@ then runs only between different stars, and no link that could change a class is
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -28,6 +30,8 @@ from keyloom.operators.skew import lookup_join
 
 # The postings of one shingle are joined in tiles of about this many.
 TILE_ROWS = 256
+# More sets than this that fail against one centre are a crowd. A new election must leave at most this share of them.
+CROWD, LEAST_SHRINKING = 256, 0.9
 _WORD_WEIGHT = np.uint64(0xD1342543DE82EF95)
 
 
@@ -147,7 +151,7 @@ def _classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     cells = members.select("node", F.struct("group", "star").alias("cell"))
     pairs = _cell_pairs(members, similarity).join(cells, "cell").join(cells.toDF("other", "other_cell"), "other_cell")
-    links = _verified(pairs, sets, similarity).select("cell.star", "other_cell.star")
+    links = _compared(pairs, sets, similarity).where("is_linked").select("cell.star", "other_cell.star")
     # The centre of one star may itself have joined another.
     centres = members.select(F.col("star").alias("node")).distinct()
     chained = members.where("node != star").join(centres, "node").select("node", "star")
@@ -157,15 +161,33 @@ def _classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_stars(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``sets`` with their ``star``: the most central set that shares a prefix shingle if they link, else themselves."""
+    """``sets`` with their ``star``: the centre that they were verified to link with, or else themselves.
+
+    A crowd that tried one centre in vain may be a family of its own, so it elects a new centre among itself. That goes
+    on for as long as it shrinks the crowds; whatever is left is up to the full join.
+    """
+    spokes, waiting, count = [], sets, math.inf
+    while True:
+        tries = stored(_compared(_with_centre(waiting), sets, similarity))
+        spokes.append(tries.where("is_linked").select("node", "other"))
+        crowds = tries.where("NOT is_linked").groupBy("other").count().where(F.col("count") > CROWD)
+        before, count = count, crowds.agg(F.sum("count")).first()[0]
+        if not count or count > LEAST_SHRINKING * before:
+            break
+        waiting = sets.join(stored(tries.where("NOT is_linked").join(stored(crowds), "other").select("node")), "node")
+    joined = sets.drop("shared", "centrality").join(reduce(DataFrame.union, spokes), "node", "left")
+    return joined.withColumn("star", F.coalesce("other", "node")).drop("other")
+
+
+def _with_centre(sets: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``other``, most central one that shares a prefix shingle with its group."""
     leader = F.max(F.struct("centrality", "node")).alias("leader")
     groups = sets.groupBy("group").agg(leader, F.first("prefix").alias("prefix"))
     postings = groups.select("group", "leader", F.explode("prefix").alias("shingle"))
-    best = postings.groupBy("shingle").agg(F.max("leader").alias("best"))
-    centres = postings.drop("leader").join(best, "shingle").groupBy("group").agg(F.max("best")["node"].alias("other"))
-    tried = sets.select("group", "node").join(centres, "group").where("node != other").drop("group")
-    joined = sets.drop("shared", "centrality").join(_verified(tried, sets, similarity), "node", "left")
-    return joined.withColumn("star", F.coalesce("other", "node")).drop("other")
+    best = stored(postings.groupBy("shingle").agg(F.max("leader").alias("best")))
+    centres = lookup_join(postings.drop("leader"), best, ["shingle"]).groupBy("group")
+    centres = stored(centres.agg(F.max("best")["node"].alias("other")))
+    return lookup_join(sets.select("group", "node"), centres, ["group"]).where("node != other").drop("group")
 
 
 def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,7 +204,7 @@ def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil(F.sum("cells") / TILE_ROWS).alias("tiles"),
         F.count("*").alias("stars"),
     )
-    hopeful = postings.join(contested.where("stars > 1"), "shingle")
+    hopeful = postings.join(stored(contested.where("stars > 1")), "shingle")
     hopeful = stored(hopeful.where(similarity.reached(F.col("rest"), F.col("size"), F.col("least_size"))))
 
     # Of two different stars at least one is not the main one, so the main star is never joined with itself.
@@ -195,9 +217,10 @@ def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return ordered.toDF("cell", "other_cell").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs`` whose sets, ``node`` and ``other``, do link."""
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``pairs`` with ``is_linked``: whether their sets, ``node`` and ``other``, are similar enough."""
     contents = sets.select("node", "size", "shared")
     both = pairs.join(contents, "node").join(contents.toDF("other", "other_size", "other_shared"), "other")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
-    return both.where(similarity.reached(overlap, F.col("size"), F.col("other_size"))).select(*pairs.columns)
+    is_linked = similarity.reached(overlap, F.col("size"), F.col("other_size"))
+    return both.select(*pairs.columns, is_linked.alias("is_linked"))

@@ -46,6 +46,21 @@ def test_families_chains_and_a_flood_of_near_copies(strained, monkeypatch):
     assert rows_of(mark_near_duplicates(documents(strained, rows)), *RESULT) == by_brute_force(rows, Similarity())
 
 
+def test_a_family_that_fails_against_the_first_centre_elects_its_own(spark, monkeypatch):
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    compared, compare = [], jaccard._compared
+    monkeypatch.setattr(jaccard, "_compared", counting)
+    monkeypatch.setattr(jaccard, "CROWD", 10)
+    core, longer = " ".join(f"w{n}" for n in range(81)), " ".join(f"w{n}" for n in range(100))
+    texts = [f"{core} a{n}" for n in range(200)] + [f"{longer} b{n}" for n in range(100)]
+    marked = mark_near_duplicates(documents(spark, enumerate(texts)), Similarity(1, 80))
+    assert dict(marked.groupBy("component_id").count().collect()) == {0: 200, 200: 100}
+    assert compared == [299, 99, 0]
+
+
 @pytest.mark.parametrize("similarity", [Similarity(1, 80), Similarity(1, 67), Similarity(2, 34), Similarity(1, 100)])
 def test_small_sets_from_few_words_meet_the_threshold_in_every_way(spark, similarity):
     choose = random.Random(similarity.percent)
