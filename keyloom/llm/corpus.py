@@ -75,7 +75,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def join_stored(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join with a stored ``lookup``, which is measured first: broadcast if small, else shuffled with hot keys salted."""
+    """Join with a stored ``lookup``, measured first: broadcast if small, else shuffled with hot keys salted."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)

@@ -54,25 +54,39 @@ def fit_toxicity(
     The sample has at most ``max_rows`` whole texts of at most ``max_bytes`` together. With one class nothing is tagged
     and all scores lean to that class; without labels they are 0.5.
     """
-    sample = labelled_sample(docs, labels, max_rows, whole_text().alias("text"))
-    so_far = Window.partitionBy(F.col("label").isNull()).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    size = F.octet_length("text")
-    sample = sample.where(size <= max_bytes).withColumn("bytes", F.sum(size).over(so_far))
-    table = sample.where(F.col("bytes") <= max_bytes).toArrow().sort_by("draw")
-    table = table.group_by(["text", "label"], use_threads=False).aggregate([])
+    sample = _within(max_bytes, labelled_sample(docs, labels, max_rows, whole_text().alias("text")))
+    table = sample.group_by(["text", "label"], use_threads=False).aggregate([])
     toxic = table["label"].to_numpy() == 1
-
     tokenised = [(words.bounds, chains) for words, chains in map(_tokenise, slices(table["text"].combine_chunks()))]
-    batch_labels = np.split(toxic, np.cumsum([len(bounds) - 1 for bounds, _ in tokenised], dtype=np.int64))
     is_cue = _cues(tokenised, toxic)
-    crf = fit_crf(
-        [
-            (chains, is_cue[chains.features].any(axis=0) & is_toxic[owners(bounds)])
-            for (bounds, chains), is_toxic in zip(tokenised, batch_labels)
-        ]
-    )
-    aggregates = [_aggregates(crf.marginals(chains)[0], bounds) for bounds, chains in tokenised]
-    return ToxicityModel(crf, *fit_logistic(np.vstack([np.zeros((0, 3)), *aggregates]), toxic, l2=1e-4, lowest=0.0))
+    by_batch = np.split(toxic, np.cumsum([len(bounds) - 1 for bounds, _ in tokenised], dtype=np.int64))
+    tags = [
+        is_cue[chains.features].any(axis=0) & is_toxic[owners(bounds)]
+        for (bounds, chains), is_toxic in zip(tokenised, by_batch)
+    ]
+    return _fit(tokenised, tags, toxic)
+
+
+def fit_toxicity_from_spans(
+    annotated: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES
+) -> ToxicityModel:
+    """Learn from a sample, bounded as in :func:`fit_toxicity`, of rows with a ``text`` and its ``toxic_spans``.
+
+    A word is tagged if it begins within a span (``start``, ``end``), and a text is toxic if it has a tagged word.
+    """
+    drawn = annotated.select(whole_text().alias("text"), "toxic_spans", F.xxhash64("text").alias("draw"))
+    table = _within(max_bytes, drawn.orderBy("draw").limit(max_rows))
+    spans, tokenised, tags = iter(table["toxic_spans"].to_pylist()), [], []
+    for texts in slices(table["text"].combine_chunks()):
+        marked = [np.zeros(length, bool) for length in pc.utf8_length(texts).to_pylist()]
+        for characters, own_spans in zip(marked, spans):
+            for span in own_spans or []:
+                characters[span["start"] : span["end"]] = True
+        words, chains = _tokenise(texts)
+        tokenised.append((words.bounds, chains))
+        tags.append(np.concatenate(marked)[_in_code_points(words, words.starts)])
+    toxic = [reduce_runs(np.maximum, tagged, bounds, bool) for (bounds, _), tagged in zip(tokenised, tags)]
+    return _fit(tokenised, tags, np.concatenate([np.zeros(0, bool), *toxic]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -90,6 +104,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return docs.withColumn(name, tag(whole_text())).withColumns(results).drop(name)
 
 
+def _within(max_bytes: int, sample: DataFrame) -> pa.Table:
+    """The first rows of an already bounded ``sample``, by ``draw``, whose texts fit into ``max_bytes``."""
+    size = F.octet_length("text")
+    so_far = Window.partitionBy(size > max_bytes).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = sample.withColumn("bytes", F.sum(size).over(so_far)).where(F.col("bytes") <= max_bytes)
+    return fitting.toArrow().sort_by("draw")
+
+
+def _fit(tokenised: list[tuple[np.ndarray, Chains]], tags: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+    crf = fit_crf([(chains, tagged) for (_, chains), tagged in zip(tokenised, tags)])
+    aggregates = [_aggregates(crf.marginals(chains)[0], bounds) for bounds, chains in tokenised]
+    return ToxicityModel(crf, *fit_logistic(np.vstack([np.zeros((0, 3)), *aggregates]), toxic, l2=1e-4, lowest=0.0))
+
+
+def _in_code_points(words: Words, byte_offsets: np.ndarray) -> np.ndarray:
+    return byte_offsets - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), byte_offsets)
+
+
 def _tokenise(texts: pa.Array) -> tuple[Words, Chains]:
     data, offsets = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
     words = Words.marked(data, offsets, _WORD_BYTE[data])
@@ -157,7 +189,6 @@ def _tag(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     first, last = np.flatnonzero(is_toxic & ~continues), np.flatnonzero(is_toxic & ~np.roll(continues, -1))
     span_bounds = np.searchsorted(first, words.bounds)
     text_starts = bounds_of(pc.utf8_length(texts).to_numpy())[owners(span_bounds)]
-    trailing_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
-    edges = [at - np.searchsorted(trailing_bytes, at) - text_starts for at in (words.starts[first], words.ends[last])]
-    spans = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
+    edges = _in_code_points(words, np.stack([words.starts[first], words.ends[last]])) - text_starts
+    spans = pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "end"])
     return pc.make_struct(scores, pa.ListArray.from_arrays(span_bounds, spans), field_names=["score", "spans"])

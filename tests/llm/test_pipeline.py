@@ -13,8 +13,9 @@ BANNER, ITEM = "Subscribe to our newsletter today.", filler(900, 30)
 
 
 def write_corpus(folder, texts, labels):
+    documents = [(n, text, None, "web", len(text) if text else None, "mine", "mine") for n, text in texts]
     tables = {
-        "documents": ([(n, text, None, "web", text and len(text), "mine", "mine") for n, text in texts], COLUMNS),
+        "documents": (documents, COLUMNS),
         "labels": ([(n, label, 0) for n, label in labels.items()], "doc_id bigint, quality int, toxic int"),
         "benchmark": ([(1, ITEM)], "item_id bigint, text string"),
     }

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from keyloom.llm.crf import ChainCrf, Chains, fit_crf
-from keyloom.llm.toxicity import fit_toxicity, score_toxicity
+from keyloom.llm.toxicity import fit_toxicity, fit_toxicity_from_spans, score_toxicity
 from tests.llm.support import documents, filler, in_order, rows_of
 from tests.support import frame
 
@@ -67,6 +68,14 @@ def test_held_out_accuracy(spark, model):
     assert sum(predicted[number] != label for number, label in labels.items()) <= 2
 
 
+def test_a_model_learns_from_marked_spans(spark):
+    texts, _ = labelled_texts(range(400))
+    spans = {n: [found.span() for found in re.finditer("zorblat(?: zorblat)*", text)] for n, text in texts.items()}
+    rows = [(texts[n], spans[n]) for n in range(300)] + [(None, None)]
+    model = fit_toxicity_from_spans(frame(spark, rows, "text string, toxic_spans array<struct<start:int,end:int>>"))
+    assert dict(rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "toxic_spans")) == spans
+
+
 def test_odd_rows_clashing_columns_and_offsets(strained, model):
     long, rude = filler(3, 150_000), "😀İ “GRÜMPLE, zorblat” said the snarkwit"
     cases = [
