@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +14,9 @@ from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of_integer
 from keyloom.functions.times import hour_start, utc_day, utc_hour
 from keyloom.jobs.categories import PAGE_CATEGORY_COUNT, upsert_and_recount
-from keyloom.jobs.puts import IS_VALID, PUT_ORDER, quarantine_invalid, valid_puts, winning_puts
-from keyloom.operators.latest import latest_per_key
+from keyloom.jobs.puts import PUT_ORDER, quarantine_invalid, valid_puts, winning_puts
 from keyloom.plugins import converter_named, filter_named
+from keyloom.sizing import narrowed_to
 from keyloom.sources.endpoints import TableSink, TableSource
 from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import DEFAULT_SEGMENTS, Mark
@@ -22,23 +25,45 @@ from keyloom.workspace import scratch_copy, write_once
 
 
 def apply_puts(puts: DataFrame, pages: KeyedTable, quarantine: KeyedTable, runner: Runner) -> StreamingQuery:
-    """Upsert writes as they arrive. The state holds each key's winner, so a late write cannot undo a newer one."""
-    # An invalid write competes with nothing but its own retries.
-    contests = puts.withColumn("invalid_id", F.expr(f"if({IS_VALID}, NULL, put_id)"))
+    """Upsert writes as they arrive. A late write cannot undo a newer one."""
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        with scratch_copy(batch) as winners:
-            quarantine_invalid(winners, quarantine)
-            pages.upsert(valid_puts(winners), distinct=True, mark=mark)
+        quarantine_invalid(batch, quarantine)
+        with _newest_so_far(batch, pages, runner, mark) as winners:
+            pages.upsert(winners, distinct=True, mark=mark)
 
-    return runner.start(latest_per_key(contests, ["entry_key", "invalid_id"], PUT_ORDER), apply)
+    return runner.start(puts, apply)
 
 
 def count_live_categories(puts: DataFrame, pages: KeyedTable, counts: KeyedTable, runner: Runner) -> StreamingQuery:
     """Upsert writes into ``pages`` and keep ``counts``, which is first filled if it is absent, in step with them."""
     if not counts.exists() or counts.version().number == 0:
         PAGE_CATEGORY_COUNT.run(TableSource(pages), TableSink(counts, "count_to_record"))
-    return runner.start(winning_puts(puts), lambda winners, mark: upsert_and_recount(winners, pages, counts, mark))
+
+    def apply(batch: DataFrame, mark: Mark) -> None:
+        with _newest_so_far(batch, pages, runner, mark) as winners:
+            upsert_and_recount(winners, pages, counts, mark)
+
+    return runner.start(puts, apply)
+
+
+@contextmanager
+def _newest_so_far(batch: DataFrame, pages: KeyedTable, runner: Runner, mark: Mark) -> Iterator[DataFrame]:
+    """The writes of ``batch`` that beat all earlier ones to their keys.
+
+    All that the stream remembers of a key is the time and id of its last write, in a keyed table beside the checkpoint.
+    That table advances only once the block has ended, so a batch that is replayed finds the same winners.
+    """
+    segments = pages.version().segments if pages.exists() else pages.initial_segments
+    stamps, stamp = KeyedTable(pages.spark, f"{runner.checkpoint}/last-writes", segments), F.struct(*PUT_ORDER)
+    winners = winning_puts(batch)
+    if stamps.exists():
+        keys = valid_puts(batch).select("key")
+        earlier = narrowed_to(stamps.scan_around(keys).selectExpr("key", "value AS stamp"), keys, ["key"])
+        winners = winners.join(earlier, "key", "left").where(F.col("stamp").isNull() | (stamp > F.col("stamp")))
+    with scratch_copy(winners.drop("stamp")) as stored:
+        yield stored
+        stamps.upsert(stored.select(key_value("key", stamp)), distinct=True, mark=mark)
 
 
 def feed(

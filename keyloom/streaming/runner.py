@@ -40,7 +40,7 @@ class Runner:
     state_partitions: int | None = None
 
     def start(self, changes: DataFrame, apply: Callable[[DataFrame, Mark], None]) -> StreamingQuery:
-        """Call ``apply`` with the changed rows of every batch, which it must compute exactly once.
+        """Call ``apply`` with the changed rows of every batch. If they come from state, it must compute them once.
 
         After a stop the last batch is replayed with the same rows and the same mark.
         """
