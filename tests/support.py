@@ -11,7 +11,7 @@ from keyloom.queries.dataset import PAGE
 PAGE_TYPES = ("bigint", PAGE)
 COUNT_TYPES = ("string", "bigint")
 
-# Made up for the tests.
+# The hosts are made up for the tests.
 SIX_PAGES = {
     1: ("http://www.compilers.example.org", "software", 1000),
     2: ("http://www.films.example.com", "streaming", 100),

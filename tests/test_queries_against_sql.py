@@ -2,14 +2,14 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pytest
 
 from keyloom.queries.catalog import ready_made_queries, sql_of
 from keyloom.queries.dataset import SCHEMAS
-from tests.odd_data import odd_tables, write_folder
+from tests.odd_data import PAGES, odd_tables, write_folder
 
 QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES.names() if sql_of(QUERIES.get(name))]
@@ -17,9 +17,11 @@ STATED = [name for name in QUERIES.names() if sql_of(QUERIES.get(name))]
 
 @pytest.fixture(scope="module")
 def datasets(spark, strained, sample_folder, tmp_path_factory):
+    odd, export_moment = odd_tables(), datetime(2024, 3, 8, tzinfo=timezone.utc)
+    odd["page_puts"] += [(900 + n, export_moment + timedelta(microseconds=n), 20 + n, PAGES[n]) for n in (-1, 0, 1)]
     return {
         "sample": (spark, sample_folder),
-        "odd": (strained, write_folder(tmp_path_factory.mktemp("odd"), odd_tables())),
+        "odd": (strained, write_folder(tmp_path_factory.mktemp("odd"), odd)),
         "empty": (spark, write_folder(tmp_path_factory.mktemp("empty"), {})),
     }
 
