@@ -39,12 +39,14 @@ def with_findings(
 
     ``findings`` has at most one row per row key. New columns replace those of the same name.
     """
-    name = unused_name(docs, "finding")
+    name, variant = unused_name(docs, "finding"), unused_name(docs, "variant")
     # Findings grow with the corpus, so they are never broadcast, and the plan is the same at every size.
     packed = findings.select(F.struct(*findings.columns).alias(name)).hint("merge")
     found = F.col(name)
-    same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64(whole_text()) == found["variant"])
-    return docs.join(packed, same_row, "left").withColumns(dict(columns(found))).drop(name)
+    # With the key computed before the join, a text is shuffled only if the result needs it.
+    keyed = docs.withColumn(variant, F.xxhash64(whole_text()))
+    same_row = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(variant) == found["variant"])
+    return keyed.join(packed, same_row, "left").withColumns(dict(columns(found))).drop(name, variant)
 
 
 def on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
