@@ -56,7 +56,7 @@ def byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
+def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where runs of the given sizes begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

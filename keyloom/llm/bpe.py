@@ -13,7 +13,7 @@ import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +22,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import bounds_of, per_slice, value_offsets
-from keyloom.llm.corpus import whole_text
+from keyloom.llm.batches import bounds_of, per_slice, slices, value_offsets
+from keyloom.llm.corpus import unused_name, whole_text
 
 # The usual pre-tokeniser of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# A task forgets the pieces, or the token pairs, that it has worked out once it holds this many.
-CACHE_ENTRIES = 400_000
+# A task forgets the token pairs that it has judged once it holds this many.
+CACHE_ENTRIES = 300_000
 # The more pieces are sorted together, the longer the prefixes that neighbours share.
-ENCODING_SLICE_BYTES = 3 << 20
+ENCODING_SLICE_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -90,7 +90,7 @@ class PrefixTable:
         self._last: list[int] = []
 
     def append(self, more: bytes) -> None:
-        """Add bytes, at a cost that does not depend on what is already there."""
+        """Add bytes. Only their own entries are computed."""
         rank_of, last, apart = self._vocabulary.ranks.get, self._last, self._apart
         if len(apart) > CACHE_ENTRIES:
             apart.clear()
@@ -135,18 +135,17 @@ class PrefixTable:
 
 
 class _Encoder:
-    """One task's state: the pieces seen lately and a prefix table that walks through the new ones in sorted order."""
+    """Encodes the distinct pieces of some texts in sorted order, so that each reuses the prefixes of the one before."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         self._tokens = vocabulary.tokens
         self._split = regex.compile(pattern).findall
         self._table = PrefixTable(vocabulary)
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = self._packed_ids([self._split(text, concurrent=False) for text in texts.to_pylist()])
-        bounds = bounds_of(np.array([len(ids) // 4 for ids in packed]))
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        pieces = [pa.array(self._split(text.as_py(), concurrent=False), pa.string()) for text in texts]
+        by_piece = self._ids(pa.concat_arrays(pieces))
+        return pa.ListArray.from_arrays(by_piece.offsets.take(bounds_of(list(map(len, pieces)))), by_piece.values)
 
     def update(self, text: str, ids: Sequence[int], new_text: str) -> list[int]:
         old, new = self._split(text), self._split(new_text)
@@ -154,16 +153,19 @@ class _Encoder:
         after = len(os.path.commonprefix([old[before:][::-1], new[before:][::-1]]))
         starts = [0, *accumulate(len(self._tokens[token]) for token in ids)]
         head, tail = (bisect_left(starts, len("".join(old[:count]).encode())) for count in (before, len(old) - after))
-        return [*ids[:head], *array("i", self._packed_ids([new[before : len(new) - after]])[0]), *ids[tail:]]
+        changed = self._ids(pa.array(new[before : len(new) - after], pa.string()))
+        return [*ids[:head], *changed.values.to_pylist(), *ids[tail:]]
 
-    def _packed_ids(self, texts: list[list[str]]) -> list[bytes]:
-        known, table = self._known, self._table
-        if len(known) > CACHE_ENTRIES:
-            known.clear()
-        for piece in sorted(set(chain.from_iterable(texts)).difference(known)):
-            table.change_to(piece.encode())
-            known[piece] = table.ids().tobytes()
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """A list of token ids for each piece."""
+        numbered = pieces.cast(pa.binary()).dictionary_encode()
+        order, ids, ends = pc.sort_indices(numbered.dictionary), array("i"), array("i", [0])
+        for piece in numbered.dictionary.take(order).to_numpy(zero_copy_only=False):
+            self._table.change_to(piece)
+            ids += self._table.ids()
+            ends.append(len(ids))
+        in_order = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        return in_order.take(pc.sort_indices(order)).take(numbered.indices)
 
 
 class BytePairCodec:
@@ -197,12 +199,19 @@ class BytePairCodec:
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; none for null. A null or unknown id in the list makes the result null."""
         state = self._state
+        decode = per_slice(lambda: _decoder(state.value["tokens"]), "binary")
+        return decode(F.coalesce(ids, F.array().cast("array<int>")))
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``token_ids`` of ``text`` and what they are ``decoded`` to, from a single Python worker."""
+        state, new_encoder = self._state, self._encoders()
 
         def start_task() -> Callable[[pa.Array], pa.Array]:
-            tokens = pa.array([*state.value["tokens"], None], pa.binary())
-            return lambda lists: _decoded(lists, tokens)
+            encode, decode = new_encoder().encode, _decoder(state.value["tokens"])
+            return lambda texts: pc.make_struct(ids := encode(texts), decode(ids), field_names=["token_ids", "decoded"])
 
-        return per_slice(start_task, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
+        both_ways = per_slice(start_task, "token_ids array<int>, decoded binary", ENCODING_SLICE_BYTES)
+        return both_ways(F.coalesce(text, F.lit("")))
 
     def _encoders(self) -> Callable[[], _Encoder]:
         state, pattern = self._state, self._pattern
@@ -216,18 +225,24 @@ class BytePairCodec:
 
 
 def tokenise(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Every row of ``docs`` with ``token_ids`` and ``n_tokens``, without a shuffle.
+    """Every row of ``docs`` with ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
 
-    Each row is handled by itself, whatever its id and however often it is repeated. A null or empty text has no
-    tokens, and time is linear in the length of a text even if it is one word. Other columns pass through unless they
-    have one of the two new names. An empty table gives an empty result.
+    Each row is handled by itself, whatever its id and however often it is repeated, and nothing is shuffled. A null or
+    empty text has no tokens, and time is linear in the length of a text even if it is one word. Other columns pass
+    through unless they have one of the three new names. An empty table gives an empty result.
     """
-    encoded = docs.withColumn("token_ids", codec.encode(whole_text()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    name = unused_name(docs, "coded")
+    ids, is_same = F.col(name)["token_ids"], F.col(name)["decoded"] == whole_text().cast("binary")
+    results = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "round_trip": is_same}
+    return docs.withColumn(name, codec.round_trip(whole_text())).withColumns(results).drop(name)
+
+
+def _decoder(tokens: Sequence[bytes | None]) -> Callable[[pa.Array], pa.Array]:
+    by_id, unknown = pa.array([*tokens, None], pa.binary()), len(tokens)
 
+    def decode_slice(lists: pa.Array) -> pa.Array:
+        ids, bounds = lists.flatten().fill_null(unknown).to_numpy(), value_offsets(lists)
+        pieces = by_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], pieces), b"")
 
-def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
-    pieces = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    bounds = value_offsets(lists)
-    return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], pieces), b"")
+    return lambda lists: pa.concat_arrays(list(map(decode_slice, slices(lists))))

@@ -6,14 +6,14 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import per_slice
-from keyloom.llm.bpe import BytePairCodec, Vocabulary, tokenise
+from keyloom.llm.bpe import BytePairCodec, Vocabulary
 from keyloom.llm.corpus import whole_text
 from keyloom.llm.decontamination import mark_contaminated
 from keyloom.llm.exact_dedup import mark_exact_duplicates
@@ -50,13 +50,9 @@ def pii_sanitisation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the bytes that they decode to."""
-    codec = BytePairCodec(spark, Vocabulary.read())
-    return tokenise(read_table(spark, sf_dir, "documents"), codec).select(
-        "doc_id",
-        "n_tokens",
-        per_slice(lambda: _id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    coded = BytePairCodec(spark, Vocabulary.read()).round_trip(whole_text())
+    digests = F.arrow_udf(_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string").asNondeterministic()
+    return read_table(spark, sf_dir, "documents").withColumn("of", digests(coded)).select("doc_id", "of.*")
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,5 +123,9 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lists, decoded in map(pa.StructArray.flatten, batches):
+        of_ids = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+        of_bytes = [sha256(data.as_buffer()).hexdigest() for data in decoded]
+        counts = lists.value_lengths().cast(pa.int64())
+        yield pa.StructArray.from_arrays([counts, of_ids, of_bytes], ["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -64,7 +64,7 @@ def test_odd_rows_encode_like_the_library_and_decode_again(strained, vocabulary,
     assert len(found) == len(rows)
     for row, ids in zip(found, expected):
         assert (row.token_ids, row.n_tokens, row.other) == (ids, len(ids), "mine")
-        assert row.decoded == (row.text or "").encode()
+        assert row.round_trip and row.decoded == (row.text or "").encode()
 
 
 def test_an_update_equals_encoding_anew(spark, vocabulary):
@@ -74,9 +74,11 @@ def test_an_update_equals_encoding_anew(spark, vocabulary):
         start, end = sorted(choose.choice([len(text), choose.randint(0, len(text))]) for _ in range(2))
         rows.append((text, encode(text), text[:start] + mixed_text(choose, 2) + text[end:]))
     rows += [(None, None, "new"), ("unknown ids", None, "unknown ids!"), ("gone", encode("gone"), None)]
-    update = BytePairCodec(spark, vocabulary).update(F.col("text"), F.col("ids"), F.col("new"))
-    for new, ids in frame(spark, rows, "text string, ids array<int>, new string").select("new", update).collect():
-        assert ids == encode(new or "")
+    codec = BytePairCodec(spark, vocabulary)
+    update = codec.update(F.col("text"), F.col("ids"), F.col("new"))
+    edits = frame(spark, rows, "text string, ids array<int>, new string")
+    for new, updated, anew in edits.select("new", update, codec.encode(F.col("new"))).collect():
+        assert updated == anew == encode(new or "")
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):

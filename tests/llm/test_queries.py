@@ -67,7 +67,8 @@ def test_bpe_round_trip(spark, sample_folder, tokenizer_folder, texts):
     for doc_id, text in texts.items():
         ids = encode(text)
         expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode())))
-    assert sorted(queries.bpe_round_trip(spark, sample_folder).collect()) == sorted(expected)
+    result = queries.bpe_round_trip(spark, sample_folder)
+    assert sorted(result.collect()) == sorted(expected) and physical_plan(result).count("ArrowEvalPython") == 1
 
 
 def test_benchmark_decontamination(natively, sample_folder, texts):
