@@ -45,10 +45,10 @@ TAG_HINTS = {
 WORD_HINTS = {
     "content_word": "article articlebody content entry main post story prose",
     "navigation_word": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager skip toolbar",
-    "header_word": "header masthead topbar logo banner",
+    "header_word": "header masthead topbar logo",
     "footer_word": "footer foot copyright legal colophon contentinfo",
     "sidebar_word": "sidebar side aside widget related recommended popular trending complementary share social tags",
-    "advert_word": "ad ads advert adverts advertisement advertising sponsor sponsored promo adsense",
+    "advert_word": "ad ads advert adverts advertisement advertising sponsor sponsored promo adsense banner",
     "notice_word": "cookie cookies consent gdpr notice alert modal popup newsletter subscribe signup login search",
     "comment_word": "comment comments reply replies respond responses discussion disqus",
 }
@@ -136,8 +136,16 @@ class Dom:
         landmarks_inside = sum(below(has[hint]) - has[hint] for hint in landmarks)
         is_part = (chars < chars[roots]) & ((page_share < 0.5) | (landmarks_inside == 0))
         inherited = {hint: above(has[hint] * (is_part | (hint in (*landmarks, "comment_word")))) for hint in HINTS}
+        # The text that a node holds directly or in its children. An article's container usually has the most.
+        plain = own_chars - of_leaves(self.link_chars.values())
+        near_text = np.bincount(parents, plain, count) / 2 + np.bincount(parents[parents], plain, count)
+        page_best = np.repeat(np.maximum.reduceat(near_text, self.roots), np.diff([*self.roots, count]))
+        is_titled = (below(has["headline_tag"]) > 0) & (below(plain) > below(plain * inherited["headline_tag"]))
+        in_title_container = above(is_titled & (below(is_titled) == 1))
         columns = [
             *inherited.values(),
+            *(above(near_text == page_best), in_title_container, below(in_title_container * own_chars)),
+            *(near_text[ancestor] / np.maximum(page_best, 1) for ancestor in (nodes, parents, parents[parents])),
             sum(inherited[hint] for hint in HINTS if hint.startswith(BOILERPLATE)),
             *(below(has[hint]) for hint in landmarks),
             *(below(has[hint])[parents] for hint in landmarks),
@@ -179,8 +187,6 @@ class _Reader:
             tag = tag.lower()
             if tag in INLINE:
                 self._in_link = not is_end if tag == "a" else self._in_link
-            elif tag == "br":
-                self._run.append(" ")
             elif is_end:
                 self._end_element(tag)
             elif tag not in _OPAQUE_ENDS:

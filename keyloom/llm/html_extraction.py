@@ -28,7 +28,7 @@ MAX_TRAINING_PAGES = 600
 def extract_main_text(pages: DataFrame, model: Forest | None = None) -> DataFrame:
     """Every row of ``pages`` with the main ``text`` of its ``html`` and that text's ``n_chars``. Nothing is shuffled.
 
-    Character references are decoded, white space and ``<br>`` inside a block become one space, and the trimmed blocks
+    Character references are decoded, white space inside a block becomes one space, ``<br>`` ends a block, and blocks
     are joined by LF in page order. Pages of any size or depth are read whole, and broken markup is tolerated. A null or
     empty page, or one without main text, gives the empty text. Each row is handled by itself, however often it is
     repeated. Other columns pass through unless they have one of the two new names. An empty table gives an empty

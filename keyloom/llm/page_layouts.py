@@ -35,15 +35,17 @@ class _Page:
     def __init__(self, chance: random.Random):
         self.main_blocks: list[str] = []
         self._chance = chance
-        self._style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "nameless"])
+        self._style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "nameless", "nameless"])
 
     def html(self) -> str:
         top = self._some(self._notice, self._header, self._header, self._menu, self._advert)
         column = self._some(self._menu, self._advert, share=0.15) + self._article()
         column += self._some(self._sidebar, self._advert, self._comments, self._form, share=0.3)
         column = self._part("main", column) if self._maybe(0.5) else column
-        middle = self._wrapped(self._some(self._sidebar, share=0.2) + column + self._some(self._sidebar))
-        body = self._wrapped(top + middle + self._some(self._advert, self._footer, self._notice, share=0.5))
+        columns = [self._some(self._sidebar, share=0.2), column, self._some(self._sidebar)]
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._maybe(0.1) else "".join(columns)
+        bottom = self._some(self._advert, self._footer, self._notice, share=0.5)
+        body = self._wrapped(top + self._wrapped(middle) + bottom)
         body = f"<form>{body}</form>" if self._maybe(0.04) else body
         return f"<html><body{self._named(WRAPPERS) if self._maybe(0.3) else ''}>{body}</body></html>"
 
@@ -52,7 +54,8 @@ class _Page:
         if headline and self._maybe(0.2):
             around = self._chance.choice(["<header>{}</header>", '<div class="entry-header">{}</div>'])
             headline = around.format(headline)
-        blocks = [self._block() for _ in range(self._chance.choice([1, 2, 3, 5, 8, 12, 20]))]
+        block = self._bare_line if self._maybe(0.1) else self._block
+        blocks = [block() for _ in range(self._chance.choice([1, 2, 3, 5, 8, 12, 20]))]
         if self._style != "nameless":
             interruption = self._some(self._advert, self._sidebar, self._notice, self._form, self._hidden, share=0.15)
             blocks.insert(self._chance.randint(0, len(blocks)), interruption)
@@ -76,6 +79,10 @@ class _Page:
         ]
         return self._chance.choices(kinds, [24, 3, 2, 2, 1, 1, 1])[0]()
 
+    def _bare_line(self) -> str:
+        self.main_blocks.append(self._prose(self._chance.choice([3, 20, 60, 150])))
+        return f"{self.main_blocks[-1]}<br>"
+
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
         if self._maybe(0.2):

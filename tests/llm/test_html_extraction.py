@@ -40,7 +40,7 @@ def pages(spark, rows):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p> a \n\t b<b>c</b> <i>d</i><br>e<p><b>f<br><p>g", ["a bc d e", "f", "g"]),
+        ("<p> a \n\t b<b>c</b> <i>d</i><br>e<p><b>f<br><p>g", ["a bc d", "e", "f", "g"]),
         ("<div>a<p>b</p>c<hr>d</span></i></section></div>", ["a", "b", "c", "d"]),
         ("&amp;lt; &lt;p&gt; &#233;&#x1F600; &copy &nosuch; 1 < 2", ["&lt; <p> é😀 © &nosuch; 1 < 2"]),
         (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"]),
