@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from keyloom.llm import queries
+from keyloom.llm.__main__ import main
 from keyloom.llm.bpe import Vocabulary
 from keyloom.llm.jaccard import Similarity
 from tests.llm import test_bpe, test_jaccard, test_pii
@@ -131,3 +132,8 @@ def test_exact_dedup(natively, sample_folder):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
         assert sorted(natively(queries.exact_dedup)) == sorted(database.sql(queries.EXACT_DEDUP_SQL).fetchall())
+
+
+def test_the_command_line_writes_a_result(spark, sample_folder, tmp_path, texts):
+    main(["license_scan", sample_folder, f"{tmp_path}/out"], spark)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)
