@@ -92,7 +92,8 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = nodes.select("node", "size", F.coalesce("component", "node").alias("component"))
     placed = stored(lookup_join(rows.drop("bytes"), nodes, ["node"]).drop("node"))
     own = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *ROW_KEY)
-    joined = lookup_join(placed, placed.groupBy("component").agg(F.min(own).alias("first")), ["component"])
+    firsts = stored(placed.groupBy("component").agg(F.min(own).alias("first")))
+    joined = lookup_join(placed, firsts, ["component"])
     return joined.withColumn("first", F.when(F.col("size") > 0, F.col("first")).otherwise(own)).drop("component")
 
 
