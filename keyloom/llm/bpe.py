@@ -28,7 +28,7 @@ from keyloom.llm.corpus import unused_name, whole_text
 # The usual pre-tokeniser of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# A task forgets the token pairs that it has judged once it holds this many.
+# A task forgets the token pairs that it has checked once it holds this many.
 CACHE_ENTRIES = 300_000
 # The more pieces are sorted together, the longer the prefixes that neighbours share.
 ENCODING_SLICE_BYTES = 4 << 20

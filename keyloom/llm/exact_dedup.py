@@ -28,15 +28,15 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
     Texts are compared byte for byte at any length, and a null text equals the empty one. A null id loses against any
     other; a group with only null ids has a null ``keep_id`` and is kept. Rows that repeat both id and text each count
-    towards ``group_size`` and share one verdict. Other columns pass through unless they have one of the three new
+    towards ``group_size`` and share one result. Other columns pass through unless they have one of the three new
     names. An empty table gives an empty result.
     """
     identities = text_identities(docs, block_bytes)
     groups = identities.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("size"))
-    verdicts = lookup_join(identities, stored(groups), ["level", "name"]).select(*ROW_KEY, "keep_id", "size")
+    outcomes = lookup_join(identities, stored(groups), ["level", "name"]).select(*ROW_KEY, "keep_id", "size")
     return with_findings(
         docs,
-        verdicts,
+        outcomes,
         lambda group: {
             "keep_id": group["keep_id"],
             "group_size": group["size"],

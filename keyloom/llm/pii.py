@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, let, stored, whole_text, with_findings
+from keyloom.operators.skew import lookup_join
 
 # Possessive and anchored at the start of a run, so that matching takes linear time and constant stack.
 PATTERNS = {
@@ -119,15 +120,16 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePol
         return F.explode(let(terms, lambda every: F.array_union(every, F.transform(every, stem)))).alias("term")
 
     holders = mentions.select(*ROW_KEY, "copies", "entity").distinct().groupBy("entity")
-    entities = holders.agg(F.sum("copies").alias("with_entity"))
+    entities = stored(holders.agg(F.sum("copies").alias("with_entity")))
     nearby = mentions.select(*ROW_KEY, "copies", "entity", terms_and_stems(F.col("context"))).distinct()
     together = nearby.groupBy("entity", "term", "variant").agg(F.sum("copies").alias("copies"))
     together = together.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    together = stored(together.where(F.col("texts") >= policy.min_texts).join(entities, "entity"))
+    together = stored(together.where(F.col("texts") >= policy.min_texts))
 
     wanted = stored(together.select("term").distinct())
     occurrences = join_stored(texts.select(terms_and_stems(_terms_of(F.col("text")))), wanted, "term")
-    counted = together.join(occurrences.groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    frequencies = stored(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
+    counted = lookup_join(lookup_join(together, entities, ["entity"]), frequencies, ["term"], skewed_like=together)
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     disclosure = F.try_divide(F.log(F.col("with_both") / F.col("with_term")) + information, information)
@@ -136,9 +138,9 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePol
 
     term = F.col("term")
     risky_stems = risky.where(term.endswith("*")).select(term.alias("stem"), F.lit(True).alias("stem_is_risky"))
-    judged = risky.where(~term.endswith("*")).withColumn("stem", stem(term)).join(risky_stems, "stem", "left")
+    stemmed = risky.where(~term.endswith("*")).withColumn("stem", stem(term)).join(risky_stems, "stem", "left")
     can_generalise = F.col("stem_is_risky").isNull() & (F.length(term) > policy.stem_chars)
-    return judged.select(term, "disclosure", F.when(can_generalise, F.col("stem")).otherwise(REMOVED).alias("instead"))
+    return stemmed.select(term, "disclosure", F.when(can_generalise, F.col("stem")).otherwise(REMOVED).alias("instead"))
 
 
 def _terms_of(text: Column) -> Column:
