@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit keyed-table jobs."""
+"""A Spark session with the settings that suit keyed-table jobs, and ways to run single steps apart from the rest."""
 
 from __future__ import annotations
 

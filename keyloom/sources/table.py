@@ -34,8 +34,8 @@ MAX_FILES_PER_TASK = 16
 # Scans broadcast the keys of the batches that lie over the first. A write that takes those keys beyond this many bytes
 # of memory merges all batches into one.
 OVERLAY_BYTES_SETTING, DEFAULT_OVERLAY_BYTES = "spark.keyloom.maxOverlayBytes", 256 << 20
-# What a held key takes besides its text, and a bound on what all keys take for each byte of their Parquet files.
-BYTES_PER_HELD_KEY, MOST_HELD_PER_STORED_BYTE = 48, 32
+# What a held key takes besides its text. Keys are measured unless their files are this many times below the limit.
+BYTES_PER_HELD_KEY, UNMEASURED_MARGIN = 48, 32
 READ_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 # The batch folders that this process made, with the thread that wrote each. No other folder is ever removed.
@@ -227,7 +227,7 @@ class KeyedTable:
         batches = self.version().batches
         if len(batches) > 1 or not all(batch.distinct for batch in batches):
             self.compact()
-        # Judged before the version is read: what another living thread wrote may be about to be published.
+        # Decided before the version is read: what another living thread wrote may be about to be published.
         me, written = threading.current_thread(), dict(_written_folders)
         settled = {folder for folder, writer in written.items() if writer is me or not writer.is_alive()}
         version = self.version()
@@ -289,7 +289,7 @@ class KeyedTable:
     def _keys_fit(self, version: Version, batches: Sequence[Batch]) -> bool:
         """Whether the keys of ``batches`` may be broadcast. Unless their files are tiny, the keys are measured."""
         limit = int(self.spark.conf.get(OVERLAY_BYTES_SETTING, str(DEFAULT_OVERLAY_BYTES)))
-        if sum(batch.size for batch in batches) * MOST_HELD_PER_STORED_BYTE <= limit:
+        if sum(batch.size for batch in batches) * UNMEASURED_MARGIN <= limit:
             return True
         held = F.sum(F.octet_length(F.col("key").cast("string")) + BYTES_PER_HELD_KEY)
         return (self._read(version, batches).agg(held).first()[0] or 0) <= limit
