@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from keyloom.errors import OutputExists
-from keyloom.files import HadoopFiles
+from keyloom.files import ArrowFiles, HadoopFiles
 from keyloom.functions.entries import key_value
 from keyloom.functions.segments import segment_of, segments_of_array
 from keyloom.functions.sums import sum_fields
@@ -57,7 +57,9 @@ class KeyedTable:
         self.initial_segments = segments
         self._files = HadoopFiles(spark, path)
         self.path = self._files.qualify(path)
-        self._log = VersionLog(self._files, self.path)
+        # On a mounted file system, Hadoop starts a process for every file and folder that it makes.
+        mounted = ArrowFiles(self.path) if self.path.startswith("file:") else None
+        self._log = VersionLog(mounted, mounted.root) if mounted else VersionLog(self._files, self.path)
 
     def exists(self) -> bool:
         return self._log.exists()
@@ -316,10 +318,9 @@ class KeyedTable:
         name = uuid.uuid4().hex
         folder = batch_folder(self.path, name)
         _written_folders[folder] = threading.current_thread()
-        if segments == 1:
-            rows.drop("segment").write.parquet(f"{folder}/segment=0")
-        else:
-            rows.write.partitionBy("segment").parquet(folder)
+        # The version that lists the batch says that it is complete, so it needs no marker file.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy("segment").parquet(folder)
         return Batch(name, self._files.size(folder))
 
     def _append(self, entries: DataFrame, seen: Version, marks: Sequence[Mark | None], read_table: bool) -> bool:
