@@ -81,8 +81,9 @@ def fit_quality(
     rows, good = np.column_stack([table[name].to_numpy() for name in STATISTICS]), table["label"].to_numpy()
 
     forest = fit_forest(rows, good, trees=30, depth=3, rate=0.2, feature_share=0.4)
-    candidates = sorted({_tightest(path) for path in forest.paths()}, key=lambda rule: (len(rule), rule))
-    # Of rules that pick the same rows, or just the others, the shortest stands for all.
+    # Of rules that pick the same rows, or just the others, the shortest and then the clearest stands for all.
+    paths = {_tightest(path) for path in forest.paths()}
+    candidates = sorted(paths, key=lambda rule: (len(rule), -_clearance(rule, rows), rule))
     distinct: dict[bytes, tuple[tuple[Condition, ...], np.ndarray]] = {}
     for rule in candidates:
         fires = np.all([(rows[:, feature] > cut) == above for feature, cut, above in rule], axis=0)
@@ -147,3 +148,8 @@ def _tightest(path: list[Condition]) -> tuple[Condition, ...]:
     """A later condition on the same side of a feature implies the earlier one."""
     cuts = {(feature, above): cut for feature, cut, above in path}
     return tuple(sorted((feature, cut, above) for (feature, above), cut in cuts.items()))
+
+
+def _clearance(rule: tuple[Condition, ...], rows: np.ndarray) -> float:
+    """How close, in standard deviations, any row comes to one of the rule's thresholds."""
+    return min(np.abs(rows[:, feature] - cut).min() / rows[:, feature].std() for feature, cut, _ in rule)
