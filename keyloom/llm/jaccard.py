@@ -89,7 +89,8 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = _classes(sets.where("shared IS NOT NULL"), similarity)
 
     nodes = sets.select("node", "size").join(classes, "node", "left")
-    nodes = nodes.select("node", "size", F.coalesce("component", "node").alias("component"))
+    # Spark can split a skewed join only if neither side is already partitioned, so the lookups are stored first.
+    nodes = stored(nodes.select("node", "size", F.coalesce("component", "node").alias("component")))
     placed = stored(lookup_join(rows.drop("bytes"), nodes, ["node"]).drop("node"))
     own = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *ROW_KEY)
     firsts = stored(placed.groupBy("component").agg(F.min(own).alias("first")))
