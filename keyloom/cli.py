@@ -43,6 +43,7 @@ from keyloom.sources.table import KeyedTable
 from keyloom.sources.versions import DEFAULT_SEGMENTS
 from keyloom.streaming import counts
 from keyloom.streaming.runner import Runner, arriving_lines
+from keyloom.workspace import scratch_scope
 
 Command = Callable[[SparkSession, Namespace], None]
 Argument = tuple[str, dict[str, Any]]
@@ -358,7 +359,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("keyloom").setLevel(logging.INFO)
     try:
-        options.command(spark or build_session(), options)
+        with scratch_scope():
+            options.command(spark or build_session(), options)
     except (KeyloomError, PySparkException) as error:
         print(f"keyloom: {error}", file=sys.stderr)
         return 1

@@ -6,7 +6,8 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUBFOLDER = "keyloom"
 
 Outcome = TypeVar("Outcome")
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{SUBFOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` that lasts as long as the innermost :func:`scratch_scope`, or for good outside any."""
+    folder, removals = new_folder(spark, purpose), _removals.get()
+    if removals is not None:
+        removals.callback(HadoopFiles(spark, folder).remove, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the intermediate Parquet that this thread stored within it, and nothing else.
+
+    DataFrames made in the block may read those files, so results have to be written or collected inside it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The cheapest way to reuse an aggregated result."""
     shared_folder(rows.sparkSession)
@@ -80,8 +101,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored_copy(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once into Parquet files in the shared folder."""
-    return _copy(rows, new_folder(rows.sparkSession, "rows"))
+    """``rows``, computed once into Parquet files in a :func:`scratch_folder`."""
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
