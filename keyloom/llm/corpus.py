@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.skew import SALT, HotKeys
 from keyloom.session import run_with
-from keyloom.workspace import new_folder
+from keyloom.workspace import scratch_folder, scratch_scope
 
 # Together these identify a row, also where ids are null or repeated. Rows that agree in id and text share a key.
 ROW_KEY = ["doc_id", "variant"]
@@ -68,13 +68,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where no lost executor can take them away.
+    """Compute ``rows`` once into the shared folder, where no lost executor can take them away."""
+    return _written(rows, scratch_folder(rows.sparkSession, "corpus"))
 
-    Nothing will read the step's shuffle files again, so Spark is asked to free them at once.
-    """
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "corpus")
+
+def stored_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """The :func:`stored` result of ``step``. Whatever the step stored on its way there is removed."""
+    folder = scratch_folder(spark, "corpus")
+    with scratch_scope():
+        return _written(step(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Nothing will read the shuffle files of ``rows`` again, so Spark is asked to free them at once."""
     run_with(rows, {RELEASE_SHUFFLES_SETTING: "true"}).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def join_stored(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
