@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.bpe import BytePairCodec, Vocabulary, tokenise
-from keyloom.llm.corpus import on_texts, stored, whole_text
+from keyloom.llm.corpus import on_texts, stored_alone, whole_text
 from keyloom.llm.decontamination import mark_contaminated
 from keyloom.llm.jaccard import one_of_each_class
 from keyloom.llm.line_dedup import remove_repeated_lines
@@ -58,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table ``documents`` after all stages. Each stage reads the Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """The table ``documents`` after all stages. Each stage reads the Parquet that the one before it wrote.
+
+    Once a stage is written, its intermediate results and its predecessor's output are removed.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stored_alone(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
