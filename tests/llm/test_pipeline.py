@@ -1,10 +1,13 @@
 """The corpus is made up for the tests, and its junk is corrupted on purpose."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from keyloom.llm.corpus import stored
+from keyloom.workspace import SUBFOLDER, shared_folder
 from tests.llm.support import filler
 from tests.support import arrow_table
 
@@ -56,6 +59,19 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_a_run_keeps_only_what_the_next_stage_reads(spark, tmp_path, monkeypatch):
+    def stage(spark, docs, folder):
+        held.append(len(set(scratch.glob("*")) - before))
+        return stored(stored(docs.withColumn("doc_id", docs.doc_id + 1)))
+
+    scratch = Path(shared_folder(spark).removeprefix("file:"), SUBFOLDER)
+    before, held, folder = set(scratch.glob("*")), [], write_corpus(tmp_path, [(0, "text")], {})
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", stage)] * 3)
+    assert corpus_pipeline.run(spark, folder).first().doc_id == 3
+    assert (held, len(set(scratch.glob("*")) - before)) == ([0, 1, 1], 1)
+    assert pq.read_table(tmp_path / "documents.parquet")["doc_id"].to_pylist() == [0]
+
+
 @pytest.mark.parametrize("texts", [[], [(1, filler(1, 200_000))]], ids=["empty", "one long unlabelled text"])
 def test_a_run_on_next_to_nothing(spark, tmp_path, tokenizer_folder, texts):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}))
