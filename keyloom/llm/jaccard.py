@@ -6,7 +6,8 @@ position filters run on pairs of groups, and only what passes is expanded to mem
 
 Classes need enough links to connect them, not every link. So each set is first tried against the most central set
 that shares a prefix shingle with it, which gathers a flood of near copies into one star at linear cost. The full join
-then runs only between different stars, and no link that could change a class is lost.
+then runs only between different stars, and no link that could change a class is lost. For the links themselves,
+all of them, there is :func:`similarity_join`.
 """
 
 from __future__ import annotations
@@ -53,6 +54,17 @@ class Similarity:
         return -(-sizes * self.percent // 100)
 
 
+@dataclass(frozen=True)
+class JoinResult:
+    """The links between distinct texts, and which rows hold each text. Copies are never expanded into pairs."""
+
+    # Each pair once: ``text_id`` below ``other_text_id``, the smallest ``doc_id`` and ``other_doc_id`` that hold those
+    # texts, and their ``similarity``.
+    links: DataFrame
+    # Every row with its ``text_id`` and ``n_links``, the number of other rows that it links with, copies included.
+    members: DataFrame
+
+
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every row of ``docs`` with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -80,12 +92,40 @@ def one_of_each_class(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept.where(F.col(name) == 1).union(kept.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"])).drop(name)
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row key its ``copies``, the ``size`` of its set, and the key of the ``first`` row of its class."""
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+    """Every link among ``docs``. A family of near copies has quadratically many, so take classes where they will do.
+
+    Texts are compared as in :func:`mark_near_duplicates`, whole and at any length, and one without words has no links.
+    Each repeated row counts as a copy. A text that only null ids hold has a null id in its links. Other columns pass
+    through to ``members`` unless they have one of the two new names. An empty table gives empty results.
+    """
+    rows, sets = _rows_and_sets(docs, similarity)
+    texts = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")))
+    pairs = stored(_all_links(sets.where("shared IS NOT NULL"), similarity))
+    others = texts.toDF("other", "other_doc_id", "other_copies")
+    links = stored(lookup_join(lookup_join(pairs, texts, ["node"]), others, ["other"], skewed_like=pairs))
+
+    among_copies = texts.join(sets.where("size > 0"), "node", "left_semi").selectExpr("node", "copies - 1 AS links")
+    ends = among_copies.union(links.select("node", "other_copies")).union(links.select("other", "copies"))
+    counted = lookup_join(rows, stored(ends.groupBy("node").agg(F.sum("links").alias("links"))), ["node"], "left")
+    members = with_findings(
+        docs, counted, lambda found: {"text_id": F.hex(found["node"]), "n_links": F.zeroifnull(found["links"])}
+    )
+    ids = ["hex(node) AS text_id", "hex(other) AS other_text_id", "doc_id", "other_doc_id"]
+    return JoinResult(links.selectExpr(*ids, "similarity"), members)
+
+
+def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Per row key its ``copies`` and the ``node`` that stands for its text, and the ordered set of every node."""
     texts = keyed_texts(docs)
     rows = texts.groupBy(*ROW_KEY, digest(F.col("text")).alias("node"), F.octet_length("text").alias("bytes"))
     rows = stored(rows.agg(F.count("*").alias("copies")))
-    sets = stored(_ordered_sets(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
+    return rows, stored(_ordered_sets(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
+
+
+def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per row key its ``copies``, the ``size`` of its set, and the key of the ``first`` row of its class."""
+    rows, sets = _rows_and_sets(docs, similarity)
     classes = _classes(sets.where("shared IS NOT NULL"), similarity)
 
     nodes = sets.select("node", "size").join(classes, "node", "left")
@@ -145,14 +185,39 @@ def _ordered_sets(texts: DataFrame, total_bytes: int, similarity: Similarity) ->
     return map_with_census(texts, total_bytes, lambda part: shingle_sets(part, width), describe, schema)
 
 
-def _classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` for the ``sets`` that may have a partner."""
-    group = digest(F.concat_ws(",", "size", F.col("prefix").cast("array<string>")))
-    grouped = sets.withColumn("group", group)
-    members = stored(_with_stars(grouped, similarity))
+def _grouped(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("group", digest(F.concat_ws(",", "size", F.col("prefix").cast("array<string>"))))
 
+
+def _expanded(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``node`` of a pair's ``cell`` with each ``other`` one of its ``other_cell``."""
     cells = members.select("node", F.struct("group", "star").alias("cell"))
-    pairs = _cell_pairs(members, similarity).join(cells, "cell").join(cells.toDF("other", "other_cell"), "other_cell")
+    return cell_pairs.join(cells, "cell").join(cells.toDF("other", "other_cell"), "other_cell")
+
+
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``similarity`` of each ``node`` with every greater ``other`` one that it links with.
+
+    A group is dealt into tiles, which take the place of stars, so no task has to expand a large group by itself.
+    """
+    grouped = _grouped(sets).drop("shared", "centrality")
+    tiles = stored(grouped.groupBy("group").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles")))
+    tile = F.struct("group", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
+    members = stored(lookup_join(grouped, tiles, ["group"]).withColumn("star", tile))
+
+    between = _expanded(_cell_pairs(members, similarity), members)
+    between = between.select(F.least("node", "other"), F.greatest("node", "other"))
+    placed = members.select("star", "node")
+    within = placed.join(placed.toDF("star", "other"), "star").where("node < other").drop("star")
+    overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
+    links = _measured(within.union(between), sets).where(similarity.reached(overlap, size, other_size))
+    return links.select("node", "other", (overlap / (size + other_size - overlap)).alias("similarity"))
+
+
+def _classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``component`` for the ``sets`` that may have a partner."""
+    members = stored(_with_stars(_grouped(sets), similarity))
+    pairs = _expanded(_cell_pairs(members, similarity), members)
     links = _compared(pairs, sets, similarity).where("is_linked").select("cell.star", "other_cell.star")
     # The centre of one star may itself have joined another.
     centres = members.select(F.col("star").alias("node")).distinct()
@@ -221,8 +286,13 @@ def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``pairs`` with ``is_linked``: whether their sets, ``node`` and ``other``, are similar enough."""
+    is_linked = similarity.reached(F.col("overlap"), F.col("size"), F.col("other_size"))
+    return _measured(pairs, sets).select(*pairs.columns, is_linked.alias("is_linked"))
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the ``size``, ``other_size`` and ``overlap`` of their sets, ``node`` and ``other``."""
     contents = sets.select("node", "size", "shared")
     both = pairs.join(contents, "node").join(contents.toDF("other", "other_size", "other_shared"), "other")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
-    is_linked = similarity.reached(overlap, F.col("size"), F.col("other_size"))
-    return both.select(*pairs.columns, is_linked.alias("is_linked"))
+    return both.select(*pairs.columns, "size", "other_size", overlap.alias("overlap"))

@@ -5,18 +5,19 @@ from itertools import combinations
 import pytest
 
 from keyloom.llm import jaccard
-from keyloom.llm.jaccard import Similarity, mark_near_duplicates, one_of_each_class
+from keyloom.llm.jaccard import Similarity, mark_near_duplicates, one_of_each_class, similarity_join
 from tests.llm.support import documents, filler, in_order, rows_of
 
 RESULT = ("doc_id", "text", "n_shingles", "component_id")
 
 
-def by_brute_force(rows, similarity):
-    def shingles(text):
-        words, width = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()), similarity.shingle_words
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
+def shingles(text, similarity):
+    words, width = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()), similarity.shingle_words
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
+
 
-    sets, classes = [shingles(text) for _, text in rows], [{i} for i in range(len(rows))]
+def by_brute_force(rows, similarity):
+    sets, classes = [shingles(text, similarity) for _, text in rows], [{i} for i in range(len(rows))]
     for i, j in combinations(range(len(rows)), 2):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= similarity.percent * len(sets[i] | sets[j]):
             joined = classes[i] | classes[j]
@@ -86,6 +87,37 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id") == in_order([(2,), (4,), (5,), (6,), (None,)])
 
 
+def test_the_join_lists_and_counts_every_link(strained, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 4)
+    choose, similarity = random.Random(3), Similarity(1, 67)
+    texts = [" ".join(choose.sample("abcdefghij", choose.randint(1, 8))) for _ in range(200)]
+    rows = [*enumerate([*texts, None, "", " ", "A", "a b " * 50_000, "alone"])]
+    rows += [(None, "x y"), (7, "y x"), (7, "y x"), (300, "y x")]
+    sets = {text: shingles(text, similarity) for _, text in rows}
+    first_id = {text: min((n for n, own in rows if own == text and n is not None), default=None) for text in sets}
+
+    def is_linked(a, b):
+        return bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+
+    result = similarity_join(documents(strained, rows, extra="n_links node links"), similarity)
+    members = result.members.collect()
+    counts = [(n, text, sum(is_linked(text, other) for _, other in rows) - is_linked(text, text)) for n, text in rows]
+    assert in_order((row.doc_id, row.text, row.n_links) for row in members) == in_order(counts)
+    assert {(row.node, row.links) for row in members} == {("mine", "mine")}
+
+    named = sorted({row.text_id: row.text for row in members}.items())
+    assert in_order(map(tuple, result.links.collect())) == in_order(
+        (name, other_name, first_id[a], first_id[b], len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for (name, a), (other_name, b) in combinations(named, 2)
+        if is_linked(a, b)
+    )
+
+
+def test_the_join_of_an_empty_table(spark):
+    result = similarity_join(documents(spark, []))
+    assert result.links.collect() == result.members.collect() == []
+
+
 def test_an_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
