@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import Words, bounds_of, mix, owners, reduce_runs
 from keyloom.llm.corpus import ROW_KEY, digest, keyed_texts, stored, unused_name, with_findings
-from keyloom.llm.key_census import Block, map_with_census
+from keyloom.llm.key_census import Block, map_with_census, without_floods
 from keyloom.operators.components import connected_components
 from keyloom.operators.skew import lookup_join
 
@@ -120,7 +120,9 @@ def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     texts = keyed_texts(docs)
     rows = texts.groupBy(*ROW_KEY, digest(F.col("text")).alias("node"), F.octet_length("text").alias("bytes"))
     rows = stored(rows.agg(F.count("*").alias("copies")))
-    return rows, stored(_ordered_sets(texts, rows.agg(F.sum("bytes")).first()[0] or 0, similarity))
+    weights = rows.groupBy(F.col("node").alias("digest")).agg(F.sum(F.col("bytes") * F.col("copies")).alias("bytes"))
+    total_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
+    return rows, stored(_ordered_sets(without_floods(texts, weights), total_bytes, similarity))
 
 
 def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Similarity joins derive many keys from a text, and nearly all of them occur just once in the corpus. A row per key
 would shuffle many times the corpus. Here the texts are dealt into blocks, each block asks for the totals of its keys
-with one packed row per bucket of keys, and the answers meet the block again. A key travels once per block, so
-neither a frequent key nor a text with many copies can overload a task.
+with one packed row per bucket of keys, and the answers meet the block again. A key travels once per block, so a
+frequent one cannot overload a task. Copies of a text do meet in its block; :func:`without_floods` bounds them.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.llm.batches import bounds_of, slices
+from keyloom.llm.corpus import digest, join_stored, stored
 
 # The text in one block. There are as many buckets as blocks, so a bucket gets about as many keys as a block has.
 BLOCK_BYTES = 4 << 20
+# Copies of one text that together are larger than this are a flood.
+FLOOD_BYTES = 64 << 20
 _HALF = np.uint64(32)
 
 # From some texts, their 64-bit keys in a row and how many of them each text has.
@@ -43,6 +46,20 @@ class Block:
     holders: np.ndarray
 
 
+def without_floods(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """The column ``text`` with the same distinct values, of which every flood has just one row.
+
+    ``weights`` has the ``digest`` of each distinct text and the ``bytes`` of all its copies. Only floods are shuffled,
+    after each task has reduced them to one row.
+    """
+    floods = weights.where(F.col("bytes") > FLOOD_BYTES).select("digest")
+    if floods.isEmpty():
+        return texts.select("text")
+    keyed, floods = texts.select("text", digest(F.col("text")).alias("digest")), stored(floods)
+    once = stored(join_stored(keyed, floods, "digest", "left_semi").select("text").distinct())
+    return join_stored(keyed, floods, "digest", "left_anti").select("text").union(once)
+
+
 def map_with_census(
     texts: DataFrame, total_bytes: int, keys_of: KeysOf, columns_of: Callable[[Block], list], schema: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.batches import bounds_of, mix, reduce_runs, text_bytes
 from keyloom.llm.corpus import ROW_KEY, digest, keyed_texts, let, stored, whole_text, with_findings
 from keyloom.llm.edit_distance import within_edits
-from keyloom.llm.key_census import Block, map_with_census
+from keyloom.llm.key_census import Block, map_with_census, without_floods
 from keyloom.operators.skew import lookup_join
 
 MAX_EDITS = 2
@@ -44,9 +44,12 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
     lines = lines.where(F.length(F.substring("text", 1, min_chars)) == min_chars)
     place = F.struct(*ROW_KEY, "line_no").alias("place")
     seen = stored(lines.select(digest(F.col("text")).alias("line"), place, F.octet_length("text").alias("bytes")))
-    firsts = stored(seen.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("times")))
+    totals = F.min("place").alias("first"), F.count("*").alias("times"), F.sum("bytes").alias("bytes")
+    distinct = stored(seen.groupBy("line").agg(*totals))
+    firsts, weights = distinct.drop("bytes"), distinct.selectExpr("line AS digest", "bytes")
 
-    suspects = stored(_suspects(lines, seen.agg(F.sum("bytes")).first()[0] or 0, max_edits))
+    total_bytes = weights.agg(F.sum("bytes")).first()[0] or 0
+    suspects = stored(_suspects(without_floods(lines, weights), total_bytes, max_edits))
     suspects = stored(suspects.withColumn("line", digest(F.col("text"))).join(firsts.drop("times"), "line"))
     echoes = _with_earlier_neighbour(suspects, max_edits).withColumn("is_echo", F.lit(True))
     repeated = firsts.join(echoes, "line", "left").where("times > 1 OR is_echo")
