@@ -20,7 +20,7 @@ from keyloom.llm.key_census import Block, map_with_census, without_floods
 from keyloom.operators.skew import lookup_join
 
 MAX_EDITS = 2
-# Shorter lines, such as headings, closing braces and "Yes.", are alike without being copies.
+# Shorter lines, such as headings, closing braces and "Yes.", are alike without being copies, so they must be equal.
 MIN_CHARS = 20
 # The index entries of one segment are joined in tiles of about this many.
 TILE_ROWS = 256
@@ -33,23 +33,25 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
     """Every row of ``docs`` with repeated lines taken out of ``text``, and with ``n_lines`` and ``n_removed``.
 
     Lines end at LF. One goes if any earlier line, by ``doc_id`` and then by place, is within ``max_edits`` edits of
-    code points, whether or not that one stays. Lines under ``min_chars`` neither go nor make others go; there is no
-    upper limit. A null text stays null and, like an empty one, has no lines. Null ids come first, rows with one id
-    are ordered by a hash of their text, and rows that repeat both id and text get the same result. Other columns pass
-    through unless they have one of the two new names. An empty table gives an empty result.
+    code points, whether or not that one stays. If either is under ``min_chars`` they must be equal; there is no upper
+    limit. Blank lines are layout and stay. A null text stays null and, like an empty one, has no lines. Null ids come
+    first, rows with one id are ordered by a hash of their text, and rows that repeat both id and text get the same
+    result. Other columns pass through unless they have one of the two new names. An empty table gives an empty result.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and below min_chars")
     lines = keyed_texts(docs).select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.where(F.length(F.substring("text", 1, min_chars)) == min_chars)
+    lines = lines.where(F.col("text").rlike(r"\S"))
+    is_long = F.length(F.substring("text", 1, min_chars)) == min_chars
+    joined_bytes = F.when(is_long, F.octet_length("text")).otherwise(0).alias("bytes")
     place = F.struct(*ROW_KEY, "line_no").alias("place")
-    seen = stored(lines.select(digest(F.col("text")).alias("line"), place, F.octet_length("text").alias("bytes")))
+    seen = stored(lines.select(digest(F.col("text")).alias("line"), place, joined_bytes))
     totals = F.min("place").alias("first"), F.count("*").alias("times"), F.sum("bytes").alias("bytes")
     distinct = stored(seen.groupBy("line").agg(*totals))
     firsts, weights = distinct.drop("bytes"), distinct.selectExpr("line AS digest", "bytes")
 
     total_bytes = weights.agg(F.sum("bytes")).first()[0] or 0
-    suspects = stored(_suspects(without_floods(lines, weights), total_bytes, max_edits))
+    suspects = stored(_suspects(without_floods(lines.where(is_long), weights), total_bytes, max_edits))
     suspects = stored(suspects.withColumn("line", digest(F.col("text"))).join(firsts.drop("times"), "line"))
     echoes = _with_earlier_neighbour(suspects, max_edits).withColumn("is_echo", F.lit(True))
     repeated = firsts.join(echoes, "line", "left").where("times > 1 OR is_echo")

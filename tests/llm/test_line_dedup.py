@@ -26,9 +26,10 @@ def by_brute_force(rows, max_edits, min_chars):
         lines, staying = text.split("\n"), []
         for line in lines:
             near = (other for other in seen if abs(len(other) - len(line)) <= max_edits)
-            if len(line) < min_chars or not any(edit_distance(line, other) <= max_edits for other in near):
+            near = (other for other in near if min(len(line), len(other)) >= min_chars)
+            if line not in seen and not any(edit_distance(line, other) <= max_edits for other in near):
                 staying.append(line)
-            seen |= {line} if len(line) >= min_chars else set()
+            seen |= {line} if line.strip() else set()
         result.append((doc_id, "\n".join(staying), len(lines), len(lines) - len(staying)))
     return in_order(result)
 
@@ -59,13 +60,18 @@ def test_crowds_of_similar_lines(request, monkeypatch, max_edits, session):
     assert rows_of(cleaned, *RESULT) == by_brute_force(rows, max_edits, 8)
 
 
+def test_short_lines_go_only_as_exact_copies_and_blank_ones_stay(spark):
+    cleaned = remove_repeated_lines(documents(spark, {1: "Share\n\n \nPage 1\n}\n}", 2: "Page 2\n\n \nShare\n}"}))
+    assert rows_of(cleaned, *RESULT) == [(1, "Share\n\n \nPage 1\n}", 6, 1), (2, "Page 2\n\n ", 5, 2)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     line, other, long = "this line is long enough", "a line that has no id at all", filler(1, 40_000)
     cases = [
         ((1, None), (None, 0, 0)),
         ((2, ""), ("", 0, 0)),
-        ((3, f"{line}\n\nYes.\nYes.\n{line}!\n"), (f"{line}\n\nYes.\nYes.\n", 6, 1)),
-        ((3, f"{line}\n\nYes.\nYes.\n{line}!\n"), (f"{line}\n\nYes.\nYes.\n", 6, 1)),
+        ((3, f"{line}\n\nYes.\nYes.\n{line}!\n"), (f"{line}\n\nYes.\n", 6, 2)),
+        ((3, f"{line}\n\nYes.\nYes.\n{line}!\n"), (f"{line}\n\nYes.\n", 6, 2)),
         ((4, line), ("", 1, 1)),
         ((None, other), (other, 1, 0)),
         ((5, f"{long}\n{other}\r"), (long, 2, 1)),
