@@ -59,6 +59,15 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_a_copy_with_a_short_line_leaves_no_stub(spark, tmp_path):
+    original, other = f"{filler(1, 60)}\n\nThe end.\n{filler(2, 60)}\nShare", filler(3, 60)
+    folder = write_corpus(tmp_path, [(1, original), (2, original), (3, f"{other}\nShare")], {})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stored(stage(spark, docs, folder))
+        assert {row.doc_id: row.text for row in docs.collect()} == {1: original, 3: other}
+
+
 def test_a_run_keeps_only_what_the_next_stage_reads(spark, tmp_path, monkeypatch):
     def stage(spark, docs, folder):
         held.append(len(set(scratch.glob("*")) - before))
