@@ -3,10 +3,14 @@
 Texts become templates in which numbers, names and units are typed placeholders. Windows of template tokens are hashed
 and joined. The windows that line up with one item at one offset form a passage, which counts only if it fills the
 item's slots consistently: text that merely has the same shape does not.
+
+Capitalised words in a row may be one name or several, and so may number words. A text or item that has such a run
+gets two readings, word by word and with each run as one token, and a leak may show in any pair of readings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,6 +38,9 @@ cents yen""".split()
 OPENERS = """a after all an and are as at before but by calculate can did do does each every find for from given he
 her his how if in is it its of on she so that the their then there these they this to was we what when where which
 while who why with you""".split()
+# One reading of an item, and its place in one reading of a text.
+_ITEM = ["item_id", "item_variant", "item_tokens"]
+_PASSAGE = [*ROW_KEY, "reading", *_ITEM, "shift"]
 
 
 @dataclass(frozen=True)
@@ -75,49 +82,94 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     Texts of any length are searched whole; punctuation and white space are ignored, and so is writing a passage all in
     one case. Null and empty texts hold and match nothing. Null or repeated ids and repeated rows, on either side, do
-    not affect matching. If either table is empty there are no leaks.
+    not affect matching. If either table is empty there are no leaks. The counts are those of the readings that cover
+    the most tokens.
     """
-    index = stored(_item_windows(benchmark, rule))
+    index, texts = stored(_item_windows(benchmark, rule)), keyed_texts(docs)
     widths = sorted(row.width for row in index.select("width").distinct().collect()) or [rule.window]
-    tokens = _with_template(keyed_texts(docs), F.lit(True))
+    matches = join_stored(_text_windows(texts, widths, _window_hash), index, "window")
+    matches = stored(matches.withColumn("shift", F.col("doc_at") - F.col("item_at")))
+    passages = _passages(matches)
+
+    # Windows of mostly slots count by their shape, but only where ordinary words have lined the item up with a text.
+    anchors = matches.where("window = shape").select(*_PASSAGE).distinct()
+    slotted = index.where("window != shape").selectExpr(
+        "item_variant", "item_tokens AS tokens_read", "item_at", "width", "slots", "shape AS window"
+    )
+    wanted = join_stored(anchors, slotted, "item_variant").where("item_tokens = tokens_read")
+    wanted = stored(wanted.withColumn("doc_at", F.col("item_at") + F.col("shift")))
+    if not wanted.isEmpty():
+        anchored = join_stored(texts, stored(wanted.select("variant").distinct()), "variant")
+        shapes = _text_windows(anchored.dropDuplicates(["variant"]), widths, _shape_hash).drop("doc_id")
+        shapes = join_stored(shapes, stored(wanted.select("window").distinct()), "window")
+        further = wanted.join(shapes, ["variant", "reading", "doc_at", "window"])
+        # A passage that is consistent by itself still counts if its extension is not.
+        passages = passages.union(_passages(matches.unionByName(further, allowMissingColumns=True)))
+
+    leaks = passages.where(_is_consistent(F.col("pairs"), rule)).groupBy(*ROW_KEY, "reading", *_ITEM)
+    leaks = leaks.agg(
+        F.size(_union_of(F.col("places"))).alias("covered"),
+        F.max(F.size(F.filter("pairs", lambda pair: pair["value"] != pair["filler"]))).alias("changed_slots"),
+    )
+    leaks = leaks.where(F.col("covered") >= F.least("item_tokens", F.lit(rule.covered_tokens)))
+    best = F.min(F.struct(-F.col("covered"), "changed_slots", "item_tokens", "covered")).alias("best")
+    leaks = leaks.groupBy(*ROW_KEY, "item_id", "item_variant").agg(best)
+    return leaks.select(*ROW_KEY, "item_id", "best.item_tokens", "best.covered", "best.changed_slots")
+
+
+def _text_windows(texts: DataFrame, widths: list[int], hash_of: Callable[[Column, int], Column]) -> DataFrame:
+    tokens = _with_template(texts, F.lit(True))
     places = [
-        tokens.select(*ROW_KEY, "tokens", "template", _starts(width).alias("doc_at")).select(
+        tokens.select(*ROW_KEY, "reading", "tokens", "template", _starts(width).alias("doc_at")).select(
             *ROW_KEY,
+            "reading",
             "doc_at",
-            _window_hash(F.col("doc_at"), width).alias("window"),
+            hash_of(F.col("doc_at"), width).alias("window"),
             F.slice("tokens", F.col("doc_at") + 1, width).alias("found"),
         )
         for width in widths
     ]
-    matches = join_stored(reduce(DataFrame.union, places), index, "window")
+    return reduce(DataFrame.union, places)
 
+
+def _passages(matches: DataFrame) -> DataFrame:
     def filling(slot: Column) -> Column:
         return slot.withField("filler", F.lower(F.col("found")[slot["offset"]])).dropFields("offset")
 
-    item = ["item_id", "item_variant", "item_tokens"]
-    passages = matches.groupBy(*ROW_KEY, *item, (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
+    return matches.groupBy(*_PASSAGE).agg(
         _union_of(F.sequence("item_at", F.col("item_at") + F.col("width") - 1)).alias("places"),
         _union_of(F.transform("slots", filling)).alias("pairs"),
     )
-    leaks = passages.where(_is_consistent(F.col("pairs"), rule)).groupBy(*ROW_KEY, *item)
-    leaks = leaks.agg(
-        F.size(_union_of(F.col("places"))).alias("covered"),
-        F.max(F.size(F.filter("pairs", lambda pair: pair["value"] != pair["filler"]))).alias("changed_slots"),
-    )
-    return leaks.where(F.col("covered") >= F.least("item_tokens", F.lit(rule.covered_tokens))).drop("item_variant")
+
+
+def _run_or_token() -> str:
+    """Like :data:`TOKEN`, but names or numbers joined by spaces or a hyphen are one match: "Mary Ann", "2 million"."""
+    letter, joint = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]", "(?: ++|-)"
+
+    def one_of(words: list[str]) -> str:
+        return f"(?i:{'|'.join(filter(str.isalpha, words))})(?!{letter})"
+
+    number = one_of(NUMBER_WORDS)
+    name = rf"(?=\p{{Lu}}[\p{{Lu}}\p{{M}}]*+\p{{Ll}})(?!{one_of(OPENERS + UNITS + NUMBER_WORDS)}){letter}++"
+    numbers = rf"(?:{number}|[0-9]++(?:[.,][0-9]++)*+)(?:(?:(?<=hundred|thousand) and |{joint}){number})++"
+    return f"{name}(?:{joint}{name})++|{numbers}|{TOKEN}"
 
 
 def _with_template(texts: DataFrame, has_names: Column) -> DataFrame:
+    """A row with ``tokens`` and ``template`` for each distinct ``reading`` of a text."""
+
     def canonical(token: Column, lower: Column) -> Column:
         is_capitalised = (token != lower) & (token != F.upper(token))
+        first_word = F.substring_index(F.substring_index(lower, " ", 1), "-", 1)
         return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS), NUMBER)
+            F.when(F.ascii(token).between(ord("0"), ord("9")) | first_word.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(UNITS), UNIT)
             .when(has_names & is_capitalised & ~lower.isin(OPENERS), NAME)
             .otherwise(F.xxhash64(lower))
         )
 
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
+    readings = F.array(*(F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (TOKEN, _run_or_token())))
+    tokens = texts.select("*", F.posexplode_outer(F.array_distinct(readings)).alias("reading", "tokens")).drop("text")
     return tokens.withColumn("template", F.zip_with("tokens", F.transform("tokens", F.lower), canonical))
 
 
@@ -136,8 +188,10 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     slots = F.filter(F.transform(F.sequence(F.lit(0), width - 1), slot), lambda each: _is_slot(each["kind"]))
     sizes = range(min(rule.shortest_item, rule.window), rule.window + 1)
     window = F.coalesce(*(F.when(width == size, _window_hash(at, size)) for size in sizes))
-    windows = items.withColumn("item_at", _starts(width)).withColumns({"window": window, "slots": slots})
-    return windows.drop("tokens", "template", "has_names").distinct()
+    shape = F.coalesce(*(F.when(width == size, _shape_hash(at, size)) for size in sizes))
+    windows = items.withColumn("item_at", _starts(width))
+    windows = windows.withColumns({"window": window, "shape": shape, "slots": slots})
+    return windows.drop("reading", "tokens", "template", "has_names").distinct()
 
 
 def _starts(width: Column | int) -> Column:
@@ -146,11 +200,14 @@ def _starts(width: Column | int) -> Column:
 
 
 def _window_hash(at: Column, width: int) -> Column:
-    """A window that is mostly slots would fit any table or list of names, so it has to match word for word."""
-    template = [F.col("template")[at + offset] for offset in range(width)]
-    slots = sum(_is_slot(token).cast("int") for token in template)
+    """A window that is mostly slots would fit any table or list of names, so by itself it must match word for word."""
+    slots = sum(_is_slot(F.col("template")[at + offset]).cast("int") for offset in range(width))
     words = [F.lower(F.col("tokens")[at + offset]) for offset in range(width)]
-    return F.when(slots * 3 > width * 2, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
+    return F.when(slots * 3 > width * 2, F.xxhash64(*words)).otherwise(_shape_hash(at, width))
+
+
+def _shape_hash(at: Column, width: int) -> Column:
+    return F.xxhash64(*(F.col("template")[at + offset] for offset in range(width)))
 
 
 def _is_slot(token: Column) -> Column:

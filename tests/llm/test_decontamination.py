@@ -47,6 +47,23 @@ def test_a_leak_says_how_much_of_the_item_it_covers(spark):
     assert rows_of(leaks, "doc_id", "item_id", "covered", "item_tokens", "changed_slots") == [(1, 1, 22, 22, 2)]
 
 
+def test_slots_of_several_words_and_long_rows_of_slots(spark):
+    mean = "What is the mean of {}, {}, {}, {}, {}, {}, {} and {}?"
+    wordy = QUESTION.format("Mary Ann", "John Smith", "one hundred and five", "twenty-one", "kg")
+    items = [ITEMS[0], (2, mean.format(12, 7, 30, 5, 9, 14, 22, 8)), (3, wordy)]
+    cases = [
+        ("Question: " + QUESTION.format("Mary Ann", "John Smith", "12", "3", "kg"), [1, 3]),
+        (QUESTION.format("Ann", "Bo", "2 million", "forty two", "cups"), [1, 3]),
+        (f"Exercise {ORIGINAL}", [1, 3]),
+        (QUESTION.format("Mary Ann", "Mary Ann", "12", "3", "kg"), []),
+        (mean.format(*range(41, 49)), [2]),
+        ("Rooms 41, 42, 43, 44, 45, 46, 47 and 48", []),
+        ("What is the mean of 1, 2, 3, 4, 5? See rooms 41, 42, 43, 44, 45, 46, 47 and 48", []),
+    ]
+    marked = mark_contaminated(documents(spark, enumerate(text for text, _ in cases)), benchmark(spark, items))
+    assert rows_of(marked, "doc_id", "item_ids") == list(enumerate(found for _, found in cases))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unnamed = filler(8, 20)
     items = [ITEMS[0], ITEMS[0], (1, PASSAGE), (None, unnamed), (6, None), (7, "")]
