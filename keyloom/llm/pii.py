@@ -90,24 +90,53 @@ def find_mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         for kind, pattern in PATTERNS.items()
     ]
     matches = texts.where(text.rlike("[0-9@]")).select(*ROW_KEY, F.inline(F.array(*searches)))
+    matches = _only_valid(matches)
 
-    def words(gap: Column) -> Column:
-        return F.array_remove(F.split(F.lower(gap), f"{SEPARATOR}+"), "")
+    def words(first: Column, last: Column) -> Column:
+        return F.array_remove(F.split(F.lower(_stretch(first, last)), f"{SEPARATOR}+"), "")
 
-    before, after = F.reverse(words(F.col("gaps")[F.col("n")])), words(F.col("gaps")[F.col("n") + 1])
-    context = F.array_union(F.slice(before, 1, policy.context_words), F.slice(after, 1, policy.context_words))
-    located = _located(matches, context.alias("context"))
+    # Neighbouring mentions are words too, so the context ends within that many of them.
+    n, reach = F.col("n"), policy.context_words
+    before = F.reverse(words(F.greatest(n - reach, F.lit(0)), n))
+    after = words(n + 1, F.least(n + 1 + reach, F.size("values")))
+    context = F.array_union(F.slice(before, 1, reach), F.slice(after, 1, reach))
 
     kind, value = F.col("kind"), F.col("value")
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    is_valid = (
-        F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255))
-        .when(kind == "card", F.when(F.length(digits).between(12, 19), _passes_luhn(digits)))
-        .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise(True)
-    )
-    entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
-    return located.where(is_valid).withColumn("entity", entity).drop("value")
+    entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
+    return _located(matches, context.alias("context")).withColumn("entity", entity).drop("value")
+
+
+def _only_valid(matches: DataFrame) -> DataFrame:
+    """``matches`` with the ``values`` that fail the check of their kind put back into the ``gaps``."""
+    kind, values, edges = F.col("kind"), F.col("values"), F.col("edges")
+
+    def is_valid(value: Column) -> Column:
+        digits = _digits(value)
+        return (
+            F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255))
+            .when(kind == "card", F.when(F.length(digits).between(12, 19), _passes_luhn(digits)))
+            .when(kind == "phone", F.length(digits).between(9, 15))
+            .otherwise(True)
+        )
+
+    valid = F.array_compact(F.transform(values, lambda value, n: F.when(is_valid(value), n)))
+    edged = matches.withColumn("edges", F.concat(F.array(F.lit(-1)), valid, F.array(F.size(values))))
+    kept = F.transform(F.slice(edges, 2, F.size(edges) - 2), lambda n: values[n])
+    gaps = F.transform(F.slice(edges, 2, F.size(edges) - 1), lambda last, place: _stretch(edges[place] + 1, last))
+    return edged.withColumn("gaps", gaps).withColumn("values", kept).drop("edges")
+
+
+def _stretch(first: Column, last: Column) -> Column:
+    """The text from number ``first`` to number ``last`` of the ``gaps``, with the ``values`` between them."""
+
+    def piece(n: Column) -> Column:
+        return F.concat(F.col("gaps")[n], F.when(n < last, F.col("values")[n]).otherwise(""))
+
+    return F.array_join(F.transform(F.sequence(first, last), piece), "")
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
 
 
 def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:

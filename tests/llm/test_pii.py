@@ -68,6 +68,16 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert dict(rows_of(terms, "term", "disclosure")) == pytest.approx(shares)
 
 
+def test_the_context_reaches_across_other_matches(spark):
+    texts = {1: "far Marlowe aged 42 paid 4111 1111 1111 1111 at 17b Zyxgate Row away", 2: "Marlowe a@b.c d@e.f Row"}
+    mentions = find_mentions(corpus.keyed_texts(documents(spark, texts)), DisclosurePolicy(context_words=4))
+    assert {(row.doc_id, row.start): set(row.context) for row in mentions.collect()} == {
+        (1, 25): {"marlowe", "aged", "42", "paid", "at", "17b", "zyxgate", "row"},
+        (2, 8): {"marlowe", "d", "e", "f", "row"},
+        (2, 14): {"marlowe", "a", "b", "c", "row"},
+    }
+
+
 def test_odd_rows_and_clashing_columns(spark):
     letters, digits = "a" * 200_000, "1 " * 100_000
     cases = [
