@@ -2,22 +2,40 @@
 
 A phrase of a dozen words is about one thing, so each phrase is taken to come from a single topic. The model is a table
 with a row for every word of the corpus: the *evidence* that one occurrence gives for each topic. Words that all topics
-use alike give none, so no stop list is needed. Each of the two steps of an iteration is a join and an aggregate.
+use alike give none, so no stop list is needed.
+
+The phrases are dealt into blocks once and stay there. In an iteration every block counts its words by topic, and gets
+back their sums over all blocks. So what is shuffled is a row per block and distinct word, however often it occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.functions.entries import key_value
 from keyloom.functions.text import words
-from keyloom.operators.skew import HotKeys
 from keyloom.sources.table import KeyedTable
-from keyloom.workspace import scratch_copy, stored_copy, with_totals
+from keyloom.workspace import scratch_copy, stored_copy
 
 # Topics start out nearly alike, so that the data and not the random start pulls them apart.
 INITIAL_SPREAD = 0.5
+# Fewer blocks shuffle less and more use more cores, so between these sizes of text their number and size grow alike.
+SMALL_BLOCK_BYTES, LARGE_BLOCK_BYTES = 24 << 20, 192 << 20
+# A block that reaches this many distinct words is continued in a new one, which bounds the model that a task holds.
+WORDS_PER_BLOCK = 1_000_000
+# The counts are stored this often, so that a lost executor costs few iterations.
+ITERATIONS_PER_COPY = 4
+# No word is empty, so the topics' totals can travel as the counts of this one. It has place 0 in every block.
+ALL_WORDS = ""
 
 
 def learn_topics(
@@ -28,40 +46,129 @@ def learn_topics(
     Both are null for a phrase without words. Returned is the model: ``word``, ``topic`` and, as ``weight``, how many of
     the word's occurrences fall to that topic.
     """
-    names = [f"topic{topic}" for topic in range(topics)]
-    with scratch_copy(entries.select("key", words(F.col("value")).alias("words"))) as phrases:
-        occurrences = phrases.select("key", F.explode("words").alias("word"))
-        hot = HotKeys.detect(occurrences, ["word"])
+    names, tasks = [f"topic{topic}" for topic in range(topics)], _tasks_for(entries)
+    with scratch_copy(_pieces(entries, tasks)) as stored, _held(stored.drop("first_place", "words"), tasks) as pieces:
+
+        def in_blocks(step: Callable, blocks: DataFrame, model: DataFrame, evidence: Callable, schema: StructType):
+            met = blocks.groupBy("block").cogroup(model.repartitionById(tasks, F.col("block")).groupBy("block"))
+            return met.applyInArrow(lambda block, rows: step(block, rows, evidence(rows, names)), schema)
+
+        listed = stored.select("block", "first_place", F.posexplode("words").alias("number", "word"))
         start = (f"{INITIAL_SPREAD}D * hash({seed}, '{name}', word) / {2**31}D AS {name}" for name in names)
-        shares = _topic_shares(occurrences.selectExpr("key", *start), names)
-        for _ in range(max(iterations, 1)):
-            counts, evidence = _fit_words(phrases.join(shares, "key"), names)
-            shares = _topic_shares(hot.spread(occurrences).join(hot.repeat(evidence), hot.join_keys), names)
-
-        weight = F.array_max(F.array(*names))
-        topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
-        main_topic = F.struct(topic.alias("topic"), weight.alias("weight"))
-        result.replace_all(phrases.join(shares, "key", "left").select(key_value("key", main_topic)))
+        model, evidence = listed.selectExpr("block", "first_place + number AS place", "word", *start), _by_place
+        texts, schema = pieces.drop("phrases").toDF("block", "lengths", "places"), model.schema.toNullable()
+        over_all_blocks = {name: F.sum(name).over(Window.partitionBy("word")) for name in names}
+        for remaining in reversed(range(max(iterations, 1))):
+            counts = in_blocks(_count_words, texts, model, evidence, schema)
+            counts = counts if remaining % ITERATIONS_PER_COPY else stored_copy(counts)
+            model, evidence = counts.withColumns(over_all_blocks), _evidence
+
+        schema = StructType().add("phrase", pieces.schema["phrases"].dataType.elementType)
+        found = in_blocks(_main_topics, pieces, model, evidence, schema.add("topic", "integer").add("weight", "double"))
+        found = found.withColumn("entry", F.explode(F.sequence(F.lit(1), "phrase.entries")))
+        result.replace_all(found.select(key_value("phrase.key", F.struct("topic", "weight"))))
+    counts = counts.where(F.col("word") != ALL_WORDS).groupBy("word").sum(*names).toDF("word", *names)
     return counts.select("word", F.posexplode(F.array(*names)).alias("topic", "weight"))
 
 
-def _topic_shares(evidence: DataFrame, names: list[str]) -> DataFrame:
-    """From the evidence of every occurrence, the probability that each phrase comes from each topic."""
-    scores = evidence.groupBy("key").sum(*names).toDF("key", *names)
-    odds = scores.withColumn("best", F.array_max(F.array(*names)))
-    odds = odds.selectExpr("key", *(f"exp({name} - best) AS {name}" for name in names))
-    odds = odds.withColumn("total", F.expr(" + ".join(names)))
-    return odds.selectExpr("key", *(f"{name} / total AS {name}" for name in names))
+def _tasks_for(entries: DataFrame) -> int:
+    size = entries.select(F.sum(F.octet_length("value"))).first()[0] or 1
+    return math.ceil(max(math.sqrt(size / SMALL_BLOCK_BYTES), size / LARGE_BLOCK_BYTES))
 
 
-def _fit_words(phrases: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
-    """How many of each word's occurrences fall to each topic, and the evidence that follows from that.
+def _pieces(entries: DataFrame, tasks: int) -> DataFrame:
+    """The blocks, in pieces of some thousand phrases. Entries that share a key count as one phrase.
 
-    Evidence is the logarithm of how much likelier a word is in a topic than overall, shrunk towards 0 for rare words.
+    A piece has the ``lengths`` of its ``phrases`` and the ``places`` of their words in the block's word list, both as
+    packed 32-bit integers, and the ``words`` that it adds to that list from ``first_place`` on.
     """
-    counts = phrases.select(F.explode("words").alias("word"), *names).groupBy("word").sum(*names).toDF("word", *names)
-    counts, totals = with_totals(counts, {name: F.zeroifnull(F.sum(name)) for name in names}, stored_copy)
-    topics, everything = len(names), sum(totals.values())
-    rarity = {name: (everything + topics) / (total + 1) for name, total in totals.items()}
-    evidence = (f"ln(({name} * {rarity[name]!r}D + {topics}) / (uses + {topics})) AS {name}" for name in names)
-    return counts, counts.withColumn("uses", F.expr(" + ".join(names))).selectExpr("word", *evidence)
+    text = F.concat_ws(" ", F.collect_list(F.col("value").cast("string")))
+    phrases = entries.groupBy("key").agg(F.count("*").alias("entries"), text.alias("text"))
+    dealt = phrases.repartitionById(tasks, F.hash("key"))
+    dealt = dealt.select(F.struct("key", "entries").alias("phrase"), words(F.col("text")).alias("words"))
+    schema = dealt.select(F.array("phrase").alias("phrases")).schema.toNullable()
+    for field in StructType.fromDDL("block int, lengths binary, places binary, first_place int, words array<string>"):
+        schema.add(field)
+    return dealt.mapInArrow(_pack, schema).withColumn("block", F.col("block") * tasks + F.spark_partition_id())
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, place_of = 0, {}
+    for batch in batches:
+        occurrences = batch["words"].flatten().dictionary_encode()
+        used, first_place = occurrences.dictionary.to_numpy(zero_copy_only=False), len(place_of)
+        added = [word for word in (ALL_WORDS, *used) if word not in place_of]
+        place_of.update((word, place) for place, word in enumerate(added, first_place))
+        places = np.fromiter(map(place_of.get, used), "<i4")[occurrences.indices.to_numpy()]
+        yield pa.record_batch(
+            {
+                "phrases": pa.ListArray.from_arrays([0, len(batch)], batch["phrase"]),
+                "block": pa.array([block], pa.int32()),
+                "lengths": [batch["words"].value_lengths().to_numpy().astype("<i4").tobytes()],
+                "places": [places.tobytes()],
+                "first_place": pa.array([first_place], pa.int32()),
+                "words": pa.array([added], pa.list_(pa.string())),
+            }
+        )
+        if len(place_of) >= WORDS_PER_BLOCK:
+            block, place_of = block + 1, {}
+
+
+@contextmanager
+def _held(pieces: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """``pieces``, cached in the order that a cogroup by block needs, so that none shuffles or sorts them again."""
+    held = pieces.repartitionById(tasks, F.col("block")).sortWithinPartitions("block").persist()
+    try:
+        # Spark relies on the layout of a cache only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _by_place(model: pa.Table, names: list[str]) -> np.ndarray:
+    """A block's part of the model, with a row for each topic and a column for each place in its word list."""
+    order = np.argsort(model["place"].to_numpy())
+    values = np.empty((len(names), len(model)))
+    for topic, name in enumerate(names):
+        values[topic] = model[name].to_numpy()[order]
+    return values
+
+
+def _evidence(counts: pa.Table, names: list[str]) -> np.ndarray:
+    """The logarithm of how much likelier a word is in a topic than overall, shrunk towards 0 for rare words."""
+    odds, topics = _by_place(counts, names), len(names)
+    uses, totals = odds.sum(axis=0), odds[:, :1]
+    odds *= (totals.sum() + topics) / (totals + 1)
+    odds += topics
+    odds /= uses + topics
+    return np.log(odds, out=odds)
+
+
+def _topic_shares(block: pa.Table, evidence: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each piece's lengths and places, and the probability that each of its phrases comes from each topic."""
+    for piece in zip(block["lengths"], block["places"]):
+        lengths, places = (np.frombuffer(packed.as_buffer(), "<i4").astype(np.intp) for packed in piece)
+        phrases = np.repeat(np.arange(len(lengths)), lengths)
+        scores = np.array([np.bincount(phrases, topic.take(places), len(lengths)) for topic in evidence], float)
+        odds = np.exp(scores - scores.max(axis=0))
+        yield lengths, places, odds / odds.sum(axis=0)
+
+
+def _count_words(block: pa.Table, model: pa.Table, evidence: np.ndarray) -> pa.Table:
+    """How many of each word's occurrences in the block fall to each topic."""
+    counts = np.zeros_like(evidence)
+    for lengths, places, shares in _topic_shares(block, evidence):
+        for topic, share in zip(counts, shares):
+            np.add.at(topic, places, np.repeat(share, lengths))
+    counts[:, 0] = counts.sum(axis=1)
+    return pa.table([*model.select(["block", "place", "word"]).sort_by("place").columns, *counts], model.column_names)
+
+
+def _main_topics(block: pa.Table, _: pa.Table, evidence: np.ndarray) -> pa.Table:
+    topics, weights = [], []
+    for lengths, _, shares in _topic_shares(block, evidence):
+        topics.append(pa.array(shares.argmax(axis=0), pa.int32(), mask=lengths == 0))
+        weights.append(pa.array(shares.max(axis=0), mask=lengths == 0))
+    columns = [pc.list_flatten(block["phrases"]), pa.chunked_array(topics), pa.chunked_array(weights)]
+    return pa.table(columns, ["phrase", "topic", "weight"])

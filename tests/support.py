@@ -1,5 +1,6 @@
 """Helpers for building small inputs and looking at results."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,6 +66,16 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark):
+    """The size of every shuffle file that a local session holds."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
 def split_words(text):
     for separator in "\t\n\r\f":
         text = text.replace(separator, " ")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from statistics import fmean
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +17,7 @@ from keyloom.jobs.topics import learn_topics
 from keyloom.queries import estimates, phrases, words
 from keyloom.queries.catalog import ready_made_queries, sql_of
 from tests.odd_data import odd_tables, write_folder
-from tests.support import PAGE_TYPES, contents, frame_of_entries, split_words
+from tests.support import PAGE_TYPES, contents, frame_of_entries, shuffle_files, split_words
 
 QUERIES = ready_made_queries()
 
@@ -220,3 +221,52 @@ def test_topics_follow_how_often_words_occur(spark, new_table):
     topics = {(key % 2, topic) for key, (topic, _) in contents(result).items()}
     assert topics in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
     assert dict(model.groupBy("word").sum("weight").collect()) == pytest.approx({"a": 310, "b": 310})
+
+
+def test_topic_iterations_do_not_shuffle_the_phrases(spark, new_table):
+    choose = random.Random(3)
+    texts = {key: " ".join(f"word{choose.randrange(50)}" for _ in range(10)) for key in range(20_000)}
+    earlier = shuffle_files(spark)
+    learn_topics(frame_of_entries(spark, texts), new_table())
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+    assert shuffled < 2 * sum(map(len, texts.values()))
+
+
+@pytest.mark.parametrize(("key_type", "key_of"), [("bigint", int), ("struct<a:string>", lambda n: (str(n),))])
+def test_topics_in_many_blocks_are_those_of_a_plain_fit(strained, new_table, monkeypatch, key_type, key_of):
+    choose = random.Random(4)
+    texts = [" ".join(f"w{choose.randrange(40)}" for _ in range(choose.randrange(1, 9))) for _ in range(60)]
+    entries = [(key_of(number % 50), text) for number, text in enumerate([*texts, None])]
+    blank = [(key_of(-number), text) for number, text in enumerate([None, "", " \t"] * 9, 1)]
+    vocabulary = sorted(set(split_words(" ".join(texts))))
+    uses = np.zeros((50, len(vocabulary)))
+    for number, text in enumerate(texts):
+        np.add.at(uses[number % 50], [vocabulary.index(word) for word in split_words(text)], 1)
+    hashes = (f"hash(7, 'topic{topic}', value)" for topic in range(3))
+    evidence = np.array(frame_of_entries(strained, enumerate(vocabulary)).selectExpr(*hashes).collect()) / 2**32
+
+    def shares():
+        odds = np.exp(uses @ evidence)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    for _ in range(5):
+        counts = uses.T @ shares()
+        rarity = (counts.sum() + 3) / (counts.sum(axis=0) + 1)
+        evidence = np.log((counts * rarity + 3) / (counts.sum(axis=1, keepdims=True) + 3))
+    expected = {key_of(number): (row.argmax(), pytest.approx(row.max())) for number, row in enumerate(shares())}
+    expected |= {key: (None, None) for key, _ in blank}
+
+    monkeypatch.setattr("keyloom.jobs.topics.LARGE_BLOCK_BYTES", 400)
+    monkeypatch.setattr("keyloom.jobs.topics.WORDS_PER_BLOCK", 20)
+    result = new_table()
+    model = learn_topics(frame_of_entries(strained, entries + blank, (key_type, "string")), result, 3, 5, seed=7)
+    found = sorted(result.scan().select("key", "value").collect(), key=lambda row: row.key)
+    assert found == [(key, expected[key]) for key in sorted(key for key, _ in entries + blank)]
+    assert [row.weight for row in sorted(model.collect())] == pytest.approx(counts.ravel())
+
+
+@pytest.mark.parametrize("texts", [{}, {1: " ", 2: ""}])
+def test_without_words_there_are_no_topics(spark, new_table, texts):
+    result = new_table()
+    assert learn_topics(frame_of_entries(spark, texts), result, topics=2, iterations=2).isEmpty()
+    assert contents(result) == dict.fromkeys(texts, (None, None))
