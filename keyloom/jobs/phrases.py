@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.entries import key_value
 from keyloom.functions.text import phrase_length, words
 from keyloom.operators.ordering import with_row_number
 from keyloom.sizing import shuffle_partitions
@@ -20,7 +21,8 @@ MIN_WORDS, MAX_WORDS = 5, 16
 # A word list that takes no more memory than this is sent to every executor; the draws are shuffled to a larger one.
 BROADCAST_VOCABULARY_BYTES = 128 << 20
 BYTES_PER_HELD_ROW = 48
-PHRASES_PER_TASK = 2_000_000
+# A task gathers the words of no more phrases than this, however many are asked for.
+PHRASES_PER_TASK = 100_000
 
 
 def count_lengths(entries: DataFrame) -> DataFrame:
@@ -71,28 +73,17 @@ def random_phrases(vocabulary: DataFrame, count: int, seed: int = 0) -> DataFram
     numbered = with_row_number(vocabulary, "word_no", ["word"])
     size, held_bytes = numbered.select(F.count("*"), F.sum(F.octet_length("word") + BYTES_PER_HELD_ROW)).first()
     spark = vocabulary.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, count // PHRASES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / PHRASES_PER_TASK))
     keys = spark.range(1, count + 1 if size else 1, numPartitions=tasks).toDF("key")
     length = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(MAX_WORDS - MIN_WORDS + 1)) + MIN_WORDS
-    draws = [
-        F.when(length > place, F.pmod(F.xxhash64(F.lit(seed), "key", F.lit(place)), F.lit(size or 1)) + 1)
-        for place in range(MAX_WORDS)
-    ]
-    spell = _spell_in_place if size and held_bytes <= BROADCAST_VOCABULARY_BYTES else _spell_by_shuffle
-    return spell(keys, draws, numbered)
-
-
-def _spell_in_place(keys: DataFrame, draws: list[Column], numbered: DataFrame) -> DataFrame:
-    """Look every draw up in one broadcast of the word list."""
-    for place, draw in enumerate(draws):
-        listed = numbered.selectExpr(f"word_no AS number{place}", f"word AS word{place}")
-        keys = keys.join(F.broadcast(listed), draw == F.col(f"number{place}"), "left")
-    return keys.select(key_value("key", F.concat_ws(" ", *(f"word{place}" for place in range(len(draws))))))
-
-
-def _spell_by_shuffle(keys: DataFrame, draws: list[Column], numbered: DataFrame) -> DataFrame:
-    """Send the draws to the word list and gather them again by phrase."""
-    chosen = keys.select("key", F.posexplode(F.array(*draws)).alias("place", "word_no")).join(numbered, "word_no")
+    places = keys.withColumn("place", F.explode(F.sequence(F.lit(0), length.cast("int") - 1)))
+    draws = places.withColumn("word_no", F.pmod(F.xxhash64(F.lit(seed), "key", "place"), F.lit(size or 1)) + 1)
+    if size and held_bytes <= BROADCAST_VOCABULARY_BYTES:
+        # The draws stay in the task that made their key, so gathering them takes no shuffle.
+        chosen = draws.join(F.broadcast(numbered), "word_no")
+    else:
+        joining = max(tasks, shuffle_partitions(spark))
+        chosen = draws.repartition(joining, "word_no").join(numbered, "word_no").repartition(tasks, "key")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return chosen.groupBy("key").agg(F.array_join(in_order, " ").alias("value"))
 

@@ -41,6 +41,7 @@ from tests.support import (
     frame,
     frame_of_entries,
     part_files,
+    physical_plan,
     write_files,
 )
 
@@ -273,3 +274,18 @@ def test_random_phrases_are_uniform_and_depend_only_on_the_seed(spark, strained,
     monkeypatch.setattr(phrases, "BROADCAST_VOCABULARY_BYTES", 0)
     assert generate(strained, 1) == generated != generate(spark, 2)
     assert generate(spark, 1, listed="") == {}
+
+
+def test_random_phrases_hold_the_word_list_once_and_are_not_shuffled(spark):
+    plan = physical_plan(phrases.random_phrases(frame(spark, [("a",), ("b",)], "word string"), 100))
+    lookups = [line for line in plan.splitlines() if "Join" in line and "_slice" not in line]
+    assert len(lookups) == 1 and "hashpartitioning(key" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, phrases.BROADCAST_VOCABULARY_BYTES])
+def test_more_random_phrases_take_more_tasks(strained, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(phrases, "BROADCAST_VOCABULARY_BYTES", broadcast_bytes)
+    monkeypatch.setattr(phrases, "PHRASES_PER_TASK", 100)
+    generated = phrases.random_phrases(frame(strained, [("a",), ("b",)], "word string"), 3000)
+    per_task = Counter(task for task, _ in generated.select(F.spark_partition_id(), "value").collect())
+    assert per_task.total() == 3000 and max(per_task.values()) <= 150
