@@ -23,6 +23,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -48,8 +49,12 @@ FORMAT_NAME = "keyloom"
 # Entries handed on at a time when reading and when writing.
 DEFAULT_READ_BATCH = 5000
 DEFAULT_WRITE_BATCH = 500
-# A writing task turns its buffered entries into files whenever they reach this size.
-WRITE_BUFFER_BYTES, BYTES_PER_HELD_BATCH = 256 << 20, 2048
+# A reading task fetches this much of a column at a time.
+READ_BUFFER_BYTES = 1 << 20
+# A writing task appends its buffered entries to its files whenever they reach this size.
+WRITE_BUFFER_BYTES, BYTES_PER_HELD_BATCH = 8 << 20, 2048
+# It keeps a file open for this many segments; any further one gets a new file each time.
+MAX_OPEN_FILES = 128
 
 
 def register_format(spark: SparkSession) -> None:
@@ -152,31 +157,39 @@ class TableReader(DataSourceReader):
 
     def _current_entries(self, segment: SegmentFiles) -> Iterator[pa.RecordBatch]:
         """The last row of every key. Where keys may repeat, one pass over the key column says which rows those are."""
-        stored = self._open(segment.paths)
-        batches = stored.to_batches(batch_size=self._read_batch)
+        batches = self._stream(self._files, segment.paths, ["key", "value"])
         if len(segment.batches) == 1 and all(batch.distinct for batch in segment.batches):
-            yield from batches
-            return
-        keys = stored.to_table(["key"]).flatten()
+            return batches
+        keys = self._stored_keys(segment.paths).flatten()
         last = keys.append_column("row", [np.arange(len(keys))]).group_by(keys.column_names).aggregate([("row", "max")])
         is_current = np.zeros(len(keys), bool)
         is_current[last["row_max"].to_numpy()] = True
-        for entries in batches:
-            yield entries.filter(is_current[: len(entries)])
-            is_current = is_current[len(entries) :]
+        return _rows_where(is_current, batches)
 
     def _attached_entries(self, path: str, newer_paths: list[str]) -> Iterator[pa.RecordBatch]:
-        columns = {name: ds.field(self._attached.attached[name]) for name in ("key", "value")}
-        is_current = ~columns["key"].isin(self._open(newer_paths).to_table(["key"])["key"]) if newer_paths else None
-        rows = ds.dataset(path, format=_parquet(), filesystem=ArrowFiles(self._attached.name).fs)
-        for entries in rows.to_batches(columns, is_current, batch_size=self._read_batch):
+        outside, columns = ArrowFiles(self._attached.name), [self._attached.attached[name] for name in ("key", "value")]
+        batches = self._stream(outside, [path], columns)
+        if newer_paths:
+            keys = ds.dataset(path, format="parquet", filesystem=outside.fs).to_table(columns[:1])[0]
+            batches = _rows_where(~pc.is_in(keys, self._stored_keys(newer_paths)["key"]).to_numpy(), batches)
+        for entries in batches:
             if self._wanted is not None:
                 segments = segments_of_array(entries["key"], self._version.segments)
                 entries = entries.filter(np.isin(segments, list(self._wanted)))
             yield entries
 
-    def _open(self, paths: list[str]) -> ds.Dataset:
-        return ds.dataset(paths, self._stored_schema, _parquet(), self._files.fs)
+    def _stream(self, files: ArrowFiles, paths: list[str], columns: list[str]) -> Iterator[pa.RecordBatch]:
+        """Two ``columns`` as entries, read only as they are asked for. A dataset scan would run ahead of Spark."""
+        for path in paths:
+            with files.fs.open_input_file(path) as file:
+                stored = pq.ParquetFile(
+                    file, buffer_size=READ_BUFFER_BYTES, pre_buffer=False, coerce_int96_timestamp_unit="us"
+                )
+                for rows in stored.iter_batches(self._read_batch, columns=sorted(set(columns)), use_threads=False):
+                    yield pa.record_batch([rows[name] for name in columns], ["key", "value"])
+
+    def _stored_keys(self, paths: list[str]) -> pa.Table:
+        return ds.dataset(paths, self._stored_schema, "parquet", self._files.fs).to_table(["key"])
 
 
 @dataclass
@@ -204,7 +217,20 @@ class TableWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         batches = map(self._converter.apply_to_batch, in_batches_of(self._write_batch, iterator))
-        return Written(sum(self._store(entries, number) for number, entries in enumerate(_buffered(batches))))
+        drafts: dict[int, list[str]] = defaultdict(list)
+        writers: dict[int, pq.ParquetWriter] = {}
+        try:
+            for segment, entries in chain.from_iterable(map(self._by_segment, _buffered(batches))):
+                if segment not in writers:
+                    drafts[segment].append(self._new_draft(segment))
+                    writers[segment] = pq.ParquetWriter(drafts[segment][-1], entries.schema, self._files.fs)
+                writers[segment].write_batch(entries)
+                if len(writers) > MAX_OPEN_FILES:
+                    writers.pop(segment).close()
+        finally:
+            for writer in writers.values():
+                writer.close()
+        return Written(sum(map(self._publish, drafts.values())))
 
     def commit(self, messages: Sequence[Written]) -> None:
         batch = Batch(self._batch_name, sum(message.size for message in messages), self._distinct)
@@ -216,21 +242,26 @@ class TableWriter(DataSourceArrowWriter):
 
         self._log.commit(change)
 
-    def _store(self, entries: pa.RecordBatch, number: int) -> int:
-        """Write one file per segment. Names sort in writing order, which is what lets the last row of a key win."""
+    def _by_segment(self, entries: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         if entries["key"].null_count or entries["value"].null_count:
             raise BadInput("a keyed table takes no null key or value")
         segments = segments_of_array(entries["key"], self._segments)
         order = np.argsort(segments, kind="stable")
         present, starts = np.unique(segments[order], return_index=True)
-        name, size = f"part-{TaskContext.get().partitionId():09d}-{number:09d}.parquet", 0
-        for segment, rows in zip(present, np.split(order, starts[1:])):
-            folder = f"{batch_folder(self._files.root, self._batch_name)}/segment={segment}"
-            draft = f"{folder}/_{uuid.uuid4().hex}"
-            self._files.fs.create_dir(folder)
-            pq.write_table(pa.table(entries.take(rows)), draft, filesystem=self._files.fs)
+        return zip(present.tolist(), map(entries.take, np.split(order, starts[1:])))
+
+    def _new_draft(self, segment: int) -> str:
+        folder = f"{batch_folder(self._files.root, self._batch_name)}/segment={segment}"
+        self._files.fs.create_dir(folder)
+        return f"{folder}/_{uuid.uuid4().hex}"
+
+    def _publish(self, drafts: list[str]) -> int:
+        """Name a segment's files. Names sort in writing order, which is what lets the last row of a key win."""
+        size = 0
+        for number, draft in enumerate(drafts):
+            name = f"part-{TaskContext.get().partitionId():09d}-{number:09d}.parquet"
             size += self._files.fs.get_file_info(draft).size
-            self._files.fs.move(draft, f"{folder}/{name}")
+            self._files.fs.move(draft, f"{posixpath.dirname(draft)}/{name}")
         return size
 
 
@@ -248,7 +279,7 @@ def in_batches_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gathers batches of any size into enough rows for large files."""
+    """Gathers batches of any size into enough rows for a row group."""
     waiting, held = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -260,8 +291,10 @@ def _buffered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _parquet() -> ds.ParquetFileFormat:
-    return ds.ParquetFileFormat(coerce_int96_timestamp_unit="us")
+def _rows_where(is_kept: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(is_kept[: len(batch)])
+        is_kept = is_kept[len(batch) :]
 
 
 def _positive(options: Mapping[str, str], name: str, default: int) -> int:

@@ -15,6 +15,7 @@ from keyloom import CONVERTERS, FILTERS, Converter, EntryFilter, Rule, register_
 from keyloom.errors import KeyloomError, TableNotFound, UnknownPlugin
 from keyloom.files import ArrowFiles
 from keyloom.jobs.transfer import copy_table
+from keyloom.sources import connector
 from keyloom.sources.connector import TableReader, TableWriter
 from tests.odd_data import PAGES
 from tests.support import COUNT_TYPES, PAGE_TYPES, SIX_PAGES, as_dict, contents, frame_of_entries
@@ -144,6 +145,53 @@ def test_entries_are_converted_in_write_batches_and_stored_together(new_table, m
     assert (handled, pq.read_metadata(file).num_row_groups, contents(table)) == ([2, 2, 1], 1, dict(enumerate("abcde")))
 
 
+def write_in_one_task(table, batches, monkeypatch, **options):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    writer = TableWriter(table.path, options, StructType.fromDDL("key bigint, value string"), overwrite=False)
+    writer.commit([writer.write(iter(batches))])
+    return list(Path(ArrowFiles(table.path).root).glob("data/*/*/*"))
+
+
+def megabytes_of_entries(count):
+    for start in range(0, count * 1000, 1000):
+        keys = range(start, start + 1000)
+        yield pa.record_batch({"key": keys, "value": [os.urandom(500).hex() for _ in keys]})
+
+
+def noting_memory(batches, held):
+    """Passes ``batches`` on, and appends to ``held`` how much more memory Arrow holds at each than at the start."""
+    before = pa.total_allocated_bytes()
+    for batch in batches:
+        held.append(pa.total_allocated_bytes() - before)
+        yield batch
+
+
+def test_a_writing_task_holds_little_and_makes_one_file_per_segment(new_table, monkeypatch):
+    table, held = new_table(), []
+    entries = noting_memory(megabytes_of_entries(96), held)
+    files = write_in_one_task(table, entries, monkeypatch, num_segments="3", distinct="true")
+    assert max(held) < 32 << 20 and (len(files), table.size()) == (3, 96_000)
+
+
+@pytest.mark.parametrize("attached", [False, True])
+def test_a_reading_task_holds_little_of_a_large_file(new_table, tmp_path, attached):
+    pq.write_table(pa.Table.from_batches(megabytes_of_entries(96)), tmp_path / "large.parquet")
+    table, held = new_table(segments=1).attach(f"{tmp_path}/large.parquet", "key", "value"), []
+    if not attached:
+        table.compact()
+    reader = TableReader(table.path, {"read_batch": "1000"})
+    batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+    assert sum(map(len, noting_memory(batches, held))) == 96_000 and max(held) < 16 << 20
+
+
+def test_the_last_row_wins_across_row_groups_and_with_more_segments_than_open_files(new_table, monkeypatch):
+    monkeypatch.setattr(connector, "WRITE_BUFFER_BYTES", 1)
+    monkeypatch.setattr(connector, "MAX_OPEN_FILES", 2)
+    table, batches = new_table(), (pa.record_batch({"key": range(4), "value": [value] * 4}) for value in "zab")
+    assert len(write_in_one_task(table, batches, monkeypatch, num_segments="4", write_batch="4")) == 2 + 2 * 3
+    assert contents(table) == as_dict(read(table)) == dict.fromkeys(range(4), "b")
+
+
 def test_file_opens_are_linear_in_the_files(spark, new_table):
     class Counting(FSSpecHandler):
         """The local file system, which notes each file that is opened."""
