@@ -11,7 +11,7 @@ from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -289,12 +289,14 @@ class KeyedTable:
         return merged
 
     def _keys_fit(self, version: Version, batches: Sequence[Batch]) -> bool:
-        """Whether the keys of ``batches`` may be broadcast. Unless their files are tiny, the keys are measured."""
+        """Whether the keys of ``batches`` may be broadcast. Only those that their write did not measure are read."""
         limit = int(self.spark.conf.get(OVERLAY_BYTES_SETTING, str(DEFAULT_OVERLAY_BYTES)))
         if sum(batch.size for batch in batches) * UNMEASURED_MARGIN <= limit:
             return True
-        held = F.sum(F.octet_length(F.col("key").cast("string")) + BYTES_PER_HELD_KEY)
-        return (self._read(version, batches).agg(held).first()[0] or 0) <= limit
+        held = sum(batch.key_bytes or 0 for batch in batches)
+        if unmeasured := [batch for batch in batches if batch.key_bytes is None]:
+            held += self._read(version, unmeasured).agg(_key_bytes()).first()[0] or 0
+        return held <= limit
 
     def _read(self, version: Version, batches: Sequence[Batch], read_batch: int | None = None) -> DataFrame:
         schema = version.schema.add("segment", "integer")
@@ -323,9 +325,17 @@ class KeyedTable:
         writer.partitionBy("segment").parquet(folder)
         return Batch(name, self._files.size(folder))
 
+    def _write_overlay(self, entries: DataFrame, segments: int, sort_keys: bool = False) -> Batch:
+        """Write a batch that will lie over others, and measure its keys on the way so that nobody reads them back."""
+        keys = Observation()
+        batch = self._write(entries.observe(keys, _key_bytes().alias("bytes")), segments, sort_keys)
+        # Spark may drop an empty step from the plan, and with it what was observed there.
+        return replace(batch, key_bytes=keys.get["bytes"]) if batch.size else batch
+
     def _append(self, entries: DataFrame, seen: Version, marks: Sequence[Mark | None], read_table: bool) -> bool:
         """Write and publish one batch; false if a write since ``seen`` means that it has to be made again."""
-        batch = self._write(entries, seen.segments)
+        write = self._write_overlay if seen.batches else self._write
+        batch = write(entries, seen.segments)
 
         def change(current: Version) -> Version | None:
             outdated = current.segments != seen.segments or (read_table and current.batches != seen.batches)
@@ -351,7 +361,8 @@ class KeyedTable:
             return replace(current, segments=segments, batches=(*done, *later))
 
         while pending is not None:
-            done += (self._write(self._merged(seen, pending), segments, sort_keys=True),)
+            write = self._write_overlay if done else self._write
+            done += (write(self._merged(seen, pending), segments, sort_keys=True),)
             if self._log.commit(change):
                 return True
             current = self.version()
@@ -369,6 +380,11 @@ def ready_to_store(entries: DataFrame, segments: int) -> DataFrame:
     return rows.hint("rebalance", "segment") if segments > MAX_FILES_PER_TASK else rows
 
 
+def _key_bytes() -> Column:
+    """The memory that all keys take together when they are held for a broadcast."""
+    return F.sum(F.octet_length(F.col("key").cast("string")) + BYTES_PER_HELD_KEY)
+
+
 def _layer_starts(batches: Sequence[Batch]) -> list[int]:
     """Where to cut ``batches`` into layers. A layer of several batches is grouped by key, which shuffles it.
 

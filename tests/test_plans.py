@@ -2,16 +2,17 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom import FILTERS, EntryFilter, KeyedTable, KeyloomError, Rule, TableSource
+from keyloom import FILTERS, EntryFilter, KeyedTable, KeyloomError, Rule, TableSink, TableSource
 from keyloom.jobs import mixed, phrases, traffic, words
 from keyloom.operators import skew
 from keyloom.queries.dataset import Dataset
 from keyloom.session import session_copy
-from keyloom.sources.table import OVERLAY_BYTES_SETTING
+from keyloom.sources.table import BYTES_PER_HELD_KEY, OVERLAY_BYTES_SETTING
 from keyloom.sources.text import read_numbered_lines
 from keyloom.workspace import new_folder, shared_folder
 from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan, write_files
@@ -56,6 +57,45 @@ def test_scans_after_an_upsert_of_any_size_never_shuffle(strained, tmp_path, ove
     assert contents(table) == dict.fromkeys(range(1000), "old") | dict.fromkeys(range(950, 1050), "new")
 
 
+def table_with_room_for(keys, spark, folder, segments=2):
+    """A table of one batch, over which just that many keys of three digits may lie before it is merged."""
+    session = session_copy(spark, {OVERLAY_BYTES_SETTING: keys * (BYTES_PER_HELD_KEY + 3)})
+    table = KeyedTable(session, f"{folder}/table", segments)
+    table.upsert(session.range(1).selectExpr("id AS key", "id AS value"), distinct=True)
+    return table
+
+
+@pytest.mark.parametrize("segments", [2, 17])
+def test_upserts_read_no_batch_back_until_a_merge_is_due(spark, tmp_path, segments):
+    table = table_with_room_for(30, spark, tmp_path, segments)
+    with patch.object(table, "_read", wraps=table._read) as read:
+        for keys in (range(100, 110), [*range(105, 115)] * 2, [], range(115, 125)):
+            table.upsert(frame_of_entries(table.spark, zip(keys, keys), ("bigint", "bigint")))
+    assert (read.call_count, len(table.version().batches)) == (0, 4)
+
+    KeyedTable(table.spark, table.path).put(125, 125)
+    assert len(table.version().batches) == 1
+    assert contents(table) == {key: key for key in (0, *range(100, 126))}
+
+
+def test_keys_written_through_the_format_count_towards_a_merge(spark, tmp_path):
+    table = table_with_room_for(11, spark, tmp_path)
+    entries = table.spark.range(100, 110).selectExpr("id AS key", "id AS value")
+    TableSink(table, write_batch=5).write(entries, distinct=True)
+    table.put(110, 110)
+    assert len(table.version().batches) == 3
+    table.put(111, 111)
+    assert len(table.version().batches) == 1
+
+
+@pytest.mark.parametrize("entry", [(None, "a"), (2, None)])
+def test_an_upsert_over_stored_entries_refuses_nulls(spark, new_table, entry):
+    table = new_table({1: "a"})
+    with pytest.raises(Exception, match="no null key or value"):
+        table.upsert(frame_of_entries(spark, [entry]))
+    assert contents(table) == {1: "a"}
+
+
 @pytest.mark.parametrize(("attached", "scans"), [(False, 2), (True, 1)])
 def test_a_column_filter_works_with_a_splitter_and_a_read_batch(spark, new_table, tmp_path, attached, scans):
     entries, table = spark.range(40, numPartitions=1).selectExpr("id AS key", "id AS value"), new_table(segments=4)
