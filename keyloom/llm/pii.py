@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, let, stored, whole_text, with_findings
+from keyloom.llm.corpus import ROW_KEY, join_stored, keyed_texts, let, stored, unused_name, whole_text, with_findings
 from keyloom.operators.skew import lookup_join
 
 # Possessive and anchored at the start of a run, so that matching takes linear time and constant stack.
@@ -26,6 +26,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# A match that passes its check holds an @ or this: four numbers joined by dots, or nine digits amid punctuation.
+LONG_NUMBER = r"[0-9](?:(?:\.[0-9]++){3}|(?:[\x20().-]*+[0-9]){8})"
+# Texts are hashed into this many buckets, so a list of buckets stays small however large the corpus is.
+TEXT_BUCKETS = 1 << 20
 # Spans that start at the same place are listed in this order.
 KINDS = [*PATTERNS, "term"]
 SEPARATOR = r"[^\p{L}\p{M}\p{N}]"
@@ -72,7 +76,23 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         rewritten = F.when(found.isNull(), whole_text()).otherwise(_rewritten(whole_text(), found["spans"]))
         return {"spans": F.coalesce(public, F.array()), "sanitised_text": rewritten}
 
-    return with_findings(docs, stored(per_row.agg(F.sort_array(F.collect_list(span)).alias("spans"))), results)
+    findings = stored(per_row.agg(F.sort_array(F.collect_list(span)).alias("spans")))
+    suspects, clean = _suspects_and_clean(docs, findings)
+    nothing_found = F.lit(None).cast(findings.schema)
+    return with_findings(suspects, findings, results).union(clean.withColumns(results(nothing_found)))
+
+
+def _suspects_and_clean(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have ``findings``, and those that cannot and so need not be shuffled to meet them.
+
+    A text shows by itself whether it can mention an entity. One that only holds terms is known by its bucket.
+    """
+    text, bucket = whole_text(), unused_name(docs, "bucket")
+    only_terms = findings.where(F.forall("spans", lambda span: span["kind"] == "term"))
+    buckets = only_terms.select(F.pmod("variant", TEXT_BUCKETS).alias(bucket)).distinct()
+    marked = docs.join(F.broadcast(buckets), F.pmod(F.xxhash64(text), TEXT_BUCKETS) == F.col(bucket), "left")
+    is_suspect = F.col(bucket).isNotNull() | text.contains("@") | text.rlike(LONG_NUMBER)
+    return marked.where(is_suspect).drop(bucket), marked.where(~is_suspect).drop(bucket)
 
 
 def find_mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:

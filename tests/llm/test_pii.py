@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from keyloom.llm import corpus
+from keyloom.llm import corpus, pii
 from keyloom.llm.pii import DisclosurePolicy, find_mentions, revealing_terms, sanitise
 from tests.llm.support import documents, filler, in_order, rows_of
+from tests.support import shuffle_files
 
 NO_TERMS = DisclosurePolicy(threshold=2.0)
 PLAIN_PATTERNS = {
@@ -39,6 +40,12 @@ def village():
     return texts | {100 + n: f"Note{n} Marlowe of Zyxgate: write to m.z@example.org" for n in range(3)}
 
 
+def shuffled_bytes(spark, action):
+    earlier = shuffle_files(spark)
+    action()
+    return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+
 def test_spans_equal_those_of_the_plain_patterns(spark):
     parts = [*"a.@-+ (),0179é😀\n", "a@b.c", "x.y@ex-1.org", "10.0.0.255", "256.1.1.1", ".007", "+1 (555) 010-9999"]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "378282246310005"]
@@ -96,6 +103,28 @@ def test_odd_rows_and_clashing_columns(spark):
     assert set(rows_of(result, "kind", "term", "variant")) == {("mine",) * 3}
 
 
+def test_clean_texts_are_not_shuffled(spark):
+    texts = village() | {1000 + n: f"{filler(n, 400)} on 2020-01-31" for n in range(200)}
+    result = sanitise(documents(spark, texts))
+    assert shuffled_bytes(spark, result.collect) < 0.05 * sum(map(len, texts.values()))
+
+
+@pytest.mark.parametrize("buckets", [2, pii.TEXT_BUCKETS])
+def test_every_row_comes_out_once_whatever_shares_its_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(pii, "TEXT_BUCKETS", buckets)
+    cases = [
+        ((None, None), ""),
+        ((None, "in Zyxgate"), "in [REMOVED]"),
+        ((-1, "+1 (2) 3.4-5 6 7 8 9"), "[PHONE]"),
+        ((-1, "order 123456789"), "order 123456789"),
+        *[((-2, "clean"), "clean")] * 2,
+    ]
+    docs = documents(spark, [*village().items(), *(row for row, _ in cases)], extra="bucket")
+    result = sanitise(docs, DisclosurePolicy(threshold=0.85)).where("doc_id IS NULL OR doc_id < 0")
+    expected = in_order((row[0], text, "mine") for row, text in cases)
+    assert rows_of(result, "doc_id", "sanitised_text", "bucket") == expected
+
+
 def test_an_entity_that_every_text_has_cannot_be_disclosed(spark):
     result = sanitise(documents(spark, {n: f"text{n} from a@b.c" for n in range(4)}))
     assert rows_of(result, "sanitised_text") == [(f"text{n} from [EMAIL]",) for n in range(4)]
