replica_audit: shuffle the copies once

Symptom: Auditing 9 MB of copies and owners shuffled 115 MB.
Evidence: Two joins and two groupings each had other keys, so pages crossed the network twice (39 and 43 MB) and the owners three times.
Fix: The owners are reduced to one row per segment and joined once, and both groupings reuse that partitioning; hot segments are salted by entry key, which keeps an entry's copies together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 395 -> 247 s, shuffle 1.40 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 888 -> 515 s, shuffle 7.55 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.59 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 671 -> 520 MB; with hot keys, at 1 GB of input CPU 361 -> 240 s, shuffle 1.28 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 310 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.entries import key_value
 from keyloom.jobs.topology import SEGMENT, fail_over, report_errors, segment_health
-from keyloom.operators.skew import lookup_join
+from keyloom.operators.skew import SALT, lookup_join
 from keyloom.operators.splitters import DEFAULT_SPLITTER, assignments, plan_splits
 from keyloom.sources.table import KeyedTable
 from keyloom.workspace import materialize, scratch_copy
@@ -80,21 +80,28 @@ def audit(copies: DataFrame, owners: DataFrame) -> DataFrame:
     """The entries with missing, stale, stray or conflicting copies, where a job's result depends on whom it asks.
 
     Copies are reduced per version and then per entry. Those of one version conflict if their least and greatest
-    page differ, so no two copies are ever compared directly.
+    page differ, so no two copies are ever compared directly. Both steps run where the copies met the servers of their
+    segment; a large segment is spread over many tasks by key.
     """
     entry = [*SEGMENT, "entry_key"]
-    owners = owners.distinct()
-    marked = lookup_join(copies, owners.withColumn("proper", F.lit(True)), HOLDING, "left")
-    versions = marked.groupBy(*entry, F.when(F.col("proper"), F.col("entry_version")).alias("version")).agg(
+    # An owner without a name counts as one, but sets leave nulls out.
+    listed = owners.groupBy(SEGMENT).agg(
+        F.expr("collect_set(server) AS servers"),
+        F.expr("size(collect_set(server)) + max(int(server IS NULL)) AS owners"),
+    )
+    held = copies.select(*HOLDING, "entry_key", "entry_version", "page")
+    marked = lookup_join(held, listed, SEGMENT, "left", salt_by=["entry_key"])
+    group = [*entry, "owners", *([SALT] if SALT in marked.columns else [])]
+    is_proper = F.array_contains("servers", F.col("server"))
+    versions = marked.groupBy(*group, F.when(is_proper, F.col("entry_version")).alias("version")).agg(
         F.count("*").alias("copies"), (F.min("page") != F.max("page")).alias("conflicting")
     )
-    entries = versions.groupBy(entry).agg(
+    entries = versions.groupBy(group).agg(
         F.expr("max_by(struct(version, copies, conflicting), version) AS newest"),
         F.expr("sum(if(version IS NULL, 0, copies)) AS proper_copies"),
         F.expr("sum(if(version IS NULL, copies, 0)) AS stray_copies"),
     )
-    expected = owners.groupBy(SEGMENT).agg(F.count("*").alias("owners"))
-    findings = lookup_join(entries, expected, SEGMENT, "left", skewed_like=copies).selectExpr(
+    findings = entries.selectExpr(
         *entry,
         "newest.version AS newest_version",
         "zeroifnull(owners) - proper_copies AS missing_copies",

@@ -49,11 +49,14 @@ class HotKeys:
         """The columns on which spread and repeated rows meet."""
         return [*self.on, SALT] if self else list(self.on)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the hot ``rows`` by their content, so that a task that is run again sends each to the same place."""
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Salt the hot ``rows`` by their content, so that a task that is run again sends each to the same place.
+
+        If ``by`` names columns, only those count.
+        """
         if not self:
             return rows
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(self.salts)).cast("int")
+        salt = F.pmod(F.xxhash64(*(by or rows.columns)), F.lit(self.salts)).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
@@ -65,13 +68,21 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has at most one row per key.
 
     A lookup that is small enough is broadcast and ``rows`` stay where they are. Otherwise both sides are
     shuffled, with the hot keys of ``rows`` salted. Where ``rows`` are costly to compute, ``skewed_like`` names cheaper
     ones to look for hot keys in; which keys are salted never changes the result.
+
+    With ``salt_by``, rows of a hot key that agree in those columns stay together and keep their :data:`SALT`. Grouping
+    them by ``on``, ``salt_by`` and the salt, if there is one, then reuses the join's shuffle.
     """
     if fits_broadcast(lookup, SAFE_MARGIN):
         return rows.join(lookup, list(on), how)
@@ -87,4 +98,5 @@ def lookup_join(
     alike = {name: F.col(name).cast(common[name].dataType) for name in on}
     hot = HotKeys.detect((rows if skewed_like is None else skewed_like).withColumns(alike), on)
     rows, lookup = rows.withColumns(alike), lookup.withColumns(alike)
-    return hot.spread(rows).join(hot.repeat(narrowed_to(lookup, rows, on)), hot.join_keys, how).drop(SALT)
+    joined = hot.spread(rows, salt_by).join(hot.repeat(narrowed_to(lookup, rows, on)), hot.join_keys, how)
+    return joined if salt_by else joined.drop(SALT)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import FILTERS, EntryFilter, KeyedTable, KeyloomError, Rule, TableSink, TableSource
-from keyloom.jobs import mixed, phrases, traffic, words
+from keyloom.jobs import mixed, phrases, replicas, traffic, words
 from keyloom.operators import skew
-from keyloom.queries.dataset import Dataset
+from keyloom.queries.dataset import SCHEMAS, Dataset
 from keyloom.session import session_copy
 from keyloom.sources.table import BYTES_PER_HELD_KEY, OVERLAY_BYTES_SETTING
 from keyloom.sources.text import read_numbered_lines
 from keyloom.workspace import new_folder, shared_folder
-from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame_of_entries, physical_plan, write_files
+from tests.support import PAGE_TYPES, SIX_PAGES, contents, frame, frame_of_entries, physical_plan, write_files
 
 
 def shuffles(rows):
@@ -142,6 +142,18 @@ def test_a_few_lookups_filter_a_large_table_before_it_is_shuffled(spark):
     assert dict(answers.collect()) == {-1: None, 0: 0, 1: -1}
 
 
+@pytest.mark.parametrize(("hot_rows", "salted"), [(1000, False), (2, True)])
+def test_an_audit_shuffles_the_copies_once(strained, hot_rows, salted):
+    session = session_copy(strained, {skew.HOT_ROWS_SETTING: hot_rows})
+    copies = [(1, "a", 0, key, 1, SIX_PAGES[1]) for key in range(50)]
+    copies += [(1, "b", 0, key, 1, SIX_PAGES[2 if key == 7 else 1]) for key in range(49)]
+    owners = frame(session, [(1, "a", 0), (1, "b", 0)], SCHEMAS["segment_owners"])
+    findings = replicas.audit(frame(session, copies, SCHEMAS["replica_entries"]), owners)
+    after_join, _ = physical_plan(findings).split("SortMergeJoin")
+    assert "Exchange" not in after_join and (skew.SALT in after_join) == salted
+    assert sorted(findings.collect()) == [(1, 0, 7, 1, 0, 0, 0, True), (1, 0, 49, 1, 1, 0, 0, False)]
+
+
 def test_a_word_count_shuffles_partial_sums_once(spark, sample_folder):
     counts = words.WORD_COUNT.transform(Dataset(spark, sample_folder).entries("phrases"))
     assert shuffles(counts) == 1 and "partial_sum" in physical_plan(counts)

@@ -10,7 +10,7 @@ from keyloom.jobs import replicas, topology
 from keyloom.operators.splitters import balance_sizes, halves, plan_splits, take_turns
 from keyloom.queries.dataset import SCHEMAS
 from tests.odd_data import odd_tables
-from tests.support import contents, frame
+from tests.support import SIX_PAGES, contents, frame
 
 
 def replicated(servers, segments):
@@ -101,6 +101,29 @@ def test_an_ownership_that_is_listed_twice_counts_once(spark, job):
     assert sorted(once, key=repr) == sorted(twice, key=repr)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_an_audit_of_null_repeated_and_absent_rows(request, session):
+    spark, page = request.getfixturevalue(session), SIX_PAGES[1]
+    owners = [(1, "a", 0), (1, "a", 0), (1, None, 0), (1, None, 0), (1, "a", None), (1, "a", 1), (1, "b", 1)]
+    copies = [
+        *[(1, "a", 0, 1, 1, page), (1, None, 0, 1, 1, page)],
+        (1, "a", None, 2, 1, page),
+        *[(1, "a", 1, 3, None, page), (1, "b", 1, 3, 1, page)],
+        *[(1, "a", 1, 4, 1, None), (1, "b", 1, 4, 1, page)],
+        *[(1, "a", 1, 5, 1, page)] * 2,
+        *[(1, "a", 1, None, 1, (None, None, None)), (1, "b", 1, None, 1, page)],
+    ]
+    copies, owners = frame(spark, copies, SCHEMAS["replica_entries"]), frame(spark, owners, SCHEMAS["segment_owners"])
+    assert Counter(map(tuple, replicas.audit(copies, owners).collect())) == {
+        (1, 0, 1, 1, 1, 0, 1, False): 1,
+        (1, None, 2, None, 0, 0, 1, False): 1,
+        (1, 1, 3, 1, 1, 0, 1, False): 1,
+        (1, 1, None, 1, 0, 0, 0, True): 1,
+    }
+    assert replicas.audit(copies.where("entry_key = 5"), owners.limit(0)).collect() == [(1, 1, 5, None, 0, 0, 2, False)]
+    assert replicas.audit(copies.limit(0), owners).collect() == []
+
+
 def test_a_count_survives_a_stopped_server_and_reports_what_it_could_not_read(spark, new_table):
     categories = ["software", "government", "streaming"]
     pages = [(key, key % 5, categories[key * key % 7 % 3]) for key in range(2000)]
