@@ -28,8 +28,8 @@ PATTERNS = {
 }
 # A match that passes its check holds an @ or this: four numbers joined by dots, or nine digits amid punctuation.
 LONG_NUMBER = r"[0-9](?:(?:\.[0-9]++){3}|(?:[\x20().-]*+[0-9]){8})"
-# Texts are hashed into this many buckets, so a list of buckets stays small however large the corpus is.
-TEXT_BUCKETS = 1 << 20
+# Texts and entities are hashed into this many buckets, so a list of buckets stays small however large the corpus is.
+HASH_BUCKETS = 1 << 20
 # Spans that start at the same place are listed in this order.
 KINDS = [*PATTERNS, "term"]
 SEPARATOR = r"[^\p{L}\p{M}\p{N}]"
@@ -89,8 +89,8 @@ def _suspects_and_clean(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame
     """
     text, bucket = whole_text(), unused_name(docs, "bucket")
     only_terms = findings.where(F.forall("spans", lambda span: span["kind"] == "term"))
-    buckets = only_terms.select(F.pmod("variant", TEXT_BUCKETS).alias(bucket)).distinct()
-    marked = docs.join(F.broadcast(buckets), F.pmod(F.xxhash64(text), TEXT_BUCKETS) == F.col(bucket), "left")
+    buckets = only_terms.select(F.pmod("variant", HASH_BUCKETS).alias(bucket)).distinct()
+    marked = docs.join(F.broadcast(buckets), F.pmod(F.xxhash64(text), HASH_BUCKETS) == F.col(bucket), "left")
     is_suspect = F.col(bucket).isNotNull() | text.contains("@") | text.rlike(LONG_NUMBER)
     return marked.where(is_suspect).drop(bucket), marked.where(~is_suspect).drop(bucket)
 
@@ -169,8 +169,12 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePol
         return F.explode(let(terms, lambda every: F.array_union(every, F.transform(every, stem)))).alias("term")
 
     holders = mentions.select(*ROW_KEY, "copies", "entity").distinct().groupBy("entity")
-    entities = stored(holders.agg(F.sum("copies").alias("with_entity")))
-    nearby = mentions.select(*ROW_KEY, "copies", "entity", terms_and_stems(F.col("context"))).distinct()
+    # No pair is in more texts than its entity, so most contexts can be dropped before they are cut into terms.
+    entities = stored(holders.agg(F.sum("copies").alias("with_entity")).where(F.col("with_entity") >= policy.min_texts))
+    bucket = F.pmod("entity", HASH_BUCKETS)
+    buckets = F.broadcast(entities.select(bucket.alias("bucket")).distinct())
+    recurring = mentions.withColumn("bucket", bucket).join(buckets, "bucket", "left_semi")
+    nearby = recurring.select(*ROW_KEY, "copies", "entity", terms_and_stems(F.col("context"))).distinct()
     together = nearby.groupBy("entity", "term", "variant").agg(F.sum("copies").alias("copies"))
     together = together.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
     together = stored(together.where(F.col("texts") >= policy.min_texts))

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.llm import corpus, pii
 from keyloom.llm.pii import DisclosurePolicy, find_mentions, revealing_terms, sanitise
@@ -109,9 +110,17 @@ def test_clean_texts_are_not_shuffled(spark):
     assert shuffled_bytes(spark, result.collect) < 0.05 * sum(map(len, texts.values()))
 
 
-@pytest.mark.parametrize("buckets", [2, pii.TEXT_BUCKETS])
+def test_the_context_of_a_rare_entity_is_never_looked_at(spark):
+    rare = {200 + n: f"Memo{n} by Quillon, q@example.org" for n in range(2)}
+    texts, policy = corpus.keyed_texts(documents(spark, village() | rare)), DisclosurePolicy()
+    guarded = F.expr("if(doc_id < 200, context, raise_error('a rare entity was paired with its context'))")
+    mentions = corpus.stored(find_mentions(texts, policy)).withColumn("context", guarded)
+    assert rows_of(revealing_terms(texts, mentions, policy), "term") == [("marlowe",), ("of",), ("zyxgate",)]
+
+
+@pytest.mark.parametrize("buckets", [2, pii.HASH_BUCKETS])
 def test_every_row_comes_out_once_whatever_shares_its_bucket(spark, monkeypatch, buckets):
-    monkeypatch.setattr(pii, "TEXT_BUCKETS", buckets)
+    monkeypatch.setattr(pii, "HASH_BUCKETS", buckets)
     cases = [
         ((None, None), ""),
         ((None, "in Zyxgate"), "in [REMOVED]"),
